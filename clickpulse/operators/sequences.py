@@ -1,0 +1,44 @@
+"""Per-key running maxima that stay parallel when one key holds most rows.
+
+Gap-based sessions, activations and late-arrival audits all need, for each row,
+the greatest value seen earlier for the same key. A window partitioned by the
+key alone would put a hot key's whole history into one task. Here each key is
+cut into chunks of its ordering column: the running maximum is taken inside
+(key, chunk) partitions, and the carry from earlier chunks comes from a
+per-chunk summary whose size is the key's span divided by the chunk length.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+
+def _chunk_of(order: Column, chunk_size: int) -> Column:
+    return F.call_function("div", order - F.pmod(order, F.lit(chunk_size)), F.lit(chunk_size))
+
+
+def running_max(df: DataFrame, keys: list[str], order_col: str, value_col: str, out_col: str,
+                chunk_size: int, inclusive: bool) -> DataFrame:
+    """Add ``out_col``: the greatest ``value_col`` over rows of the same keys ordered
+    at or before (``inclusive``) or strictly before the row by ``order_col``.
+
+    ``order_col`` must be an integral column unique within the keys, and
+    ``chunk_size`` is in its units.
+    """
+    chunked = df.withColumn("_chunk", _chunk_of(F.col(order_col), chunk_size))
+    upper = Window.currentRow if inclusive else -1
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
+    within = chunked.withColumn("_within", F.max(value_col).over(w))
+    summary = chunked.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_chunk_max"))
+    ws = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_chunk", F.max("_chunk_max").over(ws).alias("_carry"))
+    return (
+        within.join(carry, [*keys, "_chunk"], "left")
+        .withColumn(out_col, F.greatest("_within", "_carry"))
+        .drop("_chunk", "_within", "_carry")
+    )
+
+
+def previous_value(df: DataFrame, keys: list[str], order_col: str, out_col: str, chunk_size: int) -> DataFrame:
+    """Add ``out_col``: the previous ``order_col`` value of the same keys (rows must be distinct)."""
+    return running_max(df, keys, order_col, order_col, out_col, chunk_size, inclusive=False)
