@@ -48,3 +48,8 @@ def add_seconds(col: Column | str, seconds: int | float) -> Column:
 def truncate_millis(col: Column | str) -> Column:
     """Drop sub-millisecond digits."""
     return F.timestamp_millis(epoch_millis(col))
+
+
+def utc_date(col: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_micros(col) / F.lit(86_400 * MICROS)).cast("int"))
