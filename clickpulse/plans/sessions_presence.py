@@ -72,10 +72,10 @@ FROM s GROUP BY session_id, seq
 """
 
 LATEST_SESSION_METRICS_SQL = f"""
-SELECT session_id, arg_max(user_id, window_start) AS user_id, max(window_start) AS window_start,
-       arg_max(window_end, window_start) AS window_end, arg_max(total_events, window_start) AS total_events,
-       arg_max(has_purchase, window_start) AS has_purchase
-FROM ({SESSION_METRICS_SQL}) GROUP BY session_id
+SELECT session_id, user_id, window_start, window_end, total_events, has_purchase
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY window_start DESC) AS rn
+      FROM ({SESSION_METRICS_SQL}))
+WHERE rn = 1
 """
 
 ACTIVE_USERS_SQL = """
