@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickpulse.functions.timecols import add_seconds, floor_time
 from clickpulse.operators.records import product_events
-from clickpulse.operators.sequences import running_max
+from clickpulse.operators.sequences import materialize, running_max
 from clickpulse.schemas import GRACE_SECONDS, WINDOW_SECONDS
 
 
@@ -20,7 +20,7 @@ def late_events(events: DataFrame, size_seconds: int = WINDOW_SECONDS, grace_sec
     in offset chunks, so one busy partition still spreads over many tasks.
     """
     pe = product_events(events, columns=("log_partition", "log_offset", "event_id", "product_id", "event_time"))
-    pe = pe.withColumn("_t", F.unix_micros("event_time"))
+    pe = materialize(pe.withColumn("_t", F.unix_micros("event_time")))
     with_stream = running_max(pe, ["log_partition"], "log_offset", "_t", "_stream", offsets_per_chunk, inclusive=True)
     window_start = floor_time("event_time", size_seconds)
     closes = F.unix_micros(add_seconds(window_start, size_seconds + grace_seconds))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from clickpulse.functions.timecols import MICROS, add_seconds, floor_time, ts_lit
-from clickpulse.operators.sequences import previous_value
+from clickpulse.operators.sequences import materialize, previous_value
 from clickpulse.schemas import ACTIVE_TTL_SECONDS
 
 
@@ -40,7 +40,7 @@ def user_activations(events: DataFrame, as_of: str | dt.datetime, ttl_seconds: i
         .select("user_id", F.unix_micros(time_col).alias("t"))
         .distinct()
     )
-    with_prev = previous_value(instants, ["user_id"], "t", "_prev", chunk_seconds * MICROS)
+    with_prev = previous_value(materialize(instants), ["user_id"], "t", "_prev", chunk_seconds * MICROS)
     activation = F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) >= ttl_seconds * MICROS)
     return with_prev.groupBy("user_id").agg(F.count_if(activation).alias("activations"))
 

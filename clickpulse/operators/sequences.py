@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from clickpulse.session import checkpoint_root
+
 
 def _chunk_of(order: Column, chunk_size: int) -> Column:
     return F.call_function("div", order - F.pmod(order, F.lit(chunk_size)), F.lit(chunk_size))
@@ -29,7 +31,9 @@ def running_max(df: DataFrame, keys: list[str], order_col: str, value_col: str,
     upper = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
     within = chunked.withColumn("_within", F.max(value_col).over(w))
-    summary = chunked.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_chunk_max"))
+    # The summary reads the windowed rows, which are already partitioned by
+    # (keys, chunk), so it needs no exchange of its own.
+    summary = within.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_chunk_max"))
     ws = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_chunk", F.max("_chunk_max").over(ws).alias("_carry"))
     return (
@@ -42,3 +46,14 @@ def running_max(df: DataFrame, keys: list[str], order_col: str, value_col: str,
 def previous_value(df: DataFrame, keys: list[str], order_col: str, out_col: str, chunk_size: int) -> DataFrame:
     """Add ``out_col``: the previous ``order_col`` value of the same keys (rows must be distinct)."""
     return running_max(df, keys, order_col, order_col, out_col, chunk_size, inclusive=False)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    The chunked passes read their input in several branches; without this the
+    deduplicating shuffle beneath it would run once per branch. A reliable
+    checkpoint survives the loss of any executor, unlike a local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickpulse.functions.timecols import MICROS
 from clickpulse.operators.records import LOG_POSITION, distinct_records
-from clickpulse.operators.sequences import previous_value, running_max
+from clickpulse.operators.sequences import materialize, previous_value, running_max
 from clickpulse.schemas import SESSION_GAP_SECONDS
 
 
@@ -36,10 +36,10 @@ def session_windows(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, c
     )
     keys = ["session_id"]
     chunk_us = chunk_seconds * MICROS
-    with_prev = previous_value(instants, keys, "t", "_prev", chunk_us)
-    starts = with_prev.withColumn(
+    with_prev = previous_value(materialize(instants), keys, "t", "_prev", chunk_us)
+    starts = materialize(with_prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) > gap_us), F.col("t"))
-    )
+    ))
     labelled = running_max(starts, keys, "t", "_start", "_session_start", chunk_us, inclusive=True)
     return labelled.groupBy("session_id", "_session_start").agg(
         F.min_by("user_id", F.when(F.col("user_id").isNotNull(), F.col("t"))).alias("user_id"),
