@@ -20,7 +20,7 @@ ViewWriter = Callable[[SparkSession, DataFrame], None]
 
 
 def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: DataFrame | None,
-                       session_rows: DataFrame | None, batch_id: int,
+                       session_rows: DataFrame | None, batch_id: int, writer: str = "batch",
                        product_view_writer: ViewWriter | None = None,
                        session_view_writer: ViewWriter | None = None) -> DataFrame:
     """Write one batch of metric rows: latest-value views first, then history, then the log.
@@ -55,7 +55,7 @@ def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: Da
             retry(lambda: store.upsert_sessions(spark, windows))
             log_rows.append((written_at, "session", None, n, time.perf_counter() - started, serving_ok))
 
-    return store.append_write_log(spark, log_rows, batch_id)
+    return store.append_write_log(spark, log_rows, batch_id, writer)
 
 
 def _try_view(write: Callable[[], None]) -> bool:

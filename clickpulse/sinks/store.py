@@ -24,6 +24,27 @@ from clickpulse.sinks.tables import overwrite_partitions, path_exists
 
 SESSION_BUCKETS = 64
 
+# Stored layouts, partition columns last.
+PRODUCT_HISTORY_SCHEMA = (
+    "id bigint, product_id bigint, window_start timestamp, window_end timestamp, click_count bigint, "
+    "cart_count bigint, purchase_count bigint, exit_count bigint, conversion_rate decimal(23,4), "
+    "created_at timestamp, window_type string, window_date date")
+SESSION_TABLE_SCHEMA = (
+    "session_id string, user_id bigint, start_time timestamp, end_time timestamp, total_events bigint, "
+    "pages_visited bigint, purchased boolean, bucket int")
+WRITE_LOG_SCHEMA = (
+    "written_at timestamp, kind string, window_type string, row_count bigint, duration_s double, "
+    "serving_ok boolean, writer string, batch_id bigint")
+VIEW_SCHEMAS = {
+    "latest_product_metrics": "product_id bigint, window_type string, window_start timestamp, window_end timestamp, "
+                              "click_count bigint, cart_count bigint, purchase_count bigint, exit_count bigint, "
+                              "conversion_rate decimal(23,4)",
+    "leaderboard": "product_id bigint, window_start timestamp, click_count bigint",
+    "window_click_snapshot": "window_type string, window_start timestamp, product_id bigint, click_count bigint",
+    "latest_session_metrics": "session_id string, user_id bigint, window_start timestamp, window_end timestamp, "
+                              "total_events bigint, has_purchase boolean",
+}
+
 
 def retry(action: Callable[[], object], attempts: int = 3, pause_s: float = 0.5) -> object:
     """Run ``action`` up to ``attempts`` times, re-raising the last failure."""
@@ -77,17 +98,27 @@ class MetricStore:
                 F.col("pages_visited").cast("long"), "purchased")
             overwrite_partitions(rows.withColumn("bucket", session_bucket(F.col("session_id"))), self.sessions, ["bucket"])
 
+    def _product_table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(PRODUCT_HISTORY_SCHEMA).parquet(self.products)
+
+    def _session_table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SESSION_TABLE_SCHEMA).parquet(self.sessions)
+
     def read_products(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.products).select(*merge.PRODUCT_HISTORY_COLUMNS)
+        return self._product_table(spark).select(*merge.PRODUCT_HISTORY_COLUMNS)
 
     def read_sessions(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.sessions).select(*merge.SESSION_HISTORY_COLUMNS)
+        return self._session_table(spark).select(*merge.SESSION_HISTORY_COLUMNS)
 
     def read_view(self, spark: SparkSession, name: str) -> DataFrame | None:
-        return spark.read.parquet(self.view(name)) if path_exists(spark, self.view(name)) else None
+        if not path_exists(spark, self.view(name)):
+            return None
+        return spark.read.schema(VIEW_SCHEMAS[name]).parquet(self.view(name))
 
     def read_write_log(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.write_log).select(*METRIC_WRITE_LOG.fieldNames())
+        if not path_exists(spark, self.write_log):
+            return spark.createDataFrame([], METRIC_WRITE_LOG)
+        return spark.read.schema(WRITE_LOG_SCHEMA).parquet(self.write_log).select(*METRIC_WRITE_LOG.fieldNames())
 
     # Merges.
 
@@ -95,7 +126,7 @@ class MetricStore:
         """Merge product metric rows into history, rewriting only touched (type, date) partitions."""
         keyed = new.withColumn("window_date", utc_date("window_start"))
         touched = materialize(keyed.select("window_type", "window_date").distinct())
-        table = spark.read.parquet(self.products)
+        table = self._product_table(spark)
         stored = table.join(F.broadcast(touched), ["window_type", "window_date"], "left_semi")
         merged = merge.upsert_product_metrics(stored, keyed, all_ids=table)
         out = materialize(merged.withColumn("window_date", utc_date("window_start")))
@@ -105,7 +136,7 @@ class MetricStore:
         """Merge session windows into the session table, rewriting only touched buckets."""
         keyed = windows.withColumn("bucket", session_bucket(F.col("session_id")))
         touched = materialize(keyed.select("bucket").distinct())
-        stored = spark.read.parquet(self.sessions).join(F.broadcast(touched), ["bucket"], "left_semi")
+        stored = self._session_table(spark).join(F.broadcast(touched), ["bucket"], "left_semi")
         merged = merge.upsert_session_metrics(stored.drop("bucket"), keyed.drop("bucket"))
         out = materialize(merged.withColumn("bucket", session_bucket(F.col("session_id"))))
         overwrite_partitions(out, self.sessions, ["bucket"])
@@ -153,8 +184,8 @@ class MetricStore:
             return spark.createDataFrame([], "product_id long, click_score double")
         return view.select("product_id", F.col("click_count").cast("double").alias("click_score"))
 
-    def append_write_log(self, spark: SparkSession, rows: list[tuple], batch_id: int) -> DataFrame:
-        """Record one batch's write-log rows; a repeated batch replaces its own rows."""
-        df = spark.createDataFrame(rows, METRIC_WRITE_LOG).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(df, self.write_log, ["batch_id"])
+    def append_write_log(self, spark: SparkSession, rows: list[tuple], batch_id: int, writer: str = "batch") -> DataFrame:
+        """Record one batch's write-log rows; a repeated batch of a writer replaces its own rows."""
+        df = spark.createDataFrame(rows, METRIC_WRITE_LOG).withColumn("writer", F.lit(writer)).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(df, self.write_log, ["writer", "batch_id"])
         return spark.createDataFrame(rows, METRIC_WRITE_LOG)
