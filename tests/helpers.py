@@ -17,7 +17,7 @@ def events_df(spark, rows):
     """rows: dicts with any user_events columns; offsets default to the row position."""
     full = []
     for i, r in enumerate(rows):
-        t = r.get("event_time", at(r.pop("t", 0)) if "t" in r else T0)
+        t = r.get("event_time", at(r["t"]) if "t" in r else T0)
         full.append((
             r.get("event_id", f"event-{i}"), r.get("user_id"), r.get("session_id"), r.get("event_type"),
             r.get("product_id"), r.get("category_id"), r.get("price"), r.get("metadata"), t, r.get("source_ip"),

@@ -38,7 +38,10 @@ def test_tumbling_stream_counts_on_time_rows_and_survives_restart(spark, tmp_pat
         branches.start_product_branch(spark, events, store, "TUMBLING_5M", "5 minutes", None, ckpt).awaitTermination()
 
     run()
-    _write_files(spark, folder, [third, fourth])
+    # Files are read in modification order; write each after the previous run.
+    _write_files(spark, folder, [third])
+    run()
+    _write_files(spark, folder, [fourth])
     run()
     run()
     got = {(r.product_id, (r.window_start - at(0).replace(tzinfo=None)).total_seconds() if r.window_start.tzinfo is None else 0):
