@@ -41,3 +41,20 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], pa
 def request_block(request_id: F.Column, block_size: int) -> F.Column:
     """The block of consecutive request ids a request belongs to."""
     return F.call_function("div", request_id, F.lit(block_size))
+
+
+def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str, key: str, schema: str, buckets: int = 64) -> None:
+    """Replace the rows of ``key`` values present in ``rows``, in a table bucketed by key hash.
+
+    Only the buckets the new rows fall in are read and rewritten. New values are
+    absolute, so applying the same rows twice leaves the table unchanged.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    fresh = rows.withColumn("bucket", bucket)
+    if path_exists(spark, path):
+        touched = fresh.select("bucket").distinct()
+        old = spark.read.schema(schema).parquet(path).join(F.broadcast(touched), ["bucket"], "left_semi")
+        kept = old.join(fresh.select(key), [key], "left_anti")
+        fresh = kept.unionByName(fresh.select(*kept.columns))
+    out = fresh.checkpoint(eager=True)
+    overwrite_partitions(out, path, ["bucket"])

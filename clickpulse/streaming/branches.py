@@ -141,3 +141,114 @@ def start_ingest(spark: SparkSession, requests: DataFrame, out_root: str, checkp
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
+
+
+def sliding_stream(events: DataFrame, size_seconds: int = 300, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
+    """Changed record-anchored sliding windows per product, per micro-batch (absolute counts)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from clickpulse.streaming.stateful import SLIDING_OUTPUT, SLIDING_STATE, sliding_updates
+
+    kind = F.when(F.col("event_type") == "CLICK", 0).when(F.col("event_type") == "ADD_TO_CART", 1).otherwise(2)
+    rows = (
+        events.where(is_product_event())
+        .select(*LOG_POSITION, "product_id", "event_type", "event_time")
+        .withWatermark("event_time", f"{grace_seconds} seconds")
+        .dropDuplicates([*LOG_POSITION, "event_time"])
+        .select("product_id", F.unix_millis("event_time").alias("t"), kind.alias("kind"), "event_time")
+    )
+    return rows.groupBy("product_id").applyInPandasWithState(
+        sliding_updates(size_seconds * 1000), SLIDING_OUTPUT, SLIDING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def sliding_metric_rows(changed: DataFrame, window_type: str, size_seconds: int = 300) -> DataFrame:
+    return changed.select(
+        "product_id", F.lit(window_type).alias("window_type"),
+        F.timestamp_millis(F.col("window_end_ms") - F.lit(size_seconds * 1000)).alias("window_start"),
+        F.timestamp_millis("window_end_ms").alias("window_end"),
+        "click_count", "cart_count", "purchase_count", F.lit(0).cast("long").alias("exit_count"),
+        conversion_rate("purchase_count", "click_count").alias("conversion_rate"),
+        F.current_timestamp().alias("computed_at"),
+    )
+
+
+def start_sliding_branch(spark: SparkSession, events: DataFrame, store: MetricStore, window_type: str,
+                         checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Run the sliding branch: each micro-batch upserts its changed windows into history and views."""
+    changed = sliding_stream(events)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_metric_batch(spark, store, sliding_metric_rows(batch, window_type), None, batch_id, writer=window_type)
+
+    writer = changed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def first_read_events(events: DataFrame, delay_seconds: int = 600, keep_late_first_reads: bool = True) -> DataFrame:
+    """Events with repeats of an event id dropped while the first read is within ``delay`` of the latest time.
+
+    By default a first read is kept even when it arrives after the watermark,
+    which needs keyed state in Python. With ``keep_late_first_reads=False``
+    Spark's own ``dropDuplicatesWithinWatermark`` runs instead: JVM-side and
+    with state bounded by the watermark, but it drops rows older than the
+    watermark even when they are the first read of their id.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from clickpulse.streaming.stateful import DEDUP_OUTPUT, DEDUP_STATE, first_reads
+
+    cols = ["event_id", "user_id", "session_id", "event_type", "product_id", "log_partition", "log_offset"]
+    if not keep_late_first_reads:
+        return (events.withWatermark("event_time", f"{delay_seconds} seconds")
+                .dropDuplicatesWithinWatermark(["event_id"])
+                .select("event_id", "user_id", "session_id", "event_type", "product_id", "event_time",
+                        "log_partition", "log_offset"))
+    rows = events.withWatermark("event_time", f"{delay_seconds} seconds").select(
+        *cols, F.unix_micros("event_time").alias("t_us"), "event_time")
+    kept = rows.groupBy("event_id").applyInPandasWithState(
+        first_reads(), DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout)
+    return kept.select("event_id", "user_id", "session_id", "event_type", "product_id",
+                       F.timestamp_micros("t_us").alias("event_time"), "log_partition", "log_offset")
+
+
+def start_first_reads(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str,
+                      delay_seconds: int = 600, available_now: bool = True) -> StreamingQuery:
+    """Write deduplicated events, one partition per micro-batch, replaced whole on a repeat."""
+    kept = first_read_events(events, delay_seconds)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), out_path, ["batch_id"])
+
+    writer = kept.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, None).start()
+
+
+PRESENCE_TABLE = "user_id bigint, last_seen_us bigint, activations bigint, last_at_or_before_us bigint, bucket int"
+
+
+def presence_stream(events: DataFrame, as_of_us: int, ttl_seconds: int = 1800) -> DataFrame:
+    """Per-user presence updates: last activity, activations, last activity at or before ``as_of``."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from clickpulse.streaming.stateful import PRESENCE_OUTPUT, PRESENCE_STATE, presence_updates
+
+    rows = (events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
+            .withWatermark("event_time", f"{ttl_seconds} seconds")
+            .select("user_id", F.unix_micros("event_time").alias("t_us"), "event_time"))
+    return rows.groupBy("user_id").applyInPandasWithState(
+        presence_updates(ttl_seconds * 1_000_000, as_of_us), PRESENCE_OUTPUT, PRESENCE_STATE, "update",
+        GroupStateTimeout.NoTimeout)
+
+
+def start_presence(spark: SparkSession, events: DataFrame, table_path: str, checkpoint: str, as_of_us: int,
+                   ttl_seconds: int = 1800, available_now: bool = True) -> StreamingQuery:
+    """Keep a keyed presence table current from the event stream."""
+    from clickpulse.sinks.tables import upsert_keyed
+
+    updates = presence_stream(events, as_of_us, ttl_seconds)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_keyed(spark, batch, table_path, "user_id", PRESENCE_TABLE)
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, None).start()

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickpulse.schemas import HOPPING_5M_1M, TUMBLING_5M
+from clickpulse.functions.timecols import as_timestamp
+from clickpulse.schemas import HOPPING_5M_1M, SLIDING_LABEL, TUMBLING_5M
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore
 from clickpulse.sources.tables import read_table
@@ -18,6 +19,8 @@ from clickpulse.streaming.sources import read_stream
 
 # Reference instant that fills a missing event time when none is given.
 INGEST_AS_OF = "2024-03-06T00:00:00Z"
+# Reference instant for the presence flag when none is given.
+PRESENCE_AS_OF = "2024-03-05T12:00:00Z"
 METRIC_COLUMNS = ["product_id", "window_type", "window_start", "window_end", "click_count", "cart_count",
                   "purchase_count", "exit_count", "conversion_rate"]
 
@@ -96,3 +99,37 @@ def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None
     for query in running:
         query.awaitTermination()
     return store.read_write_log(spark)
+
+
+def stream_sliding_product_metrics(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Product history kept current by the sliding stream (record-anchored windows, HOPPING_1M)."""
+    root = job_dir(spark, "stream_sliding", run_id)
+    store = MetricStore(f"{root}/store")
+    store.seed(spark)
+    events = read_stream(spark, base_dir, "user_events")
+    branches.start_sliding_branch(spark, events, store, SLIDING_LABEL, f"{root}/checkpoint").awaitTermination()
+    return _history_of(spark, store, SLIDING_LABEL)
+
+
+def stream_deduplicate_events(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                              delay_seconds: int = 600) -> DataFrame:
+    """The event stream with redeliveries of an event id dropped while its first read is held."""
+    root = job_dir(spark, "stream_dedup", run_id)
+    events = read_stream(spark, base_dir, "user_events")
+    branches.start_first_reads(spark, events, f"{root}/events", f"{root}/checkpoint", delay_seconds).awaitTermination()
+    return spark.read.parquet(f"{root}/events").drop("batch_id")
+
+
+def stream_active_users(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                        as_of: str = PRESENCE_AS_OF, ttl_seconds: int = 1800) -> DataFrame:
+    """The presence table the stream keeps: last activity, activations and activity at ``as_of``."""
+    root = job_dir(spark, "stream_presence", run_id)
+    as_of_ts = as_timestamp(as_of)
+    as_of_us = int(as_of_ts.timestamp()) * 1_000_000 + as_of_ts.microsecond
+    events = read_stream(spark, base_dir, "user_events")
+    branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoint", as_of_us, ttl_seconds).awaitTermination()
+    table = spark.read.schema(branches.PRESENCE_TABLE).parquet(f"{root}/presence")
+    recent = F.col("last_at_or_before_us") > F.lit(as_of_us - ttl_seconds * 1_000_000)
+    return table.select(
+        "user_id", F.timestamp_micros("last_seen_us").alias("last_seen"), "activations",
+        (F.col("last_at_or_before_us").isNotNull() & recent).alias("active"))

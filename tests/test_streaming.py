@@ -67,3 +67,48 @@ def test_hopping_stream_matches_batch_on_ordered_input(spark, tmp_path):
                                   str(tmp_path / "ckpt")).awaitTermination()
     batch = pw.hopping_windows(events_df(spark, rows))
     assert _rows(store.read_products(spark)) == _rows(batch)
+
+
+def test_sliding_stream_matches_batch_across_batches(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    spec = [("CLICK", 42, 0), ("CLICK", 42, 30), ("PURCHASE", 42, 60), ("CLICK", 99, 400), ("ADD_TO_CART", 42, 250),
+            ("CLICK", 42, 500), ("CLICK", 42, 899.999)]
+    rows = [dict(event_type=t, product_id=p, t=s, log_offset=i) for i, (t, p, s) in enumerate(spec)]
+    store = MetricStore(str(tmp_path / "store"))
+    store.seed(spark)
+    for part in (rows[:3], rows[3:5], rows[5:]):
+        _write_files(spark, folder, [part])
+        events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
+        branches.start_sliding_branch(spark, events, store, "HOPPING_1M", str(tmp_path / "ckpt")).awaitTermination()
+    batch = pw.sliding_windows(events_df(spark, rows))
+    assert _rows(store.read_products(spark)) == _rows(batch)
+
+
+def test_stream_dedup_emits_first_reads_even_when_late(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    out = str(tmp_path / "out")
+    batches = [
+        [dict(event_id="a", t=1000, log_offset=0), dict(event_id="a", t=1000, log_offset=1)],
+        [dict(event_id="a", t=1000, log_offset=2), dict(event_id="b", t=5000, log_offset=3)],
+        [dict(event_id="c", t=10, log_offset=4), dict(event_id="a", t=1000, log_offset=5)],
+    ]
+    for part in batches:
+        _write_files(spark, folder, [part])
+        events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
+        branches.start_first_reads(spark, events, out, str(tmp_path / "ckpt"), delay_seconds=600).awaitTermination()
+    got = sorted((r.event_id, r.log_offset) for r in spark.read.parquet(out).collect())
+    # "c" is hours late but read first, so it is kept; "a" at offset 5 is past its hold and may reappear.
+    assert ("a", 0) in got and ("b", 3) in got and ("c", 4) in got
+    assert ("a", 1) not in got and ("a", 2) not in got
+
+
+def test_stream_presence_counts_activations_in_time_order(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    table = str(tmp_path / "presence")
+    # Arrives out of order: 50 min, then 0 min, then 10 min and 20 min.
+    for part in ([dict(user_id=7, t=3000)], [dict(user_id=7, t=0)], [dict(user_id=7, t=600), dict(user_id=7, t=1200)]):
+        _write_files(spark, folder, [part])
+        events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
+        branches.start_presence(spark, events, table, str(tmp_path / "ckpt"), as_of_us=3600 * 10**6 + int(at(0).timestamp()) * 10**6).awaitTermination()
+    (row,) = spark.read.schema(branches.PRESENCE_TABLE).parquet(table).collect()
+    assert row.activations == 2 and row.last_seen_us == int(at(3000).timestamp()) * 10**6
