@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickpulse.functions import json as J
 
-EVENT_FIELDS = [
-    ("event_id", "eventId"), ("user_id", "userId"), ("session_id", "sessionId"), ("event_type", "eventType"),
-    ("product_id", "productId"), ("category_id", "categoryId"), ("price", "price"), ("metadata", "metadata"),
-    ("event_time", "eventTime"),
-]
+PAYLOAD_FIELDS = ["eventId", "userId", "sessionId", "eventType", "productId", "categoryId", "price", "metadata",
+                  "eventTime"]
+EVENT_COLUMNS = ["event_id", "user_id", "session_id", "event_type", "product_id", "category_id", "price", "metadata",
+                 "event_time"]
 
 
 def decode_event_log(log: DataFrame) -> DataFrame:
@@ -21,37 +20,37 @@ def decode_event_log(log: DataFrame) -> DataFrame:
     the six types ignoring case, or eventTime is neither ISO-8601 text nor
     epoch seconds; its event fields are then all null. Missing fields are null,
     unknown fields are ignored, and event_time is cut to milliseconds.
-    Tombstones (null payloads) are skipped. Decoding is a projection.
+    Tombstones (null payloads) are skipped. Decoding is a projection: parse,
+    extract fields, type them, flag, in that order, each computed once per row.
     """
     records = log.where(F.col("payload").isNotNull()).withColumn("_v", J.parse_object(F.col("payload")))
-    v = F.col("_v")
-    user = J.as_integer(v, "userId")
-    product = J.as_integer(v, "productId")
-    raw_type = J.as_text(v, "eventType")
-    event_type = J.canonical_event_type(raw_type)
-    event_time = J.as_instant(v, "eventTime")
+    fields = J.extract_fields(records, F.col("_v"), PAYLOAD_FIELDS)
+    typed = fields.select(
+        "log_partition", "log_offset", "record_key", "record_time", "payload",
+        F.col("_v").isNull().alias("_not_object"),
+        *[J.is_missing(J.f(n)).alias(f"_missing_{n}") for n in ("userId", "productId", "eventType", "eventTime")],
+        J.as_text(J.f("eventId")).alias("event_id"),
+        J.as_integer(J.f("userId")).alias("user_id"),
+        J.as_text(J.f("sessionId")).alias("session_id"),
+        J.canonical_event_type(J.as_text(J.f("eventType"))).alias("event_type"),
+        J.as_integer(J.f("productId")).alias("product_id"),
+        J.as_text(J.f("categoryId")).alias("category_id"),
+        J.as_double(J.f("price")).alias("price"),
+        J.as_json_text(J.f("metadata")).alias("metadata"),
+        J.as_instant(J.f("eventTime")).alias("event_time"),
+    )
+    c = F.col
     corrupt = (
-        v.isNull()
-        | (~J.is_missing(v, "userId") & user.isNull())
-        | (~J.is_missing(v, "productId") & product.isNull())
-        | (~J.is_missing(v, "eventType") & event_type.isNull())
-        | (~J.is_missing(v, "eventTime") & event_time.isNull())
+        c("_not_object")
+        | (~c("_missing_userId") & c("user_id").isNull())
+        | (~c("_missing_productId") & c("product_id").isNull())
+        | (~c("_missing_eventType") & c("event_type").isNull())
+        | (~c("_missing_eventTime") & c("event_time").isNull())
     )
-    values = {
-        "event_id": J.as_text(v, "eventId"),
-        "user_id": user,
-        "session_id": J.as_text(v, "sessionId"),
-        "event_type": event_type,
-        "product_id": product,
-        "category_id": J.as_text(v, "categoryId"),
-        "price": J.as_double(v, "price"),
-        "metadata": J.as_json_text(v, "metadata"),
-        "event_time": event_time,
-    }
-    decoded = records.withColumn("corrupt", corrupt)
-    return decoded.select(
+    flagged = J.settle(typed.withColumn("corrupt", corrupt))
+    return flagged.select(
         "log_partition", "log_offset", "record_key", "record_time", "corrupt",
-        *[F.when(~F.col("corrupt"), expr).alias(name) for name, expr in values.items()],
+        *[F.when(~F.col("corrupt"), F.col(name)).alias(name) for name in EVENT_COLUMNS],
         "payload",
     )
 
