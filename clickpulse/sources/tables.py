@@ -19,10 +19,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
-
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of appended files, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))

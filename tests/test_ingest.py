@@ -1,8 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from clickpulse.schemas import EVENT_LOG, INGEST_REQUESTS
 from clickpulse.sinks import records as sink
 from clickpulse.sources import event_log, requests as req

@@ -1,10 +1,9 @@
-import datetime as dt
 from decimal import Decimal
 
 import pytest
 
 from clickpulse.operators import merge, product_windows as pw, serving, sessions
-from tests.helpers import T0, at, events_df, secs, stored_products_df, stored_sessions_df
+from tests.helpers import at, events_df, secs, stored_products_df, stored_sessions_df
 
 
 def test_leaderboard_ties_go_by_product_id_as_text_descending(spark):

@@ -1,11 +1,6 @@
 """Stream equals batch: replay events as several files, one per micro-batch, and restart."""
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from clickpulse.operators import product_windows as pw
-from clickpulse.schemas import USER_EVENTS
 from clickpulse.sinks.store import MetricStore
 from clickpulse.streaming import branches
 from clickpulse.streaming.sources import read_stream
