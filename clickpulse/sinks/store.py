@@ -23,6 +23,7 @@ from clickpulse.schemas import METRIC_WRITE_LOG, PRODUCT_WINDOW_METRICS, SESSION
 from clickpulse.sinks.tables import overwrite_partitions, path_exists
 
 SESSION_BUCKETS = 64
+VIEW_BUCKETS = 16
 
 # Stored layouts, partition columns last.
 PRODUCT_HISTORY_SCHEMA = (
@@ -44,6 +45,12 @@ VIEW_SCHEMAS = {
     "latest_session_metrics": "session_id string, user_id bigint, window_start timestamp, window_end timestamp, "
                               "total_events bigint, has_purchase boolean",
 }
+VIEW_PARTITIONS = {
+    "latest_product_metrics": "bucket int",
+    "leaderboard": "bucket int",
+    "window_click_snapshot": "window_date date",
+    "latest_session_metrics": "bucket int",
+}
 
 
 def retry(action: Callable[[], object], attempts: int = 3, pause_s: float = 0.5) -> object:
@@ -62,6 +69,10 @@ def session_bucket(session_id: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(session_id), F.lit(SESSION_BUCKETS)).cast("int")
 
 
+def view_bucket(key: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(VIEW_BUCKETS)).cast("int")
+
+
 @dataclass(frozen=True)
 class MetricStore:
     """Folder layout of one store under a shared root."""
@@ -111,9 +122,11 @@ class MetricStore:
         return self._session_table(spark).select(*merge.SESSION_HISTORY_COLUMNS)
 
     def read_view(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """A view's rows, without its partition column."""
         if not path_exists(spark, self.view(name)):
             return None
-        return spark.read.schema(VIEW_SCHEMAS[name]).parquet(self.view(name))
+        return spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name)).select(
+            *[f.split()[0] for f in VIEW_SCHEMAS[name].split(", ")])
 
     def read_write_log(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.write_log):
@@ -141,42 +154,50 @@ class MetricStore:
         out = materialize(merged.withColumn("bucket", session_bucket(F.col("session_id"))))
         overwrite_partitions(out, self.sessions, ["bucket"])
 
-    def _replace_view(self, spark: SparkSession, name: str, rows: DataFrame) -> None:
-        out = materialize(rows)
-        out.write.mode("overwrite").parquet(self.view(name))
+    def _merge_view(self, spark: SparkSession, name: str, fresh: DataFrame, keys: list[str], order: list[str],
+                    partition_of: Callable[[DataFrame], DataFrame], partition_cols: list[str]) -> None:
+        """Merge rows into a keyed view, reading and rewriting only the partitions they touch.
 
-    def _with_old(self, spark: SparkSession, name: str, fresh: DataFrame) -> DataFrame:
-        """New rows tagged 1 unioned with the view's current rows tagged 0."""
-        old = self.read_view(spark, name)
-        fresh = fresh.withColumn("_seq", F.lit(1))
-        return fresh if old is None else old.select(*fresh.columns[:-1]).withColumn("_seq", F.lit(0)).unionByName(fresh)
+        Per key the row with the greatest ``order`` wins; on a tie the new row
+        wins, so re-sending a window's final counts replaces the stored ones.
+        """
+        fresh = partition_of(fresh).withColumn("_seq", F.lit(1))
+        rows = fresh
+        if path_exists(spark, self.view(name)):
+            touched = materialize(fresh.select(*partition_cols).distinct())
+            old = (spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name))
+                   .join(F.broadcast(touched), partition_cols, "left_semi"))
+            rows = old.select(*fresh.columns[:-1]).withColumn("_seq", F.lit(0)).unionByName(fresh)
+        values = [c for c in fresh.columns if c not in (*keys, *partition_cols, "_seq")]
+        merged = rows.groupBy(*keys, *partition_cols).agg(
+            F.max_by(F.struct(*values), F.struct(*order, "_seq")).alias("_m")).select(*keys, *partition_cols, "_m.*")
+        overwrite_partitions(materialize(merged), self.view(name), partition_cols)
 
     def update_product_views(self, spark: SparkSession, rows: DataFrame) -> None:
         """Latest metrics per (product, type), leaderboard scores and the click snapshot.
 
         A new value for the same window replaces the stored one; otherwise the
         greatest window start wins, and idle products keep their last values.
+        Each view is rewritten only in the partitions the batch touches.
         """
-        order = F.struct("window_start", "_seq")
-        values = serving.METRIC_VALUES
-        latest = self._with_old(spark, "latest_product_metrics", rows.select("product_id", "window_type", *values))
-        self._replace_view(spark, "latest_product_metrics", latest.groupBy("product_id", "window_type").agg(
-            F.max_by(F.struct(*values), order).alias("m")).select("product_id", "window_type", "m.*"))
+        def by_product(df: DataFrame) -> DataFrame:
+            return df.withColumn("bucket", view_bucket(F.col("product_id")))
+
+        self._merge_view(spark, "latest_product_metrics",
+                         rows.select("product_id", "window_type", *serving.METRIC_VALUES),
+                         ["product_id", "window_type"], ["window_start"], by_product, ["bucket"])
         tumbling = rows.where(F.col("window_type") == "TUMBLING_5M").select("product_id", "window_start", "click_count")
-        board = self._with_old(spark, "leaderboard", tumbling)
-        self._replace_view(spark, "leaderboard", board.groupBy("product_id").agg(
-            F.max_by(F.struct("window_start", "click_count"), order).alias("m")).select("product_id", "m.*"))
-        snapshot = self._with_old(spark, "window_click_snapshot",
-                                  rows.select("window_type", "window_start", "product_id", "click_count"))
-        self._replace_view(spark, "window_click_snapshot", snapshot.groupBy("window_type", "window_start", "product_id").agg(
-            F.max_by("click_count", "_seq").alias("click_count")))
+        self._merge_view(spark, "leaderboard", tumbling, ["product_id"], ["window_start"], by_product, ["bucket"])
+        self._merge_view(spark, "window_click_snapshot",
+                         rows.select("window_type", "window_start", "product_id", "click_count"),
+                         ["window_type", "window_start", "product_id"], [],
+                         lambda df: df.withColumn("window_date", utc_date("window_start")), ["window_date"])
 
     def update_session_view(self, spark: SparkSession, windows: DataFrame) -> None:
         """Latest session window per session id; a new value for the same window wins."""
         cols = ["session_id", "user_id", "window_start", "window_end", "total_events", "has_purchase"]
-        rows = self._with_old(spark, "latest_session_metrics", windows.select(*cols))
-        self._replace_view(spark, "latest_session_metrics", rows.groupBy("session_id").agg(
-            F.max_by(F.struct(*cols[1:]), F.struct("window_start", "_seq")).alias("s")).select("session_id", "s.*"))
+        self._merge_view(spark, "latest_session_metrics", windows.select(*cols), ["session_id"], ["window_start"],
+                         lambda df: df.withColumn("bucket", view_bucket(F.col("session_id"))), ["bucket"])
 
     def leaderboard_scores(self, spark: SparkSession) -> DataFrame:
         view = self.read_view(spark, "leaderboard")

@@ -114,3 +114,22 @@ def test_ingest_rerun_writes_the_same_rows(spark, tmp_path):
     log, dead, receipts = (spark.read.parquet(p) for p in paths)
     assert log.count() == 1 and dead.count() == 2 and receipts.count() == 3
     assert dead.where("payload = '{oops'").count() == 1
+
+
+def test_views_keep_the_newest_window_and_take_resent_values(spark, tmp_path):
+    store = MetricStore(str(tmp_path / "store"))
+    store.seed(spark)
+
+    def batch(rows, batch_id):
+        write_metric_batch(spark, store, pw.tumbling_windows(events_df(spark, rows)), None, batch_id)
+
+    batch([dict(event_type="CLICK", product_id=1, t=301), dict(event_type="CLICK", product_id=1, t=302),
+           dict(event_type="CLICK", product_id=2, t=5)], 0)
+    batch([dict(event_type="CLICK", product_id=1, t=10)], 1)
+    scores = {r.product_id: r.click_score for r in store.leaderboard_scores(spark).collect()}
+    assert scores == {1: 2.0, 2: 1.0}
+    batch([dict(event_type="CLICK", product_id=1, t=300 + i) for i in range(5)], 2)
+    scores = {r.product_id: r.click_score for r in store.leaderboard_scores(spark).collect()}
+    assert scores == {1: 5.0, 2: 1.0}
+    snapshot = {(r.product_id, r.window_start): r.click_count for r in store.read_view(spark, "window_click_snapshot").collect()}
+    assert sorted(snapshot.values()) == [1, 1, 5]
