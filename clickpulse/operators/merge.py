@@ -22,7 +22,8 @@ def lookup_metrics(new: DataFrame, stored: DataFrame) -> DataFrame:
     return new.select(*PRODUCT_KEY).join(found, PRODUCT_KEY, "left")
 
 
-def upsert_product_metrics(stored: DataFrame, new: DataFrame, all_ids: DataFrame | None = None) -> DataFrame:
+def upsert_product_metrics(stored: DataFrame, new: DataFrame, all_ids: DataFrame | None = None,
+                           id_stride: int = 1, id_offset: int = 0) -> DataFrame:
     """Merge product metric rows into product history on (product, window start, type).
 
     A matched key keeps its id, window_end and created_at and takes the four
@@ -30,7 +31,10 @@ def upsert_product_metrics(stored: DataFrame, new: DataFrame, all_ids: DataFrame
     created_at equal to its computed_at. The largest stored id is a scalar
     subquery, so the plan stays lazy and nothing is collected. When ``stored``
     is only the touched part of a larger table, ``all_ids`` gives the whole
-    table's ids so that fresh ids stay above all of them.
+    table's ids so that fresh ids stay above all of them. Writers that may
+    merge into one table at the same time take different ``id_offset`` values
+    below a common ``id_stride``: each then draws fresh ids from its own residue
+    class, so their ids cannot collide even when both read the same largest id.
     """
     s = stored.select(*PRODUCT_HISTORY_COLUMNS).withColumn("_stored", F.lit(True))
     n = new.select(*PRODUCT_KEY, "window_end", *PRODUCT_VALUES, "computed_at").withColumn("_new", F.lit(True))
@@ -38,7 +42,8 @@ def upsert_product_metrics(stored: DataFrame, new: DataFrame, all_ids: DataFrame
     max_id = (all_ids if all_ids is not None else stored).select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     joined = s.join(n, PRODUCT_KEY, "full_outer")
     is_new_key = F.col("_stored").isNull()
-    fresh_id = max_id + F.lit(1) + F.monotonically_increasing_id()
+    base = (F.call_function("div", max_id, F.lit(id_stride)) + F.lit(1)) * F.lit(id_stride)
+    fresh_id = base + F.monotonically_increasing_id() * F.lit(id_stride) + F.lit(id_offset)
     out = joined.select(
         F.when(is_new_key, fresh_id).otherwise(F.col("id")).alias("id"),
         "product_id", "window_start",

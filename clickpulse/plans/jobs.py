@@ -42,7 +42,7 @@ def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: Da
                 started = time.perf_counter()
                 written_at = dt.datetime.now(dt.timezone.utc)
                 part = rows.where(F.col("window_type") == window_type)
-                retry(lambda: store.upsert_products(spark, part))
+                retry(lambda: store.upsert_products(spark, part, window_type))
                 log_rows.append((written_at, "product", window_type, n, time.perf_counter() - started, serving_ok))
 
     if session_rows is not None:
@@ -118,7 +118,9 @@ def backfill_history(spark: SparkSession, events: DataFrame, store: MetricStore,
     for day in days:
         if day in done:
             continue
-        store.upsert_products(spark, day_windows(events, day))
+        rows = materialize(day_windows(events, day))
+        for window_type in ("TUMBLING_5M", "HOPPING_1M"):
+            store.upsert_products(spark, rows.where(F.col("window_type") == window_type), window_type)
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(manifest)
 
 

@@ -24,6 +24,10 @@ from clickpulse.sinks.tables import overwrite_partitions, path_exists
 
 SESSION_BUCKETS = 64
 VIEW_BUCKETS = 16
+# Fresh product ids: each window type draws from its own residue class, so
+# branches that merge into one history at the same time never share an id.
+ID_STRIDE = 4
+ID_OFFSETS = {"TUMBLING_5M": 0, "HOPPING_1M": 1, "HOPPING_5M_1M": 2}
 
 # Stored layouts, partition columns last.
 PRODUCT_HISTORY_SCHEMA = (
@@ -37,18 +41,18 @@ WRITE_LOG_SCHEMA = (
     "written_at timestamp, kind string, window_type string, row_count bigint, duration_s double, "
     "serving_ok boolean, writer string, batch_id bigint")
 VIEW_SCHEMAS = {
-    "latest_product_metrics": "product_id bigint, window_type string, window_start timestamp, window_end timestamp, "
+    "latest_product_metrics": "product_id bigint, window_start timestamp, window_end timestamp, "
                               "click_count bigint, cart_count bigint, purchase_count bigint, exit_count bigint, "
                               "conversion_rate decimal(23,4)",
     "leaderboard": "product_id bigint, window_start timestamp, click_count bigint",
-    "window_click_snapshot": "window_type string, window_start timestamp, product_id bigint, click_count bigint",
+    "window_click_snapshot": "window_start timestamp, product_id bigint, click_count bigint",
     "latest_session_metrics": "session_id string, user_id bigint, window_start timestamp, window_end timestamp, "
                               "total_events bigint, has_purchase boolean",
 }
 VIEW_PARTITIONS = {
-    "latest_product_metrics": "bucket int",
+    "latest_product_metrics": "window_type string, bucket int",
     "leaderboard": "bucket int",
-    "window_click_snapshot": "window_date date",
+    "window_click_snapshot": "window_type string, window_date date",
     "latest_session_metrics": "bucket int",
 }
 
@@ -125,8 +129,9 @@ class MetricStore:
         """A view's rows, without its partition column."""
         if not path_exists(spark, self.view(name)):
             return None
+        columns = [f.split()[0] for f in (VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).split(", ")]
         return spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name)).select(
-            *[f.split()[0] for f in VIEW_SCHEMAS[name].split(", ")])
+            *[c for c in columns if c not in ("bucket", "window_date")])
 
     def read_write_log(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.write_log):
@@ -135,13 +140,19 @@ class MetricStore:
 
     # Merges.
 
-    def upsert_products(self, spark: SparkSession, new: DataFrame) -> None:
-        """Merge product metric rows into history, rewriting only touched (type, date) partitions."""
+    def upsert_products(self, spark: SparkSession, new: DataFrame, window_type: str | None = None) -> None:
+        """Merge product metric rows into history, rewriting only touched (type, date) partitions.
+
+        With ``window_type`` given (all rows of that type), fresh ids come from
+        that type's residue class, which lets branches of different types merge
+        at the same time.
+        """
         keyed = new.withColumn("window_date", utc_date("window_start"))
         touched = materialize(keyed.select("window_type", "window_date").distinct())
         table = self._product_table(spark)
         stored = table.join(F.broadcast(touched), ["window_type", "window_date"], "left_semi")
-        merged = merge.upsert_product_metrics(stored, keyed, all_ids=table)
+        offset = ID_OFFSETS.get(window_type, ID_STRIDE - 1)
+        merged = merge.upsert_product_metrics(stored, keyed, all_ids=table, id_stride=ID_STRIDE, id_offset=offset)
         out = materialize(merged.withColumn("window_date", utc_date("window_start")))
         overwrite_partitions(out, self.products, ["window_type", "window_date"])
 
@@ -178,20 +189,22 @@ class MetricStore:
 
         A new value for the same window replaces the stored one; otherwise the
         greatest window start wins, and idle products keep their last values.
-        Each view is rewritten only in the partitions the batch touches.
+        Each view is rewritten only in the partitions the batch touches; views
+        keyed by window type are partitioned by it, so branches of different
+        types never rewrite the same partition.
         """
         def by_product(df: DataFrame) -> DataFrame:
             return df.withColumn("bucket", view_bucket(F.col("product_id")))
 
         self._merge_view(spark, "latest_product_metrics",
                          rows.select("product_id", "window_type", *serving.METRIC_VALUES),
-                         ["product_id", "window_type"], ["window_start"], by_product, ["bucket"])
+                         ["product_id"], ["window_start"], by_product, ["window_type", "bucket"])
         tumbling = rows.where(F.col("window_type") == "TUMBLING_5M").select("product_id", "window_start", "click_count")
         self._merge_view(spark, "leaderboard", tumbling, ["product_id"], ["window_start"], by_product, ["bucket"])
         self._merge_view(spark, "window_click_snapshot",
                          rows.select("window_type", "window_start", "product_id", "click_count"),
-                         ["window_type", "window_start", "product_id"], [],
-                         lambda df: df.withColumn("window_date", utc_date("window_start")), ["window_date"])
+                         ["window_start", "product_id"], [],
+                         lambda df: df.withColumn("window_date", utc_date("window_start")), ["window_type", "window_date"])
 
     def update_session_view(self, spark: SparkSession, windows: DataFrame) -> None:
         """Latest session window per session id; a new value for the same window wins."""

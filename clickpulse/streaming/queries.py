@@ -82,7 +82,7 @@ def stream_ingest_events(spark: SparkSession, base_dir: str, run_id: str | None
 
 
 def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Run the tumbling, sliding-label hopping and session branches off one event log into one store.
+    """Run the tumbling, sliding and session branches off one event log into one store.
 
     All branches share the store seeded from stored history; each has its
     own checkpoint, so a restart resumes every branch where it stopped.
@@ -94,6 +94,7 @@ def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None
     events = read_stream(spark, base_dir, "user_events")
     running = [
         branches.start_product_branch(spark, events, store, TUMBLING_5M, "5 minutes", None, f"{root}/checkpoints/tumbling"),
+        branches.start_sliding_branch(spark, events, store, SLIDING_LABEL, f"{root}/checkpoints/sliding"),
         branches.start_session_branch(spark, events, store, f"{root}/checkpoints/sessions"),
     ]
     for query in running:
