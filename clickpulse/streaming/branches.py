@@ -252,3 +252,15 @@ def start_presence(spark: SparkSession, events: DataFrame, table_path: str, chec
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
+
+
+def start_decode(spark: SparkSession, log: DataFrame, events_path: str, dead_letter_path: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Decode the raw topic continuously: typed events to a table, corrupt records to dead letters."""
+    from clickpulse.plans.ingest import write_decoded
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_decoded(spark, batch, events_path, dead_letter_path)
+
+    writer = log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, None).start()

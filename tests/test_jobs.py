@@ -133,3 +133,32 @@ def test_views_keep_the_newest_window_and_take_resent_values(spark, tmp_path):
     assert scores == {1: 5.0, 2: 1.0}
     snapshot = {(r.product_id, r.window_start): r.click_count for r in store.read_view(spark, "window_click_snapshot").collect()}
     assert sorted(snapshot.values()) == [1, 1, 5]
+
+
+def test_decode_job_splits_events_and_dead_letters_once(spark, tmp_path):
+    from clickpulse.schemas import EVENT_LOG
+    # Payloads made up for the test, including a cut-off one.
+    payloads = ['{"eventId": "e1", "userId": 5, "eventType": "CLICK", "eventTime": "2024-01-01T00:00:00Z"}',
+                '{"eventId": "e2", "userId": 5, "eventTy', None]
+    log = spark.createDataFrame([(0, i, "5", T0, p) for i, p in enumerate(payloads)], EVENT_LOG)
+    events, dead = str(tmp_path / "events"), str(tmp_path / "dead")
+    ingest_plans.write_decoded(spark, log, events, dead)
+    ingest_plans.write_decoded(spark, log, events, dead)
+    assert [r.event_id for r in spark.read.parquet(events).collect()] == ["e1"]
+    (letter,) = spark.read.parquet(dead).collect()
+    assert letter.payload == payloads[1] and letter.reason
+
+
+def test_dead_letters_append_once_and_keep_payload(spark, tmp_path):
+    from clickpulse.schemas import DEAD_LETTER_LOG
+    from clickpulse.sinks import records as sink
+    # A made-up failed publication and a made-up rejected request body.
+    failed = spark.createDataFrame([(0, "ev-1", T0, '{"eventId":"ev-1","x":"\\u00e9"}')], DEAD_LETTER_LOG)
+    rejected = spark.createDataFrame([(7, T0, '{oops', "body is not a JSON object")],
+                                     "request_id long, received_at timestamp, body string, reason string")
+    path = str(tmp_path / "dead")
+    for _ in range(2):
+        ingest_plans.append_dead_letters(spark, sink.dead_letters(failed, rejected), path)
+    rows = {r.source: r for r in spark.read.parquet(path).collect()}
+    assert set(rows) == {"publish", "ingest"} and rows["publish"].payload == '{"eventId":"ev-1","x":"\\u00e9"}'
+    assert rows["ingest"].dead_key == "7" and rows["publish"].reason is None
