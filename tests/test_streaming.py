@@ -107,3 +107,41 @@ def test_stream_presence_counts_activations_in_time_order(spark, tmp_path):
         branches.start_presence(spark, events, table, str(tmp_path / "ckpt"), as_of_us=3600 * 10**6 + int(at(0).timestamp()) * 10**6).awaitTermination()
     (row,) = spark.read.schema(branches.PRESENCE_TABLE).parquet(table).collect()
     assert row.activations == 2 and row.last_seen_us == int(at(3000).timestamp()) * 10**6
+
+
+def test_stream_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
+    from clickpulse.schemas import INGEST_REQUESTS
+    from tests.helpers import T0
+    folder = str(tmp_path / "tables")
+    # Request bodies made up for the test.
+    parts = [[(0, None, T0, '{"userId": 1, "eventType": "CLICK"}'), (1, None, T0, '{"userId": 0, "eventType": "CLICK"}')],
+             [(2, None, T0, '{oops'), (3, None, T0, '{"userId": 2, "eventType": "exit", "sessionId": "s"}')]]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for rows in parts:
+        spark.createDataFrame(rows, INGEST_REQUESTS).coalesce(1).write.mode("append").parquet(f"{folder}/ingest_requests.parquet")
+        for _ in range(2):
+            requests = read_stream(spark, folder, "ingest_requests", max_files_per_trigger=1)
+            branches.start_ingest(spark, requests, out, ckpt, "2024-03-06T00:00:00Z").awaitTermination()
+    receipts = spark.read.parquet(f"{out}/receipts").collect()
+    assert sorted(r.request_id for r in receipts) == [0, 1, 2, 3]
+    assert spark.read.parquet(f"{out}/event_log").count() == 2
+    assert spark.read.parquet(f"{out}/dead_letters").count() == 2
+
+
+def test_session_stream_merges_closed_sessions(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    store = MetricStore(str(tmp_path / "store"))
+    store.seed(spark)
+    parts = [[dict(session_id="s", user_id=1, event_type="CLICK", t=0, log_offset=0),
+              dict(session_id="s", user_id=1, event_type="PURCHASE", t=300, log_offset=1)],
+             [dict(session_id="s", user_id=1, event_type="CLICK", t=2000, log_offset=2),
+              dict(session_id="t", user_id=2, event_type="CLICK", t=2100, log_offset=3)],
+             [dict(session_id="z", user_id=3, event_type="CLICK", t=9000, log_offset=4)]]
+    for rows in parts:
+        _write_files(spark, folder, [rows])
+        events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
+        branches.start_session_branch(spark, events, store, str(tmp_path / "ckpt")).awaitTermination()
+    table = {r.session_id: r for r in store.read_sessions(spark).collect()}
+    # "s" closed twice (0-300 s, then 2000 s): first start kept, last window's total and flag taken.
+    assert table["s"].total_events == 1 and table["s"].purchased is False
+    assert table["t"].total_events == 1 and "z" not in table
