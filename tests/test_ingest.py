@@ -12,6 +12,7 @@ def requests_df(spark, bodies):
 
 
 def test_request_checks_and_type_normalization(spark):
+    # Request bodies made up for the test; several are deliberately malformed.
     bodies = [
         '{"userId": 0, "eventType": "CLICK"}',
         '{"userId": 1, "eventType": "click", "productId": 42}',
@@ -41,6 +42,7 @@ def test_request_checks_and_type_normalization(spark):
 
 
 def test_enrichment_fills_defaults_and_ids_are_stable(spark):
+    # Request bodies made up for the test.
     bodies = ['{"userId": 1, "sessionId": "my-session", "eventType": "CLICK", "productId": 42, "price": 99.99,'
               ' "eventTime": "2024-01-01T00:00:01.234567Z", "metadata": {"a": [1, {"b": null}]}}',
               '{"userId": 1, "eventType": "CLICK"}', '{"userId": 1, "eventType": "CLICK"}']
@@ -57,6 +59,7 @@ def test_enrichment_fills_defaults_and_ids_are_stable(spark):
 
 
 def test_decode_flags_corrupt_records(spark):
+    # Event payloads made up for the test; some are deliberately corrupt.
     payloads = [
         '{oops',
         '{"eventId": "e1", "userId": 5, "eventType": "click", "eventTime": "2024-01-01T00:00:00Z", "extra": 1}',
@@ -77,6 +80,7 @@ def test_decode_flags_corrupt_records(spark):
 
 
 def test_published_events_round_trip(spark):
+    # Events made up for the test.
     df = events_df(spark, [
         dict(event_id="a", user_id=1, session_id="s", event_type="CLICK", product_id=4, price=1.25,
              metadata='{"device": "app", "page": {"depth": 3}, "q": "東京"}', t=1.5),

@@ -106,6 +106,7 @@ def test_archive_appends_only_new_records(spark, tmp_path):
 
 
 def test_ingest_rerun_writes_the_same_rows(spark, tmp_path):
+    # Request bodies made up for the test, one deliberately malformed.
     bodies = ['{"userId": 1, "eventType": "CLICK"}', '{"userId": 0, "eventType": "CLICK"}', '{oops']
     reqs = spark.createDataFrame([(i, None, T0, b) for i, b in enumerate(bodies)], INGEST_REQUESTS)
     paths = [str(tmp_path / p) for p in ("log", "dead", "receipts")]
