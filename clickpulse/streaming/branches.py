@@ -184,14 +184,17 @@ def start_sliding_branch(spark: SparkSession, events: DataFrame, store: MetricSt
     return _trigger(writer, available_now, processing_time).start()
 
 
-def first_read_events(events: DataFrame, delay_seconds: int = 600, keep_late_first_reads: bool = True) -> DataFrame:
+def first_read_events(events: DataFrame, delay_seconds: int = 600, keep_late_first_reads: bool = True,
+                      buckets: int = 1024) -> DataFrame:
     """Events with repeats of an event id dropped while the first read is within ``delay`` of the latest time.
 
     By default a first read is kept even when it arrives after the watermark,
-    which needs keyed state in Python. With ``keep_late_first_reads=False``
-    Spark's own ``dropDuplicatesWithinWatermark`` runs instead: JVM-side and
-    with state bounded by the watermark, but it drops rows older than the
-    watermark even when they are the first read of their id.
+    which needs keyed state in Python; ids are grouped into ``buckets`` hash
+    buckets, so there is one call per touched bucket, not per id. With
+    ``keep_late_first_reads=False`` Spark's own ``dropDuplicatesWithinWatermark``
+    runs instead: JVM-side and with state bounded by the watermark, but it
+    drops rows older than the watermark even when they are the first read of
+    their id.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -204,17 +207,18 @@ def first_read_events(events: DataFrame, delay_seconds: int = 600, keep_late_fir
                 .select("event_id", "user_id", "session_id", "event_type", "product_id", "event_time",
                         "log_partition", "log_offset"))
     rows = events.withWatermark("event_time", f"{delay_seconds} seconds").select(
-        *cols, F.unix_micros("event_time").alias("t_us"), "event_time")
-    kept = rows.groupBy("event_id").applyInPandasWithState(
+        *cols, F.unix_micros("event_time").alias("t_us"), "event_time",
+        F.pmod(F.xxhash64("event_id"), F.lit(buckets)).alias("_bucket"))
+    kept = rows.groupBy("_bucket").applyInPandasWithState(
         first_reads(), DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout)
     return kept.select("event_id", "user_id", "session_id", "event_type", "product_id",
                        F.timestamp_micros("t_us").alias("event_time"), "log_partition", "log_offset")
 
 
 def start_first_reads(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str,
-                      delay_seconds: int = 600, available_now: bool = True) -> StreamingQuery:
+                      delay_seconds: int = 600, available_now: bool = True, buckets: int = 1024) -> StreamingQuery:
     """Write deduplicated events, one partition per micro-batch, replaced whole on a repeat."""
-    kept = first_read_events(events, delay_seconds)
+    kept = first_read_events(events, delay_seconds, buckets=buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), out_path, ["batch_id"])

@@ -17,7 +17,7 @@ import pandas as pd
 
 SLIDING_STATE = "t array<bigint>, c array<bigint>, a array<bigint>, p array<bigint>"
 SLIDING_OUTPUT = "product_id bigint, window_end_ms bigint, click_count bigint, cart_count bigint, purchase_count bigint"
-DEDUP_STATE = "first_us bigint"
+DEDUP_STATE = "ids array<string>, first_us array<bigint>"
 DEDUP_OUTPUT = ("event_id string, user_id bigint, session_id string, event_type string, product_id bigint, "
                 "log_partition int, log_offset bigint, t_us bigint")
 DEDUP_COLUMNS = [field.split()[0] for field in DEDUP_OUTPUT.split(", ")]
@@ -88,29 +88,34 @@ def sliding_updates(size_ms: int):
 
 
 def first_reads():
-    """State function that emits an event id's first-read row and drops repeats while held.
-
-    The state is the first row's event time; it is held while the watermark
-    has not passed it, that is while it lies within the delay of the latest
-    event time, and it is replaced when the id is read again after that. The
-    function runs without a timeout: an event-time timeout would make Spark
-    drop late rows before they reach it, and a first-read row must be emitted
-    even when late. Built by a factory so the function ships to workers by value.
+    """State function that emits each event id's first-read row and drops repeats while held.
+
+    It runs per hash bucket of event ids. A bucket's state maps held ids to the
+    event time of their first read; an id is held while that time is not
+    behind the watermark, that is while it lies within the delay of the latest
+    event time. Expired ids are pruned whenever the bucket is touched, so state
+    is bounded by the ids read within the delay. There is no timeout, because an
+    event-time timeout would make Spark drop late rows before they reach the
+    function, and a first-read row must be emitted even when late. Built by a
+    factory so the function ships to workers by value.
     """
     columns = list(DEDUP_COLUMNS)
 
     def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(["log_partition", "log_offset"])
         wm_us = state.getCurrentWatermarkMs() * 1000
-        if state.exists and state.get[0] >= wm_us:
-            return
-        first = rows.iloc[[0]][columns]
-        t_us = int(first["t_us"].iloc[0])
-        if t_us >= wm_us:
-            state.update((t_us,))
-        elif state.exists:
-            state.remove()
-        yield first
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(["log_partition", "log_offset"], kind="stable")
+        if state.exists:
+            ids, firsts = state.get
+            held = pd.Series(np.asarray(firsts, dtype="int64"), index=pd.Index(ids, dtype="object"))
+            held = held[held >= wm_us]
+        else:
+            held = pd.Series([], dtype="int64", index=pd.Index([], dtype="object"))
+        first = rows.drop_duplicates("event_id", keep="first")
+        first = first[~first["event_id"].isin(held.index)]
+        still = first[first["t_us"] >= wm_us]
+        held = pd.concat([held, pd.Series(still["t_us"].to_numpy(dtype="int64"), index=still["event_id"].to_numpy())])
+        state.update((held.index.tolist(), held.to_numpy(dtype="int64").tolist()))
+        yield first[columns]
 
     return fn
 
