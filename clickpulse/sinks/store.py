@@ -20,7 +20,7 @@ from clickpulse.functions.timecols import utc_date
 from clickpulse.operators import merge, serving
 from clickpulse.operators.sequences import materialize
 from clickpulse.schemas import METRIC_WRITE_LOG, PRODUCT_WINDOW_METRICS, SESSION_METRICS
-from clickpulse.sinks.tables import overwrite_partitions, path_exists
+from clickpulse.sinks.tables import overwrite_partitions, path_exists, touched_partitions
 
 SESSION_BUCKETS = 64
 VIEW_BUCKETS = 16
@@ -147,10 +147,9 @@ class MetricStore:
         that type's residue class, which lets branches of different types merge
         at the same time.
         """
-        keyed = new.withColumn("window_date", utc_date("window_start"))
-        touched = materialize(keyed.select("window_type", "window_date").distinct())
+        keyed = materialize(new.withColumn("window_date", utc_date("window_start")))
         table = self._product_table(spark)
-        stored = table.join(F.broadcast(touched), ["window_type", "window_date"], "left_semi")
+        stored = table.where(touched_partitions(keyed, ["window_type", "window_date"]))
         offset = ID_OFFSETS.get(window_type, ID_STRIDE - 1)
         merged = merge.upsert_product_metrics(stored, keyed, all_ids=table, id_stride=ID_STRIDE, id_offset=offset)
         out = materialize(merged.withColumn("window_date", utc_date("window_start")))
@@ -158,9 +157,8 @@ class MetricStore:
 
     def upsert_sessions(self, spark: SparkSession, windows: DataFrame) -> None:
         """Merge session windows into the session table, rewriting only touched buckets."""
-        keyed = windows.withColumn("bucket", session_bucket(F.col("session_id")))
-        touched = materialize(keyed.select("bucket").distinct())
-        stored = self._session_table(spark).join(F.broadcast(touched), ["bucket"], "left_semi")
+        keyed = materialize(windows.withColumn("bucket", session_bucket(F.col("session_id"))))
+        stored = self._session_table(spark).where(touched_partitions(keyed, ["bucket"]))
         merged = merge.upsert_session_metrics(stored.drop("bucket"), keyed.drop("bucket"))
         out = materialize(merged.withColumn("bucket", session_bucket(F.col("session_id"))))
         overwrite_partitions(out, self.sessions, ["bucket"])
@@ -172,12 +170,11 @@ class MetricStore:
         Per key the row with the greatest ``order`` wins; on a tie the new row
         wins, so re-sending a window's final counts replaces the stored ones.
         """
-        fresh = partition_of(fresh).withColumn("_seq", F.lit(1))
+        fresh = materialize(partition_of(fresh).withColumn("_seq", F.lit(1)))
         rows = fresh
         if path_exists(spark, self.view(name)):
-            touched = materialize(fresh.select(*partition_cols).distinct())
             old = (spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name))
-                   .join(F.broadcast(touched), partition_cols, "left_semi"))
+                   .where(touched_partitions(fresh, partition_cols)))
             rows = old.select(*fresh.columns[:-1]).withColumn("_seq", F.lit(0)).unionByName(fresh)
         values = [c for c in fresh.columns if c not in (*keys, *partition_cols, "_seq")]
         merged = rows.groupBy(*keys, *partition_cols).agg(

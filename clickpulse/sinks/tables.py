@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,12 +32,28 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], pa
     """
     if path_exists(spark, path):
         existing = spark.read.format(fmt).load(path)
-        touched = df.select(*partition_cols).distinct()
-        present = existing.join(touched, partition_cols, "left_semi").select(*key)
+        present = existing.where(touched_partitions(df, partition_cols)).select(*key)
         df = df.join(present, key, "left_anti")
     df.write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
 
 
+def touched_partitions(rows: DataFrame, partition_cols: list[str]) -> Column:
+    """A predicate selecting exactly the partitions that ``rows`` fall in.
+
+    The partition list is collected to the driver: it is bounded by the span
+    of one batch (its days, or its hash buckets), not by its size. A literal
+    predicate on partition columns lets the scan skip every other partition.
+    """
+    values = rows.select(*partition_cols).distinct().collect()
+    predicate = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for col in partition_cols:
+            match = match & F.col(col).eqNullSafe(F.lit(row[col]))
+        predicate = predicate | match
+    return predicate
+
+
 def request_block(request_id: F.Column, block_size: int) -> F.Column:
     """The block of consecutive request ids a request belongs to."""
     return F.call_function("div", request_id, F.lit(block_size))
@@ -52,8 +68,7 @@ def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str, key: str, sche
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     fresh = rows.withColumn("bucket", bucket)
     if path_exists(spark, path):
-        touched = fresh.select("bucket").distinct()
-        old = spark.read.schema(schema).parquet(path).join(F.broadcast(touched), ["bucket"], "left_semi")
+        old = spark.read.schema(schema).parquet(path).where(touched_partitions(fresh, ["bucket"]))
         kept = old.join(fresh.select(key), [key], "left_anti")
         fresh = kept.unionByName(fresh.select(*kept.columns))
     out = fresh.checkpoint(eager=True)
