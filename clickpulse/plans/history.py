@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import history, merge, product_windows, sessions
+from clickpulse.plans.product_metrics import ALL_PRODUCT_METRICS_SQL
+from clickpulse.plans.sessions_presence import SESSION_METRICS_SQL
 from clickpulse.sources.tables import read_table
 
 # Defaults for the history reads when no parameter is given.
@@ -118,3 +120,47 @@ PURCHASE_SESSIONS_SINCE_SQL = """
 SELECT count(*) AS purchase_sessions FROM session_metrics
 WHERE purchased AND start_time >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
 """
+
+LOOKUP_METRICS_SQL = f"""
+SELECT n.product_id, n.window_start, n.window_type, s.id AS stored_id, s.click_count AS stored_click_count
+FROM ({ALL_PRODUCT_METRICS_SQL}) n
+LEFT JOIN product_window_metrics s
+  ON s.product_id = n.product_id AND s.window_start = n.window_start AND s.window_type = n.window_type
+"""
+
+# Fresh ids and insert times of new keys are not fixed, so they are left out.
+UPSERT_PRODUCT_METRICS_SQL = f"""
+SELECT coalesce(s.product_id, n.product_id) AS product_id, coalesce(s.window_start, n.window_start) AS window_start,
+       coalesce(s.window_type, n.window_type) AS window_type,
+       CASE WHEN s.product_id IS NULL THEN n.window_end ELSE s.window_end END AS window_end,
+       CASE WHEN n.product_id IS NULL THEN s.click_count ELSE n.click_count END AS click_count,
+       CASE WHEN n.product_id IS NULL THEN s.cart_count ELSE n.cart_count END AS cart_count,
+       CASE WHEN n.product_id IS NULL THEN s.purchase_count ELSE n.purchase_count END AS purchase_count,
+       CASE WHEN n.product_id IS NULL THEN s.exit_count ELSE n.exit_count END AS exit_count,
+       CASE WHEN n.product_id IS NULL THEN s.conversion_rate ELSE n.conversion_rate END AS conversion_rate
+FROM product_window_metrics s
+FULL OUTER JOIN ({ALL_PRODUCT_METRICS_SQL}) n
+  ON s.product_id = n.product_id AND s.window_start = n.window_start AND s.window_type = n.window_type
+"""
+
+UPSERT_SESSION_METRICS_SQL = f"""
+WITH w AS ({SESSION_METRICS_SQL}),
+u AS (
+  SELECT session_id, min(window_start) AS new_start,
+         arg_min(user_id, window_start) FILTER (WHERE user_id IS NOT NULL) AS new_user,
+         arg_max(window_end, window_start) AS last_end, arg_max(total_events, window_start) AS last_total,
+         arg_max(has_purchase, window_start) AS last_purchase
+  FROM w GROUP BY session_id),
+m AS (
+  SELECT coalesce(s.session_id, u.session_id) AS session_id,
+         CASE WHEN s.session_id IS NULL THEN u.new_user ELSE s.user_id END AS user_id,
+         CASE WHEN s.session_id IS NULL THEN u.new_start ELSE s.start_time END AS start_time,
+         CASE WHEN u.session_id IS NULL THEN s.end_time ELSE u.last_end END AS end_time,
+         CAST(CASE WHEN u.session_id IS NULL THEN s.total_events ELSE u.last_total END AS BIGINT) AS total_events,
+         CAST(CASE WHEN s.session_id IS NULL THEN 0 ELSE s.pages_visited END AS BIGINT) AS pages_visited,
+         CASE WHEN u.session_id IS NULL THEN s.purchased ELSE u.last_purchase END AS purchased,
+         s.session_id IS NULL AS inserted
+  FROM session_metrics s FULL OUTER JOIN u ON s.session_id = u.session_id)
+SELECT session_id, user_id, start_time, end_time, total_events, pages_visited, purchased
+FROM m WHERE NOT inserted OR user_id IS NOT NULL
+"""

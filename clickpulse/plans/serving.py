@@ -88,3 +88,16 @@ SELECT product_id, click_score,
 FROM s WHERE ws >= TIMESTAMPTZ '2024-03-05 11:55:00+00'
 ORDER BY click_score DESC, CAST(product_id AS VARCHAR) DESC LIMIT 10
 """
+
+LEADERBOARD_WITH_FALLBACK_SQL = f"""
+WITH live AS ({CLICK_LEADERBOARD_SQL}),
+hist AS (
+  SELECT product_id, CAST(coalesce(click_count, 0) AS DOUBLE) AS click_score,
+         CAST(row_number() OVER (ORDER BY click_count DESC NULLS FIRST, product_id, window_start) AS INTEGER) AS rank
+  FROM product_window_metrics
+  WHERE window_type = 'TUMBLING_5M' AND window_start >= TIMESTAMPTZ '2024-03-04 11:55:00+00'
+  ORDER BY rank LIMIT 10)
+SELECT * FROM live
+UNION ALL
+SELECT * FROM hist WHERE NOT EXISTS (SELECT 1 FROM live)
+"""
