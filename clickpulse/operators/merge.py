@@ -23,7 +23,7 @@ def lookup_metrics(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_product_metrics(stored: DataFrame, new: DataFrame, all_ids: DataFrame | None = None,
-                           id_stride: int = 1, id_offset: int = 0) -> DataFrame:
+                           id_stride: int = 1, id_offset: int = 0, id_floor: int | None = None) -> DataFrame:
     """Merge product metric rows into product history on (product, window start, type).
 
     A matched key keeps its id, window_end and created_at and takes the four
@@ -35,11 +35,16 @@ def upsert_product_metrics(stored: DataFrame, new: DataFrame, all_ids: DataFrame
     merge into one table at the same time take different ``id_offset`` values
     below a common ``id_stride``: each then draws fresh ids from its own residue
     class, so their ids cannot collide even when both read the same largest id.
+    A known ``id_floor`` (no id in the table is larger) replaces the scan for
+    the largest id.
     """
     s = stored.select(*PRODUCT_HISTORY_COLUMNS).withColumn("_stored", F.lit(True))
     n = new.select(*PRODUCT_KEY, "window_end", *PRODUCT_VALUES, "computed_at").withColumn("_new", F.lit(True))
     n = n.select(*PRODUCT_KEY, *[F.col(c).alias(f"new_{c}") for c in ["window_end", *PRODUCT_VALUES, "computed_at"]], "_new")
-    max_id = (all_ids if all_ids is not None else stored).select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    if id_floor is not None:
+        max_id = F.lit(id_floor).cast("long")
+    else:
+        max_id = (all_ids if all_ids is not None else stored).select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     joined = s.join(n, PRODUCT_KEY, "full_outer")
     is_new_key = F.col("_stored").isNull()
     base = (F.call_function("div", max_id, F.lit(id_stride)) + F.lit(1)) * F.lit(id_stride)

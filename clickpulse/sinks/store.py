@@ -28,6 +28,7 @@ VIEW_BUCKETS = 16
 # branches that merge into one history at the same time never share an id.
 ID_STRIDE = 4
 ID_OFFSETS = {"TUMBLING_5M": 0, "HOPPING_1M": 1, "HOPPING_5M_1M": 2}
+OTHER_TYPE = "_other"
 
 # Stored layouts, partition columns last.
 PRODUCT_HISTORY_SCHEMA = (
@@ -95,6 +96,10 @@ class MetricStore:
     def write_log(self) -> str:
         return f"{self.root}/write_log"
 
+    @property
+    def id_floors(self) -> str:
+        return f"{self.root}/_id_floor"
+
     def view(self, name: str) -> str:
         return f"{self.root}/views/{name}"
 
@@ -106,6 +111,10 @@ class MetricStore:
             rows = products if products is not None else spark.createDataFrame([], PRODUCT_WINDOW_METRICS)
             overwrite_partitions(rows.withColumn("window_date", utc_date("window_start")), self.products,
                                  ["window_type", "window_date"])
+            seed_max = self._product_table(spark).agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0]
+            floors = [(seed_max, t) for t in [*ID_OFFSETS, OTHER_TYPE]]
+            overwrite_partitions(spark.createDataFrame(floors, "floor bigint, window_type string"), self.id_floors,
+                                 ["window_type"])
         if not path_exists(spark, self.sessions):
             rows = sessions if sessions is not None else spark.createDataFrame([], SESSION_METRICS)
             rows = rows.select(
@@ -145,16 +154,30 @@ class MetricStore:
 
         With ``window_type`` given (all rows of that type), fresh ids come from
         that type's residue class, which lets branches of different types merge
-        at the same time.
+        at the same time. Fresh ids start above the type's id floor, a one-row
+        side table, so no batch scans the whole history for its largest id.
         """
         keyed = materialize(new.withColumn("window_date", utc_date("window_start")))
         table = self._product_table(spark)
         stored = table.where(touched_partitions(keyed, ["window_type", "window_date"]))
+        writer = window_type if window_type in ID_OFFSETS else OTHER_TYPE
         offset = ID_OFFSETS.get(window_type, ID_STRIDE - 1)
-        merged = merge.upsert_product_metrics(stored, keyed, all_ids=table, id_stride=ID_STRIDE, id_offset=offset)
+        floor = self._id_floor(spark, writer)
+        merged = merge.upsert_product_metrics(stored, keyed, id_stride=ID_STRIDE, id_offset=offset, id_floor=floor)
         out = materialize(merged.withColumn("window_date", utc_date("window_start")))
+        # Raise the floor before the history write: a failure in between only leaves a gap in the ids.
+        top = out.agg(F.max("id")).first()[0]
+        if top is not None and top > floor:
+            overwrite_partitions(spark.createDataFrame([(int(top), writer)], "floor bigint, window_type string"),
+                                 self.id_floors, ["window_type"])
         overwrite_partitions(out, self.products, ["window_type", "window_date"])
 
+    def _id_floor(self, spark: SparkSession, writer: str) -> int:
+        """The largest id the writer's residue class may already hold (no full-table scan)."""
+        floors = spark.read.schema("floor bigint, window_type string").parquet(self.id_floors)
+        value = floors.where(F.col("window_type") == writer).agg(F.max("floor")).first()[0]
+        return int(value or 0)
+
     def upsert_sessions(self, spark: SparkSession, windows: DataFrame) -> None:
         """Merge session windows into the session table, rewriting only touched buckets."""
         keyed = materialize(windows.withColumn("bucket", session_bucket(F.col("session_id"))))
