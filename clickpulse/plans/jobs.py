@@ -6,6 +6,7 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickpulse.functions.timecols import add_seconds, ts_lit, utc_date
@@ -34,26 +35,32 @@ def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: Da
     log_rows: list[tuple] = []
 
     if product_rows is not None:
-        rows = materialize(product_rows)
-        per_type = {r.window_type: r.n for r in rows.groupBy("window_type").agg(F.count("*").alias("n")).collect()}
-        if per_type:
-            serving_ok = _try_view(lambda: product_view_writer(spark, rows))
-            for window_type, n in sorted(per_type.items()):
-                started = time.perf_counter()
-                written_at = dt.datetime.now(dt.timezone.utc)
-                part = rows.where(F.col("window_type") == window_type)
-                retry(lambda: store.upsert_products(spark, part, window_type))
-                log_rows.append((written_at, "product", window_type, n, time.perf_counter() - started, serving_ok))
+        rows = product_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            per_type = {r.window_type: r.n for r in rows.groupBy("window_type").agg(F.count("*").alias("n")).collect()}
+            if per_type:
+                serving_ok = _try_view(lambda: product_view_writer(spark, rows))
+                for window_type, n in sorted(per_type.items()):
+                    started = time.perf_counter()
+                    written_at = dt.datetime.now(dt.timezone.utc)
+                    part = rows.where(F.col("window_type") == window_type)
+                    retry(lambda: store.upsert_products(spark, part, window_type))
+                    log_rows.append((written_at, "product", window_type, n, time.perf_counter() - started, serving_ok))
+        finally:
+            rows.unpersist()
 
     if session_rows is not None:
-        windows = materialize(session_rows)
-        n = windows.count()
-        if n:
-            serving_ok = _try_view(lambda: session_view_writer(spark, windows))
-            started = time.perf_counter()
-            written_at = dt.datetime.now(dt.timezone.utc)
-            retry(lambda: store.upsert_sessions(spark, windows))
-            log_rows.append((written_at, "session", None, n, time.perf_counter() - started, serving_ok))
+        windows = session_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n = windows.count()
+            if n:
+                serving_ok = _try_view(lambda: session_view_writer(spark, windows))
+                started = time.perf_counter()
+                written_at = dt.datetime.now(dt.timezone.utc)
+                retry(lambda: store.upsert_sessions(spark, windows))
+                log_rows.append((written_at, "session", None, n, time.perf_counter() - started, serving_ok))
+        finally:
+            windows.unpersist()
 
     return store.append_write_log(spark, log_rows, batch_id, writer)
 

@@ -14,6 +14,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickpulse.functions.timecols import utc_date
@@ -157,14 +158,18 @@ class MetricStore:
         at the same time. Fresh ids start above the type's id floor, a one-row
         side table, so no batch scans the whole history for its largest id.
         """
-        keyed = materialize(new.withColumn("window_date", utc_date("window_start")))
-        table = self._product_table(spark)
-        stored = table.where(touched_partitions(keyed, ["window_type", "window_date"]))
-        writer = window_type if window_type in ID_OFFSETS else OTHER_TYPE
-        offset = ID_OFFSETS.get(window_type, ID_STRIDE - 1)
-        floor = self._id_floor(spark, writer)
-        merged = merge.upsert_product_metrics(stored, keyed, id_stride=ID_STRIDE, id_offset=offset, id_floor=floor)
-        out = materialize(merged.withColumn("window_date", utc_date("window_start")))
+        keyed = new.withColumn("window_date", utc_date("window_start")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table = self._product_table(spark)
+            stored = table.where(touched_partitions(keyed, ["window_type", "window_date"]))
+            writer = window_type if window_type in ID_OFFSETS else OTHER_TYPE
+            offset = ID_OFFSETS.get(window_type, ID_STRIDE - 1)
+            floor = self._id_floor(spark, writer)
+            merged = merge.upsert_product_metrics(stored, keyed, id_stride=ID_STRIDE, id_offset=offset, id_floor=floor)
+            # The merged rows replace partitions they were read from, so they are checkpointed, not cached.
+            out = materialize(merged.withColumn("window_date", utc_date("window_start")))
+        finally:
+            keyed.unpersist()
         # Raise the floor before the history write: a failure in between only leaves a gap in the ids.
         top = out.agg(F.max("id")).first()[0]
         if top is not None and top > floor:
@@ -180,10 +185,13 @@ class MetricStore:
 
     def upsert_sessions(self, spark: SparkSession, windows: DataFrame) -> None:
         """Merge session windows into the session table, rewriting only touched buckets."""
-        keyed = materialize(windows.withColumn("bucket", session_bucket(F.col("session_id"))))
-        stored = self._session_table(spark).where(touched_partitions(keyed, ["bucket"]))
-        merged = merge.upsert_session_metrics(stored.drop("bucket"), keyed.drop("bucket"))
-        out = materialize(merged.withColumn("bucket", session_bucket(F.col("session_id"))))
+        keyed = windows.withColumn("bucket", session_bucket(F.col("session_id"))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stored = self._session_table(spark).where(touched_partitions(keyed, ["bucket"]))
+            merged = merge.upsert_session_metrics(stored.drop("bucket"), keyed.drop("bucket"))
+            out = materialize(merged.withColumn("bucket", session_bucket(F.col("session_id"))))
+        finally:
+            keyed.unpersist()
         overwrite_partitions(out, self.sessions, ["bucket"])
 
     def _merge_view(self, spark: SparkSession, name: str, fresh: DataFrame, keys: list[str], order: list[str],
@@ -193,16 +201,20 @@ class MetricStore:
         Per key the row with the greatest ``order`` wins; on a tie the new row
         wins, so re-sending a window's final counts replaces the stored ones.
         """
-        fresh = materialize(partition_of(fresh).withColumn("_seq", F.lit(1)))
-        rows = fresh
-        if path_exists(spark, self.view(name)):
-            old = (spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name))
-                   .where(touched_partitions(fresh, partition_cols)))
-            rows = old.select(*fresh.columns[:-1]).withColumn("_seq", F.lit(0)).unionByName(fresh)
-        values = [c for c in fresh.columns if c not in (*keys, *partition_cols, "_seq")]
-        merged = rows.groupBy(*keys, *partition_cols).agg(
-            F.max_by(F.struct(*values), F.struct(*order, "_seq")).alias("_m")).select(*keys, *partition_cols, "_m.*")
-        overwrite_partitions(materialize(merged), self.view(name), partition_cols)
+        fresh = partition_of(fresh).withColumn("_seq", F.lit(1)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = fresh
+            if path_exists(spark, self.view(name)):
+                old = (spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name))
+                       .where(touched_partitions(fresh, partition_cols)))
+                rows = old.select(*fresh.columns[:-1]).withColumn("_seq", F.lit(0)).unionByName(fresh)
+            values = [c for c in fresh.columns if c not in (*keys, *partition_cols, "_seq")]
+            merged = rows.groupBy(*keys, *partition_cols).agg(
+                F.max_by(F.struct(*values), F.struct(*order, "_seq")).alias("_m")).select(*keys, *partition_cols, "_m.*")
+            out = materialize(merged)
+        finally:
+            fresh.unpersist()
+        overwrite_partitions(out, self.view(name), partition_cols)
 
     def update_product_views(self, spark: SparkSession, rows: DataFrame) -> None:
         """Latest metrics per (product, type), leaderboard scores and the click snapshot.
