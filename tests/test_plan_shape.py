@@ -1,5 +1,7 @@
 """Physical plans: filters and column pruning reach the scan, and no Python runs per row."""
 
+import inspect
+
 import pytest
 
 from clickpulse.plans import history, ingest, monitoring, product_metrics, serving, sessions_presence
@@ -27,9 +29,16 @@ def test_recent_leaderboard_reads_only_recent_events(spark, data_root):
     assert "GreaterThanOrEqual(event_time" in text and "LessThan(event_time" in text
 
 
+def _is_query(fn) -> bool:
+    """Queries take (spark, base_dir) first; writers and row builders take DataFrames or paths."""
+    if not callable(fn) or not inspect.isfunction(fn):
+        return False
+    return list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
+
+
 QUERIES = [getattr(m, n) for m in (product_metrics, sessions_presence, serving, history, monitoring, ingest)
-           for n in dir(m) if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
-           and n not in {"archive_rows", "write_archive", "write_ingest"}]
+           for n in dir(m) if not n.startswith("_") and getattr(getattr(m, n), "__module__", "") == m.__name__
+           and _is_query(getattr(m, n))]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
