@@ -42,6 +42,25 @@ QUERIES = [getattr(m, n) for m in (product_metrics, sessions_presence, serving,
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
-def test_no_python_udf_in_batch_plans(spark, data_root, query):
+def test_batch_plans_stay_jvm_side_without_cross_joins(spark, data_root, query):
     text = plan_text(query(spark, f"{data_root}/sf0.01"))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_merge_reads_only_touched_partitions(spark, tmp_path):
+    from clickpulse.operators import product_windows as pw
+    from clickpulse.sinks.store import MetricStore
+    from clickpulse.sinks.tables import touched_partitions
+    from clickpulse.functions.timecols import utc_date
+    from decimal import Decimal
+
+    from tests.helpers import at, events_df, stored_products_df
+
+    store = MetricStore(str(tmp_path / "store"))
+    store.seed(spark, stored_products_df(spark, [
+        (1, 9, at(86_400 * 3), at(86_400 * 3 + 300), "TUMBLING_5M", 1, 0, 0, 0, Decimal("0.0000"), at(0))]))
+    new = pw.tumbling_windows(events_df(spark, [dict(event_type="CLICK", product_id=1, t=5)]))
+    keyed = new.withColumn("window_date", utc_date("window_start"))
+    text = plan_text(store.read_products(spark).where(touched_partitions(keyed, ["window_type", "window_date"])))
+    assert "PartitionFilters: [" in text and "window_date" in text.split("PartitionFilters: [")[1].split("]")[0]
