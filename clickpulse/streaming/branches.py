@@ -268,3 +268,33 @@ def start_decode(spark: SparkSession, log: DataFrame, events_path: str, dead_let
 
     writer = log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
+
+
+def active_users_series_stream(events: DataFrame, window_seconds: int = 1800, step_seconds: int = 300,
+                               grace_seconds: int = GRACE_SECONDS, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct users per window [start, start + 30 min), a window every 5 minutes, on a stream.
+
+    HyperLogLog++ sketches are the state, one per window, evicted once the
+    window end plus grace is behind the watermark.
+    """
+    users = (events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
+             .withWatermark("event_time", f"{grace_seconds} seconds"))
+    win = F.window("event_time", f"{window_seconds} seconds", f"{step_seconds} seconds")
+    return users.groupBy(win.alias("window")).agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users")
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "approx_active_users")
+
+
+def start_active_users_series(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str,
+                              available_now: bool = True) -> StreamingQuery:
+    """Keep the approximate active-user series current; each update replaces its window's row."""
+    from clickpulse.sinks.tables import upsert_keyed
+
+    rows = active_users_series_stream(events)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_keyed(spark, batch.withColumn("_key", F.col("window_start").cast("string")), out_path, "_key",
+                     "window_start timestamp, window_end timestamp, approx_active_users double, _key string, bucket int")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, None).start()

@@ -134,3 +134,13 @@ def stream_active_users(spark: SparkSession, base_dir: str, run_id: str | None =
     return table.select(
         "user_id", F.timestamp_micros("last_seen_us").alias("last_seen"), "activations",
         (F.col("last_at_or_before_us").isNotNull() & recent).alias("active"))
+
+
+def stream_active_users_series_approx(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The approximate active-user series kept by a stream over the event log."""
+    root = job_dir(spark, "stream_active_series", run_id)
+    events = read_stream(spark, base_dir, "user_events")
+    branches.start_active_users_series(spark, events, f"{root}/series", f"{root}/checkpoint").awaitTermination()
+    table = spark.read.schema("window_start timestamp, window_end timestamp, approx_active_users double, "
+                              "_key string, bucket int").parquet(f"{root}/series")
+    return table.select("window_start", "window_end", "approx_active_users")

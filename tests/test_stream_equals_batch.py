@@ -43,3 +43,11 @@ def test_ingest_stream(spark, data_root):
     base = f"{data_root}/odd"
     cols = ["request_id", "status", "event_id", "reason"]
     assert _rows(streams.stream_ingest_events(spark, base), cols) == _rows(ingest.ingest_event_requests(spark, base), cols)
+
+
+def test_active_users_series_stream(spark, data_root):
+    base = f"{data_root}/odd"
+    cols = ["window_start", "window_end", "approx_active_users"]
+    got = _rows(streams.stream_active_users_series_approx(spark, base), cols)
+    want = _rows(sessions_presence.active_users_series_approx(spark, base), cols)
+    assert got == want
