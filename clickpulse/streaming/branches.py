@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickpulse.functions.metrics import conversion_rate
 from clickpulse.operators.records import LOG_POSITION, is_product_event
+from clickpulse.plans.ingest import write_decoded
 from clickpulse.plans.jobs import write_metric_batch
 from clickpulse.schemas import GRACE_SECONDS, SESSION_GAP_SECONDS
+from clickpulse.sinks import records as sink
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sinks.tables import overwrite_partitions
+from clickpulse.sinks.tables import overwrite_partitions, upsert_keyed
 from clickpulse.sources import requests as req
+from clickpulse.streaming.stateful import (
+    DEDUP_OUTPUT, DEDUP_STATE, PRESENCE_OUTPUT, PRESENCE_STATE, SLIDING_OUTPUT, SLIDING_STATE, first_reads,
+    presence_updates, sliding_updates,
+)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -120,8 +127,6 @@ def start_ingest(spark: SparkSession, requests: DataFrame, out_root: str, checkp
     ids derive from the request, so a restarted or repeated batch rewrites the
     same rows and writes nothing twice.
     """
-    from clickpulse.sinks import records as sink
-
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = batch.transform(req.checked_requests).persist()
         try:
@@ -145,10 +150,6 @@ def start_ingest(spark: SparkSession, requests: DataFrame, out_root: str, checkp
 
 def sliding_stream(events: DataFrame, size_seconds: int = 300, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
     """Changed record-anchored sliding windows per product, per micro-batch (absolute counts)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from clickpulse.streaming.stateful import SLIDING_OUTPUT, SLIDING_STATE, sliding_updates
-
     kind = F.when(F.col("event_type") == "CLICK", 0).when(F.col("event_type") == "ADD_TO_CART", 1).otherwise(2)
     rows = (
         events.where(is_product_event())
@@ -196,10 +197,6 @@ def first_read_events(events: DataFrame, delay_seconds: int = 600, keep_late_fir
     drops rows older than the watermark even when they are the first read of
     their id.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from clickpulse.streaming.stateful import DEDUP_OUTPUT, DEDUP_STATE, first_reads
-
     cols = ["event_id", "user_id", "session_id", "event_type", "product_id", "log_partition", "log_offset"]
     if not keep_late_first_reads:
         return (events.withWatermark("event_time", f"{delay_seconds} seconds")
@@ -232,10 +229,6 @@ PRESENCE_TABLE = "user_id bigint, last_seen_us bigint, activations bigint, last_
 
 def presence_stream(events: DataFrame, as_of_us: int, ttl_seconds: int = 1800) -> DataFrame:
     """Per-user presence updates: last activity, activations, last activity at or before ``as_of``."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from clickpulse.streaming.stateful import PRESENCE_OUTPUT, PRESENCE_STATE, presence_updates
-
     rows = (events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
             .withWatermark("event_time", f"{ttl_seconds} seconds")
             .select("user_id", F.unix_micros("event_time").alias("t_us"), "event_time"))
@@ -247,8 +240,6 @@ def presence_stream(events: DataFrame, as_of_us: int, ttl_seconds: int = 1800) -
 def start_presence(spark: SparkSession, events: DataFrame, table_path: str, checkpoint: str, as_of_us: int,
                    ttl_seconds: int = 1800, available_now: bool = True) -> StreamingQuery:
     """Keep a keyed presence table current from the event stream."""
-    from clickpulse.sinks.tables import upsert_keyed
-
     updates = presence_stream(events, as_of_us, ttl_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -261,8 +252,6 @@ def start_presence(spark: SparkSession, events: DataFrame, table_path: str, chec
 def start_decode(spark: SparkSession, log: DataFrame, events_path: str, dead_letter_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Decode the raw topic continuously: typed events to a table, corrupt records to dead letters."""
-    from clickpulse.plans.ingest import write_decoded
-
     def write(batch: DataFrame, batch_id: int) -> None:
         write_decoded(spark, batch, events_path, dead_letter_path)
 
@@ -288,8 +277,6 @@ def active_users_series_stream(events: DataFrame, window_seconds: int = 1800, st
 def start_active_users_series(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Keep the approximate active-user series current; each update replaces its window's row."""
-    from clickpulse.sinks.tables import upsert_keyed
-
     rows = active_users_series_stream(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
