@@ -43,24 +43,29 @@ def conversion_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_windows.product_conversion_rates(_events(spark, base_dir))
 
 
-def tumbling_product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product counters in epoch-aligned five-minute windows."""
-    return product_windows.tumbling_windows(_events(spark, base_dir))
+def tumbling_product_metrics(spark: SparkSession, base_dir: str, time_col: str = "event_time") -> DataFrame:
+    """Product counters in epoch-aligned five-minute windows.
 
+    ``time_col="record_time"`` windows by the log's record timestamp instead of
+    the client's event time.
+    """
+    return product_windows.tumbling_windows(_events(spark, base_dir), time_col=time_col)
 
-def tumbling_product_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def tumbling_product_funnel(spark: SparkSession, base_dir: str, time_col: str = "event_time") -> DataFrame:
     """Tumbling product counters that also count exits naming a product."""
-    return product_windows.tumbling_windows(_events(spark, base_dir), include_exits=True, window_type=TUMBLING_5M)
+    return product_windows.tumbling_windows(_events(spark, base_dir), include_exits=True, window_type=TUMBLING_5M,
+                                            time_col=time_col)
 
 
-def sliding_product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def sliding_product_metrics(spark: SparkSession, base_dir: str, time_col: str = "event_time") -> DataFrame:
     """Product counters in record-anchored five-minute sliding windows."""
-    return product_windows.sliding_windows(_events(spark, base_dir))
+    return product_windows.sliding_windows(_events(spark, base_dir), time_col=time_col)
 
 
-def hopping_product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def hopping_product_metrics(spark: SparkSession, base_dir: str, time_col: str = "event_time") -> DataFrame:
     """Product counters in five-minute windows starting every minute."""
-    return product_windows.hopping_windows(_events(spark, base_dir))
+    return product_windows.hopping_windows(_events(spark, base_dir), time_col=time_col)
 
 
 def all_product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

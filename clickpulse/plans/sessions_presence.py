@@ -15,9 +15,9 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "user_events")
 
 
-def session_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def session_metrics(spark: SparkSession, base_dir: str, time_col: str = "event_time") -> DataFrame:
     """Sessions per session id, split at idle gaps over ten minutes."""
-    return sessions.session_windows(_events(spark, base_dir))
+    return sessions.session_windows(_events(spark, base_dir), time_col=time_col)
 
 
 def latest_session_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

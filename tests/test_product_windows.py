@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.metrics import conversion_rate
 from clickpulse.operators import product_windows as pw
 from clickpulse.operators.records import product_events
-from tests.helpers import events_df, secs
+from tests.helpers import at, events_df, secs
 
 
 def four_events(spark):
@@ -115,3 +115,10 @@ def test_hopping_counts_add_up_to_five_per_record(spark):
 def test_all_windows_unions_both_kinds(spark):
     kinds = {r.window_type for r in pw.all_windows(four_events(spark)).collect()}
     assert kinds == {"TUMBLING_5M", "HOPPING_1M"}
+
+
+def test_windows_can_follow_the_record_timestamp(spark):
+    df = events_df(spark, [dict(event_type="CLICK", product_id=1, t=10, record_time=at(400))])
+    by_event = [secs(r.window_start) for r in pw.tumbling_windows(df).collect()]
+    by_record = [secs(r.window_start) for r in pw.tumbling_windows(df, time_col="record_time").collect()]
+    assert by_event == [0.0] and by_record == [300.0]
