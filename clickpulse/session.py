@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock, adaptive execution (coalescing
-# small shuffle partitions, splitting skewed join partitions), and dynamic
-# partition overwrite so that merges rewrite only the partitions they touch.
+# small shuffle partitions, splitting skewed join partitions), dynamic
+# partition overwrite so that merges rewrite only the partitions they touch,
+# and JSON objects with a repeated key read with the last value winning.
 SESSION_DEFAULTS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

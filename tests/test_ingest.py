@@ -93,3 +93,16 @@ def test_published_events_round_trip(spark):
     assert v0["metadata"] == {"device": "app", "page": {"depth": 3}, "q": "東京"}
     assert v0["eventTime"] == "2024-01-01T00:00:01.500Z" and v0["price"] == 1.25
     assert "userId" not in json.loads(rows[1].value) and "sourceIp" not in v0
+
+
+def test_extreme_values_mark_records_instead_of_failing(spark):
+    # Payloads made up for the test, with values out of any sensible range and a repeated key.
+    payloads = ['{"eventId": "a", "eventType": "CLICK", "eventTime": 99999999999999}',
+                '{"eventId": "b", "eventType": "CLICK", "eventTime": 1e300}',
+                '{"eventId": "c", "userId": 99999999999999999999999, "eventType": "CLICK"}',
+                '{"eventId": "d", "eventType": "CLICK", "eventTime": -99999999999}',
+                '{"eventId": "e", "userId": 3, "userId": 4, "eventType": "CLICK"}']
+    log = spark.createDataFrame([(0, i, None, T0, p) for i, p in enumerate(payloads)], EVENT_LOG)
+    rows = {r.log_offset: r for r in event_log.decode_event_log(log).collect()}
+    assert [rows[i].corrupt for i in range(4)] == [True, True, True, True]
+    assert rows[4].corrupt is False and rows[4].user_id == 4
