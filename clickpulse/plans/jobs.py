@@ -74,8 +74,11 @@ def _try_view(write: Callable[[], None]) -> bool:
 
 
 def write_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One batch of all tumbling, sliding and session rows of the event table into a store
-    seeded from the stored history; returns the batch's write-log rows."""
+    """The write-log rows of one batch that writes all product and session metrics into the store.
+
+    The batch holds every tumbling, sliding and session row of the event table,
+    written into a store seeded from the stored history.
+    """
     store = MetricStore(job_dir(spark, "write_metrics"))
     store.seed(spark, read_table(spark, base_dir, "product_window_metrics"), read_table(spark, base_dir, "session_metrics"))
     events = read_table(spark, base_dir, "user_events")
