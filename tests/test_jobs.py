@@ -163,3 +163,19 @@ def test_dead_letters_append_once_and_keep_payload(spark, tmp_path):
     rows = {r.source: r for r in spark.read.parquet(path).collect()}
     assert set(rows) == {"publish", "ingest"} and rows["publish"].payload == '{"eventId":"ev-1","x":"\\u00e9"}'
     assert rows["ingest"].dead_key == "7" and rows["publish"].reason is None
+
+
+def test_metric_records_go_to_one_sink_per_topic(spark, tmp_path):
+    import json
+
+    from clickpulse.sinks import records as sink
+
+    events = _events(spark)
+    records = sink.publish_metrics(pw.all_windows(events), sessions.session_windows(events))
+    target = str(tmp_path / "topics")
+    ingest_plans.write_published_metrics(records, target)
+    products = spark.read.parquet(f"{target}/product-metrics").collect()
+    sessions_ = spark.read.parquet(f"{target}/session-events").collect()
+    assert len(products) == pw.all_windows(events).count() and len(sessions_) == 3
+    value = json.loads(products[0].value)
+    assert str(value["productId"]) == products[0].record_key and "computedAt" in value and "windowType" in value
