@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from clickpulse.schemas import EVENT_LOG, INGEST_REQUESTS
 from clickpulse.sinks import records as sink
 from clickpulse.sources import event_log, requests as req
@@ -106,3 +108,23 @@ def test_extreme_values_mark_records_instead_of_failing(spark):
     rows = {r.log_offset: r for r in event_log.decode_event_log(log).collect()}
     assert [rows[i].corrupt for i in range(4)] == [True, True, True, True]
     assert rows[4].corrupt is False and rows[4].user_id == 4
+
+
+def test_publish_then_decode_gives_back_the_events(spark, data_root):
+    from clickpulse.plans import ingest as ingest_plans
+    from clickpulse.sources.tables import read_table
+
+    base = f"{data_root}/odd"
+    published = ingest_plans.publish_events(spark, base)
+    as_log = published.select("log_partition", "log_offset", "record_key",
+                              F.current_timestamp().alias("record_time"), F.col("value").alias("payload"))
+    decoded = event_log.decode_event_log(as_log)
+    cols = ["event_id", "user_id", "session_id", "event_type", "product_id", "category_id", "price", "event_time"]
+    original = read_table(spark, base, "user_events").dropDuplicates(["log_partition", "log_offset"])
+    joined = decoded.alias("d").join(original.alias("o"), ["log_partition", "log_offset"])
+    assert decoded.count() == original.count() and decoded.where("corrupt").count() == 0
+    mismatched = joined.where(" OR ".join(f"NOT (d.{c} <=> o.{c})" for c in cols))
+    assert mismatched.count() == 0
+    meta = joined.where("o.metadata IS NOT NULL").select(
+        F.to_json(F.parse_json("d.metadata")).alias("a"), F.to_json(F.parse_json("o.metadata")).alias("b"))
+    assert meta.where("a <> b").count() == 0
