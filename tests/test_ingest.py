@@ -128,3 +128,26 @@ def test_publish_then_decode_gives_back_the_events(spark, data_root):
     meta = joined.where("o.metadata IS NOT NULL").select(
         F.to_json(F.parse_json("d.metadata")).alias("a"), F.to_json(F.parse_json("o.metadata")).alias("b"))
     assert meta.where("a <> b").count() == 0
+
+
+def test_published_metrics_decode_back_to_their_rows(spark):
+    from clickpulse.operators import product_windows as pw
+
+    # Events made up for the test.
+    events = events_df(spark, [dict(event_type=t, product_id=p, t=s) for t, p, s in
+                               [("CLICK", 1, 0), ("PURCHASE", 1, 20), ("CLICK", 1, 40), ("ADD_TO_CART", 2, 400)]])
+    rows = pw.all_windows(events)
+    records = sink.publish_metrics(rows, events.limit(0).select(
+        "session_id", "user_id", F.col("event_time").alias("window_start"), F.col("event_time").alias("window_end"),
+        F.lit(1).cast("long").alias("total_events"), F.lit(False).alias("has_purchase")))
+    schema = ("productId bigint, windowType string, windowStart string, windowEnd string, clickCount bigint, "
+              "cartCount bigint, purchaseCount bigint, exitCount bigint, conversionRate decimal(23,4), computedAt string")
+    decoded = records.select("record_key", F.from_json("value", schema).alias("v")).select(
+        "record_key", "v.productId", "v.windowType", F.col("v.windowStart").cast("timestamp").alias("window_start"),
+        F.col("v.windowEnd").cast("timestamp").alias("window_end"), "v.clickCount", "v.cartCount", "v.purchaseCount",
+        "v.exitCount", "v.conversionRate")
+    got = sorted(tuple(r)[1:] for r in decoded.collect())
+    want = sorted(tuple(r) for r in rows.select("product_id", "window_type", "window_start", "window_end", "click_count",
+                                               "cart_count", "purchase_count", "exit_count", "conversion_rate").collect())
+    assert got == want
+    assert all(r.record_key == str(r.productId) for r in decoded.collect())
