@@ -8,13 +8,14 @@ column expression, so scoring is plain Spark SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.columns import fold, fresh, read_corpus
+from clickpulse.llm.columns import fold, read_corpus
 
 # Labelled rows the model learns from, at most; taken in the order of their key's hash.
 TRAINING_ROWS = 8_000
@@ -26,47 +27,58 @@ FEW_WORDS = 5
 Rule = tuple[tuple[str, bool, float], ...]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used and wherever a filter moves it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def text_statistics(text: Column) -> dict[str, Column]:
-    """The statistics that rules may use. A null text counts as empty; all are 0 for it."""
+    """The counts behind the rules. A null text counts as empty; all are 0 for it."""
     text = F.coalesce(text, F.lit(""))
 
     def count(pattern: str) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
-    words = F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
+    spaced = text
+    for space in "\n\t\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    words = F.split(spaced, " ")  # one part more than there are spaces
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(line) > 0)
     return {
         "characters": F.length(text),
-        "spaces": count(r"\s+"),
         "capitals": count(r"\p{Lu}+"),
         "digits": count("[0-9]+"),
         "marks": count(r"""[^\p{L}\p{M}\p{N}\s.,;:'"()\-]+"""),
-        "words": F.when(F.length(F.trim(text)) == 0, 0).otherwise(F.size(words)),
-        "distinct_words": F.size(F.array_distinct(words)),
+        "word_counts": _once(words, lambda w: F.struct(
+            (F.size(w) - 1).alias("spaces"), F.size(F.array_remove(w, "")).alias("all"),
+            F.size(F.array_distinct(w)).alias("distinct"))),
         "echoes": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s(?=\1(?!\S))")),
-        "lines": F.size(lines),
-        "distinct_lines": F.size(F.array_distinct(lines)),
+        "line_counts": _once(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))),
     }
 
 
-def rule_features(counts: dict[str, Column]) -> dict[str, Column]:
-    """Rates that rules compare with a limit, from the counted statistics."""
+def rule_features(text: Column) -> Column:
+    """A struct of the rates that rules compare with a limit."""
 
     def rate(part: Column, whole: Column) -> Column:
         return F.when(whole > 0, part / whole).otherwise(0.0)
 
-    c = counts
-    return {
-        "words": c["words"].cast("double"),
-        "word_length": rate(c["characters"] - c["spaces"], c["words"]),
-        "capitals": rate(c["capitals"], c["characters"]),
-        "digits": rate(c["digits"], c["characters"]),
-        "marks": c["marks"] / (c["words"] + FEW_WORDS),
-        "variety": rate(c["distinct_words"], F.sqrt(c["words"].cast("double"))),
-        "echoes": c["echoes"] / (c["words"] + FEW_WORDS),
-        "line_words": rate(c["words"], c["lines"]),
-        "repeated_lines": rate(c["lines"] - c["distinct_lines"], c["lines"]),
-    }
+    def rates(c: Column) -> Column:
+        words, lines = c["word_counts"], c["line_counts"]
+        found = {
+            "words": words["all"],
+            "word_length": rate(c["characters"] - words["spaces"], words["all"]),
+            "capitals": rate(c["capitals"], c["characters"]),
+            "digits": rate(c["digits"], c["characters"]),
+            "marks": c["marks"] / (words["all"] + FEW_WORDS),
+            "variety": rate(words["distinct"], F.sqrt(words["all"].cast("double"))),
+            "echoes": c["echoes"] / (words["all"] + FEW_WORDS),
+            "line_words": rate(words["all"], lines["all"]),
+            "repeated_lines": rate(lines["all"] - lines["distinct"], lines["all"]),
+        }
+        return F.struct(*[x.cast("double").alias(k) for k, x in found.items()])
+
+    return _once(F.struct(*[c.alias(k) for k, c in text_statistics(text).items()]), rates)
 
 
 def _tree_rules(x: np.ndarray, y: np.ndarray, names: list[str], depth: int, path: Rule, draw: np.random.Generator,
@@ -139,7 +151,10 @@ class RuleEnsemble:
         intercept, weights = _lasso(np.array([_holds(r, x, names) for r in rules], dtype=float).T, y, penalty)
         return cls(intercept, [(float(w), r) for w, r in zip(weights, rules) if w])
 
-    def score(self, features: dict[str, Column]) -> Column:
+    def score(self, text: Column) -> Column:
+        return _once(rule_features(text), self._score)
+
+    def _score(self, features: Column) -> Column:
         total = F.lit(self.intercept)
         for weight, rule in self.rules:
             holds = F.lit(True)
@@ -149,20 +164,6 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-total))
 
 
-def _with_features(df: DataFrame, text: str) -> tuple[DataFrame, dict[str, Column]]:
-    """``df`` with the rates as working columns, and these columns by name.
-
-    Counts and rates are columns of their own, so each is computed once.
-    """
-    counts = text_statistics(F.col(text))
-    names = {k: fresh(df, f"{k}_count") for k in counts}
-    df = df.select("*", *[c.alias(names[k]) for k, c in counts.items()])
-    rates = rule_features({k: F.col(n) for k, n in names.items()})
-    names = {k: fresh(df, f"{k}_rate") for k in rates}
-    df = df.select("*", *[c.alias(names[k]) for k, c in rates.items()])
-    return df, {k: F.col(n) for k, n in names.items()}
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = TRAINING_ROWS) -> RuleEnsemble:
     """Learn from the labelled rows outside the held-out fold, ``most_rows`` of them at most.
 
@@ -173,25 +174,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows)
     known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    rows, features = _with_features(rows, "text")
-    table = np.array(rows.select("label", *[c.cast("double").alias(k) for k, c in features.items()]).collect(), dtype=float)
-    table = table.reshape(-1, len(features) + 1)
+    rows = rows.select("label", rule_features(F.col("text")).alias("features")).select("label", "features.*")
+    table = np.array(rows.collect(), dtype=float).reshape(-1, len(rows.columns))
     table = table[np.lexsort(table.T)]  # the model does not depend on the order of the rows
-    return RuleEnsemble.fit(table[:, 1:], table[:, 0], list(features))
-
-
-def score_quality(docs: DataFrame, model: RuleEnsemble, out: str = "score", text: str = "text") -> DataFrame:
-    """``docs`` with the column ``out``: how likely each whole text is a good one."""
-    rows, features = _with_features(docs, text)
-    return rows.select(*[c for c in docs.columns if c != out], model.score(features).alias(out))
+    return RuleEnsemble.fit(table[:, 1:], table[:, 0], rows.columns[1:])
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose score is below the accepted one; without labels, all stay."""
-    model, score = fit_quality(docs, labels), fresh(docs, "score_")
+    model = fit_quality(docs, labels)
     if not model.rules and model.intercept >= 0:
         return docs
-    return score_quality(docs, model, score).where(F.col(score) >= ACCEPTED).select(*docs.columns)
+    return docs.where(model.score(F.col("text")) >= ACCEPTED)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,5 +193,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
     model = fit_quality(docs, read_corpus(spark, base_dir, "labels"))
     held_out = fold(F.col("doc_id")) == HELD_OUT_FOLD
-    return score_quality(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= ACCEPTED, 1).otherwise(0).alias("predicted"))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= ACCEPTED, 1).otherwise(0).alias("predicted"))
