@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from clickpulse.operators.records import LOG_POSITION, distinct_records
 
-ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
-JSON_OPTIONS = {"timestampFormat": ISO_MILLIS, "ignoreNullFields": "true"}
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+JSON_OPTIONS = {"timestampFormat": ISO_MICROS, "ignoreNullFields": "true"}
 
 
 def record_key(user_id: Column, session_id: Column) -> Column:

@@ -31,7 +31,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], pa
     partition pruning bounds the anti join to the touched partitions.
     """
     if path_exists(spark, path):
-        existing = spark.read.format(fmt).load(path)
+        existing = spark.read.schema(df.schema).format(fmt).load(path)  # the table may hold no row yet
         present = existing.where(touched_partitions(df, partition_cols)).select(*key)
         df = df.join(present, key, "left_anti")
     df.write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)

@@ -93,7 +93,7 @@ def test_published_events_round_trip(spark):
     assert rows[0].record_key == "1" and rows[1].record_key == "my-session" and rows[2].record_key is None
     v0 = json.loads(rows[0].value)
     assert v0["metadata"] == {"device": "app", "page": {"depth": 3}, "q": "東京"}
-    assert v0["eventTime"] == "2024-01-01T00:00:01.500Z" and v0["price"] == 1.25
+    assert v0["eventTime"] == "2024-01-01T00:00:01.500000Z" and v0["price"] == 1.25
     assert "userId" not in json.loads(rows[1].value) and "sourceIp" not in v0
 
 
@@ -151,3 +151,22 @@ def test_published_metrics_decode_back_to_their_rows(spark):
                                                "cart_count", "purchase_count", "exit_count", "conversion_rate").collect())
     assert got == want
     assert all(r.record_key == str(r.productId) for r in decoded.collect())
+
+
+def test_only_a_whole_json_object_is_a_body(spark):
+    from clickpulse.functions.json import parse_object
+
+    # Bodies made up for the test.
+    bodies = ['{"a":1}', ' {"a":{"b":[1,2]}} ', '{"a":1} trailing', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', "[1]", "{", "", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    assert [r.i for r in rows.where(parse_object(F.col("body")).isNotNull()).orderBy("i").collect()] == [0, 1]
+
+
+def test_instants_are_whole_iso_texts(spark):
+    from clickpulse.functions.json import as_instant
+
+    texts = ["2024-01-01T00:00:00Z", "2024-01-01T00:00:00.123+01:00", "2024-01-01 00:00:00", "2024-01-01T00:00:00Z ", "2024-01-01T00:00Z\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    value = F.try_variant_get(F.try_parse_json(F.to_json(F.struct("t"))), "$.t", "variant")
+    found = rows.select("i", as_instant(value).alias("at"))
+    assert [r.i for r in found.where("at is not null").orderBy("i").collect()] == [0, 1]

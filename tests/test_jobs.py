@@ -10,7 +10,7 @@ from clickpulse.plans import ingest as ingest_plans
 from clickpulse.plans.jobs import backfill_history, day_windows, write_metric_batch
 from clickpulse.schemas import INGEST_REQUESTS
 from clickpulse.sinks.store import MetricStore
-from tests.helpers import T0, events_df
+from tests.helpers import T0, at, events_df
 
 
 def _events(spark):
@@ -179,3 +179,13 @@ def test_metric_records_go_to_one_sink_per_topic(spark, tmp_path):
     assert len(products) == pw.all_windows(events).count() and len(sessions_) == 3
     value = json.loads(products[0].value)
     assert str(value["productId"]) == products[0].record_key and "computedAt" in value and "windowType" in value
+
+
+def test_later_requests_of_a_block_do_not_replace_earlier_ones(spark, tmp_path):
+    # Bodies made up for the test.
+    body = '{"userId":7,"sessionId":"s","eventType":"CLICK"}'
+    paths = [str(tmp_path / p) for p in ("log", "dead", "receipts")]
+    for ids in (range(0, 5), range(5, 8), range(5, 8)):
+        rows = [(i, None, at(i), body if i != 6 else "{") for i in ids]
+        ingest_plans.write_ingest(spark, spark.createDataFrame(rows, "request_id long, batch_id long, received_at timestamp, body string"), *paths)
+    assert [spark.read.parquet(p).count() for p in paths] == [7, 1, 8]
