@@ -97,8 +97,7 @@ def find_identifiers(docs: DataFrame, text: str = "text", out: str = "identifier
     """``docs`` with the column ``out``: spans of known formats and of identifiers found by context.
 
     Spans found by context never overlap those of a format. A null text has
-    none. Rows keep their own number through a written table without the texts,
-    so repeated rows stay apart.
+    none, and equal texts have equal spans.
     """
     content = F.xxhash64(F.col(text))
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), content.alias("row"))
