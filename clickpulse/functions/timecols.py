@@ -26,6 +26,11 @@ def ts_lit(value: str | dt.datetime) -> Column:
     return F.lit(as_timestamp(value)).cast("timestamp")
 
 
+def floor_div(col: Column, n: int) -> Column:
+    """Floor division by a positive constant, exact for negative values too."""
+    return F.call_function("div", col - F.pmod(col, F.lit(n)), F.lit(n))
+
+
 def epoch_micros(col: Column | str) -> Column:
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)
 

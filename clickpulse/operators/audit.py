@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from clickpulse.functions.timecols import add_seconds, floor_time
-from clickpulse.operators.records import product_events
-from clickpulse.operators.sequences import materialize, running_max
+from clickpulse.functions.timecols import add_seconds, floor_div, floor_time
+from clickpulse.operators.records import LOG_POSITION, is_product_event, product_events
 from clickpulse.schemas import GRACE_SECONDS, WINDOW_SECONDS
 
 
@@ -17,11 +16,21 @@ def late_events(events: DataFrame, size_seconds: int = WINDOW_SECONDS, grace_sec
     In arrival (offset) order within each log partition, a record's stream
     time is the greatest event time read so far; the record is late when that
     reaches its window end plus the grace period. The running maximum is taken
-    in offset chunks, so one busy partition still spreads over many tasks.
+    in offset chunks, so one busy partition still spreads over many tasks; the
+    maximum of all earlier chunks comes from one small row per chunk.
     """
+    chunk = floor_div(F.col("log_offset"), offsets_per_chunk)
     pe = product_events(events, columns=("log_partition", "log_offset", "event_id", "product_id", "event_time"))
-    pe = materialize(pe.withColumn("_t", F.unix_micros("event_time")))
-    with_stream = running_max(pe, ["log_partition"], "log_offset", "_t", "_stream", offsets_per_chunk, inclusive=True)
+    so_far = Window.partitionBy("log_partition", "_chunk").orderBy("log_offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = pe.withColumn("_chunk", chunk).withColumn("_within", F.max(F.unix_micros("event_time")).over(so_far))
+    # Copies of a record cannot change a maximum, so the chunk rows need no deduplication.
+    chunks = events.where(is_product_event()).select(*LOG_POSITION, "event_time").groupBy(
+        "log_partition", chunk.alias("_chunk")).agg(F.max(F.unix_micros("event_time")).alias("_latest"))
+    earlier = Window.partitionBy("log_partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select("log_partition", "_chunk", F.max("_latest").over(earlier).alias("_before"))
+    with_stream = within.join(carry, ["log_partition", "_chunk"], "left").withColumn(
+        "_stream", F.greatest("_within", "_before"))
     window_start = floor_time("event_time", size_seconds)
     closes = F.unix_micros(add_seconds(window_start, size_seconds + grace_seconds))
     return with_stream.where(F.col("_stream") >= closes).select(

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from clickpulse.functions.timecols import MICROS, add_seconds, floor_time, ts_lit
-from clickpulse.operators.sequences import materialize, previous_value
+from clickpulse.functions.timecols import MICROS, add_seconds, floor_div, floor_time, ts_lit
 from clickpulse.schemas import ACTIVE_TTL_SECONDS
 
 
@@ -26,23 +25,25 @@ def active_users(events: DataFrame, as_of: str | dt.datetime, ttl_seconds: int =
 
 
 def user_activations(events: DataFrame, as_of: str | dt.datetime, ttl_seconds: int = ACTIVE_TTL_SECONDS,
-                     chunk_seconds: int = 3600, time_col: str = "event_time") -> DataFrame:
+                     chunk_seconds: int = ACTIVE_TTL_SECONDS, time_col: str = "event_time") -> DataFrame:
     """Per user, how often the user became active up to ``as_of``.
 
     An event activates its user when the user has no earlier event or the
     previous one is at least ``ttl`` earlier; events at the same instant count
-    once. Counting works on distinct (user, instant) pairs, and the previous
-    instant comes from a chunked running maximum, so a very active user does
-    not serialize the job.
+    once. Events are first reduced to their bounds per user and time slice. A
+    slice is no longer than the ttl, so only its first event can activate, and
+    a very active user adds one small row per slice, however many the events.
     """
-    instants = (
+    t = F.unix_micros(time_col)
+    slice_us = max(min(chunk_seconds, ttl_seconds) * MICROS, 1)
+    slices = (
         events.where(F.col("user_id").isNotNull() & (F.col(time_col) <= ts_lit(as_of)))
-        .select("user_id", F.unix_micros(time_col).alias("t"))
-        .distinct()
+        .groupBy("user_id", floor_div(t, slice_us).alias("slice")).agg(F.min(t).alias("first_t"), F.max(t).alias("last_t"))
     )
-    with_prev = previous_value(materialize(instants), ["user_id"], "t", "_prev", chunk_seconds * MICROS)
-    activation = F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) >= ttl_seconds * MICROS)
-    return with_prev.groupBy("user_id").agg(F.count_if(activation).alias("activations"))
+    previous = F.lag("last_t").over(Window.partitionBy("user_id").orderBy("slice"))
+    activation = previous.isNull() | (F.col("first_t") - previous >= ttl_seconds * MICROS)
+    return slices.select("user_id", activation.alias("activates")).groupBy("user_id").agg(
+        F.count_if("activates").alias("activations"))
 
 
 def active_user_count(events: DataFrame, as_of: str | dt.datetime, ttl_seconds: int = ACTIVE_TTL_SECONDS,
@@ -56,37 +57,38 @@ def active_user_count(events: DataFrame, as_of: str | dt.datetime, ttl_seconds:
     raise ValueError(f"unknown mode {mode!r}; use 'active' or 'activations'")
 
 
-def _series_windows(events: DataFrame, window_seconds: int, step_seconds: int, time_col: str) -> DataFrame:
-    """(window_start, user_id) for every window [start, start + size) holding the event."""
+def _in_windows(panes: DataFrame, value: str, window_seconds: int, step_seconds: int) -> DataFrame:
+    """Copy each pane's ``value`` into every window [start, start + size) that holds the pane."""
     if window_seconds % step_seconds:
         raise ValueError("window length must be a whole number of steps")
-    n = window_seconds // step_seconds
-    users = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", floor_time(time_col, step_seconds).alias("_last"),
-        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"),
-    )
-    return users.select(
-        "user_id",
-        F.timestamp_micros(F.unix_micros("_last") - F.col("_k").cast("long") * (step_seconds * MICROS)).alias("window_start"),
-    )
+    steps = F.sequence(F.lit(0), F.lit(window_seconds // step_seconds - 1))
+    start = F.timestamp_micros(F.unix_micros("pane") - F.col("_k").cast("long") * (step_seconds * MICROS))
+    return panes.select(value, "pane", F.explode(steps).alias("_k")).select(value, start.alias("window_start"))
 
 
 def active_users_series(events: DataFrame, window_seconds: int = ACTIVE_TTL_SECONDS, step_seconds: int = 300,
                         time_col: str = "event_time") -> DataFrame:
-    """Distinct users per window [start, start + 30 min), a window every 5 minutes."""
-    pairs = _series_windows(events, window_seconds, step_seconds, time_col).distinct()
+    """Distinct users per window [start, start + 30 min), a window every 5 minutes.
+
+    Users are made distinct per pane of one step before the panes are copied.
+    """
+    panes = events.where(F.col("user_id").isNotNull()).select(
+        "user_id", floor_time(time_col, step_seconds).alias("pane")).distinct()
+    pairs = _in_windows(panes, "user_id", window_seconds, step_seconds).distinct()
     return pairs.groupBy("window_start").agg(F.count("*").alias("active_users")).select(
         "window_start", add_seconds("window_start", window_seconds).alias("window_end"), "active_users")
 
 
 def active_users_series_approx(events: DataFrame, window_seconds: int = ACTIVE_TTL_SECONDS, step_seconds: int = 300,
-                               rsd: float = 0.01, time_col: str = "event_time") -> DataFrame:
-    """The same series from HyperLogLog++ sketches merged per window.
+                               lg_config_k: int = 14, time_col: str = "event_time") -> DataFrame:
+    """The same series from HyperLogLog sketches, one per pane, merged per window.
 
-    Sketches merge map-side, so the shuffle carries one sketch per window and
-    task instead of (window, user) pairs; repeated rows cannot change a sketch.
+    The shuffle carries one sketch per pane and task instead of users, and only
+    panes are copied; repeated rows cannot change a sketch. With 2^14 buckets
+    the relative standard error is under 1%.
     """
-    pairs = _series_windows(events, window_seconds, step_seconds, time_col)
-    return pairs.groupBy("window_start").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users")
+    panes = events.where(F.col("user_id").isNotNull()).groupBy(
+        floor_time(time_col, step_seconds).alias("pane")).agg(F.hll_sketch_agg("user_id", lg_config_k).alias("users"))
+    return _in_windows(panes, "users", window_seconds, step_seconds).groupBy("window_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("approx_active_users")
     ).select("window_start", add_seconds("window_start", window_seconds).alias("window_end"), "approx_active_users")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickpulse.functions.metrics import conversion_rate
-from clickpulse.functions.timecols import add_seconds, epoch_millis, floor_time
+from clickpulse.functions.timecols import MICROS, add_seconds, epoch_millis, floor_div, floor_time
 from clickpulse.operators.records import LOG_POSITION, product_events
 from clickpulse.schemas import (
     HOP_SECONDS, HOPPING_5M_1M, PRODUCT_METRIC_COLUMNS, SLIDING_LABEL, TUMBLING_5M, WINDOW_SECONDS,
@@ -84,31 +84,21 @@ def hopping_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, hop_s
                     window_type: str = HOPPING_5M_1M, time_col: str = "event_time") -> DataFrame:
     """Counts per product in windows [start, start + size) that start every ``hop``.
 
-    Each record is expanded into the size/hop windows that hold it before the
-    aggregate, whose partial stage merges them per task.
+    Records are counted per pane of one hop first. Only the panes are then
+    copied into the size/hop windows that hold them and added up.
     """
     if size_seconds % hop_seconds:
         raise ValueError("window size must be a whole number of hops")
-    per_record = size_seconds // hop_seconds
+    per_pane = size_seconds // hop_seconds
     pe = product_events(events, columns=(*LOG_POSITION, "product_id", "event_type", time_col))
-    first_start = floor_time(time_col, hop_seconds)
-    expanded = pe.select(
-        "product_id", "event_type",
-        F.explode(F.sequence(F.lit(0), F.lit(per_record - 1))).alias("_k"),
-        first_start.alias("_first"),
-    ).select(
-        "product_id", "event_type",
-        F.timestamp_micros(F.unix_micros("_first") - F.col("_k").cast("long") * (hop_seconds * 1_000_000)).alias("window_start"),
-    )
-    grouped = expanded.groupBy("product_id", "window_start").agg(*_type_counts())
+    panes = pe.groupBy("product_id", floor_time(time_col, hop_seconds).alias("_pane")).agg(*_type_counts())
+    counts = ["click_count", "cart_count", "purchase_count", "exit_count"]
+    copied = panes.select("product_id", "_pane", *counts, F.explode(F.sequence(F.lit(0), F.lit(per_pane - 1))).alias("_k"))
+    start = F.timestamp_micros(F.unix_micros("_pane") - F.col("_k").cast("long") * (hop_seconds * MICROS))
+    grouped = copied.groupBy("product_id", start.alias("window_start")).agg(*[F.sum(c).alias(c) for c in counts])
     return metric_rows(grouped, window_type, size_seconds)
 
 
-def _floor_div(col: Column, n: int) -> Column:
-    """Floor division by a positive constant, exact for negative values too."""
-    return F.call_function("div", col - F.pmod(col, F.lit(n)), F.lit(n))
-
-
 def sliding_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, chunk_seconds: int = 3600,
                     window_type: str = SLIDING_LABEL, time_col: str = "event_time") -> DataFrame:
     """Record-anchored sliding windows per product, both bounds inclusive, in whole ms.
@@ -130,8 +120,8 @@ def sliding_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, chunk
     pe = product_events(events, columns=(*LOG_POSITION, "product_id", "event_type", time_col))
     t = epoch_millis(time_col)
     out_ms = t + F.lit(d + 1)
-    in_chunk = _floor_div(t, chunk)
-    out_chunk = _floor_div(out_ms, chunk)
+    in_chunk = floor_div(t, chunk)
+    out_chunk = floor_div(out_ms, chunk)
 
     def delta(pos: Column, chunk_col: Column, sign: int, carry: bool) -> Column:
         return F.struct(pos.alias("pos"), chunk_col.alias("chunk"), F.lit(sign).alias("sign"), F.lit(carry).alias("carry"))

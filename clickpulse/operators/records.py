@@ -12,12 +12,13 @@ LOG_POSITION = ["log_partition", "log_offset"]
 def distinct_records(events: DataFrame) -> DataFrame:
     """One row per log position.
 
-    Copies at one (log_partition, log_offset) are verbatim, so any copy may stand
-    for the record. Call this after filtering and projecting: the shuffle then
-    carries only the rows and columns the caller keeps, hashed on the log
-    position, which spreads evenly whatever the skew of products or users.
+    Copies at one (log_partition, log_offset) are verbatim, so distinct rows that
+    include the position are distinct records, and hash aggregation finds them
+    without sorting. Call this after filtering and projecting: the shuffle then
+    carries only the rows and columns the caller keeps, and the position in the
+    key spreads them evenly whatever the skew of products or users.
     """
-    return events.dropDuplicates(LOG_POSITION)
+    return events.distinct()
 
 
 def is_product_event(include_exits: bool = False) -> Column:

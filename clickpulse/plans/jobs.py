@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickpulse.functions.timecols import add_seconds, ts_lit, utc_date
 from clickpulse.operators import product_windows, sessions
-from clickpulse.operators.sequences import materialize
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore, retry
 from clickpulse.sinks.tables import path_exists
 from clickpulse.sources.tables import read_table
 
 ViewWriter = Callable[[SparkSession, DataFrame], None]
+PRODUCT_VIEWS = ("latest_product_metrics", "leaderboard", "window_click_snapshot")
 
 
 def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: DataFrame | None,
@@ -26,12 +26,17 @@ def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: Da
                        session_view_writer: ViewWriter | None = None) -> DataFrame:
     """Write one batch of metric rows: latest-value views first, then history, then the log.
 
-    Each write is tried up to three times. A view failure is recorded as
-    serving_ok = false and the batch goes on; a history failure fails the job.
+    Each write, that of each view too, is tried up to three times. A view that
+    still fails is recorded as serving_ok = false and the batch goes on; a
+    history failure fails the job. ``product_view_writer`` and
+    ``session_view_writer`` write to a serving store other than this one.
     Returns the write-log rows: one per (kind, window type) holding rows.
     """
-    product_view_writer = product_view_writer or store.update_product_views
-    session_view_writer = session_view_writer or store.update_session_view
+    def into_view(name: str) -> ViewWriter:
+        return lambda session, rows: store.update_view(session, name, rows)
+
+    product_views = [product_view_writer] if product_view_writer else [into_view(name) for name in PRODUCT_VIEWS]
+    session_view = session_view_writer or into_view("latest_session_metrics")
     log_rows: list[tuple] = []
 
     if product_rows is not None:
@@ -39,7 +44,7 @@ def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: Da
         try:
             per_type = {r.window_type: r.n for r in rows.groupBy("window_type").agg(F.count("*").alias("n")).collect()}
             if per_type:
-                serving_ok = _try_view(lambda: product_view_writer(spark, rows))
+                serving_ok = all([_try_view(write, spark, rows) for write in product_views])
                 for window_type, n in sorted(per_type.items()):
                     started = time.perf_counter()
                     written_at = dt.datetime.now(dt.timezone.utc)
@@ -54,7 +59,7 @@ def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: Da
         try:
             n = windows.count()
             if n:
-                serving_ok = _try_view(lambda: session_view_writer(spark, windows))
+                serving_ok = _try_view(session_view, spark, windows)
                 started = time.perf_counter()
                 written_at = dt.datetime.now(dt.timezone.utc)
                 retry(lambda: store.upsert_sessions(spark, windows))
@@ -65,9 +70,9 @@ def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: Da
     return store.append_write_log(spark, log_rows, batch_id, writer)
 
 
-def _try_view(write: Callable[[], None]) -> bool:
+def _try_view(write: ViewWriter, spark: SparkSession, rows: DataFrame) -> bool:
     try:
-        retry(write)
+        retry(lambda: write(spark, rows))
         return True
     except Exception:
         return False
@@ -114,8 +119,7 @@ def backfill_history(spark: SparkSession, events: DataFrame, store: MetricStore,
                      days: list[dt.date] | None = None) -> None:
     """Recompute product history from archived events one UTC day at a time.
 
-    Each day's windows are merged into history, touching only that day's
-    partitions, and the day is then recorded in a manifest under the store;
+    Each day's windows are written into history, and the day is then recorded in a manifest under the store;
     a restarted backfill skips recorded days. Rerunning a day changes nothing,
     since merged values are absolute.
     """
@@ -128,9 +132,7 @@ def backfill_history(spark: SparkSession, events: DataFrame, store: MetricStore,
     for day in days:
         if day in done:
             continue
-        rows = materialize(day_windows(events, day))
-        for window_type in ("TUMBLING_5M", "HOPPING_1M"):
-            store.upsert_products(spark, rows.where(F.col("window_type") == window_type), window_type)
+        store.upsert_products(spark, day_windows(events, day))
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(manifest)
 
 

@@ -1,0 +1,107 @@
+"""Keyed tables that grow by small commits instead of being rewritten.
+
+A batch writes its rows to a folder of its own and then publishes the folder
+with an empty marker file. Nothing that was stored is replaced or removed, so
+a write that fails halfway leaves the table as it was, and the retry writes a
+new folder.
+
+For each key a row holds ``last``, the values in force, and optionally
+``first``, the values that stay as they were at insertion. Both are structs
+that begin with what orders them, so merging rows is ``min(first)`` and
+``max(last)`` per key. Merging the same rows twice gives the same result;
+repeated batches and rows present in two folders change nothing.
+
+When ten folders of one level have gathered, they are merged into one of the next
+level. A row is therefore rewritten once per level, not once per batch.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from clickpulse.sinks.tables import create_marker, list_names
+
+MERGE_AT = 10
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One published folder: its level, order, writer and the largest id that it holds."""
+
+    level: int
+    seq: int
+    writer: str
+    top_id: int
+    folder: str
+
+    @property
+    def marker(self) -> str:
+        return f"{self.level}.{self.seq}.{self.writer}.{self.top_id}.{self.folder}"
+
+    @staticmethod
+    def parse(marker: str) -> Commit:
+        level, seq, writer, top_id, folder = marker.split(".")
+        return Commit(int(level), int(seq), writer, int(top_id), folder)
+
+
+@dataclass(frozen=True)
+class DeltaTable:
+    """A keyed table under ``path``; ``schema`` is DDL with the keys, ``first`` if any, ``last`` and the partition columns."""
+
+    path: str
+    schema: str
+    keys: list[str]
+    partition_cols: list[str] = field(default_factory=list)
+
+    def commits(self, spark: SparkSession) -> list[Commit]:
+        """Every commit ever published, merged ones included."""
+        return [Commit.parse(name) for name in list_names(spark, f"{self.path}/commits")]
+
+    def next_seq(self, spark: SparkSession) -> int:
+        return 1 + max((c.seq for c in self.commits(spark)), default=0)
+
+    def _live(self, spark: SparkSession) -> list[Commit]:
+        # A folder is listed as merged only after its successor is published, so merged ones are read first.
+        merged = set(list_names(spark, f"{self.path}/merged"))
+        return [c for c in self.commits(spark) if c.folder not in merged]
+
+    def _read(self, spark: SparkSession, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            return spark.createDataFrame([], self.schema)
+        rows = f"{self.path}/rows"
+        return spark.read.schema(self.schema).option("basePath", rows).parquet(*[f"{rows}/commit={c.folder}" for c in commits])
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        first = [F.min("first").alias("first")] if "first" in rows.columns else []
+        return rows.groupBy(*self.keys, *self.partition_cols).agg(*first, F.max("last").alias("last"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key. Filters on keys and partition columns reach the scan."""
+        return self._merged(self._read(spark, self._live(spark)))
+
+    def append(self, spark: SparkSession, rows: DataFrame, seq: int, writer: str = "batch", id_field: str | None = None) -> None:
+        """Publish rows as commit ``seq``; ``id_field`` names the id whose largest value the commit records."""
+        self._publish(spark, rows, 0, seq, writer, id_field)
+        by_level: dict[int, list[Commit]] = {}
+        for commit in self._live(spark):
+            by_level.setdefault(commit.level, []).append(commit)
+        for level, commits in by_level.items():
+            if len(commits) >= MERGE_AT:
+                self._publish(spark, self._merged(self._read(spark, commits)), level + 1, max(c.seq for c in commits), "merge", None)
+                for commit in commits:
+                    create_marker(spark, f"{self.path}/merged/{commit.folder}")
+
+    def _publish(self, spark: SparkSession, rows: DataFrame, level: int, seq: int, writer: str, id_field: str | None) -> None:
+        folder = uuid.uuid4().hex
+        target = f"{self.path}/rows/commit={folder}"
+        # Rebalancing gives each partition few files and splits the large ones.
+        out = rows.hint("rebalance", *self.partition_cols) if self.partition_cols else rows
+        out.write.partitionBy(*self.partition_cols).parquet(target)
+        commit = Commit(level, seq, writer, 0, folder)
+        if id_field:
+            top_id = self._read(spark, [commit]).agg(F.max(id_field)).first()[0]
+            commit = Commit(level, seq, writer, top_id or 0, folder)
+        create_marker(spark, f"{self.path}/commits/{commit.marker}")

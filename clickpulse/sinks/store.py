@@ -1,11 +1,9 @@
 """The metric store: product and session history, latest-value views and the write log.
 
-History tables are partitioned so that a merge rewrites only what it touches:
-product history by window type and window date, the session table by a hash
-bucket of the session id. A merge reads the touched partitions, merges with
-the new rows, materializes the result (so the read is finished before the
-write starts) and replaces exactly those partitions. Every stored value is an
-absolute count, so repeating a batch changes nothing.
+Every table grows by small commits (see ``sinks/deltas.py``): a batch writes its
+own rows only, and readers take the newest values per key. Stored values are
+absolute counts, so repeating a batch changes nothing, and a write that fails
+halfway leaves all stored rows in place.
 """
 
 from __future__ import annotations
@@ -14,48 +12,44 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from clickpulse.functions.timecols import utc_date
-from clickpulse.operators import merge, serving
-from clickpulse.operators.sequences import materialize
-from clickpulse.schemas import METRIC_WRITE_LOG, PRODUCT_WINDOW_METRICS, SESSION_METRICS
-from clickpulse.sinks.tables import overwrite_partitions, path_exists, touched_partitions
+from clickpulse.operators import merge
+from clickpulse.schemas import METRIC_WRITE_LOG
+from clickpulse.sinks.deltas import DeltaTable
+from clickpulse.sinks.tables import overwrite_partitions, path_exists
 
-SESSION_BUCKETS = 64
-VIEW_BUCKETS = 16
 # Fresh product ids: each window type draws from its own residue class, so
-# branches that merge into one history at the same time never share an id.
+# branches that write into one history at the same time never share an id.
 ID_STRIDE = 4
 ID_OFFSETS = {"TUMBLING_5M": 0, "HOPPING_1M": 1, "HOPPING_5M_1M": 2}
-OTHER_TYPE = "_other"
-
-# Stored layouts, partition columns last.
-PRODUCT_HISTORY_SCHEMA = (
-    "id bigint, product_id bigint, window_start timestamp, window_end timestamp, click_count bigint, "
-    "cart_count bigint, purchase_count bigint, exit_count bigint, conversion_rate decimal(23,4), "
-    "created_at timestamp, window_type string, window_date date")
-SESSION_TABLE_SCHEMA = (
-    "session_id string, user_id bigint, start_time timestamp, end_time timestamp, total_events bigint, "
-    "pages_visited bigint, purchased boolean, bucket int")
+OTHER_TYPE, SEED = "other", "seed"
+# Ids are numbered within so many hash groups, which keeps them dense without one global order.
+ID_GROUPS = 1024
+
+COUNTS = "click_count:bigint,cart_count:bigint,purchase_count:bigint,exit_count:bigint,conversion_rate:decimal(23,4)"
+PRODUCT_FIRST = "struct<seq:bigint,id:bigint,window_end:timestamp,created_at:timestamp>"
+PRODUCT_LAST = f"struct<seq:bigint,{COUNTS}>"
+SESSION_FIRST = "struct<seq:bigint,user_id:bigint,start_time:timestamp,pages_visited:bigint>"
+SESSION_LAST = "struct<seq:bigint,end_time:timestamp,total_events:bigint,purchased:boolean>"
 WRITE_LOG_SCHEMA = (
     "written_at timestamp, kind string, window_type string, row_count bigint, duration_s double, "
     "serving_ok boolean, writer string, batch_id bigint")
-VIEW_SCHEMAS = {
-    "latest_product_metrics": "product_id bigint, window_start timestamp, window_end timestamp, "
-                              "click_count bigint, cart_count bigint, purchase_count bigint, exit_count bigint, "
-                              "conversion_rate decimal(23,4)",
-    "leaderboard": "product_id bigint, window_start timestamp, click_count bigint",
-    "window_click_snapshot": "window_start timestamp, product_id bigint, click_count bigint",
-    "latest_session_metrics": "session_id string, user_id bigint, window_start timestamp, window_end timestamp, "
-                              "total_events bigint, has_purchase boolean",
-}
-VIEW_PARTITIONS = {
-    "latest_product_metrics": "window_type string, bucket int",
-    "leaderboard": "bucket int",
-    "window_click_snapshot": "window_type string, window_date date",
-    "latest_session_metrics": "bucket int",
+# Latest-value views: keys, partition columns, and the values in force. A view that
+# keeps the latest window begins its values with window_start, so that a later batch
+# about an earlier window does not replace it.
+VIEWS = {
+    "latest_product_metrics": (
+        "product_id bigint", "window_type string",
+        f"struct<window_start:timestamp,seq:bigint,window_end:timestamp,{COUNTS}>"),
+    "leaderboard": ("product_id bigint", "", "struct<window_start:timestamp,seq:bigint,click_count:bigint>"),
+    "window_click_snapshot": (
+        "window_start timestamp, product_id bigint", "window_type string, window_date date",
+        "struct<seq:bigint,click_count:bigint>"),
+    "latest_session_metrics": (
+        "session_id string", "",
+        "struct<window_start:timestamp,seq:bigint,user_id:bigint,window_end:timestamp,total_events:bigint,has_purchase:boolean>"),
 }
 
 
@@ -71,184 +65,125 @@ def retry(action: Callable[[], object], attempts: int = 3, pause_s: float = 0.5)
     return None
 
 
-def session_bucket(session_id: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(session_id), F.lit(SESSION_BUCKETS)).cast("int")
+def _struct(kind: str, seq: int, **renamed: str | Column) -> Column:
+    """A struct of the DDL type ``kind`` from columns of the same names, ``seq`` and renamed columns."""
+    names = [part.split(":")[0] for part in kind.removeprefix("struct<").split(",") if ":" in part]
+    values = {"seq": F.lit(seq)} | {k: F.col(v) if isinstance(v, str) else v for k, v in renamed.items()}
+    return F.struct(*[values.get(n, F.col(n)).alias(n) for n in names]).cast(kind)
 
 
-def view_bucket(key: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(VIEW_BUCKETS)).cast("int")
+def _names(ddl: str) -> list[str]:
+    return [part.split()[0] for part in ddl.split(", ") if part]
 
 
 @dataclass(frozen=True)
 class MetricStore:
-    """Folder layout of one store under a shared root."""
+    """The tables of one store under a shared root."""
 
     root: str
 
     @property
-    def products(self) -> str:
-        return f"{self.root}/product_history"
+    def products(self) -> DeltaTable:
+        return DeltaTable(
+            f"{self.root}/product_history",
+            f"product_id bigint, window_start timestamp, first {PRODUCT_FIRST}, last {PRODUCT_LAST}, "
+            "window_type string, window_date date",
+            ["product_id", "window_start"], ["window_type", "window_date"])
 
     @property
-    def sessions(self) -> str:
-        return f"{self.root}/session_history"
+    def sessions(self) -> DeltaTable:
+        return DeltaTable(f"{self.root}/session_history",
+                          f"session_id string, first {SESSION_FIRST}, last {SESSION_LAST}", ["session_id"])
 
     @property
     def write_log(self) -> str:
         return f"{self.root}/write_log"
 
-    @property
-    def id_floors(self) -> str:
-        return f"{self.root}/_id_floor"
-
-    def view(self, name: str) -> str:
-        return f"{self.root}/views/{name}"
+    def view(self, name: str) -> DeltaTable:
+        keys, partitions, last = VIEWS[name]
+        schema = ", ".join(part for part in (keys, f"last {last}", partitions) if part)
+        return DeltaTable(f"{self.root}/views/{name}", schema, _names(keys), _names(partitions))
 
     # Seeding and reading.
 
     def seed(self, spark: SparkSession, products: DataFrame | None = None, sessions: DataFrame | None = None) -> None:
-        """Create the history tables from existing stored rows, once."""
-        if not path_exists(spark, self.products):
-            rows = products if products is not None else spark.createDataFrame([], PRODUCT_WINDOW_METRICS)
-            overwrite_partitions(rows.withColumn("window_date", utc_date("window_start")), self.products,
-                                 ["window_type", "window_date"])
-            seed_max = self._product_table(spark).agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0]
-            floors = [(seed_max, t) for t in [*ID_OFFSETS, OTHER_TYPE]]
-            overwrite_partitions(spark.createDataFrame(floors, "floor bigint, window_type string"), self.id_floors,
-                                 ["window_type"])
-        if not path_exists(spark, self.sessions):
-            rows = sessions if sessions is not None else spark.createDataFrame([], SESSION_METRICS)
-            rows = rows.select(
-                "session_id", "user_id", "start_time", "end_time", F.col("total_events").cast("long"),
-                F.col("pages_visited").cast("long"), "purchased")
-            overwrite_partitions(rows.withColumn("bucket", session_bucket(F.col("session_id"))), self.sessions, ["bucket"])
-
-    def _product_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(PRODUCT_HISTORY_SCHEMA).parquet(self.products)
-
-    def _session_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SESSION_TABLE_SCHEMA).parquet(self.sessions)
+        """Fill the history tables from existing stored rows, once."""
+        if products is not None and not self.products.commits(spark):
+            rows = products.select("product_id", "window_start", _struct(PRODUCT_FIRST, 0).alias("first"),
+                                   _struct(PRODUCT_LAST, 0).alias("last"), "window_type",
+                                   utc_date("window_start").alias("window_date"))
+            self.products.append(spark, rows, 0, SEED, "first.id")
+        if sessions is not None and not self.sessions.commits(spark):
+            self.sessions.append(spark, sessions.select(
+                "session_id", _struct(SESSION_FIRST, 0).alias("first"), _struct(SESSION_LAST, 0).alias("last")), 0, SEED)
 
     def read_products(self, spark: SparkSession) -> DataFrame:
-        return self._product_table(spark).select(*merge.PRODUCT_HISTORY_COLUMNS)
+        names = {n: f"first.{n}" for n in ("id", "window_end", "created_at")} | {n: f"last.{n}" for n in merge.PRODUCT_VALUES}
+        return self.products.read(spark).select(*[F.col(names.get(c, c)).alias(c) for c in merge.PRODUCT_HISTORY_COLUMNS])
 
     def read_sessions(self, spark: SparkSession) -> DataFrame:
-        return self._session_table(spark).select(*merge.SESSION_HISTORY_COLUMNS)
+        """The session table. It requires a user, so a session is in it once some window had one."""
+        names = {n: f"first.{n}" for n in ("user_id", "start_time", "pages_visited")}
+        names |= {n: f"last.{n}" for n in ("end_time", "total_events", "purchased")}
+        rows = self.sessions.read(spark).where(F.col("first").isNotNull())
+        return rows.select(*[F.col(names.get(c, c)).alias(c) for c in merge.SESSION_HISTORY_COLUMNS])
 
-    def read_view(self, spark: SparkSession, name: str) -> DataFrame | None:
-        """A view's rows, without its partition column."""
-        if not path_exists(spark, self.view(name)):
-            return None
-        columns = [f.split()[0] for f in (VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).split(", ")]
-        return spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name)).select(
-            *[c for c in columns if c not in ("bucket", "window_date")])
+    def read_view(self, spark: SparkSession, name: str) -> DataFrame:
+        """A view's rows, without bookkeeping columns."""
+        return self.view(name).read(spark).select("*", "last.*").drop("last", "seq", "window_date")
 
     def read_write_log(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.write_log):
             return spark.createDataFrame([], METRIC_WRITE_LOG)
         return spark.read.schema(WRITE_LOG_SCHEMA).parquet(self.write_log).select(*METRIC_WRITE_LOG.fieldNames())
 
-    # Merges.
+    # Writes.
 
     def upsert_products(self, spark: SparkSession, new: DataFrame, window_type: str | None = None) -> None:
-        """Merge product metric rows into history, rewriting only touched (type, date) partitions.
+        """Write product metric rows into history.
 
-        With ``window_type`` given (all rows of that type), fresh ids come from
-        that type's residue class, which lets branches of different types merge
-        at the same time. Fresh ids start above the type's id floor, a one-row
-        side table, so no batch scans the whole history for its largest id.
+        A stored key keeps its id, window end and creation time and takes the
+        new counts and rate. With ``window_type`` given (all rows of that type),
+        fresh ids come from that type's residue class, which lets branches of
+        different types write at the same time.
         """
-        keyed = new.withColumn("window_date", utc_date("window_start")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            table = self._product_table(spark)
-            stored = table.where(touched_partitions(keyed, ["window_type", "window_date"]))
-            writer = window_type if window_type in ID_OFFSETS else OTHER_TYPE
-            offset = ID_OFFSETS.get(window_type, ID_STRIDE - 1)
-            floor = self._id_floor(spark, writer)
-            merged = merge.upsert_product_metrics(stored, keyed, id_stride=ID_STRIDE, id_offset=offset, id_floor=floor)
-            # The merged rows replace partitions they were read from, so they are checkpointed, not cached.
-            out = materialize(merged.withColumn("window_date", utc_date("window_start")))
-        finally:
-            keyed.unpersist()
-        # Raise the floor before the history write: a failure in between only leaves a gap in the ids.
-        top = out.agg(F.max("id")).first()[0]
-        if top is not None and top > floor:
-            overwrite_partitions(spark.createDataFrame([(int(top), writer)], "floor bigint, window_type string"),
-                                 self.id_floors, ["window_type"])
-        overwrite_partitions(out, self.products, ["window_type", "window_date"])
-
-    def _id_floor(self, spark: SparkSession, writer: str) -> int:
-        """The largest id the writer's residue class may already hold (no full-table scan)."""
-        floors = spark.read.schema("floor bigint, window_type string").parquet(self.id_floors)
-        value = floors.where(F.col("window_type") == writer).agg(F.max("floor")).first()[0]
-        return int(value or 0)
+        commits = self.products.commits(spark)
+        seq = 1 + max((c.seq for c in commits), default=0)
+        writer = window_type if window_type in ID_OFFSETS else OTHER_TYPE
+        used = max((c.top_id for c in commits if c.writer in (writer, SEED)), default=0)
+        group = F.pmod(F.xxhash64("product_id", "window_start"), F.lit(ID_GROUPS))
+        in_group = F.row_number().over(Window.partitionBy(group).orderBy("product_id", "window_start", "window_type")) - 1
+        number = F.lit(used // ID_STRIDE + 1) + in_group.cast("long") * ID_GROUPS + group
+        rows = new.withColumn("id", number * ID_STRIDE + ID_OFFSETS.get(window_type, ID_STRIDE - 1))
+        self.products.append(spark, rows.select(
+            "product_id", "window_start", _struct(PRODUCT_FIRST, seq, created_at="computed_at").alias("first"),
+            _struct(PRODUCT_LAST, seq).alias("last"), "window_type", utc_date("window_start").alias("window_date"),
+        ), seq, writer, "first.id")
 
     def upsert_sessions(self, spark: SparkSession, windows: DataFrame) -> None:
-        """Merge session windows into the session table, rewriting only touched buckets."""
-        keyed = windows.withColumn("bucket", session_bucket(F.col("session_id"))).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stored = self._session_table(spark).where(touched_partitions(keyed, ["bucket"]))
-            merged = merge.upsert_session_metrics(stored.drop("bucket"), keyed.drop("bucket"))
-            out = materialize(merged.withColumn("bucket", session_bucket(F.col("session_id"))))
-        finally:
-            keyed.unpersist()
-        overwrite_partitions(out, self.sessions, ["bucket"])
-
-    def _merge_view(self, spark: SparkSession, name: str, fresh: DataFrame, keys: list[str], order: list[str],
-                    partition_of: Callable[[DataFrame], DataFrame], partition_cols: list[str]) -> None:
-        """Merge rows into a keyed view, reading and rewriting only the partitions they touch.
-
-        Per key the row with the greatest ``order`` wins; on a tie the new row
-        wins, so re-sending a window's final counts replaces the stored ones.
-        """
-        fresh = partition_of(fresh).withColumn("_seq", F.lit(1)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = fresh
-            if path_exists(spark, self.view(name)):
-                old = (spark.read.schema(VIEW_SCHEMAS[name] + ", " + VIEW_PARTITIONS[name]).parquet(self.view(name))
-                       .where(touched_partitions(fresh, partition_cols)))
-                rows = old.select(*fresh.columns[:-1]).withColumn("_seq", F.lit(0)).unionByName(fresh)
-            values = [c for c in fresh.columns if c not in (*keys, *partition_cols, "_seq")]
-            merged = rows.groupBy(*keys, *partition_cols).agg(
-                F.max_by(F.struct(*values), F.struct(*order, "_seq")).alias("_m")).select(*keys, *partition_cols, "_m.*")
-            out = materialize(merged)
-        finally:
-            fresh.unpersist()
-        overwrite_partitions(out, self.view(name), partition_cols)
-
-    def update_product_views(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Latest metrics per (product, type), leaderboard scores and the click snapshot.
-
-        A new value for the same window replaces the stored one; otherwise the
-        greatest window start wins, and idle products keep their last values.
-        Each view is rewritten only in the partitions the batch touches; views
-        keyed by window type are partitioned by it, so branches of different
-        types never rewrite the same partition.
+        """Write session windows into the session table, one row per session id.
+
+        A stored session keeps its user, start and pages visited and takes the
+        end, total and purchase flag of its last window.
         """
-        def by_product(df: DataFrame) -> DataFrame:
-            return df.withColumn("bucket", view_bucket(F.col("product_id")))
-
-        self._merge_view(spark, "latest_product_metrics",
-                         rows.select("product_id", "window_type", *serving.METRIC_VALUES),
-                         ["product_id"], ["window_start"], by_product, ["window_type", "bucket"])
-        tumbling = rows.where(F.col("window_type") == "TUMBLING_5M").select("product_id", "window_start", "click_count")
-        self._merge_view(spark, "leaderboard", tumbling, ["product_id"], ["window_start"], by_product, ["bucket"])
-        self._merge_view(spark, "window_click_snapshot",
-                         rows.select("window_type", "window_start", "product_id", "click_count"),
-                         ["window_start", "product_id"], [],
-                         lambda df: df.withColumn("window_date", utc_date("window_start")), ["window_type", "window_date"])
-
-    def update_session_view(self, spark: SparkSession, windows: DataFrame) -> None:
-        """Latest session window per session id; a new value for the same window wins."""
-        cols = ["session_id", "user_id", "window_start", "window_end", "total_events", "has_purchase"]
-        self._merge_view(spark, "latest_session_metrics", windows.select(*cols), ["session_id"], ["window_start"],
-                         lambda df: df.withColumn("bucket", view_bucket(F.col("session_id"))), ["bucket"])
+        seq = self.sessions.next_seq(spark)
+        first = _struct(SESSION_FIRST, seq, user_id="new_user", start_time="new_start", pages_visited=F.lit(0))
+        last = _struct(SESSION_LAST, seq, end_time="last.end", total_events="last.total", purchased="last.purchase")
+        self.sessions.append(spark, merge.session_updates(windows).select(
+            "session_id", F.when(F.col("new_user").isNotNull(), first).alias("first"), last.alias("last")), seq)
+
+    def update_view(self, spark: SparkSession, name: str, rows: DataFrame) -> None:
+        """Write metric rows into one latest-value view; a new value for the same window wins."""
+        table, last = self.view(name), VIEWS[name][2]
+        if name == "leaderboard":
+            rows = rows.where(F.col("window_type") == "TUMBLING_5M")
+        seq = table.next_seq(spark)
+        fresh = rows.withColumn("window_date", utc_date("window_start")).groupBy(*table.keys, *table.partition_cols).agg(
+            F.max(_struct(last, seq)).alias("last"))
+        table.append(spark, fresh, seq)
 
     def leaderboard_scores(self, spark: SparkSession) -> DataFrame:
-        view = self.read_view(spark, "leaderboard")
-        if view is None:
-            return spark.createDataFrame([], "product_id long, click_score double")
-        return view.select("product_id", F.col("click_count").cast("double").alias("click_score"))
+        return self.read_view(spark, "leaderboard").select("product_id", F.col("click_count").cast("double").alias("click_score"))
 
     def append_write_log(self, spark: SparkSession, rows: list[tuple], batch_id: int, writer: str = "batch") -> DataFrame:
         """Record one batch's write-log rows; a repeated batch of a writer replaces its own rows."""

@@ -5,14 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists, asked through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    fs, hadoop_path = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder if needed."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.createNewFile(hadoop_path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are.
 
@@ -38,38 +53,21 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], pa
 
 
 def touched_partitions(rows: DataFrame, partition_cols: list[str]) -> Column:
-    """A predicate selecting exactly the partitions that ``rows`` fall in.
+    """A predicate that holds for every partition ``rows`` fall in.
 
-    The partition list is collected to the driver: it is bounded by the span
-    of one batch (its days, or its hash buckets), not by its size. A literal
-    predicate on partition columns lets the scan skip every other partition.
+    The partition values are collected to the driver: they are bounded by the
+    span of one batch (its days or id blocks), not by its size. Each column gets
+    one list of values, so the scan skips other partitions however many are named.
     """
     values = rows.select(*partition_cols).distinct().collect()
-    predicate = F.lit(False)
-    for row in values:
-        match = F.lit(True)
-        for col in partition_cols:
-            match = match & F.col(col).eqNullSafe(F.lit(row[col]))
-        predicate = predicate | match
+    predicate = F.lit(True)
+    for col in partition_cols:
+        found = {row[col] for row in values}
+        match = F.col(col).isin(*[v for v in found if v is not None])
+        predicate = predicate & (match | F.col(col).isNull() if None in found else match)
     return predicate
 
 
 def request_block(request_id: F.Column, block_size: int) -> F.Column:
     """The block of consecutive request ids a request belongs to."""
     return F.call_function("div", request_id, F.lit(block_size))
-
-
-def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str, key: str, schema: str, buckets: int = 64) -> None:
-    """Replace the rows of ``key`` values present in ``rows``, in a table bucketed by key hash.
-
-    Only the buckets the new rows fall in are read and rewritten. New values are
-    absolute, so applying the same rows twice leaves the table unchanged.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    fresh = rows.withColumn("bucket", bucket)
-    if path_exists(spark, path):
-        old = spark.read.schema(schema).parquet(path).where(touched_partitions(fresh, ["bucket"]))
-        kept = old.join(fresh.select(key), [key], "left_anti")
-        fresh = kept.unionByName(fresh.select(*kept.columns))
-    out = fresh.checkpoint(eager=True)
-    overwrite_partitions(out, path, ["bucket"])
