@@ -80,6 +80,22 @@ def tumbling_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, incl
     return metric_rows(grouped, window_type, size_seconds)
 
 
+def category_conversion_rates(events: DataFrame, size_seconds: int = WINDOW_SECONDS,
+                              time_col: str = "event_time") -> DataFrame:
+    """Clicks, purchases and purchases per click for each category in windows [start, start + size).
+
+    Counts product events that name a category, each in its own category.
+    """
+    named = events.where(F.col("category_id").isNotNull() & F.col("event_type").isin("CLICK", "PURCHASE"))
+    pe = product_events(named, columns=(*LOG_POSITION, "category_id", "event_type", time_col))
+    counts = pe.groupBy("category_id", floor_time(time_col, size_seconds).alias("window_start")).agg(
+        F.count_if(F.col("event_type") == "CLICK").alias("click_count"),
+        F.count_if(F.col("event_type") == "PURCHASE").alias("purchase_count"))
+    return counts.select(
+        "category_id", "window_start", add_seconds("window_start", size_seconds).alias("window_end"), "click_count",
+        "purchase_count", conversion_rate("purchase_count", "click_count").alias("conversion_rate"))
+
+
 def hopping_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, hop_seconds: int = HOP_SECONDS,
                     window_type: str = HOPPING_5M_1M, time_col: str = "event_time") -> DataFrame:
     """Counts per product in windows [start, start + size) that start every ``hop``.

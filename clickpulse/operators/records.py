@@ -63,6 +63,23 @@ def keyed_events(events: DataFrame) -> DataFrame:
     )
 
 
+def open_carts(events: DataFrame) -> DataFrame:
+    """Per user and product, the add-to-carts that no purchase followed at the same time or later.
+
+    Repeats of an event id count once. The last purchase per user and product
+    is all that decides, so purchases join as one row per pair.
+    """
+    pair = ["user_id", "product_id"]
+    wanted = events.select("event_id", *pair, "event_type", "event_time", *LOG_POSITION)
+    rows = deduplicate_events(wanted).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    last_buys = rows.where(F.col("event_type") == "PURCHASE").groupBy(*pair).agg(F.max("event_time").alias("bought_at"))
+    adds = rows.where(F.col("event_type") == "ADD_TO_CART").groupBy(*pair, "event_time").agg(F.count("*").alias("n"))
+    still_open = adds.join(last_buys, pair, "left").where(
+        F.col("bought_at").isNull() | (F.col("event_time") > F.col("bought_at")))
+    return still_open.groupBy(*pair).agg(
+        F.sum("n").alias("add_count"), F.min("event_time").alias("first_added_at"), F.max("event_time").alias("last_added_at"))
+
+
 def deduplicate_events(events: DataFrame) -> DataFrame:
     """One row per event id: the copy at the smallest (log_partition, log_offset).
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.operators import history, merge, product_windows, sessions
 from clickpulse.plans.product_metrics import ALL_PRODUCT_METRICS_SQL
 from clickpulse.plans.sessions_presence import SESSION_METRICS_SQL
+from clickpulse.session import job_dir
+from clickpulse.sinks.store import MetricStore
 from clickpulse.sources.tables import read_table
 
 # Defaults for the history reads when no parameter is given.
@@ -68,16 +70,20 @@ def lookup_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.lookup_metrics(new, _products(spark, base_dir))
 
 
-def upsert_product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product history after merging the product windows of the event table."""
-    new = product_windows.all_windows(read_table(spark, base_dir, "user_events"))
-    return merge.upsert_product_metrics(_products(spark, base_dir), new)
+def upsert_product_metrics(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Stored product history after writing the product windows of the event table into it."""
+    store = MetricStore(job_dir(spark, "upsert_product_metrics", run_id))
+    store.seed(spark, products=_products(spark, base_dir))
+    store.upsert_products(spark, product_windows.all_windows(read_table(spark, base_dir, "user_events")))
+    return store.read_products(spark)
 
 
-def upsert_session_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The session table after merging the sessions of the event table."""
-    windows = sessions.session_windows(read_table(spark, base_dir, "user_events"))
-    return merge.upsert_session_metrics(_sessions(spark, base_dir), windows)
+def upsert_session_metrics(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The stored session table after writing the sessions of the event table into it."""
+    store = MetricStore(job_dir(spark, "upsert_session_metrics", run_id))
+    store.seed(spark, sessions=_sessions(spark, base_dir))
+    store.upsert_sessions(spark, sessions.session_windows(read_table(spark, base_dir, "user_events")))
+    return store.read_sessions(spark)
 
 
 _COUNTS = """coalesce(click_count, 0) AS click_count, coalesce(cart_count, 0) AS cart_count,

@@ -73,6 +73,16 @@ def all_product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_windows.all_windows(_events(spark, base_dir))
 
 
+def category_conversion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, purchases and conversion rate per category and five-minute window, for merchandising reports."""
+    return product_windows.category_conversion_rates(_events(spark, base_dir))
+
+
+def open_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that users put in the cart and have not bought since, for reminders."""
+    return records.open_carts(_events(spark, base_dir))
+
+
 def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product events a tumbling stream with one minute of grace would drop."""
     return audit.late_events(_events(spark, base_dir))
@@ -114,6 +124,31 @@ WHERE rn = 1
 
 _RATE = "CAST(CASE WHEN {c} > 0 THEN ((20000 * {p} + {c}) // (2 * {c})) * 0.0001 ELSE 0 END AS DECIMAL(23,4))"
 
+CATEGORY_CONVERSION_RATES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT log_partition, log_offset, category_id, event_type, epoch_us(event_time) // 300000000 * 300000000 AS ws
+  FROM user_events
+  WHERE product_id IS NOT NULL AND category_id IS NOT NULL AND event_type IN ('CLICK', 'PURCHASE')),
+c AS (
+  SELECT category_id, ws, count(*) FILTER (WHERE event_type = 'CLICK') AS click_count,
+         count(*) FILTER (WHERE event_type = 'PURCHASE') AS purchase_count
+  FROM r GROUP BY 1, 2)
+SELECT category_id, make_timestamp(ws)::TIMESTAMPTZ AS window_start,
+       make_timestamp(ws + 300000000)::TIMESTAMPTZ AS window_end, click_count, purchase_count,
+       {_RATE.format(c="click_count", p="purchase_count")} AS conversion_rate
+FROM c
+"""
+
+OPEN_CARTS_SQL = f"""
+WITH e AS (SELECT * FROM ({DEDUPLICATE_EVENTS_SQL}) WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT user_id, product_id, count(*) AS add_count, min(event_time) AS first_added_at, max(event_time) AS last_added_at
+FROM e AS a
+WHERE event_type = 'ADD_TO_CART' AND NOT EXISTS (
+  SELECT 1 FROM e AS p WHERE p.event_type = 'PURCHASE' AND p.user_id = a.user_id AND p.product_id = a.product_id
+    AND p.event_time >= a.event_time)
+GROUP BY user_id, product_id
+"""
+
 EVENT_COUNTS_SQL = """
 WITH r AS (
   SELECT DISTINCT log_partition, log_offset, product_id, event_type FROM user_events

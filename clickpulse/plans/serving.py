@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import product_windows, serving
 from clickpulse.plans.product_metrics import TUMBLING_PRODUCT_METRICS_SQL, ALL_PRODUCT_METRICS_SQL
+from clickpulse.session import job_dir
+from clickpulse.sinks.store import MetricStore
 from clickpulse.sources.tables import read_table
 
 # Reference instants when none is given.
@@ -17,14 +19,19 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "user_events")
 
 
-def latest_product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest window per product and window type."""
-    return serving.latest_product_metrics(product_windows.all_windows(_events(spark, base_dir)))
+def latest_product_metrics(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The stored view of the latest window per product and window type, after writing the event table's windows."""
+    store = MetricStore(job_dir(spark, "latest_product_metrics", run_id))
+    rows = product_windows.all_windows(_events(spark, base_dir))
+    store.update_view(spark, "latest_product_metrics", rows)
+    return store.read_view(spark, "latest_product_metrics").select("product_id", "window_type", *serving.METRIC_VALUES)
 
 
-def leaderboard_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per product, the clicks of its latest tumbling window."""
-    return serving.leaderboard_scores(product_windows.tumbling_windows(_events(spark, base_dir)))
+def leaderboard_scores(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The stored score table, the clicks of each product's latest tumbling window, after writing the event table's."""
+    store = MetricStore(job_dir(spark, "leaderboard_scores", run_id))
+    store.update_view(spark, "leaderboard", product_windows.tumbling_windows(_events(spark, base_dir)))
+    return store.leaderboard_scores(spark)
 
 
 def window_click_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import presence, serving, sessions
+from clickpulse.operators import presence, sessions
+from clickpulse.session import job_dir
+from clickpulse.sinks.store import MetricStore
 from clickpulse.sources.tables import read_table
 
 # Reference instant for presence queries when none is given.
@@ -20,9 +22,17 @@ def session_metrics(spark: SparkSession, base_dir: str, time_col: str = "event_t
     return sessions.session_windows(_events(spark, base_dir), time_col=time_col)
 
 
-def latest_session_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest session window per session id."""
-    return serving.latest_session_metrics(session_metrics(spark, base_dir))
+def latest_session_metrics(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The stored view of the latest session window per session id, after writing the event table's sessions."""
+    store = MetricStore(job_dir(spark, "latest_session_metrics", run_id))
+    windows = session_metrics(spark, base_dir)
+    store.update_view(spark, "latest_session_metrics", windows)
+    return store.read_view(spark, "latest_session_metrics").select(*windows.columns)
+
+
+def session_step_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, how many sessions reached a click, then an add-to-cart, then a purchase."""
+    return sessions.session_step_funnel(_events(spark, base_dir))
 
 
 def active_users(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, ttl_seconds: int = 1800) -> DataFrame:
@@ -71,6 +81,27 @@ SELECT session_id, arg_min(user_id, t) FILTER (WHERE user_id IS NOT NULL) AS use
 FROM s GROUP BY session_id, seq
 """
 
+SESSION_STEP_FUNNEL_SQL = f"""
+WITH s AS ({SESSION_METRICS_SQL}),
+c AS (
+  SELECT s.session_id, s.window_start, s.window_end, min(e.event_time) FILTER (WHERE e.event_type = 'CLICK') AS click
+  FROM s JOIN user_events e ON e.session_id = s.session_id AND e.event_time BETWEEN s.window_start AND s.window_end
+  GROUP BY ALL),
+a AS (
+  SELECT c.session_id, c.window_start, c.window_end, c.click, min(e.event_time) AS cart
+  FROM c LEFT JOIN user_events e ON e.session_id = c.session_id AND e.event_type = 'ADD_TO_CART'
+    AND e.event_time BETWEEN c.click AND c.window_end
+  GROUP BY ALL),
+p AS (
+  SELECT a.session_id, a.window_start, a.click, a.cart, min(e.event_time) AS purchase
+  FROM a LEFT JOIN user_events e ON e.session_id = a.session_id AND e.event_type = 'PURCHASE'
+    AND e.event_time BETWEEN a.cart AND a.window_end
+  GROUP BY ALL)
+SELECT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS session_date, count(*) AS sessions, count(click) AS clicked,
+       count(cart) AS carted, count(purchase) AS purchased
+FROM p GROUP BY 1
+"""
+
 LATEST_SESSION_METRICS_SQL = f"""
 SELECT session_id, user_id, window_start, window_end, total_events, has_purchase
 FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY window_start DESC) AS rn

@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC wall-clock, adaptive execution (coalescing
 # small shuffle partitions, splitting skewed join partitions), dynamic
 # partition overwrite so that merges rewrite only the partitions they touch,
-# and JSON objects with a repeated key read with the last value winning.
+# JSON objects with a repeated key read with the last value winning, and stream
+# state kept in RocksDB on disk instead of the JVM heap.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -13,7 +13,8 @@ from clickpulse.plans.jobs import write_metric_batch
 from clickpulse.schemas import GRACE_SECONDS, SESSION_GAP_SECONDS
 from clickpulse.sinks import records as sink
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sinks.tables import overwrite_partitions, upsert_keyed
+from clickpulse.sinks.deltas import DeltaTable
+from clickpulse.sinks.tables import overwrite_partitions
 from clickpulse.sources import requests as req
 from clickpulse.streaming.stateful import (
     DEDUP_OUTPUT, DEDUP_STATE, PRESENCE_OUTPUT, PRESENCE_STATE, SLIDING_OUTPUT, SLIDING_STATE, first_reads,
@@ -79,11 +80,15 @@ def start_product_branch(spark: SparkSession, events: DataFrame, store: MetricSt
 
 def session_stream(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                    grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Closed sessions per session id, with bounds at the first and last event."""
+    """Closed sessions per session id, with bounds at the first and last event.
+
+    A session stays open for the gap plus the grace period after its last event.
+    The watermark lags by both, so a row of an open session is never late.
+    """
     rows = (
         events.where(F.col("session_id").isNotNull())
         .select(*LOG_POSITION, "session_id", "user_id", "event_type", "event_time")
-        .withWatermark("event_time", f"{grace_seconds} seconds")
+        .withWatermark("event_time", f"{gap_seconds + grace_seconds} seconds")
         .dropDuplicates([*LOG_POSITION, "event_time"])
     )
     return rows.groupBy("session_id", F.session_window("event_time", f"{gap_seconds} seconds")).agg(
@@ -224,7 +229,10 @@ def start_first_reads(spark: SparkSession, events: DataFrame, out_path: str, che
     return _trigger(writer, available_now, None).start()
 
 
-PRESENCE_TABLE = "user_id bigint, last_seen_us bigint, activations bigint, last_at_or_before_us bigint, bucket int"
+def presence_table(path: str) -> DeltaTable:
+    """The keyed table of each user's last activity and activations."""
+    return DeltaTable(path, "user_id bigint, last struct<seq:bigint,last_seen_us:bigint,activations:bigint,"
+                            "last_at_or_before_us:bigint>", ["user_id"])
 
 
 def presence_stream(events: DataFrame, as_of_us: int, ttl_seconds: int = 1800) -> DataFrame:
@@ -243,7 +251,10 @@ def start_presence(spark: SparkSession, events: DataFrame, table_path: str, chec
     updates = presence_stream(events, as_of_us, ttl_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(spark, batch, table_path, "user_id", PRESENCE_TABLE)
+        table = presence_table(table_path)
+        seq = table.next_seq(spark)
+        last = F.struct(F.lit(seq).cast("long").alias("seq"), "last_seen_us", "activations", "last_at_or_before_us")
+        table.append(spark, batch.select("user_id", last.alias("last")), seq)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
@@ -274,14 +285,22 @@ def active_users_series_stream(events: DataFrame, window_seconds: int = 1800, st
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "approx_active_users")
 
 
+def active_users_series_table(path: str) -> DeltaTable:
+    """The keyed table of the approximate number of active users per window."""
+    return DeltaTable(path, "window_start timestamp, last struct<seq:bigint,window_end:timestamp,"
+                            "approx_active_users:double>", ["window_start"])
+
+
 def start_active_users_series(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Keep the approximate active-user series current; each update replaces its window's row."""
     rows = active_users_series_stream(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(spark, batch.withColumn("_key", F.col("window_start").cast("string")), out_path, "_key",
-                     "window_start timestamp, window_end timestamp, approx_active_users double, _key string, bucket int")
+        table = active_users_series_table(out_path)
+        seq = table.next_seq(spark)
+        last = F.struct(F.lit(seq).cast("long").alias("seq"), "window_end", "approx_active_users")
+        table.append(spark, batch.select("window_start", last.alias("last")), seq)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()

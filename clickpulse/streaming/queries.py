@@ -81,11 +81,18 @@ def stream_ingest_events(spark: SparkSession, base_dir: str, run_id: str | None
     return spark.read.parquet(f"{root}/out/receipts").select("request_id", "status", "event_id", "reason")
 
 
-def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Run the tumbling, sliding and session branches off one event log into one store.
+def _micros(instant: str) -> int:
+    at = as_timestamp(instant)
+    return int(at.timestamp()) * 1_000_000 + at.microsecond
 
-    All branches share the store seeded from stored history; each has its
-    own checkpoint, so a restart resumes every branch where it stopped.
+
+def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                         as_of: str = PRESENCE_AS_OF) -> DataFrame:
+    """Run the tumbling, sliding, session and presence branches off one event log.
+
+    The metric branches share the store seeded from stored history; presence
+    keeps its own keyed table beside it. Each branch has its own checkpoint, so
+    a restart resumes every branch where it stopped.
     Returns the write log of the run.
     """
     root = job_dir(spark, "stream_processor", run_id)
@@ -96,6 +103,7 @@ def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None
         branches.start_product_branch(spark, events, store, TUMBLING_5M, "5 minutes", None, f"{root}/checkpoints/tumbling"),
         branches.start_sliding_branch(spark, events, store, SLIDING_LABEL, f"{root}/checkpoints/sliding"),
         branches.start_session_branch(spark, events, store, f"{root}/checkpoints/sessions"),
+        branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoints/presence", _micros(as_of)),
     ]
     for query in running:
         query.awaitTermination()
@@ -125,11 +133,10 @@ def stream_active_users(spark: SparkSession, base_dir: str, run_id: str | None =
                         as_of: str = PRESENCE_AS_OF, ttl_seconds: int = 1800) -> DataFrame:
     """The presence table the stream keeps: last activity, activations and activity at ``as_of``."""
     root = job_dir(spark, "stream_presence", run_id)
-    as_of_ts = as_timestamp(as_of)
-    as_of_us = int(as_of_ts.timestamp()) * 1_000_000 + as_of_ts.microsecond
+    as_of_us = _micros(as_of)
     events = read_stream(spark, base_dir, "user_events")
     branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoint", as_of_us, ttl_seconds).awaitTermination()
-    table = spark.read.schema(branches.PRESENCE_TABLE).parquet(f"{root}/presence")
+    table = branches.presence_table(f"{root}/presence").read(spark).select("user_id", "last.*")
     recent = F.col("last_at_or_before_us") > F.lit(as_of_us - ttl_seconds * 1_000_000)
     return table.select(
         "user_id", F.timestamp_micros("last_seen_us").alias("last_seen"), "activations",
@@ -141,6 +148,5 @@ def stream_active_users_series_approx(spark: SparkSession, base_dir: str, run_id
     root = job_dir(spark, "stream_active_series", run_id)
     events = read_stream(spark, base_dir, "user_events")
     branches.start_active_users_series(spark, events, f"{root}/series", f"{root}/checkpoint").awaitTermination()
-    table = spark.read.schema("window_start timestamp, window_end timestamp, approx_active_users double, "
-                              "_key string, bucket int").parquet(f"{root}/series")
-    return table.select("window_start", "window_end", "approx_active_users")
+    table = branches.active_users_series_table(f"{root}/series").read(spark)
+    return table.select("window_start", "last.window_end", "last.approx_active_users")

@@ -17,7 +17,7 @@ import pandas as pd
 
 SLIDING_STATE = "t array<bigint>, c array<bigint>, a array<bigint>, p array<bigint>"
 SLIDING_OUTPUT = "product_id bigint, window_end_ms bigint, click_count bigint, cart_count bigint, purchase_count bigint"
-DEDUP_STATE = "ids array<string>, first_us array<bigint>"
+DEDUP_STATE = "ids array<string>, latest_us array<bigint>"
 DEDUP_OUTPUT = ("event_id string, user_id bigint, session_id string, event_type string, product_id bigint, "
                 "log_partition int, log_offset bigint, t_us bigint")
 DEDUP_COLUMNS = [field.split()[0] for field in DEDUP_OUTPUT.split(", ")]
@@ -91,7 +91,7 @@ def first_reads():
     """State function that emits each event id's first-read row and drops repeats while held.
 
     It runs per hash bucket of event ids. A bucket's state maps held ids to the
-    event time of their first read; an id is held while that time is not
+    latest event time read for them; an id is held while that time is not
     behind the watermark, that is while it lies within the delay of the latest
     event time. Expired ids are pruned whenever the bucket is touched, so state
     is bounded by the ids read within the delay. There is no timeout, because an
@@ -105,15 +105,15 @@ def first_reads():
         wm_us = state.getCurrentWatermarkMs() * 1000
         rows = pd.concat(list(frames), ignore_index=True).sort_values(["log_partition", "log_offset"], kind="stable")
         if state.exists:
-            ids, firsts = state.get
-            held = pd.Series(np.asarray(firsts, dtype="int64"), index=pd.Index(ids, dtype="object"))
+            ids, latest = state.get
+            held = pd.Series(np.asarray(latest, dtype="int64"), index=pd.Index(ids, dtype="object"))
             held = held[held >= wm_us]
         else:
             held = pd.Series([], dtype="int64", index=pd.Index([], dtype="object"))
         first = rows.drop_duplicates("event_id", keep="first")
         first = first[~first["event_id"].isin(held.index)]
-        still = first[first["t_us"] >= wm_us]
-        held = pd.concat([held, pd.Series(still["t_us"].to_numpy(dtype="int64"), index=still["event_id"].to_numpy())])
+        held = pd.concat([held, rows.groupby("event_id")["t_us"].max().astype("int64")]).groupby(level=0).max()
+        held = held[held >= wm_us]
         state.update((held.index.tolist(), held.to_numpy(dtype="int64").tolist()))
         yield first[columns]
 
