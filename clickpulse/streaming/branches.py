@@ -271,17 +271,17 @@ def start_decode(spark: SparkSession, log: DataFrame, events_path: str, dead_let
 
 
 def active_users_series_stream(events: DataFrame, window_seconds: int = 1800, step_seconds: int = 300,
-                               grace_seconds: int = GRACE_SECONDS, rsd: float = 0.01) -> DataFrame:
+                               grace_seconds: int = GRACE_SECONDS, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct users per window [start, start + 30 min), a window every 5 minutes, on a stream.
 
-    HyperLogLog++ sketches are the state, one per window, evicted once the
+    HyperLogLog sketches are the state, one per window, evicted once the
     window end plus grace is behind the watermark.
     """
     users = (events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
              .withWatermark("event_time", f"{grace_seconds} seconds"))
     win = F.window("event_time", f"{window_seconds} seconds", f"{step_seconds} seconds")
     return users.groupBy(win.alias("window")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_active_users")
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "approx_active_users")
 
 

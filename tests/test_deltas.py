@@ -1,0 +1,92 @@
+"""Tables of small commits: failed writes, merging by level, repeated batches and wide batches."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from clickpulse.operators import product_windows as pw, records, sessions
+from clickpulse.sinks import deltas
+from clickpulse.sinks.deltas import DeltaTable
+from clickpulse.sinks.store import MetricStore
+from clickpulse.sinks.tables import append_new
+from tests.helpers import at, events_df
+
+
+def _table(tmp_path):
+    return DeltaTable(str(tmp_path / "t"), "k bigint, first struct<seq:bigint,v:bigint>, last struct<seq:bigint,v:bigint>, p string",
+                      ["k"], ["p"])
+
+
+def _rows(spark, pairs, seq):
+    df = spark.createDataFrame(pairs, "k long, v long, p string")
+    value = F.struct(F.lit(seq).cast("long").alias("seq"), "v")
+    return df.select("k", value.alias("first"), value.alias("last"), "p")
+
+
+def test_rows_survive_merging_and_keep_first_and_last_values(spark, tmp_path):
+    table = _table(tmp_path)
+    for seq in range(1, deltas.MERGE_AT + 3):
+        table.append(spark, _rows(spark, [(0, seq, "x"), (seq, seq, "y")], seq), seq)
+    got = {r.k: (r.first.v, r.last.v) for r in table.read(spark).collect()}
+    last = deltas.MERGE_AT + 2
+    assert got == {0: (1, last)} | {k: (k, k) for k in range(1, last + 1)}
+    assert {c.level for c in table.commits(spark)} == {0, 1}
+
+
+def test_failed_write_keeps_stored_rows_and_its_retry_adds_the_new_ones(spark, tmp_path):
+    store = MetricStore(str(tmp_path / "store"))
+    rows = pw.tumbling_windows(events_df(spark, [dict(event_type="CLICK", product_id=p, t=5) for p in (1, 2)]))
+    store.upsert_products(spark, rows, "TUMBLING_5M")
+    more = pw.tumbling_windows(events_df(spark, [dict(event_type="CLICK", product_id=p, t=5) for p in (2, 3, 4)]))
+    fails_late = more.withColumn("click_count", F.when(F.col("product_id") == 4, F.raise_error(F.lit("disk lost")).cast("long"))
+                                 .otherwise(F.col("click_count")))
+    with pytest.raises(Exception):
+        store.upsert_products(spark, fails_late, "TUMBLING_5M")
+    assert {r.product_id for r in store.read_products(spark).collect()} == {1, 2}
+    store.upsert_products(spark, more, "TUMBLING_5M")
+    stored = store.read_products(spark).collect()
+    assert {r.product_id for r in stored} == {1, 2, 3, 4} and len({r.id for r in stored}) == 4
+
+
+def test_append_over_a_thousand_days(spark, tmp_path):
+    days = [(i, dt.date(2020, 1, 1) + dt.timedelta(days=i)) for i in range(1000)]
+    path = str(tmp_path / "days")
+    df = spark.createDataFrame(days, "id long, day date").repartition(1)
+    for _ in range(2):
+        append_new(spark, df, path, ["id"], ["day"])
+    assert spark.read.parquet(path).count() == 1000
+
+
+def test_step_funnel_follows_the_order_of_steps(spark):
+    def session(name, *steps):
+        return [dict(session_id=name, event_type=kind, t=t) for kind, t in steps]
+
+    rows = (session("whole", ("CLICK", 0), ("ADD_TO_CART", 0), ("PURCHASE", 0))
+            + session("cart-first", ("ADD_TO_CART", 0), ("CLICK", 10), ("PURCHASE", 20))
+            + session("bought-early", ("CLICK", 0), ("PURCHASE", 5), ("ADD_TO_CART", 10))
+            + session("across-slices", ("CLICK", 590), ("ADD_TO_CART", 1150), ("EXIT", 1700), ("PURCHASE", 2250))
+            + session("split", ("CLICK", 0), ("ADD_TO_CART", 601))
+            + session("midnight", ("CLICK", 86_390), ("ADD_TO_CART", 86_410))
+            + session(None, ("CLICK", 0)))
+    got = [(str(r.session_date), r.sessions, r.clicked, r.carted, r.purchased)
+           for r in sessions.session_step_funnel(events_df(spark, rows)).collect()]
+    assert got == [("2024-01-01", 7, 6, 4, 2)]
+
+
+def test_category_rates_leave_out_null_categories(spark):
+    rows = [dict(event_type=kind, product_id=1, category_id=c, t=t) for kind, c, t in
+            [("CLICK", "a", 0), ("CLICK", "a", 299), ("CLICK", "a", 299), ("PURCHASE", "a", 10), ("PURCHASE", "A", 10),
+             ("CLICK", None, 0), ("ADD_TO_CART", "a", 1), ("CLICK", "a", 300)]]
+    got = {(r.category_id, r.click_count, r.purchase_count, str(r.conversion_rate))
+           for r in pw.category_conversion_rates(events_df(spark, rows)).collect()}
+    assert got == {("a", 3, 1, "0.3333"), ("A", 0, 1, "0.0000"), ("a", 1, 0, "0.0000")}
+
+
+def test_a_purchase_closes_earlier_adds_only(spark):
+    rows = [dict(event_type=kind, product_id=p, user_id=u, t=t) for kind, p, u, t in
+            [("ADD_TO_CART", 1, 1, 0), ("PURCHASE", 1, 1, 5), ("ADD_TO_CART", 1, 1, 5), ("ADD_TO_CART", 1, 1, 6),
+             ("ADD_TO_CART", 1, 1, 9), ("ADD_TO_CART", 2, 1, 0), ("PURCHASE", 2, 2, 9), ("ADD_TO_CART", None, 1, 0)]]
+    got = {(r.user_id, r.product_id, r.add_count) for r in records.open_carts(events_df(spark, rows)).collect()}
+    assert got == {(1, 1, 2), (1, 2, 1)}
+    assert min(r.first_added_at for r in records.open_carts(events_df(spark, rows)).where("product_id = 1").collect()).second == at(6).second

@@ -105,7 +105,7 @@ def test_stream_presence_counts_activations_in_time_order(spark, tmp_path):
         _write_files(spark, folder, [part])
         events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
         branches.start_presence(spark, events, table, str(tmp_path / "ckpt"), as_of_us=3600 * 10**6 + int(at(0).timestamp()) * 10**6).awaitTermination()
-    (row,) = spark.read.schema(branches.PRESENCE_TABLE).parquet(table).collect()
+    (row,) = branches.presence_table(table).read(spark).select("user_id", "last.*").collect()
     assert row.activations == 2 and row.last_seen_us == int(at(3000).timestamp()) * 10**6
 
 
@@ -128,6 +128,28 @@ def test_stream_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert spark.read.parquet(f"{out}/dead_letters").count() == 2
 
 
+def test_session_stream_counts_late_rows_of_open_sessions(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    store = MetricStore(str(tmp_path / "store"))
+    # The row at 300 s arrives five minutes after the one at 600 s; the last row closes the session.
+    for i, t in enumerate((0, 600, 300, 9000, 9001)):
+        _write_files(spark, folder, [[dict(session_id="s" if t < 9000 else "z", user_id=1, event_type="CLICK", t=t, log_offset=i)]])
+        events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
+        branches.start_session_branch(spark, events, store, str(tmp_path / "ckpt")).awaitTermination()
+    (row,) = store.read_sessions(spark).collect()
+    assert row.session_id == "s" and row.total_events == 3
+
+
+def test_stream_dedup_holds_an_id_from_its_latest_time(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    # "a" is read at 0 s and again at 500 s, which holds it while 1000 s is the latest time.
+    for i, (event_id, t) in enumerate([("a", 0), ("a", 500), ("b", 1000), ("c", 1001), ("a", 900)]):
+        _write_files(spark, folder, [[dict(event_id=event_id, event_type="CLICK", t=t, log_offset=i)]])
+        events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
+        branches.start_first_reads(spark, events, out, str(tmp_path / "ckpt"), delay_seconds=600, buckets=2).awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
+
+
 def test_session_stream_merges_closed_sessions(spark, tmp_path):
     folder = str(tmp_path / "tables")
     store = MetricStore(str(tmp_path / "store"))
