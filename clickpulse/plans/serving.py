@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickpulse.operators import product_windows, serving
+from clickpulse.operators import history, product_windows, serving
 from clickpulse.plans.product_metrics import TUMBLING_PRODUCT_METRICS_SQL, ALL_PRODUCT_METRICS_SQL
+from clickpulse.plans.jobs import PRODUCT_VIEWS
+from clickpulse.schemas import TUMBLING_5M
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore
 from clickpulse.sources.tables import read_table
@@ -64,6 +66,47 @@ def dashboard_summary(spark: SparkSession, base_dir: str, as_of: str = DASHBOARD
     return serving.dashboard_summary(events, board, as_of)
 
 
+def restore_serving_views(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the latest-value views and the leaderboard from stored history, after the views were lost.
+
+    No event is recounted. Returns the latest stored window per product and
+    window type; products with a tumbling window have their click score, and
+    the ten best their rank on the board.
+    """
+    store = MetricStore(job_dir(spark, "restore_serving_views", run_id))
+    stored = read_table(spark, base_dir, "product_window_metrics")
+    window = ["product_id", "window_type", "window_start"]
+    ids = stored.groupBy(*window).agg(F.max("id").alias("id"))
+    rows = history.metrics_response(stored.join(ids, [*window, "id"], "left_semi"))
+    for name in PRODUCT_VIEWS:
+        store.update_view(spark, name, rows)
+    store.update_view(spark, "latest_session_metrics", read_table(spark, base_dir, "session_metrics").select(
+        "session_id", "user_id", F.col("start_time").alias("window_start"), F.col("end_time").alias("window_end"),
+        "total_events", F.col("purchased").alias("has_purchase")))
+    scores = store.leaderboard_scores(spark)
+    board = serving.rank_scores(scores, 10).select("product_id", F.col("rank").alias("board_rank"))
+    scored = scores.join(board, "product_id", "left").withColumn("window_type", F.lit(TUMBLING_5M))
+    latest = store.read_view(spark, "latest_product_metrics").select("product_id", "window_type", *serving.METRIC_VALUES)
+    return latest.join(scored, ["product_id", "window_type"], "left").select(*latest.columns, "click_score", "board_rank")
+
+
+RESTORE_SERVING_VIEWS_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, window_type ORDER BY window_start DESC, id DESC) AS newest
+  FROM product_window_metrics),
+scored AS (
+  SELECT product_id, window_type, window_start, window_end, coalesce(click_count, 0) AS click_count,
+         coalesce(cart_count, 0) AS cart_count, coalesce(purchase_count, 0) AS purchase_count,
+         coalesce(exit_count, 0) AS exit_count, conversion_rate,
+         CASE WHEN window_type = 'TUMBLING_5M' THEN CAST(coalesce(click_count, 0) AS DOUBLE) END AS click_score
+  FROM latest WHERE newest = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_type ORDER BY click_score DESC, CAST(product_id AS VARCHAR) DESC) AS pos
+  FROM scored)
+SELECT * EXCLUDE (pos), CASE WHEN window_type = 'TUMBLING_5M' AND pos <= 10 THEN CAST(pos AS INTEGER) END AS board_rank
+FROM ranked
+"""
+
 LEADERBOARD_SCORES_SQL = f"""
 SELECT product_id, CAST(arg_max(click_count, window_start) AS DOUBLE) AS click_score
 FROM ({TUMBLING_PRODUCT_METRICS_SQL}) GROUP BY product_id
