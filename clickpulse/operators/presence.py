@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clickpulse.functions.timecols import MICROS, add_seconds, floor_div, floor_time, ts_lit
+from clickpulse.operators.records import LOG_POSITION, distinct_records
 from clickpulse.schemas import ACTIVE_TTL_SECONDS
 
 
@@ -46,6 +47,28 @@ def user_activations(events: DataFrame, as_of: str | dt.datetime, ttl_seconds: i
         F.count_if("activates").alias("activations"))
 
 
+def activity_periods(events: DataFrame, ttl_seconds: int = ACTIVE_TTL_SECONDS, time_col: str = "event_time") -> DataFrame:
+    """Per user, the periods of activity with their events and purchases.
+
+    An event that comes ``ttl`` or more after the user's previous one begins a
+    new period. As with activations, slices no longer than the ttl are added up
+    first, so a very active user is spread over all tasks.
+    """
+    t = F.unix_micros(time_col)
+    records = distinct_records(events.where(F.col("user_id").isNotNull()).select(*LOG_POSITION, "user_id", "event_type", time_col))
+    slices = records.groupBy("user_id", floor_div(t, ttl_seconds * MICROS).alias("slice")).agg(
+        F.min(t).alias("first_t"), F.max(t).alias("last_t"), F.count("*").alias("n"),
+        F.count_if(F.col("event_type") == "PURCHASE").alias("purchases"))
+    in_order = Window.partitionBy("user_id").orderBy("slice")
+    previous = F.lag("last_t").over(in_order)
+    begins = (previous.isNull() | (F.col("first_t") - previous >= ttl_seconds * MICROS)).cast("int")
+    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = slices.withColumn("_begins", begins).withColumn("period", F.sum("_begins").over(up_to_here))
+    return numbered.groupBy("user_id", "period").agg(
+        F.timestamp_micros(F.min("first_t")).alias("window_start"), F.timestamp_micros(F.max("last_t")).alias("window_end"),
+        F.sum("n").alias("event_count"), F.sum("purchases").alias("purchase_count")).drop("period")
+
+
 def active_user_count(events: DataFrame, as_of: str | dt.datetime, ttl_seconds: int = ACTIVE_TTL_SECONDS,
                       mode: str = "active") -> DataFrame:
     """The one active-user number: active users now, or the sum of activations."""

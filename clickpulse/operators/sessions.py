@@ -21,18 +21,50 @@ def _slice_of(t: Column, gap_seconds: int, slice_seconds: int) -> Column:
 
 def session_slices(events: DataFrame, values: list[Column], gap_seconds: int, slice_seconds: int,
                    time_col: str) -> DataFrame:
-    """One row per session id and slice: ``values`` over its events, its bounds and its session's number.
+    """One row per session id and slice: ``values`` over its events and its bounds, ``first_t`` and ``last_t``.
 
     ``values`` may use the columns of ``events`` and ``t``, the time in microseconds.
     """
     t = F.unix_micros(time_col)
     sliced = events.withColumn("t", t).groupBy("session_id", _slice_of(t, gap_seconds, slice_seconds).alias("slice"))
-    parts = sliced.agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), *values)
+    return sliced.agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), *values)
+
+
+def number_sessions(slices: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``session_no``, the number of the session within its id that each slice belongs to."""
     in_order = Window.partitionBy("session_id").orderBy("slice")
     previous = F.lag("last_t").over(in_order)
     opens = (previous.isNull() | (F.col("first_t") - previous > gap_seconds * MICROS)).cast("int")
     up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return parts.withColumn("_opens", opens).withColumn("session_no", F.sum("_opens").over(up_to_here)).drop("_opens")
+    return slices.withColumn("_opens", opens).withColumn("session_no", F.sum("_opens").over(up_to_here)).drop("_opens")
+
+
+def slice_totals(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, slice_seconds: int = SESSION_GAP_SECONDS,
+                 time_col: str = "event_time") -> DataFrame:
+    """Per session id and slice, what a session's row is made of; each record must occur once."""
+    return session_slices(records, [
+        F.count("*").alias("n"),
+        F.count_if(F.col("event_type") == "PURCHASE").alias("purchases"),
+        F.min(F.when(F.col("user_id").isNotNull(), F.struct("t", "user_id"))).alias("first_user"),
+    ], gap_seconds, slice_seconds, time_col)
+
+
+def sessions_of(slices: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions, with their number of purchases, from the totals of their slices."""
+    return number_sessions(slices, gap_seconds).groupBy("session_id", "session_no").agg(
+        F.min("first_user").getField("user_id").alias("user_id"),
+        F.timestamp_micros(F.min("first_t")).alias("window_start"),
+        F.timestamp_micros(F.max("last_t")).alias("window_end"),
+        F.sum("n").alias("total_events"),
+        (F.sum("purchases") > 0).alias("has_purchase"),
+        F.sum("purchases").alias("purchase_count"),
+    ).drop("session_no")
+
+
+def session_records(events: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """The records that sessions count, one row per log position."""
+    return distinct_records(events.where(F.col("session_id").isNotNull())
+                            .select(*LOG_POSITION, "session_id", "user_id", "event_type", time_col))
 
 
 def session_windows(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk_seconds: int = 600,
@@ -44,22 +76,8 @@ def session_windows(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, c
     flags any purchase; user_id is that of the earliest event with a user, the
     lowest at a tie. Slices of ``chunk_seconds`` are cut to the gap if longer.
     """
-    records = distinct_records(
-        events.where(F.col("session_id").isNotNull())
-        .select(*LOG_POSITION, "session_id", "user_id", "event_type", time_col)
-    )
-    slices = session_slices(records, [
-        F.count("*").alias("n"),
-        F.bool_or(F.col("event_type").eqNullSafe("PURCHASE")).alias("purchase"),
-        F.min(F.when(F.col("user_id").isNotNull(), F.struct("t", "user_id"))).alias("first_user"),
-    ], gap_seconds, chunk_seconds, time_col)
-    return slices.groupBy("session_id", "session_no").agg(
-        F.min("first_user").getField("user_id").alias("user_id"),
-        F.timestamp_micros(F.min("first_t")).alias("window_start"),
-        F.timestamp_micros(F.max("last_t")).alias("window_end"),
-        F.sum("n").alias("total_events"),
-        F.bool_or("purchase").alias("has_purchase"),
-    ).drop("session_no")
+    slices = slice_totals(session_records(events, time_col), gap_seconds, chunk_seconds, time_col)
+    return sessions_of(slices, gap_seconds).drop("purchase_count")
 
 
 def session_step_funnel(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
@@ -77,10 +95,10 @@ def session_step_funnel(events: DataFrame, gap_seconds: int = SESSION_GAP_SECOND
     def time_of(event_type: str) -> Column:
         return F.when(F.col("event_type") == event_type, F.col("t"))
 
-    slices = session_slices(rows, [
+    slices = number_sessions(session_slices(rows, [
         F.min(time_of("CLICK")).alias("click"), F.max(time_of("ADD_TO_CART")).alias("cart"),
         F.max(time_of("PURCHASE")).alias("purchase"),
-    ], gap_seconds, gap_seconds, time_col)
+    ], gap_seconds, gap_seconds, time_col), gap_seconds)
     whole = Window.partitionBy("session_id", "session_no")
     t = F.unix_micros(time_col)
     carts = rows.where(F.col("event_type") == "ADD_TO_CART").select(

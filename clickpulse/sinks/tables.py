@@ -43,11 +43,12 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], pa
     """Append the rows whose key is not yet in the table at ``path``.
 
     Existing keys are read only from the partitions the new rows fall in, so
-    partition pruning bounds the anti join to the touched partitions.
+    partition pruning bounds the anti join to the touched partitions. Without
+    partition columns the keys of the whole table are read.
     """
     if path_exists(spark, path):
         existing = spark.read.schema(df.schema).format(fmt).load(path)  # the table may hold no row yet
-        present = existing.where(touched_partitions(df, partition_cols)).select(*key)
+        present = (existing.where(touched_partitions(df, partition_cols)) if partition_cols else existing).select(*key)
         df = df.join(present, key, "left_anti")
     df.write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickpulse.functions.metrics import conversion_rate
+from clickpulse.operators import sessions
 from clickpulse.operators.records import LOG_POSITION, is_product_event
 from clickpulse.plans.ingest import write_decoded
 from clickpulse.plans.jobs import write_metric_batch
@@ -112,6 +113,54 @@ def start_session_branch(spark: SparkSession, events: DataFrame, store: MetricSt
     return _trigger(writer, available_now, processing_time).start()
 
 
+def live_session_table(path: str) -> DeltaTable:
+    """What each micro-batch added to each session id and time slice."""
+    return DeltaTable(path, "session_id string, slice bigint, batch_id bigint, last struct<n:bigint,first_t:bigint,last_t:bigint,"
+                            "purchases:bigint,first_user:struct<t:bigint,user_id:bigint>>", ["session_id", "slice", "batch_id"])
+
+
+def live_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """All sessions as known so far, open ones included.
+
+    Sessions are cut from the stored slices when they are read, so two sessions
+    that a later event joins appear as one, and nothing has to be removed. A
+    filter on ``session_id`` reaches the scan.
+    """
+    added = live_session_table(path).read(spark).select("session_id", "slice", "last.*")
+    slices = added.groupBy("session_id", "slice").agg(
+        F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("n").alias("n"),
+        F.sum("purchases").alias("purchases"), F.min("first_user").alias("first_user"))
+    return sessions.sessions_of(slices).drop("purchase_count")
+
+
+def start_session_updates(spark: SparkSession, events: DataFrame, table_path: str, checkpoint: str,
+                          gap_seconds: int = SESSION_GAP_SECONDS, grace_seconds: int = GRACE_SECONDS,
+                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keep the live session table current: every micro-batch adds its events to sessions that are still open.
+
+    The stream's only state is the log positions read within gap plus grace, which
+    drop repeated records. A row is late once it is further behind than that; the extra
+    second keeps rows that lie exactly on the limit. A batch stores its own
+    totals under its number, so a batch that runs again replaces them with themselves.
+    """
+    rows = (
+        events.where(F.col("session_id").isNotNull())
+        .select(*LOG_POSITION, "session_id", "user_id", "event_type", "event_time")
+        .withWatermark("event_time", f"{gap_seconds + grace_seconds + 1} seconds")
+        .dropDuplicates([*LOG_POSITION, "event_time"])
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = live_session_table(table_path)
+        last = F.struct("n", "first_t", "last_t", "purchases", "first_user").alias("last")
+        totals = sessions.slice_totals(batch, gap_seconds, gap_seconds)
+        table.append(spark, totals.select("session_id", "slice", F.lit(batch_id).cast("long").alias("batch_id"), last),
+                     table.next_seq(spark))
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def start_update_log(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str, window_type: str,
                      window: str, slide: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Record every running update a windowed branch emits, tagged with its micro-batch."""

@@ -63,6 +63,14 @@ def stream_session_metrics(spark: SparkSession, base_dir: str, run_id: str | Non
     return store.read_sessions(spark)
 
 
+def stream_session_updates(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The live session table: running totals of every session, open ones included."""
+    root = job_dir(spark, "stream_session_updates", run_id)
+    events = read_stream(spark, base_dir, "user_events")
+    branches.start_session_updates(spark, events, f"{root}/live_sessions", f"{root}/checkpoint").awaitTermination()
+    return branches.live_sessions(spark, f"{root}/live_sessions")
+
+
 def metric_update_stream(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Every running update of the tumbling branch, with the micro-batch that emitted it."""
     root = job_dir(spark, "metric_updates", run_id)
@@ -88,10 +96,10 @@ def _micros(instant: str) -> int:
 
 def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None = None,
                          as_of: str = PRESENCE_AS_OF) -> DataFrame:
-    """Run the tumbling, sliding, session and presence branches off one event log.
+    """Run the tumbling, sliding, session, live-session and presence branches off one event log.
 
     The metric branches share the store seeded from stored history; presence
-    keeps its own keyed table beside it. Each branch has its own checkpoint, so
+    and live sessions keep their own keyed tables beside it. Each branch has its own checkpoint, so
     a restart resumes every branch where it stopped.
     Returns the write log of the run.
     """
@@ -103,6 +111,7 @@ def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None
         branches.start_product_branch(spark, events, store, TUMBLING_5M, "5 minutes", None, f"{root}/checkpoints/tumbling"),
         branches.start_sliding_branch(spark, events, store, SLIDING_LABEL, f"{root}/checkpoints/sliding"),
         branches.start_session_branch(spark, events, store, f"{root}/checkpoints/sessions"),
+        branches.start_session_updates(spark, events, f"{root}/live_sessions", f"{root}/checkpoints/live_sessions"),
         branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoints/presence", _micros(as_of)),
     ]
     for query in running:

@@ -29,6 +29,12 @@ def test_dedup_stream(spark, data_root):
     assert _rows(streams.stream_deduplicate_events(spark, base), cols) == _rows(product_metrics.deduplicate_events(spark, base), cols)
 
 
+def test_live_session_stream(spark, data_root):
+    base = f"{data_root}/odd"
+    batch = sessions_presence.session_metrics(spark, base)
+    assert _rows(streams.stream_session_updates(spark, base), batch.columns) == _rows(batch, batch.columns)
+
+
 def test_presence_stream(spark, data_root):
     base = f"{data_root}/odd"
     table = streams.stream_active_users(spark, base)

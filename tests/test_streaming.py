@@ -4,7 +4,7 @@ from clickpulse.operators import product_windows as pw
 from clickpulse.sinks.store import MetricStore
 from clickpulse.streaming import branches
 from clickpulse.streaming.sources import read_stream
-from tests.helpers import at, events_df
+from tests.helpers import at, events_df, secs
 
 
 def _write_files(spark, folder, batches):
@@ -167,3 +167,24 @@ def test_session_stream_merges_closed_sessions(spark, tmp_path):
     # "s" closed twice (0-300 s, then 2000 s): first start kept, last window's total and flag taken.
     assert table["s"].total_events == 1 and table["s"].purchased is False
     assert table["t"].total_events == 1 and "z" not in table
+
+
+def test_live_sessions_show_open_sessions_and_join_them(spark, tmp_path):
+    folder, table, ckpt = str(tmp_path / "tables"), str(tmp_path / "live"), str(tmp_path / "ckpt")
+
+    def event(t, offset, **more):
+        return dict(session_id="s", event_type="CLICK", t=t, log_offset=offset) | more
+
+    def run(rows):
+        _write_files(spark, folder, [rows])
+        events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
+        branches.start_session_updates(spark, events, table, ckpt).awaitTermination()
+        return sorted((secs(r.window_start), secs(r.window_end), r.total_events, r.user_id, r.has_purchase)
+                      for r in branches.live_sessions(spark, table).collect())
+
+    assert run([event(0, 0, user_id=4), event(0, 0, user_id=4), event(660, 1)]) == [(0, 0, 1, 4, False), (660, 660, 1, None, False)]
+    # A late event joins the two sessions; a repeated record counts once.
+    assert run([event(300, 2, event_type="PURCHASE", user_id=5), event(660, 1)]) == [(0, 660, 3, 4, True)]
+    # 11 minutes behind the latest event still counts.
+    assert run([event(0, 3)]) == [(0, 660, 4, 4, True)]
+    assert run([event(5000, 4)]) == [(0, 660, 4, 4, True), (5000, 5000, 1, None, False)]
