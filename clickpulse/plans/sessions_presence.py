@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import presence, sessions
+from clickpulse.operators import presence, related, sessions
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore
 from clickpulse.sources.tables import read_table
@@ -35,6 +35,11 @@ def session_step_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.session_step_funnel(_events(spark, base_dir))
 
 
+def related_products(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For each product, the n products that most often share its sessions."""
+    return related.related_products(_events(spark, base_dir), n)
+
+
 def active_users(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, ttl_seconds: int = 1800) -> DataFrame:
     """Users active at ``as_of``."""
     return presence.active_users(_events(spark, base_dir), as_of, ttl_seconds)
@@ -102,6 +107,25 @@ SELECT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS session_date, count(*) A
 FROM p GROUP BY 1
 """
 
+RELATED_PRODUCTS_SQL = f"""
+WITH s AS ({SESSION_METRICS_SQL}),
+h AS (
+  SELECT DISTINCT s.session_id, s.window_start, e.product_id
+  FROM s JOIN user_events e ON e.session_id = s.session_id AND e.event_time BETWEEN s.window_start AND s.window_end
+  WHERE e.product_id IS NOT NULL AND e.event_type IN ('CLICK', 'ADD_TO_CART', 'PURCHASE')),
+n AS (SELECT product_id, count(*) AS sessions FROM h GROUP BY 1),
+p AS (
+  SELECT a.product_id, b.product_id AS related_product_id, count(*) AS common_sessions
+  FROM h a JOIN h b ON a.session_id = b.session_id AND a.window_start = b.window_start AND a.product_id <> b.product_id
+  GROUP BY ALL),
+r AS (
+  SELECT p.*, common_sessions / (a.sessions + b.sessions - common_sessions)::DOUBLE AS similarity
+  FROM p JOIN n a ON a.product_id = p.product_id JOIN n b ON b.product_id = p.related_product_id)
+SELECT product_id, related_product_id, common_sessions, similarity,
+       row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, common_sessions DESC, related_product_id) AS rank
+FROM r QUALIFY rank <= 10
+"""
+
 LATEST_SESSION_METRICS_SQL = f"""
 SELECT session_id, user_id, window_start, window_end, total_events, has_purchase
 FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY window_start DESC) AS rn
