@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickpulse.functions.timecols import MICROS, add_seconds, floor_div, floor_time, ts_lit
 from clickpulse.operators.records import LOG_POSITION, distinct_records
@@ -41,12 +41,30 @@ def user_activations(events: DataFrame, as_of: str | dt.datetime, ttl_seconds: i
         events.where(F.col("user_id").isNotNull() & (F.col(time_col) <= ts_lit(as_of)))
         .groupBy("user_id", floor_div(t, slice_us).alias("slice")).agg(F.min(t).alias("first_t"), F.max(t).alias("last_t"))
     )
-    previous = F.lag("last_t").over(Window.partitionBy("user_id").orderBy("slice"))
-    activation = previous.isNull() | (F.col("first_t") - previous >= ttl_seconds * MICROS)
-    return slices.select("user_id", activation.alias("activates")).groupBy("user_id").agg(
+    return slices.select("user_id", _begins(ttl_seconds).alias("activates")).groupBy("user_id").agg(
         F.count_if("activates").alias("activations"))
 
 
+def _begins(ttl_seconds: int) -> Column:
+    """Whether a user's slice begins with ``ttl`` or more since the slice before it, or is the first."""
+    previous = F.lag("last_t").over(Window.partitionBy("user_id").orderBy("slice"))
+    return previous.isNull() | (F.col("first_t") - previous >= ttl_seconds * MICROS)
+
+
+def slices_around(as_of_us: int, ttl_seconds: int = ACTIVE_TTL_SECONDS, time_col: str = "event_time") -> Column:
+    """The number of the slice, one ``ttl`` long, that an event falls in; it is below 0 at or before ``as_of``."""
+    return floor_div(F.unix_micros(time_col) - F.lit(as_of_us + 1), ttl_seconds * MICROS)
+
+
+def presence_of(slices: DataFrame, as_of_us: int, ttl_seconds: int = ACTIVE_TTL_SECONDS) -> DataFrame:
+    """Each user's last activity, activations and activity at ``as_of``, from the bounds of slices around it."""
+    users = slices.withColumn("activates", _begins(ttl_seconds)).groupBy("user_id").agg(
+        F.timestamp_micros(F.max("last_t")).alias("last_seen"), F.count_if("activates").alias("activations"),
+        F.max(F.when(F.col("slice") < 0, F.col("last_t"))).alias("until_as_of"))
+    recent = F.col("until_as_of") > F.lit(as_of_us - ttl_seconds * MICROS)
+    return users.select("user_id", "last_seen", "activations", F.coalesce(recent, F.lit(False)).alias("active"))
+
+
 def activity_periods(events: DataFrame, ttl_seconds: int = ACTIVE_TTL_SECONDS, time_col: str = "event_time") -> DataFrame:
     """Per user, the periods of activity with their events and purchases.
 
@@ -59,11 +77,9 @@ def activity_periods(events: DataFrame, ttl_seconds: int = ACTIVE_TTL_SECONDS, t
     slices = records.groupBy("user_id", floor_div(t, ttl_seconds * MICROS).alias("slice")).agg(
         F.min(t).alias("first_t"), F.max(t).alias("last_t"), F.count("*").alias("n"),
         F.count_if(F.col("event_type") == "PURCHASE").alias("purchases"))
-    in_order = Window.partitionBy("user_id").orderBy("slice")
-    previous = F.lag("last_t").over(in_order)
-    begins = (previous.isNull() | (F.col("first_t") - previous >= ttl_seconds * MICROS)).cast("int")
-    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = slices.withColumn("_begins", begins).withColumn("period", F.sum("_begins").over(up_to_here))
+    up_to_here = Window.partitionBy("user_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begins = slices.withColumn("begins", _begins(ttl_seconds).cast("int"))
+    numbered = begins.withColumn("period", F.sum("begins").over(up_to_here))
     return numbered.groupBy("user_id", "period").agg(
         F.timestamp_micros(F.min("first_t")).alias("window_start"), F.timestamp_micros(F.max("last_t")).alias("window_end"),
         F.sum("n").alias("event_count"), F.sum("purchases").alias("purchase_count")).drop("period")

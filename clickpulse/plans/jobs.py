@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickpulse.functions.timecols import add_seconds, ts_lit, utc_date
 from clickpulse.operators import product_windows, sessions
+from clickpulse.operators.records import LOG_POSITION, is_product_event
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore, retry
 from clickpulse.sinks.tables import path_exists
@@ -115,24 +117,35 @@ def _finished_days(spark: SparkSession, manifest: str) -> set[dt.date]:
     return {r.day for r in spark.read.parquet(manifest).collect()}
 
 
+def _by_day(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    rows = events.where(is_product_event()).select(*LOG_POSITION, "product_id", "event_type", "event_time",
+                                                   utc_date("event_time").alias("event_date"))
+    # Rebalancing gives each day few files and splits the large ones.
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def backfill_history(spark: SparkSession, events: DataFrame, store: MetricStore,
                      days: list[dt.date] | None = None) -> None:
     """Recompute product history from archived events one UTC day at a time.
 
-    Each day's windows are written into history, and the day is then recorded in a manifest under the store;
+    The events that count are first stored by day, so that each day reads its own and
+    its neighbours' only. Each day's windows are written into history, and the day is then recorded in a manifest under the store;
     a restarted backfill skips recorded days. Rerunning a day changes nothing,
     since merged values are absolute.
     """
     manifest = f"{store.root}/_backfill_days"
+    events = _by_day(spark, events, f"{store.root}/backfill_events/{uuid.uuid4().hex}")
     if days is None:
-        days = [r.day for r in events.select(utc_date("event_time").alias("day")).distinct().orderBy("day").collect()]
+        days = [r.day for r in events.select(F.col("event_date").alias("day")).distinct().orderBy("day").collect()]
         # A sliding window may start up to one window length before its first event.
         days = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
     done = _finished_days(spark, manifest)
     for day in days:
         if day in done:
             continue
-        store.upsert_products(spark, day_windows(events, day))
+        near = F.col("event_date").between(day - dt.timedelta(days=1), day + dt.timedelta(days=1))
+        store.upsert_products(spark, day_windows(events.where(near), day))
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(manifest)
 
 

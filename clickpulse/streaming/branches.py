@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickpulse.functions.metrics import conversion_rate
-from clickpulse.operators import sessions
+from clickpulse.operators import presence, sessions
 from clickpulse.operators.records import LOG_POSITION, is_product_event
 from clickpulse.plans.ingest import write_decoded
 from clickpulse.plans.jobs import write_metric_batch
@@ -18,8 +18,7 @@ from clickpulse.sinks.deltas import DeltaTable
 from clickpulse.sinks.tables import overwrite_partitions
 from clickpulse.sources import requests as req
 from clickpulse.streaming.stateful import (
-    DEDUP_OUTPUT, DEDUP_STATE, PRESENCE_OUTPUT, PRESENCE_STATE, SLIDING_OUTPUT, SLIDING_STATE, first_reads,
-    presence_updates, sliding_updates,
+    DEDUP_OUTPUT, DEDUP_STATE, SLIDING_OUTPUT, SLIDING_STATE, first_reads, sliding_updates,
 )
 
 
@@ -279,33 +278,35 @@ def start_first_reads(spark: SparkSession, events: DataFrame, out_path: str, che
 
 
 def presence_table(path: str) -> DeltaTable:
-    """The keyed table of each user's last activity and activations."""
-    return DeltaTable(path, "user_id bigint, last struct<seq:bigint,last_seen_us:bigint,activations:bigint,"
-                            "last_at_or_before_us:bigint>", ["user_id"])
+    """The keyed table of each user's first and last activity per time slice."""
+    return DeltaTable(path, "user_id bigint, slice bigint, first struct<t:bigint>, last struct<t:bigint>", ["user_id", "slice"])
 
 
-def presence_stream(events: DataFrame, as_of_us: int, ttl_seconds: int = 1800) -> DataFrame:
-    """Per-user presence updates: last activity, activations, last activity at or before ``as_of``."""
-    rows = (events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
-            .withWatermark("event_time", f"{ttl_seconds} seconds")
-            .select("user_id", F.unix_micros("event_time").alias("t_us"), "event_time"))
-    return rows.groupBy("user_id").applyInPandasWithState(
-        presence_updates(ttl_seconds * 1_000_000, as_of_us), PRESENCE_OUTPUT, PRESENCE_STATE, "update",
-        GroupStateTimeout.NoTimeout)
+def user_presence(spark: SparkSession, path: str, as_of_us: int, ttl_seconds: int = 1800) -> DataFrame:
+    """Each user's last activity, activations and activity at ``as_of``, as the stored slices tell."""
+    slices = presence_table(path).read(spark).select(
+        "user_id", "slice", F.col("first.t").alias("first_t"), F.col("last.t").alias("last_t"))
+    return presence.presence_of(slices, as_of_us, ttl_seconds)
 
 
 def start_presence(spark: SparkSession, events: DataFrame, table_path: str, checkpoint: str, as_of_us: int,
                    ttl_seconds: int = 1800, available_now: bool = True) -> StreamingQuery:
-    """Keep a keyed presence table current from the event stream."""
-    updates = presence_stream(events, as_of_us, ttl_seconds)
+    """Keep a keyed presence table current from the event stream.
+
+    A micro-batch stores the bounds of each user's activity per slice around
+    ``as_of``. Bounds merge in any order and however often they come, so the stream
+    keeps no state, and no row is dropped as late. Read the table with the
+    same ``as_of_us`` and ``ttl_seconds``.
+    """
+    rows = events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = presence_table(table_path)
-        seq = table.next_seq(spark)
-        last = F.struct(F.lit(seq).cast("long").alias("seq"), "last_seen_us", "activations", "last_at_or_before_us")
-        table.append(spark, batch.select("user_id", last.alias("last")), seq)
+        table, t = presence_table(table_path), F.unix_micros("event_time")
+        bounds = batch.groupBy("user_id", presence.slices_around(as_of_us, ttl_seconds).alias("slice")).agg(
+            F.struct(F.min(t).alias("t")).alias("first"), F.struct(F.max(t).alias("t")).alias("last"))
+        table.append(spark, bounds, table.next_seq(spark))
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
 
 

@@ -145,11 +145,7 @@ def stream_active_users(spark: SparkSession, base_dir: str, run_id: str | None =
     as_of_us = _micros(as_of)
     events = read_stream(spark, base_dir, "user_events")
     branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoint", as_of_us, ttl_seconds).awaitTermination()
-    table = branches.presence_table(f"{root}/presence").read(spark).select("user_id", "last.*")
-    recent = F.col("last_at_or_before_us") > F.lit(as_of_us - ttl_seconds * 1_000_000)
-    return table.select(
-        "user_id", F.timestamp_micros("last_seen_us").alias("last_seen"), "activations",
-        (F.col("last_at_or_before_us").isNotNull() & recent).alias("active"))
+    return branches.user_presence(spark, f"{root}/presence", as_of_us, ttl_seconds)
 
 
 def stream_active_users_series_approx(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:

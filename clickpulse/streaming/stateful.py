@@ -5,7 +5,7 @@ key's rows of one micro-batch as pandas frames, updates a small state and
 yields output rows. Work per call is vectorized with numpy. State is bounded
 by event time: the sliding branch keeps per-millisecond counts back to the
 watermark less one window; the dedup branch keeps one instant per event id
-until the watermark passes it; presence keeps one interval per activity period.
+until the watermark passes it.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ DEDUP_STATE = "ids array<string>, latest_us array<bigint>"
 DEDUP_OUTPUT = ("event_id string, user_id bigint, session_id string, event_type string, product_id bigint, "
                 "log_partition int, log_offset bigint, t_us bigint")
 DEDUP_COLUMNS = [field.split()[0] for field in DEDUP_OUTPUT.split(", ")]
-PRESENCE_STATE = "seg_start array<bigint>, seg_end array<bigint>, last_seen bigint, last_at_or_before bigint"
-PRESENCE_OUTPUT = "user_id bigint, last_seen_us bigint, activations bigint, last_at_or_before_us bigint"
-NONE = -(2 ** 62)
 
 
 def sliding_updates(size_ms: int):
@@ -118,42 +115,3 @@ def first_reads():
         yield first[columns]
 
     return fn
-
-
-def presence_updates(ttl_us: int, as_of_us: int):
-    """State function for per-user presence: last activity and the activation count.
-
-    Activity periods are kept as intervals; distinct instants closer than the
-    ttl belong to one period, and each period began with one activation. New
-    instants are merged in as one-point intervals, so out-of-order arrival gives
-    the same count as processing in time order. No row may be dropped as late,
-    so the function runs without an event-time timeout (which would drop them);
-    a user's state is one interval per activity period.
-    """
-    def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = np.unique(pd.concat(list(frames), ignore_index=True)["t_us"].to_numpy().astype("int64"))
-        if state.exists:
-            starts, ends, last_seen, last_before = state.get
-            starts = np.asarray(starts, dtype="int64")
-            ends = np.asarray(ends, dtype="int64")
-        else:
-            starts = ends = np.empty(0, dtype="int64")
-            last_seen = last_before = NONE
-        s = np.concatenate([starts, new])
-        e = np.concatenate([ends, new])
-        order = np.argsort(s, kind="stable")
-        s, e = s[order], e[order]
-        reach = np.maximum.accumulate(e)
-        opens = np.ones(len(s), dtype=bool)
-        opens[1:] = (s[1:] - reach[:-1]) >= ttl_us
-        seg_start = s[opens]
-        seg_end = np.maximum.reduceat(e, np.flatnonzero(opens))
-        last_seen = max(int(last_seen), int(new.max()))
-        before = new[new <= as_of_us]
-        if len(before):
-            last_before = max(int(last_before), int(before.max()))
-        state.update((seg_start.tolist(), seg_end.tolist(), last_seen, last_before))
-        yield pd.DataFrame({"user_id": [key[0]], "last_seen_us": [last_seen], "activations": [len(seg_start)],
-                            "last_at_or_before_us": [last_before if last_before != NONE else None]})
-
-    return fn
