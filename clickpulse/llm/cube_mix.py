@@ -5,7 +5,7 @@ copy of some, each with a chance of 0.3. The cube method settles these chances:
 it moves them along directions that change neither the sum of the words nor
 that of the documents, until each is 0 or 1. Blocks of documents are settled in
 parallel. Each leaves at most two open chances, which blocks of the next level
-settle, until one small rest per source is rounded.
+settle, until one small rest per source is rounded to the nearest totals.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from clickpulse.llm.columns import broadcast_if_small, content_keys, fresh, read
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_ROWS = 4096
+LANDING_ROWS = 12
 WORD = r"[^\x20\x09-\x0D]+"
 EDGE = 1e-9
 
@@ -80,13 +82,23 @@ def settle(chances: list[float], sizes: list[float], draw: random.Random) -> lis
 
 
 def land(chances: list[float], sizes: list[float]) -> list[float]:
-    """Round the last open chances so that the words stay nearest to their sum."""
-    unset = [u for u, c in enumerate(chances) if 0 < c < 1]
-    chances, want = list(chances), sum(chances[u] * sizes[u] for u in unset)
-    best = min(range(1 << len(unset)), key=lambda m: abs(want - sum(sizes[u] for i, u in enumerate(unset) if m >> i & 1)))
-    for i, u in enumerate(unset):
-        chances[u] = float(best >> i & 1)
-    return chances
+    """Round the last open chances so that the words, and less strictly the documents, stay nearest to their sums."""
+    unset = [u for u, c in enumerate(chances) if EDGE < c < 1 - EDGE]
+    settled = [float(round(c)) for c in chances]
+    if unset:
+        chance, size = (np.array([values[u] for u in unset]) for values in (chances, sizes))
+        picks = np.arange(1 << len(unset))[:, None] >> np.arange(len(unset)) & 1
+        words, documents = np.abs(picks @ size - chance @ size), np.abs(picks.sum(axis=1) - chance.sum())
+        for u, pick in zip(unset, picks[np.argmin(words + documents * size.mean() / 100)]):
+            settled[u] = float(pick)
+    return settled
+
+
+def settle_all(chances: list[float], sizes: list[float], draw: random.Random) -> list[float]:
+    """Move all chances to 0 or 1. The last few are kept for the landing, where they make up for a long text."""
+    unset = [u for u, c in enumerate(chances) if EDGE < c < 1 - EDGE]
+    cut = unset[-LANDING_ROWS] if len(unset) > LANDING_ROWS else 0
+    return land(settle(chances[:cut], sizes[:cut], draw) + chances[cut:], sizes)
 
 
 def _settled_block(seed: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -94,8 +106,7 @@ def _settled_block(seed: int, level: int, last: bool) -> Callable[[pd.DataFrame]
         block = block.sort_values(["key_a", "key_b"])
         draw = random.Random(f"{seed} {level} {block['key_a'].iloc[0]} {block['stratum'].iloc[0]}")
         sizes = block["size"].tolist()
-        chances = settle(block["chance"].tolist(), sizes, draw)
-        return block.assign(chance=land(chances, sizes) if last else chances)
+        return block.assign(chance=(settle_all if last else settle)(block["chance"].tolist(), sizes, draw))
 
     return settled
 

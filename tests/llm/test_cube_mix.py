@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.llm.cube_mix import balanced_choice, document_mix, mix_sources, settle, source_targets
+from clickpulse.llm.cube_mix import balanced_choice, document_mix, mix_sources, settle, settle_all, source_targets
 
 
 def plain_targets(sizes, weights=(5, 2, 1), most=3):
@@ -44,6 +44,16 @@ def test_settling_keeps_both_sums():
     assert sum(map(float.__mul__, settled, sizes)) == pytest.approx(sum(map(float.__mul__, chances, sizes)), rel=1e-6)
 
 
+def test_a_long_text_is_made_up_for():
+    for seed in range(20):
+        draw = random.Random(seed)
+        sizes = [float(draw.randint(100, 600)) for _ in range(49)] + [6000.0]
+        draw.shuffle(sizes)
+        taken = settle_all([0.3] * 50, sizes, draw)
+        assert set(taken) == {0.0, 1.0}
+        assert sum(map(float.__mul__, taken, sizes)) == pytest.approx(0.3 * sum(sizes), rel=0.02)
+
+
 def test_chances_are_kept_on_average():
     taken = Counter()
     for seed in range(4000):
