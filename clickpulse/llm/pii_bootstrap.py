@@ -26,8 +26,15 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-# A word, then something that looks like an identifier: four digits or more, or an @.
-MENTION = r"(?<!\p{L})(\p{L}++)\x20*[:#=]?\x20++((?:[^\s0-9@]*+[0-9]){4}\S*+|[^\s@]*+@\S++)"
+# A number, alone or in groups with single spaces between them, that no letter or sign ties to more text.
+_GROUP = r"[0-9]++(?:[().-]++[0-9]++)*+\)?+(?![^\s\p{L}\p{N}@]*+[\p{L}\p{N}@])"
+_OPEN = r"[^\s\p{L}\p{N}@+]*+"
+# A word, then something that looks like an identifier: grouped digits, four digits or more, an @, or what a format may know.
+MENTION = (r"(?<!\p{L})(\p{L}++)(?:\x20*+[:#=])?\x20++("
+           rf"{_OPEN}{PHONE}(?![\p{{L}}\p{{N}}@])|{_OPEN}{_GROUP}(?:\x20\(?+{_GROUP})++"
+           rf"|(?:[^\s0-9@]*+[0-9]){{4}}\S*+|[^\s@]*+@\S++|{_OPEN}(?:{PHONE}|(?=[0-9](?:[\x20-]?[0-9]){{12}}){CARD}))")
+# What a value has at least if no format knows it.
+UNSEEN = r"@|(?:[^0-9]*+[0-9]){4}"
 
 ROUNDS = 3
 # Distinct seeds a word must introduce, its least score, and the least share of its uses that introduce identifiers.
@@ -57,11 +64,17 @@ def _mentions(rows: DataFrame) -> DataFrame:
     spans = find_spans(F.col("text"), FOUND, MENTION, r"[0-9]{2}|[0-9][^\s]?[0-9]|@")
     found = rows.where(F.col("text").rlike("[0-9@]")).select(
         "row", "text", "spans", F.explode(F.arrays_zip(spans.alias("at"), words.alias("word"), values.alias("value"))).alias("m"))
-    value = F.regexp_replace("m.value", r"[^\p{L}\p{N}]+$", "")
-    start = F.col("m.at.end") - F.length("m.value")
-    seed = F.filter("spans", lambda s: (s["start"] < start + F.length(value)) & (s["end"] > start))
-    return found.select("row", F.lower("m.word").alias("word"), value.alias("value"), (F.size(seed) > 0).alias("known"),
-                        start.alias("start"), (start + F.length(value)).alias("end"))
+    value, start = F.col("m.value"), F.col("m.at.end") - F.length("m.value")
+    met = F.filter("spans", lambda s: (s["start"] < F.col("m.at.end")) & (s["end"] > start))
+    # An identifier of a known format ends the value in front of it, or is the value if nothing else is there.
+    ahead = F.greatest(F.array_min(F.transform(met, lambda s: s["start"])) - start, F.lit(0))
+    before = F.when(F.size(met) > 0, value.substr(F.lit(1), ahead)).otherwise(value)
+    found = found.select("row", F.lower("m.word").alias("word"), value.alias("whole"), before.alias("before"), start.alias("start"),
+                         (F.size(met) > 0).alias("met"), before.rlike(UNSEEN).alias("unseen"))
+    found = found.where(F.col("unseen") | F.col("met") & ~F.col("before").rlike(r"\s"))
+    value = F.regexp_replace(F.when(F.col("unseen"), F.col("before")).otherwise(F.col("whole")), r"[^\p{L}\p{N}]+$", "")
+    return found.select("row", "word", value.alias("value"), (~F.col("unseen")).alias("known"), "start",
+                        (F.col("start") + F.length(value)).alias("end"))
 
 
 def score_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
