@@ -61,7 +61,7 @@ def _mentions(rows: DataFrame) -> DataFrame:
     """(row, word, value, known, start, end) for each identifier-like text behind a word."""
     words = F.regexp_extract_all("text", F.lit(MENTION), F.lit(1))
     values = F.regexp_extract_all("text", F.lit(MENTION), F.lit(2))
-    spans = find_spans(F.col("text"), FOUND, MENTION, r"[0-9]{2}|[0-9][^\s]?[0-9]|@")
+    spans = find_spans(F.col("text"), FOUND, MENTION, "[0-9@]")
     found = rows.where(F.col("text").rlike("[0-9@]")).select(
         "row", "text", "spans", F.explode(F.arrays_zip(spans.alias("at"), words.alias("word"), values.alias("value"))).alias("m"))
     value, start = F.col("m.value"), F.col("m.at.end") - F.length("m.value")
