@@ -5,7 +5,7 @@ structure of one page. Each further page of the host is aligned with it: equal
 neighbours become a repeated group, what only some pages have becomes optional,
 and a text that differs becomes a slot. Wrappers merge like pages, so tasks
 build them in parallel and a host's parts meet afterwards. The finished wrapper
-tells where the host keeps its articles and which texts are part of the layout.
+tells where the host keeps its articles and which texts of the layout surround them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,7 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 BLOCKS = set("""html head title body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody
     tfoot tr pre blockquote figure figcaption address details summary fieldset form nav header footer aside menu dialog
     center button select option label""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end when one of their own kind starts, within the element that holds them.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 HOLDERS = set("body main article section div ul ol dl table blockquote nav header footer aside form menu td".split())
@@ -52,7 +53,7 @@ ARTICLE_NAMES = set("article post entry story content main".split())
 # the checksum of its text if all pages agree (0: a slot), and the nodes within it.
 KEY, PAGES, REPEATS, LETTERS, FIXED, PARTS = range(6)
 TEXT = "#"
-# From so many pages on, a text that all of them share is part of the layout.
+# From so many pages on, a text that all of them share around the article is part of the layout.
 LAYOUT_PAGES = 5
 # Hosts a task keeps at once, and parts a host's wrappers are first merged in.
 HOSTS_AT_ONCE, MERGE_PARTS = 2_000, 64
@@ -116,10 +117,14 @@ def page_tree(page: str) -> list:
     return root
 
 
+def checksum(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace")) or 1
+
+
 def page_wrapper(part: list | str) -> list:
     """The structure of one page, with equal neighbours as repeated groups."""
     if isinstance(part, str):
-        return [TEXT, 1, False, len(part), zlib.crc32(part.encode("utf-8", "replace")) or 1, []]
+        return [TEXT, 1, False, len(part), checksum(part), []]
     parts = _fold([page_wrapper(p) for p in part[1]])
     return [part[0], 1, False, sum(p[LETTERS] for p in parts), 0, parts]
 
@@ -192,23 +197,34 @@ def article_path(wrapper: list) -> list[str]:
     return max(large, key=lambda f: len(f[2]))[2] if large and total else []
 
 
-def layout_texts(wrapper: list, path: list[str]) -> list[int]:
-    """Checksums of texts that every page has at one place, where other texts of the article differ."""
+def layout_ends(wrapper: list, path: list[str]) -> tuple[list[int], list[int]]:
+    """Checksums of the texts that every page has before its article begins and after it ends.
+
+    They are in page order. The article reaches from the first to the last text
+    that is not the same on all pages, with the heading right above it.
+    """
     node = wrapper
     for key in path[1:]:
         node = next(p for p in node[PARTS] if p[KEY] == key)
-    fixed, slots, stack = [], 0, [node]
-    while stack:
-        part = stack.pop()
-        stack += part[PARTS]
-        if part[KEY] == TEXT and part[FIXED] and not part[REPEATS] and part[PAGES] >= max(LAYOUT_PAGES, wrapper[PAGES]):
-            fixed.append(part[FIXED])
-        slots += part[KEY] == TEXT and not part[FIXED]
-    named = path[-1].split(" ")[0] in ("article", "main") if path else True
-    return fixed if slots and not named else []
-
-
-def article_text(page: str | None, path: list[str], layout: set[int]) -> str:
+    texts: list[tuple[int, bool]] = []
+
+    def collect(parent: list) -> None:
+        for part in parent[PARTS]:
+            if part[KEY] == TEXT:
+                everywhere = not part[REPEATS] and part[PAGES] >= max(LAYOUT_PAGES, wrapper[PAGES])
+                texts.append((part[FIXED] if everywhere else 0, parent[KEY].split(" ")[0] in HEADINGS))
+            elif not is_aside(part[KEY]):
+                collect(part)
+
+    collect(node)
+    own = [i for i, (fixed, _) in enumerate(texts) if not fixed]
+    if not own or path and path[-1].split(" ")[0] in ("article", "main"):
+        return [], []
+    first = own[0] - (own[0] > 0 and texts[own[0] - 1][1] and not texts[own[0]][1])
+    return [fixed for fixed, _ in texts[:first]], [fixed for fixed, _ in texts[own[-1] + 1:]]
+
+
+def article_text(page: str | None, path: list[str], above: Sequence[int] = (), below: Sequence[int] = ()) -> str:
     """The lines of the page's article in page order; an empty text if it has none."""
     if not page:
         return ""
@@ -218,20 +234,24 @@ def article_text(page: str | None, path: list[str], layout: set[int]) -> str:
         nodes = [p for n in nodes for p in n[1] if not isinstance(p, str) and p[0] == key]
     if not path or not nodes:  # a page unlike the others of its host speaks for itself
         own = article_path(page_wrapper(root))
-        return article_text(page, own, set()) if own and own != path else ""
+        return article_text(page, own) if own and own != path else ""
     lines: list[str] = []
 
     def collect(parts: list) -> None:
         for part in parts:
             if isinstance(part, str):
-                if not layout or (zlib.crc32(part.encode("utf-8", "replace")) or 1) not in layout:
-                    lines.append(part)
+                lines.append(part)
             elif not is_aside(part[0]):
                 collect(part[1])
 
     for node in nodes:
         collect(node[1])
-    return "\n".join(lines)
+    start, end = 0, len(lines)
+    for fixed in above:
+        start += start < end and checksum(lines[start]) == fixed
+    for fixed in reversed(below):
+        end -= start < end and checksum(lines[end - 1]) == fixed
+    return "\n".join(lines[start:end])
 
 
 def page_host(url: Column) -> Column:
@@ -260,7 +280,7 @@ def _merge(parts: pd.Series) -> list:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, path, layout) from pages (host, html): where each host has its articles, and its layout texts."""
+    """(host, path, above, below) from pages (host, html): where each host has its articles, and the layout texts around them."""
 
     def merge_some(parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": parts["host"].iloc[:1], "wrapper": [json.dumps(_merge(parts["wrapper"]))]})
@@ -268,12 +288,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def finish(parts: pd.DataFrame) -> pd.DataFrame:
         wrapper = _merge(parts["wrapper"])
         path = article_path(wrapper)
-        return pd.DataFrame({"host": parts["host"].iloc[:1], "path": [path], "layout": [layout_texts(wrapper, path)]})
+        above, below = layout_ends(wrapper, path)
+        return pd.DataFrame({"host": parts["host"].iloc[:1], "path": [path], "above": [above], "below": [below]})
 
     parts = pages.where("html is not null").mapInPandas(_page_wrappers, "host string, wrapper string")
     some = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_PARTS)).alias("part")).applyInPandas(
         merge_some, "host string, wrapper string")
-    return some.groupBy("host").applyInPandas(finish, "host string, path array<string>, layout array<long>")
+    return some.groupBy("host").applyInPandas(finish, "host string, path array<string>, above array<long>, below array<long>")
 
 
 def extract_articles(pages: DataFrame, out: str = "text", url: str = "url", page: str = "html") -> DataFrame:
@@ -284,12 +305,12 @@ def extract_articles(pages: DataFrame, out: str = "text", url: str = "url", page
     """
     host = fresh(pages, "host_")
     found = infer_wrappers(pages.select(page_host(F.col(url)).alias("host"), F.col(page).alias("html"))).checkpoint()
-    found = found.select(F.col("host").alias(host), F.struct("path", "layout").alias("place_" + host))
+    found = found.select(F.col("host").alias(host), F.struct("path", "above", "below").alias("place_" + host))
 
     @F.pandas_udf("string")
     def extract(html_texts: pd.Series, places: pd.DataFrame) -> pd.Series:
-        return pd.Series([article_text(h, list(p) if p is not None else [], set(l) if l is not None else set())
-                          for h, p, l in zip(html_texts, places["path"], places["layout"])], dtype=object)
+        return pd.Series([article_text(h, *([] if p is None else list(p) for p in place))
+                          for h, *place in zip(html_texts, places["path"], places["above"], places["below"])], dtype=object)
 
     joined = pages.withColumn(host, page_host(F.col(url))).join(broadcast_if_small(found), host, "left")
     return joined.withColumn(out, extract(F.col(page), F.col("place_" + host))).drop(host, "place_" + host)

@@ -38,6 +38,18 @@ def test_articles_without_what_surrounds_them(spark):
     assert extract_articles(frame.limit(0)).count() == 0
 
 
+def test_lines_that_all_articles_of_a_host_share_stay(spark):
+    rows, want = [], {}
+    for count in (4, 5, 9):
+        for i in range(count):
+            steps, site = f"Mix {'flour ' * (9 + i)}well", "<address>Home</address>" if count == 9 else ""
+            rows.append((100 * count + i, f"https://r{count}.example.com/{i}", f"""<body><div>{site}<h2>Ingredients</h2>
+                <ul><li>{i + 2} eggs</ul><h3>Method</h3><p>{steps}</p>{site}</div></body>"""))
+            want[100 * count + i] = f"Ingredients\n{i + 2} eggs\nMethod\n{steps}"
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_articles(frame.repartition(3)).collect()} == want
+
+
 def labelled(spark, path):
     """Texts of two kinds: prose marked good and shouting with symbols marked bad."""
     draw, rows = random.Random(1), []
