@@ -39,13 +39,13 @@ def words_of(text: bytes | None) -> list[bytes]:
 class PhraseSet:
     """The distinct windows of benchmark items, as rows of word numbers from 1."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int = WINDOW_WORDS):
         self.numbers: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
             for at in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(tuple(ids[at:at + window]), set()).add(item)
+                owners.setdefault(tuple(ids[at:at + window]), set()).update(() if item is None else (item,))
         self.owners = [sorted(o) for o in owners.values()]
         self.lengths = np.array([len(p) for p in owners], dtype=np.int64)
         self.words = np.zeros((len(owners), window), dtype=np.int64)
@@ -215,11 +215,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, out: str = "hits", tex
     A phrase is any ``window`` words in a row of an item, or a whole shorter
     item. The benchmark is a query set against all texts: its items go to the
     tasks in blocks of bounded size, and each block passes over the texts
-    without a shuffle. Items that share an id count once, items without id or
-    words not at all. A null text has no words and no hits.
+    without a shuffle. Items that share an id count once. Passages of an item
+    without id are hits too, but no id stands for them. A null text has no words
+    and no hits.
     """
     items = benchmark.select(F.col(item).cast("string").alias("id"), F.col("text").cast("binary").alias("text"))
-    items = items.where("id is not null and text is not null")
+    items = items.where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
     columns = []

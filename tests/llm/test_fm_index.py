@@ -25,8 +25,8 @@ def scan(text, items, window=13):
         for i in range(len(own) - n + 1):
             if tuple(own[i:i + n]) in grams:
                 hit |= set(range(i, i + n))
-                found.add(str(item))
-    return len(own), len(hit), sorted(found)
+                found.add(item)
+    return len(own), len(hit), sorted(str(i) for i in found if i is not None)
 
 
 def test_index_finds_every_occurrence():
@@ -62,12 +62,11 @@ def test_hits_equal_a_full_scan(spark):
     texts, items = corpus()
     docs = spark.createDataFrame(texts, "doc_id long, text string").withColumnRenamed("doc_id", "hits")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    named = [(i, t) for i, t in items if i is not None]
     for options in ({}, {"block_bytes": 60, "shard_words": 100}):
         found = benchmark_hits(docs, benchmark, "out", **options).collect()
         assert len(found) == len(texts)
         for row in found:
-            n, hit, ids = scan(row.text, named)
+            n, hit, ids = scan(row.text, items)
             assert (row.out.n_words, row.out.n_hit, row.out["items"]) == (n, hit, ids)
             assert sum(s.end - s.start for s in row.out.spans) == hit
 
@@ -80,6 +79,8 @@ def test_contaminated_texts_go_and_others_stay(spark, tmp_path):
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
+    unnamed = spark.createDataFrame([(None, passage)], benchmark.schema)
+    assert sorted(r.doc_id for r in drop_contaminated(docs, unnamed).collect()) == [2, 3, 4]
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {r.doc_id: r for r in document_contamination(spark, str(tmp_path)).collect()}
