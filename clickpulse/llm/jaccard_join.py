@@ -107,30 +107,45 @@ def rarest(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray, count: i
     return np.concatenate([rare, late]), len(rare)
 
 
+def parity_mark(shingles: np.ndarray) -> bytes:
+    """One bit for each bin of shingle hashes: whether it holds an odd number. The bins grow with the set."""
+    bins = max(256, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount(shingles & (bins - 1), minlength=bins) & 1).tobytes()
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """Two sets differ in at least as many shingles as their parity marks differ in bits."""
+    left, right = sorted((np.frombuffer(left, "u1"), np.frombuffer(right, "u1")), key=len)
+    while len(right) > len(left):
+        right = right[:len(right) // 2] ^ right[len(right) // 2:]
+    return int(np.bitwise_count(left ^ right).sum())
+
+
 def _keys_column(words: int, percent: int, limit: int, common: np.ndarray, ranks: np.ndarray) -> Column:
-    """Per text: the size of its set, its entries for the inverted lists, and its subsets if it is light.
+    """Per text: the size and parity mark of its set, its entries for the inverted lists, and its subsets if it is light.
 
     Copies of a text in one task list their keys once.
     """
 
-    @F.pandas_udf("size int, entries array<long>, rare int, subsets array<struct<shared:int,digest:binary>>")
+    @F.pandas_udf("size int, mark binary, entries array<long>, rare int, subsets array<struct<shared:int,digest:binary>>")
     def of(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         hashes, seen = WordHashes(), set()
         for texts, first, second in batches:
             rows = []
             for text, *key in zip(texts, first, second):
                 shingles = shingle_set(text, words, hashes)
-                size, entries, rare, subsets = len(shingles), [], 0, []
+                size, mark, entries, rare, subsets = len(shingles), None, [], 0, []
                 if size and tuple(key) not in seen:
                     seen.add(tuple(key))
                     least = least_shared(size, percent)
                     if size >= least_shared(limit + 1, percent):
+                        mark = parity_mark(shingles)
                         entries, rare = rarest(shingles, common, ranks, size - least + 1)
                     if size <= limit:
                         subsets = [{"shared": shared, "digest": xxhash.xxh3_128_digest(np.array(part).tobytes())}
                                    for shared in range(least, size + 1) for part in combinations(shingles, shared)]
-                rows.append((size, entries, rare, subsets))
-            yield pd.DataFrame(rows, columns=["size", "entries", "rare", "subsets"])
+                rows.append((size, mark, entries, rare, subsets))
+            yield pd.DataFrame(rows, columns=["size", "mark", "entries", "rare", "subsets"])
 
     return of("text", "id.a", "id.b")
 
@@ -182,16 +197,23 @@ def _lists(keys: DataFrame) -> DataFrame:
     each task finds the ends of its own part of a list, and those of the whole
     list are sent back to the members where they are.
     """
-    entries = keys.select(F.col("keys.rare").alias("rare"), "id", F.col("keys.size").alias("size"),
+    # Size and place share a number, since these are the most rows that the join ever moves.
+    entries = keys.select("id.*", F.col("keys.rare").alias("rare"), F.col("keys.size").alias("size"),
                           F.posexplode("keys.entries").alias("place", "shingle"))
-    member = F.struct("size", "id", "place")
+    rare, common = (part.select("shingle", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")).alias("spot"), "a", "b")
+                    for part in (entries.where("place < rare"), entries.where("place >= rare")))
+    member = F.struct("spot", "a", "b")
     within = Window.partitionBy("shingle")
-    rare = entries.where("place < rare").select(
-        "shingle", member.alias("own"), F.min(member).over(within).alias("first"), F.max(member).over(within).alias("last"))
-    common = entries.where("place >= rare").select("shingle", member.alias("own"))
-    ends = common.groupBy("shingle").agg(F.min("own").alias("first"), F.max("own").alias("last"))
-    common = common.join(F.broadcast(ends), "shingle")
-    return rare.union(common).where("first.id <> last.id").select("shingle", "own", "first").distinct()
+    rare = rare.withColumns({"first": F.min(member).over(within), "last": F.max(member).over(within)})
+    ends = common.groupBy("shingle").agg(F.min(member).alias("first"), F.max(member).alias("last"))
+    met = rare.union(common.join(F.broadcast(ends), "shingle")).where("first.a <> last.a or first.b <> last.b")
+
+    def unpacked(spot: str, a: str, b: str) -> Column:
+        return F.struct(F.shiftright(spot, 32).cast("int").alias("size"), F.struct(F.col(a).alias("a"), F.col(b).alias("b")).alias("id"),
+                        F.col(spot).bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("place"))
+
+    return met.select("shingle", unpacked("spot", "a", "b").alias("own"),
+                      unpacked("first.spot", "first.a", "first.b").alias("first")).distinct()
 
 
 def _may_be_similar(percent: int, left: str, right: str) -> Column:
@@ -201,15 +223,36 @@ def _may_be_similar(percent: int, left: str, right: str) -> Column:
     return (F.col(f"{left}.id") != F.col(f"{right}.id")) & _similar(percent, most, left_size, right_size)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose whole sets are similar."""
+def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row for each text in ``pairs``."""
+    ids = pairs.select(F.col("u").alias("id")).union(pairs.select("v")).distinct()
+    return rows.join(broadcast_if_small(ids, NEEDED_TEXTS), "id").dropDuplicates(["id"])
+
+
+def _promising(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (u, v) that can be similar by their sizes and parity marks."""
+
+    @F.pandas_udf("int")
+    def difference(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(a, b) for a, b in zip(left, right)], dtype="int32")
+
     pairs = pairs.distinct().checkpoint()
+    marks = _of_pairs(keys.where("keys.mark is not null").select("id", "keys.size", "keys.mark"), pairs)
+    left, right = (marks.select(F.col("id").alias(side), F.struct("size", "mark").alias(f"of_{side}")) for side in "uv")
+    sizes = F.col("of_u.size") + F.col("of_v.size")
+    most_shared = F.floor((sizes - difference("of_u.mark", "of_v.mark")) / 2)
+    return (pairs.join(left, "u").join(right, "v")
+            .where(_similar(percent, most_shared, F.col("of_u.size"), F.col("of_v.size"))).select("u", "v").checkpoint())
+
+
+def _compared(pairs: DataFrame, keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (u, v) whose whole sets are similar."""
+    pairs = _promising(pairs, keys, percent)
     uses = pairs.groupBy("u").agg((F.count("*") / PAIRS_PER_COPY).cast("int").alias("copies"))
-    needed = broadcast_if_small(pairs.select(F.col("u").alias("id")).union(pairs.select("v")).distinct(), NEEDED_TEXTS)
-    sets = (texts.join(needed, "id").dropDuplicates(["id"])
-            .select("id", _set_column(F.col("text"), words).alias("shingles")).checkpoint())
+    sets = _of_pairs(texts.select("id", "text"), pairs).select(
+        "id", _set_column(F.col("text"), words).alias("shingles")).checkpoint()
     left = (sets.join(uses.withColumnRenamed("u", "id"), "id")
-            .select(F.col("id").alias("u"), F.col("shingles").alias("left"), "copies",
+            .select(F.col("id").alias("u"), F.col("shingles").alias("left"),
                     F.explode(F.sequence(F.lit(0), "copies")).alias("copy")))
     right = sets.select(F.col("id").alias("v"), F.col("shingles").alias("right"))
     return (pairs.join(uses, "u").withColumn("copy", F.pmod(F.xxhash64("v"), F.col("copies") + 1).cast("int"))
@@ -228,7 +271,7 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(edges).join(nodes, "node").select("id", "root").checkpoint()
 
 
-def _heavy_links(lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _heavy_links(lists: DataFrame, keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between sets that meet in inverted lists, as far as they are needed to connect all similar sets.
 
     At first the members of a list are compared with its smallest one alone.
@@ -236,7 +279,7 @@ def _heavy_links(lists: DataFrame, texts: DataFrame, words: int, percent: int) -
     each list compares those of its members that are not connected yet.
     """
     stars = lists.where(_may_be_similar(percent, "own", "first")).select(F.col("first.id").alias("u"), F.col("own.id").alias("v"))
-    links = _compared(stars, texts, words, percent)
+    links = _compared(stars, keys, texts, words, percent)
     members = (lists.where("own.id <> first.id").withColumn("id", F.col("own.id"))
                .join(_groups(links), "id", "left").select("shingle", "own", "root"))
     largest = (members.where("root is not null").groupBy("shingle", "root").count()
@@ -249,7 +292,7 @@ def _heavy_links(lists: DataFrame, texts: DataFrame, words: int, percent: int) -
                    & ~F.coalesce(F.col("root") == F.col("other_root"), F.lit(False))
                    & _may_be_similar(percent, "own", "other"))
             .select(F.least("own.id", "other.id").alias("u"), F.greatest("own.id", "other.id").alias("v")))
-    return links.union(_compared(rest, texts, words, percent))
+    return links.union(_compared(rest, keys, texts, words, percent))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -265,7 +308,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         "id", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("again"), "text").alias("b")))
     limit, common, ranks = _order(texts, words, percent)
     keys = texts.select("key", "id", _keys_column(words, percent, limit, common, ranks).alias("keys")).checkpoint()
-    links = _light_links(keys, percent).union(_heavy_links(_lists(keys).checkpoint(), texts, words, percent))
+    links = _light_links(keys, percent).union(_heavy_links(_lists(keys).checkpoint(), keys, texts, words, percent))
     rows = keys.select("key", "id", F.col("keys.size").alias("n_shingles"))
     rows = rows.join(_groups(links.distinct().checkpoint()), "id", "left")
     group = F.when(F.col("n_shingles") > 0, F.struct("root", F.when(F.col("root").isNull(), F.col("id")).alias("id")))

@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clickpulse.llm import jaccard_join
-from clickpulse.llm.jaccard_join import jaccard_groups, light_limit, similar_groups
+from clickpulse.llm.jaccard_join import jaccard_groups, least_difference, light_limit, parity_mark, similar_groups
 
 
 def plain_set(text, width=4):
@@ -80,6 +81,16 @@ def test_light_limit_follows_cost():
     assert 10 <= light_limit(Counter({10: 5, 13: 5, 14: 5, 200: 1}), 85) <= 13
 
 
+def test_parity_marks_never_exceed_the_difference():
+    pick = random.Random(5)
+    for size in [1, 40, 250, 300, 3000]:
+        left = {pick.getrandbits(60) for _ in range(size)}
+        right = {h for h in left if pick.random() > 0.2} | {pick.getrandbits(60) for _ in range(size // 3)}
+        marks = [parity_mark(np.array(sorted(s), "i8")) for s in (left, right or left)]
+        assert least_difference(*marks) <= len(left ^ (right or left))
+    assert least_difference(*[parity_mark(np.arange(at, at + 600)) for at in (0, 600)]) > 300
+
+
 def test_query_takes_extra_columns_and_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([(2, "p q r s t", 1), (1, "P q r s  t", 2), (5, None, 3)], "doc_id long, text string, id int")
     docs.write.parquet(f"{tmp_path}/some/documents.parquet")
