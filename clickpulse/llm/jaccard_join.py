@@ -35,7 +35,9 @@ LARGEST_LIGHT = 30
 # A set that more pairs than this need is copied, so that no task compares one set with all others.
 PAIRS_PER_COPY = 1_000
 # Texts to compare are sent for by their 16-byte ids up to this number; beyond it the join shuffles the texts.
-NEEDED_TEXTS = 1_000_000
+NEEDED_TEXTS = 200_000
+# Members of an inverted list that are compared at once.
+LIST_PART = 4_096
 VOCABULARY = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -109,16 +111,21 @@ def rarest(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray, count: i
 
 def parity_mark(shingles: np.ndarray) -> bytes:
     """One bit for each bin of shingle hashes: whether it holds an odd number. The bins grow with the set."""
-    bins = max(256, 1 << (len(shingles) - 1).bit_length())
+    bins = max(1024, 4 << (len(shingles) - 1).bit_length())
     return np.packbits(np.bincount(shingles & (bins - 1), minlength=bins) & 1).tobytes()
 
 
-def least_difference(left: bytes, right: bytes) -> int:
-    """Two sets differ in at least as many shingles as their parity marks differ in bits."""
-    left, right = sorted((np.frombuffer(left, "u1"), np.frombuffer(right, "u1")), key=len)
-    while len(right) > len(left):
-        right = right[:len(right) // 2] ^ right[len(right) // 2:]
-    return int(np.bitwise_count(left ^ right).sum())
+def least_differences(mark: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The least number of shingles in which a set differs from each of others, from parity marks (others: one a row).
+
+    Each bit in which two marks differ stands for at least one shingle. The
+    halves of a longer mark are laid over each other until both are equally long.
+    """
+    while len(mark) > others.shape[1]:
+        mark = mark[:len(mark) // 2] ^ mark[len(mark) // 2:]
+    while others.shape[1] > len(mark):
+        others = others[:, :others.shape[1] // 2] ^ others[:, others.shape[1] // 2:]
+    return np.bitwise_count(others ^ mark).sum(axis=1, dtype="i8")
 
 
 def _keys_column(words: int, percent: int, limit: int, common: np.ndarray, ranks: np.ndarray) -> Column:
@@ -234,7 +241,8 @@ def _promising(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("int")
     def difference(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([least_difference(a, b) for a, b in zip(left, right)], dtype="int32")
+        return pd.Series([least_differences(np.frombuffer(a, "u1"), np.frombuffer(b, "u1")[None])[0]
+                          for a, b in zip(left, right)], dtype="int32")
 
     pairs = pairs.distinct().checkpoint()
     marks = _of_pairs(keys.where("keys.mark is not null").select("id", "keys.size", "keys.mark"), pairs)
@@ -245,9 +253,8 @@ def _promising(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
             .where(_similar(percent, most_shared, F.col("of_u.size"), F.col("of_v.size"))).select("u", "v").checkpoint())
 
 
-def _compared(pairs: DataFrame, keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose whole sets are similar."""
-    pairs = _promising(pairs, keys, percent)
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs (u, v) whose whole sets are similar."""
     uses = pairs.groupBy("u").agg((F.count("*") / PAIRS_PER_COPY).cast("int").alias("copies"))
     sets = _of_pairs(texts.select("id", "text"), pairs).select(
         "id", _set_column(F.col("text"), words).alias("shingles")).checkpoint()
@@ -271,6 +278,83 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(edges).join(nodes, "node").select("id", "root").checkpoint()
 
 
+def _list_pairs(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The pairs within one part of a list that can be similar and are not connected yet.
+
+    Members marked ``asks`` are compared with those marked ``answers``.
+    """
+    size, place, root = (members[c].to_numpy() for c in ("size", "place", "root"))
+    a, b, asks, answers = (members[c].to_numpy() for c in ("a", "b", "asks", "answers"))
+    widths = members["mark"].map(len).to_numpy()
+    marks = {w: np.frombuffer(b"".join(members["mark"][widths == w]), "u1").reshape(-1, w) for w in np.unique(widths)}
+    at = np.zeros(len(members), int)
+    for width in marks:
+        at[widths == width] = np.arange(len(marks[width]))
+    found = []
+    for i in np.flatnonzero(asks):
+        most = np.minimum(size - place, size[i] - place[i])
+        open_pair = (answers & ((root != root[i]) | (root < 0)) & ((a != a[i]) | (b != b[i]))
+                     & (100 * most >= percent * (size + size[i] - most)))
+        for width in np.unique(widths[open_pair]):
+            near = np.flatnonzero(open_pair & (widths == width))
+            apart = least_differences(marks[widths[i]][at[i]], marks[width][at[near]])
+            shared = (size[near] + size[i] - apart) // 2
+            near = near[100 * shared >= percent * (size[near] + size[i] - shared)]
+            found.append(np.stack([np.full(len(near), a[i]), np.full(len(near), b[i]), a[near], b[near]], axis=1))
+    pairs = np.concatenate(found) if found else np.empty((0, 4), "i8")
+    return pd.DataFrame(pairs, columns=["ua", "ub", "va", "vb"])
+
+
+def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs of rows sorted by part; the last part of a batch waits for the next batch."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        last = batch["part"] == batch["part"].iloc[-1]
+        held = batch[last]
+        for _, members in batch[~last].groupby("part"):
+            yield _list_pairs(members, percent)
+    if held is not None:
+        yield _list_pairs(held, percent)
+
+
+def _unconnected(lists: DataFrame, groups: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (u, v) that share a list, are not connected by ``groups`` and can be similar.
+
+    In each list, members outside its largest group ask all members. A long list
+    is dealt in parts, each with up to LIST_PART of those who ask and who answer.
+    """
+    members = (lists.where("own.id <> first.id").select("shingle", "own.*").join(groups, "id", "left")
+               .withColumn("root", F.coalesce("root", F.lit(-1))))
+    count = members.groupBy("shingle", "root").count()
+    counts = count.groupBy("shingle").agg(
+        F.sum("count").alias("all"), F.max(F.when(F.col("root") >= 0, F.struct("count", "root"))).alias("largest"))
+    counts = counts.withColumn("asking", F.col("all") - F.coalesce("largest.count", F.lit(0))).where("all > 1 and asking > 0")
+    members = members.join(counts, "shingle").withColumn("asks", ~F.col("root").eqNullSafe(F.col("largest.root")))
+    marks = keys.where("keys.mark is not null").select("id", "keys.mark")
+    needed = broadcast_if_small(members.select("id").distinct(), NEEDED_TEXTS)
+    members = members.join(marks.join(needed, "id", "left_semi").dropDuplicates(["id"]), "id")
+
+    def parts(total: str) -> Column:
+        return F.floor((F.col(total) - 1) / LIST_PART).cast("int")
+
+    def dealt(total: str) -> Column:
+        return F.pmod(F.xxhash64("id"), parts(total) + 1).cast("int")
+
+    columns = ["id.*", "size", "place", "root", "mark", "asks", "answers"]
+    asking = members.where("asks").withColumns({"answers": F.lit(False), "row": dealt("asking")}).withColumn(
+        "column", F.explode(F.sequence(F.lit(0), parts("all"))))
+    answering = members.withColumns({"asks": F.lit(False), "answers": F.lit(True), "column": dealt("all")}).withColumn(
+        "row", F.explode(F.sequence(F.lit(0), parts("asking"))))
+    both = asking.unionByName(answering).select(F.xxhash64("shingle", "row", "column").alias("part"), *columns)
+    pairs = both.repartition("part").sortWithinPartitions("part").mapInPandas(
+        lambda batches: _open_pairs(batches, percent), "ua long, ub long, va long, vb long")
+    u, v = (F.struct(F.col(f"{side}a").alias("a"), F.col(f"{side}b").alias("b")) for side in "uv")
+    return pairs.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v")).distinct().checkpoint()
+
+
 def _heavy_links(lists: DataFrame, keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between sets that meet in inverted lists, as far as they are needed to connect all similar sets.
 
@@ -279,20 +363,9 @@ def _heavy_links(lists: DataFrame, keys: DataFrame, texts: DataFrame, words: int
     each list compares those of its members that are not connected yet.
     """
     stars = lists.where(_may_be_similar(percent, "own", "first")).select(F.col("first.id").alias("u"), F.col("own.id").alias("v"))
-    links = _compared(stars, keys, texts, words, percent)
-    members = (lists.where("own.id <> first.id").withColumn("id", F.col("own.id"))
-               .join(_groups(links), "id", "left").select("shingle", "own", "root"))
-    largest = (members.where("root is not null").groupBy("shingle", "root").count()
-               .groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
-    members = members.join(largest, "shingle", "left").withColumn(
-        "inside", F.coalesce(F.col("root") == F.col("largest"), F.lit(False)))
-    outside = members.where("not inside").select("shingle", F.col("own").alias("other"), F.col("root").alias("other_root"))
-    rest = (outside.join(members, "shingle")
-            .where((F.col("inside") | (F.col("other.id") < F.col("own.id")))
-                   & ~F.coalesce(F.col("root") == F.col("other_root"), F.lit(False))
-                   & _may_be_similar(percent, "own", "other"))
-            .select(F.least("own.id", "other.id").alias("u"), F.greatest("own.id", "other.id").alias("v")))
-    return links.union(_compared(rest, keys, texts, words, percent))
+    links = _compared(_promising(stars, keys, percent), texts, words, percent)
+    rest = _unconnected(lists, _groups(links), keys, percent)
+    return links.union(_compared(rest, texts, words, percent))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from clickpulse.llm import jaccard_join
-from clickpulse.llm.jaccard_join import jaccard_groups, least_difference, light_limit, parity_mark, similar_groups
+from clickpulse.llm.jaccard_join import jaccard_groups, least_differences, light_limit, parity_mark, similar_groups
 
 
 def plain_set(text, width=4):
@@ -72,6 +72,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_order_of_shingles_and_light_limit_do_not_change_groups(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SAMPLE_TEXTS", 20)
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_COPY", 5)
+    monkeypatch.setattr(jaccard_join, "LIST_PART", 7)
     monkeypatch.setattr(jaccard_join, "light_limit", lambda sizes, percent: 0)
     check(spark, made_up_rows(2))
 
@@ -82,13 +83,16 @@ def test_light_limit_follows_cost():
 
 
 def test_parity_marks_never_exceed_the_difference():
+    def least(*sets):
+        left, right = (np.frombuffer(parity_mark(np.array(sorted(s), "i8")), "u1") for s in sets)
+        return least_differences(left, right[None])[0]
+
     pick = random.Random(5)
     for size in [1, 40, 250, 300, 3000]:
         left = {pick.getrandbits(60) for _ in range(size)}
         right = {h for h in left if pick.random() > 0.2} | {pick.getrandbits(60) for _ in range(size // 3)}
-        marks = [parity_mark(np.array(sorted(s), "i8")) for s in (left, right or left)]
-        assert least_difference(*marks) <= len(left ^ (right or left))
-    assert least_difference(*[parity_mark(np.arange(at, at + 600)) for at in (0, 600)]) > 300
+        assert least(left, right or left) <= len(left ^ (right or left))
+    assert least(range(600), range(600, 1200)) > 300
 
 
 def test_query_takes_extra_columns_and_empty_tables(spark, tmp_path):
