@@ -110,8 +110,11 @@ def rarest(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray, count: i
 
 
 def parity_mark(shingles: np.ndarray) -> bytes:
-    """One bit for each bin of shingle hashes: whether it holds an odd number. The bins grow with the set."""
-    bins = max(1024, 4 << (len(shingles) - 1).bit_length())
+    """One bit for each bin of shingle hashes: whether it holds an odd number. There are one to two bins a shingle.
+
+    Unlike sets then differ in about half their bins, similar ones in a sixth at most.
+    """
+    bins = max(256, 1 << (len(shingles) - 1).bit_length())
     return np.packbits(np.bincount(shingles & (bins - 1), minlength=bins) & 1).tobytes()
 
 
