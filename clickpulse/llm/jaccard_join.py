@@ -38,6 +38,11 @@ PAIRS_PER_COPY = 1_000
 NEEDED_TEXTS = 200_000
 # Members of an inverted list that are compared at once.
 LIST_PART = 4_096
+# Pairs of list members, and bytes of their parity marks, that a task looks at together.
+PAIRS_AT_ONCE = 1_000_000
+MARK_BYTES = 32_000_000
+# Likely partners are sought again after a round that found so many links.
+MANY_LINKS = 1_000
 VOCABULARY = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -118,17 +123,18 @@ def parity_mark(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(shingles & (bins - 1), minlength=bins) & 1).tobytes()
 
 
-def least_differences(mark: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The least number of shingles in which a set differs from each of others, from parity marks (others: one a row).
+def least_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least number of shingles in which two sets differ, from their parity marks; each row holds one mark.
 
     Each bit in which two marks differ stands for at least one shingle. The
     halves of a longer mark are laid over each other until both are equally long.
     """
-    while len(mark) > others.shape[1]:
-        mark = mark[:len(mark) // 2] ^ mark[len(mark) // 2:]
-    while others.shape[1] > len(mark):
-        others = others[:, :others.shape[1] // 2] ^ others[:, others.shape[1] // 2:]
-    return np.bitwise_count(others ^ mark).sum(axis=1, dtype="i8")
+    while left.shape[1] != right.shape[1]:
+        if left.shape[1] < right.shape[1]:
+            left, right = right, left
+        half = left.shape[1] // 2
+        left = left[:, :half] ^ left[:, half:]
+    return np.bitwise_count((left ^ right).view("u8")).sum(axis=1, dtype="i8")
 
 
 def _keys_column(words: int, percent: int, limit: int, common: np.ndarray, ranks: np.ndarray) -> Column:
@@ -244,7 +250,7 @@ def _promising(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("int")
     def difference(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([least_differences(np.frombuffer(a, "u1"), np.frombuffer(b, "u1")[None])[0]
+        return pd.Series([least_differences(np.frombuffer(a, "u1")[None], np.frombuffer(b, "u1")[None])[0]
                           for a, b in zip(left, right)], dtype="int32")
 
     pairs = pairs.distinct().checkpoint()
@@ -281,34 +287,62 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(edges).join(nodes, "node").select("id", "root").checkpoint()
 
 
-def _list_pairs(members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The pairs within one part of a list that can be similar and are not connected yet.
+class Marks:
+    """Parity marks of rows, by their width."""
 
-    Members marked ``asks`` are compared with those marked ``answers``.
+    def __init__(self, marks: np.ndarray, size: np.ndarray):
+        self.size, self.widths = size, np.fromiter(map(len, marks), "i8", len(marks))
+        self.place, self.of_width = np.zeros(len(marks), "i8"), {}
+        for width in np.unique(self.widths):
+            rows = np.flatnonzero(self.widths == width)
+            self.place[rows] = np.arange(len(rows))
+            self.of_width[width] = np.frombuffer(b"".join(marks[rows]), "u1").reshape(-1, width)
+
+    def most_similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of rows, how many percent of their shingles the two sets share at most, by their marks."""
+        apart, kinds = np.zeros(len(left), "i8"), self.widths[left] << 32 | self.widths[right]
+        for kind in np.unique(kinds):
+            pairs, one, two = np.flatnonzero(kinds == kind), self.of_width[kind >> 32], self.of_width[kind & 0xFFFFFFFF]
+            for part in np.array_split(pairs, 1 + len(pairs) * max(one.shape[1], two.shape[1]) // MARK_BYTES):
+                apart[part] = least_differences(one[self.place[left[part]]], two[self.place[right[part]]])
+        both = self.size[left] + self.size[right]
+        shared = (both - apart) // 2
+        return 100 * shared / (both - shared)
+
+
+def _list_pairs(members: pd.DataFrame, percent: int, all_pairs: bool) -> Iterator[pd.DataFrame]:
+    """Pairs within whole parts of lists that can be similar and are not connected yet.
+
+    Rows that ask are compared with the rows of their part that answer. Unless
+    ``all_pairs`` is set, each of those who ask gets its likeliest partner alone.
     """
-    size, place, root = (members[c].to_numpy() for c in ("size", "place", "root"))
-    a, b, asks, answers = (members[c].to_numpy() for c in ("a", "b", "asks", "answers"))
-    widths = members["mark"].map(len).to_numpy()
-    marks = {w: np.frombuffer(b"".join(members["mark"][widths == w]), "u1").reshape(-1, w) for w in np.unique(widths)}
-    at = np.zeros(len(members), int)
-    for width in marks:
-        at[widths == width] = np.arange(len(marks[width]))
-    found = []
-    for i in np.flatnonzero(asks):
-        most = np.minimum(size - place, size[i] - place[i])
-        open_pair = (answers & ((root != root[i]) | (root < 0)) & ((a != a[i]) | (b != b[i]))
-                     & (100 * most >= percent * (size + size[i] - most)))
-        for width in np.unique(widths[open_pair]):
-            near = np.flatnonzero(open_pair & (widths == width))
-            apart = least_differences(marks[widths[i]][at[i]], marks[width][at[near]])
-            shared = (size[near] + size[i] - apart) // 2
-            near = near[100 * shared >= percent * (size[near] + size[i] - shared)]
-            found.append(np.stack([np.full(len(near), a[i]), np.full(len(near), b[i]), a[near], b[near]], axis=1))
-    pairs = np.concatenate(found) if found else np.empty((0, 4), "i8")
-    return pd.DataFrame(pairs, columns=["ua", "ub", "va", "vb"])
-
-
-def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    members = members.sort_values(["part", "asks", "a", "b"], ignore_index=True)
+    part, size, place, root, a, b = (members[c].to_numpy() for c in ("part", "size", "place", "root", "a", "b"))
+    asks, outer, marks = members["asks"].to_numpy(), members["outer"].to_numpy(), Marks(members["mark"].to_numpy(), size)
+    first = np.searchsorted(part, part)
+    asking = np.flatnonzero(asks)
+    answers = (np.searchsorted(part, part, "right") - first - np.bincount(first[asking], minlength=len(part) + 1)[first])[asking]
+    done = np.r_[0, np.cumsum(answers)]
+    for rows in np.split(np.arange(len(asking)), np.flatnonzero(np.diff(done[1:] // PAIRS_AT_ONCE)) + 1):
+        left = np.repeat(asking[rows], answers[rows])
+        right = first[left] + np.arange(len(left)) - np.repeat(done[rows] - done[rows[:1]], answers[rows])
+        most = np.minimum(size[left] - place[left], size[right] - place[right])
+        keep = (((a[left] != a[right]) | (b[left] != b[right])) & ((root[left] != root[right]) | (root[left] < 0))
+                & (100 * most >= percent * (size[left] + size[right] - most)))
+        if all_pairs:
+            # Where both ask, one of the two questions is enough.
+            keep &= ~outer[right] | (a[left] < a[right]) | ((a[left] == a[right]) & (b[left] < b[right]))
+        left, right = left[keep], right[keep]
+        similarity = marks.most_similar(left, right)
+        keep = similarity >= percent
+        if not all_pairs:
+            best = np.lexsort((-similarity, left))
+            keep[best[1:]] &= left[best[1:]] != left[best[:-1]]
+        left, right = left[keep], right[keep]
+        yield pd.DataFrame({"ua": a[left], "ub": b[left], "va": a[right], "vb": b[right]})
+
+
+def _open_pairs(batches: Iterator[pd.DataFrame], percent: int, all_pairs: bool) -> Iterator[pd.DataFrame]:
     """Pairs of rows sorted by part; the last part of a batch waits for the next batch."""
     held = None
     for batch in batches:
@@ -317,15 +351,17 @@ def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Da
         batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
         last = batch["part"] == batch["part"].iloc[-1]
         held = batch[last]
-        for _, members in batch[~last].groupby("part"):
-            yield _list_pairs(members, percent)
+        if not last.all():
+            yield from _list_pairs(batch[~last], percent, all_pairs)
     if held is not None:
-        yield _list_pairs(held, percent)
+        yield from _list_pairs(held, percent, all_pairs)
 
 
-def _unconnected(lists: DataFrame, groups: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+def _unconnected(lists: DataFrame, groups: DataFrame, keys: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
     """The distinct pairs (u, v) that share a list, are not connected by ``groups`` and can be similar.
 
+    Unless ``all_pairs`` is set, each list gives at most one for each of its members.
+
     In each list, members outside its largest group ask all members. A long list
     is dealt in parts, each with up to LIST_PART of those who ask and who answer.
     """
@@ -346,14 +382,15 @@ def _unconnected(lists: DataFrame, groups: DataFrame, keys: DataFrame, percent:
     def dealt(total: str) -> Column:
         return F.pmod(F.xxhash64("id"), parts(total) + 1).cast("int")
 
-    columns = ["id.*", "size", "place", "root", "mark", "asks", "answers"]
-    asking = members.where("asks").withColumns({"answers": F.lit(False), "row": dealt("asking")}).withColumn(
+    columns = ["id.*", "size", "place", "root", "mark", "asks", "outer"]
+    members = members.withColumnRenamed("asks", "outer")
+    asking = members.where("outer").withColumns({"asks": F.lit(True), "row": dealt("asking")}).withColumn(
         "column", F.explode(F.sequence(F.lit(0), parts("all"))))
-    answering = members.withColumns({"asks": F.lit(False), "answers": F.lit(True), "column": dealt("all")}).withColumn(
+    answering = members.withColumns({"asks": F.lit(False), "column": dealt("all")}).withColumn(
         "row", F.explode(F.sequence(F.lit(0), parts("asking"))))
     both = asking.unionByName(answering).select(F.xxhash64("shingle", "row", "column").alias("part"), *columns)
     pairs = both.repartition("part").sortWithinPartitions("part").mapInPandas(
-        lambda batches: _open_pairs(batches, percent), "ua long, ub long, va long, vb long")
+        lambda batches: _open_pairs(batches, percent, all_pairs), "ua long, ub long, va long, vb long")
     u, v = (F.struct(F.col(f"{side}a").alias("a"), F.col(f"{side}b").alias("b")) for side in "uv")
     return pairs.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v")).distinct().checkpoint()
 
@@ -362,12 +399,18 @@ def _heavy_links(lists: DataFrame, keys: DataFrame, texts: DataFrame, words: int
     """Links between sets that meet in inverted lists, as far as they are needed to connect all similar sets.
 
     At first the members of a list are compared with its smallest one alone.
-    That joins the near copies of a large group without forming its pairs. Then
-    each list compares those of its members that are not connected yet.
+    Then each member gets the likeliest partner that it is not connected with,
+    as long as that finds many links. Both join the near copies of a large group
+    without forming its pairs. At last each list compares all of its members
+    that are still not connected.
     """
     stars = lists.where(_may_be_similar(percent, "own", "first")).select(F.col("first.id").alias("u"), F.col("own.id").alias("v"))
     links = _compared(_promising(stars, keys, percent), texts, words, percent)
-    rest = _unconnected(lists, _groups(links), keys, percent)
+    found = MANY_LINKS
+    while found >= MANY_LINKS:
+        more = _compared(_unconnected(lists, _groups(links), keys, percent, False), texts, words, percent)
+        found, links = more.count(), links.union(more)
+    rest = _unconnected(lists, _groups(links), keys, percent, True)
     return links.union(_compared(rest, texts, words, percent))
 
 

@@ -73,6 +73,7 @@ def test_order_of_shingles_and_light_limit_do_not_change_groups(spark, monkeypat
     monkeypatch.setattr(jaccard_join, "SAMPLE_TEXTS", 20)
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_COPY", 5)
     monkeypatch.setattr(jaccard_join, "LIST_PART", 7)
+    monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 9)
     monkeypatch.setattr(jaccard_join, "light_limit", lambda sizes, percent: 0)
     check(spark, made_up_rows(2))
 
@@ -85,7 +86,7 @@ def test_light_limit_follows_cost():
 def test_parity_marks_never_exceed_the_difference():
     def least(*sets):
         left, right = (np.frombuffer(parity_mark(np.array(sorted(s), "i8")), "u1") for s in sets)
-        return least_differences(left, right[None])[0]
+        return least_differences(left[None], right[None])[0]
 
     pick = random.Random(5)
     for size in [1, 40, 250, 300, 3000]:
