@@ -22,23 +22,24 @@ def lookup_metrics(new: DataFrame, stored: DataFrame) -> DataFrame:
     return new.select(*PRODUCT_KEY).join(found, PRODUCT_KEY, "left")
 
 
-def upsert_product_metrics(stored: DataFrame, new: DataFrame) -> DataFrame:
+def upsert_product_metrics(stored: DataFrame, new: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Merge product metric rows into product history on (product, window start, type).
 
     A matched key keeps its id, window_end and created_at and takes the four
     counts and the rate. A new key gets a fresh id above every stored id and
     created_at equal to its computed_at. The largest stored id is a scalar
-    subquery, so the plan stays lazy and nothing is collected.
+    subquery, so the plan stays lazy and nothing is collected. Pass all used
+    ``ids`` where ``stored`` is a part of the history.
     """
     s = stored.select(*PRODUCT_HISTORY_COLUMNS).withColumn("_stored", F.lit(True))
     n = new.select(*PRODUCT_KEY, "window_end", *PRODUCT_VALUES, "computed_at").withColumn("_new", F.lit(True))
     n = n.select(*PRODUCT_KEY, *[F.col(c).alias(f"new_{c}") for c in ["window_end", *PRODUCT_VALUES, "computed_at"]], "_new")
-    max_id = stored.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    max_id = (stored if ids is None else ids).select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     joined = s.join(n, PRODUCT_KEY, "full_outer")
     is_new_key = F.col("_stored").isNull()
     fresh_id = max_id + F.lit(1) + F.monotonically_increasing_id()
     out = joined.select(
-        F.when(is_new_key, fresh_id).otherwise(F.col("id")).alias("id"),
+        F.coalesce("id", fresh_id).alias("id"),
         "product_id", "window_start",
         F.when(is_new_key, F.col("new_window_end")).otherwise(F.col("window_end")).alias("window_end"),
         "window_type",

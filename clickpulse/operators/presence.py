@@ -51,16 +51,23 @@ def _begins(ttl_seconds: int) -> Column:
     return previous.isNull() | (F.col("first_t") - previous >= ttl_seconds * MICROS)
 
 
-def slices_around(as_of_us: int, ttl_seconds: int = ACTIVE_TTL_SECONDS, time_col: str = "event_time") -> Column:
-    """The number of the slice, one ``ttl`` long, that an event falls in; it is below 0 at or before ``as_of``."""
-    return floor_div(F.unix_micros(time_col) - F.lit(as_of_us + 1), ttl_seconds * MICROS)
+def minute_of(time_col: str = "event_time") -> Column:
+    """The number of the minute, since the epoch, that an event falls in; a minute includes its end, not its start."""
+    return floor_div(F.unix_micros(time_col) - F.lit(1), 60 * MICROS)
 
 
-def presence_of(slices: DataFrame, as_of_us: int, ttl_seconds: int = ACTIVE_TTL_SECONDS) -> DataFrame:
-    """Each user's last activity, activations and activity at ``as_of``, from the bounds of slices around it."""
-    users = slices.withColumn("activates", _begins(ttl_seconds)).groupBy("user_id").agg(
+def presence_at(minutes: DataFrame, as_of_us: int, ttl_seconds: int = ACTIVE_TTL_SECONDS) -> DataFrame:
+    """Each user's last activity, activations and activity at ``as_of``, a whole minute.
+
+    ``minutes`` has the first and last event time of each user and minute, in one or several rows.
+    """
+    if as_of_us % (60 * MICROS):
+        raise ValueError("presence is stored by the minute; as_of must be a whole minute")
+    bounds = minutes.groupBy("user_id", F.col("minute").alias("slice")).agg(
+        F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"))
+    users = bounds.withColumn("activates", _begins(ttl_seconds)).groupBy("user_id").agg(
         F.timestamp_micros(F.max("last_t")).alias("last_seen"), F.count_if("activates").alias("activations"),
-        F.max(F.when(F.col("slice") < 0, F.col("last_t"))).alias("until_as_of"))
+        F.max(F.when(F.col("slice") < as_of_us // (60 * MICROS), F.col("last_t"))).alias("until_as_of"))
     recent = F.col("until_as_of") > F.lit(as_of_us - ttl_seconds * MICROS)
     return users.select("user_id", "last_seen", "activations", F.coalesce(recent, F.lit(False)).alias("active"))
 

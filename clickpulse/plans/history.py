@@ -74,7 +74,7 @@ def upsert_product_metrics(spark: SparkSession, base_dir: str, run_id: str | Non
     """Stored product history after writing the product windows of the event table into it."""
     store = MetricStore(job_dir(spark, "upsert_product_metrics", run_id))
     store.seed(spark, products=_products(spark, base_dir))
-    store.upsert_products(spark, product_windows.all_windows(read_table(spark, base_dir, "user_events")))
+    store.merge_products(spark, product_windows.all_windows(read_table(spark, base_dir, "user_events")))
     return store.read_products(spark)
 
 
@@ -82,7 +82,7 @@ def upsert_session_metrics(spark: SparkSession, base_dir: str, run_id: str | Non
     """The stored session table after writing the sessions of the event table into it."""
     store = MetricStore(job_dir(spark, "upsert_session_metrics", run_id))
     store.seed(spark, sessions=_sessions(spark, base_dir))
-    store.upsert_sessions(spark, sessions.session_windows(read_table(spark, base_dir, "user_events")))
+    store.merge_sessions(spark, sessions.session_windows(read_table(spark, base_dir, "user_events")))
     return store.read_sessions(spark)
 
 

@@ -8,73 +8,77 @@ import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from clickpulse.functions.timecols import add_seconds, ts_lit, utc_date
 from clickpulse.operators import product_windows, sessions
 from clickpulse.operators.records import LOG_POSITION, is_product_event
+from clickpulse.schemas import HOPPING_5M_1M, SLIDING_LABEL, TUMBLING_5M
 from clickpulse.session import job_dir
-from clickpulse.sinks.store import MetricStore, retry
-from clickpulse.sinks.tables import path_exists
+from clickpulse.sinks.store import MetricStore
+from clickpulse.sinks.tables import path_exists, retry
 from clickpulse.sources.tables import read_table
 
-ViewWriter = Callable[[SparkSession, DataFrame], None]
+ViewWriter = Callable[[DataFrame], None]
+WINDOW_TYPES = [TUMBLING_5M, SLIDING_LABEL, HOPPING_5M_1M]
 PRODUCT_VIEWS = ("latest_product_metrics", "leaderboard", "window_click_snapshot")
 
 
 def write_metric_batch(spark: SparkSession, store: MetricStore, product_rows: DataFrame | None,
-                       session_rows: DataFrame | None, batch_id: int, writer: str = "batch",
+                       session_rows: DataFrame | None, batch_id: int, stream: str | None = None,
                        product_view_writer: ViewWriter | None = None,
                        session_view_writer: ViewWriter | None = None) -> DataFrame:
     """Write one batch of metric rows: latest-value views first, then history, then the log.
 
-    Each write, that of each view too, is tried up to three times. A view that
-    still fails is recorded as serving_ok = false and the batch goes on; a
-    history failure fails the job. ``product_view_writer`` and
-    ``session_view_writer`` write to a serving store other than this one.
-    Returns the write-log rows: one per (kind, window type) holding rows.
+    The rows are merged into history; those of a ``stream`` are stored as its
+    micro-batch ``batch_id``. Each write, that of each view too, is tried up to
+    three times. A view that still fails is recorded as serving_ok = false and
+    the batch goes on; a history failure fails the job. ``product_view_writer``
+    and ``session_view_writer`` write to a serving store other than this one.
+    Returns the write-log rows: one per (kind, window type) holding rows. The
+    rows are counted while they are written.
     """
+    writer = stream or "batch"
+
     def into_view(name: str) -> ViewWriter:
-        return lambda session, rows: store.update_view(session, name, rows)
+        return lambda rows: store.update_view(name, rows, batch_id, writer)
 
-    product_views = [product_view_writer] if product_view_writer else [into_view(name) for name in PRODUCT_VIEWS]
-    session_view = session_view_writer or into_view("latest_session_metrics")
-    log_rows: list[tuple] = []
+    def write_products(rows: DataFrame) -> None:
+        store.add_products(rows, batch_id, stream) if stream else store.merge_products(spark, rows)
+
+    def write_sessions(rows: DataFrame) -> None:
+        store.add_sessions(rows, batch_id, stream) if stream else store.merge_sessions(spark, rows)
 
-    if product_rows is not None:
-        rows = product_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    log_rows: list[tuple] = []
+    for kind, rows, views, write in [
+        ("product", product_rows, [product_view_writer] if product_view_writer else [into_view(v) for v in PRODUCT_VIEWS], write_products),
+        ("session", session_rows, [session_view_writer or into_view("latest_session_metrics")], write_sessions),
+    ]:
+        if rows is None:
+            continue
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            per_type = {r.window_type: r.n for r in rows.groupBy("window_type").agg(F.count("*").alias("n")).collect()}
-            if per_type:
-                serving_ok = all([_try_view(write, spark, rows) for write in product_views])
-                for window_type, n in sorted(per_type.items()):
-                    started = time.perf_counter()
-                    written_at = dt.datetime.now(dt.timezone.utc)
-                    part = rows.where(F.col("window_type") == window_type)
-                    retry(lambda: store.upsert_products(spark, part, window_type))
-                    log_rows.append((written_at, "product", window_type, n, time.perf_counter() - started, serving_ok))
+            serving_ok = all([_try_view(view, rows) for view in views])
+            started, written_at = time.perf_counter(), dt.datetime.now(dt.timezone.utc)
+            counts = retry(lambda: _counted(rows, write, WINDOW_TYPES if kind == "product" else [None]))
+            seconds = time.perf_counter() - started
+            log_rows += [(written_at, kind, window_type, n, seconds, serving_ok) for window_type, n in counts.items() if n]
         finally:
             rows.unpersist()
+    return store.append_write_log(spark, log_rows, batch_id, writer)
 
-    if session_rows is not None:
-        windows = session_rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n = windows.count()
-            if n:
-                serving_ok = _try_view(session_view, spark, windows)
-                started = time.perf_counter()
-                written_at = dt.datetime.now(dt.timezone.utc)
-                retry(lambda: store.upsert_sessions(spark, windows))
-                log_rows.append((written_at, "session", None, n, time.perf_counter() - started, serving_ok))
-        finally:
-            windows.unpersist()
 
-    return store.append_write_log(spark, log_rows, batch_id, writer)
+def _counted(rows: DataFrame, write: Callable[[DataFrame], None], window_types: list[str | None]) -> dict[str | None, int]:
+    """Write rows; how many of each window type there were, as observed on the way (None: all rows)."""
+    seen = Observation()
+    counts = [F.count_if(F.lit(True) if t is None else F.col("window_type") == t).alias(str(t)) for t in window_types]
+    write(rows.observe(seen, *counts))
+    return {t: seen.get[str(t)] for t in window_types}
 
 
-def _try_view(write: ViewWriter, spark: SparkSession, rows: DataFrame) -> bool:
+def _try_view(write: ViewWriter, rows: DataFrame) -> bool:
     try:
-        retry(lambda: write(spark, rows))
+        retry(lambda: write(rows))
         return True
     except Exception:
         return False
@@ -145,7 +149,7 @@ def backfill_history(spark: SparkSession, events: DataFrame, store: MetricStore,
         if day in done:
             continue
         near = F.col("event_date").between(day - dt.timedelta(days=1), day + dt.timedelta(days=1))
-        store.upsert_products(spark, day_windows(events.where(near), day))
+        store.merge_products(spark, day_windows(events.where(near), day))
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(manifest)
 
 

@@ -11,9 +11,8 @@ from clickpulse.plans.ingest import write_decoded
 from clickpulse.plans.jobs import write_metric_batch
 from clickpulse.schemas import SLIDING_LABEL, TUMBLING_5M
 from clickpulse.session import job_dir
-from clickpulse.sinks.deltas import DeltaTable
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sinks.tables import append_new
+from clickpulse.sinks.tables import append_new, overwrite_partitions
 from clickpulse.sources import event_log
 from clickpulse.sources.tables import read_table
 
@@ -45,12 +44,6 @@ def write_redrive(spark: SparkSession, letters: DataFrame, log: DataFrame, root:
         settled.unpersist()
 
 
-def presence_periods(path: str) -> DeltaTable:
-    """The keyed table of each user's periods of activity."""
-    return DeltaTable(path, "user_id bigint, window_start timestamp, "
-                            "last struct<window_end:timestamp,event_count:bigint,purchase_count:bigint>", ["user_id", "window_start"])
-
-
 def rebuild_from_event_topic(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Product windows, sessions and activity periods, rebuilt from the raw event topic in one run.
 
@@ -65,11 +58,9 @@ def rebuild_from_event_topic(spark: SparkSession, base_dir: str, run_id: str | N
     decoded = spark.read.schema(event_log.decode_event_log(log).drop("payload", "corrupt").schema).parquet(f"{root}/events")
     events = decoded.withColumn("event_time", truncate_millis(F.coalesce("event_time", "record_time")))
 
-    store, periods = MetricStore(f"{root}/store"), presence_periods(f"{root}/presence")
+    store, periods = MetricStore(f"{root}/store"), presence.activity_periods(events)
     write_metric_batch(spark, store, product_windows.all_windows(events), sessions.session_windows(events), batch_id=0)
-    last = F.struct("window_end", "event_count", "purchase_count").alias("last")
-    periods.append(spark, presence.activity_periods(events).select("user_id", "window_start", last), periods.next_seq(spark))
-
+    overwrite_partitions(periods.withColumn("start_date", utc_date("window_start")), f"{root}/presence", ["start_date"])
     branch = F.when(F.col("window_type") == TUMBLING_5M, "tumbling").when(F.col("window_type") == SLIDING_LABEL, "sliding")
     products = store.read_products(spark).select(
         branch.alias("branch"), F.col("product_id").cast("string").alias("record_key"), "window_start", "window_end",
@@ -78,6 +69,7 @@ def rebuild_from_event_topic(spark: SparkSession, base_dir: str, run_id: str | N
     visits = sessions.sessions_of(sessions.slice_totals(sessions.session_records(events))).select(
         F.lit("session").alias("branch"), F.col("session_id").alias("record_key"), "window_start", "window_end",
         F.col("total_events").alias("event_count"), "purchase_count")
-    active = periods.read(spark).select(
-        F.lit("presence").alias("branch"), F.col("user_id").cast("string").alias("record_key"), "window_start", "last.*")
+    active = spark.read.schema(periods.schema).parquet(f"{root}/presence").select(
+        F.lit("presence").alias("branch"), F.col("user_id").cast("string").alias("record_key"), "window_start", "window_end",
+        "event_count", "purchase_count")
     return products.unionByName(visits).unionByName(active)

@@ -25,14 +25,14 @@ def latest_product_metrics(spark: SparkSession, base_dir: str, run_id: str | Non
     """The stored view of the latest window per product and window type, after writing the event table's windows."""
     store = MetricStore(job_dir(spark, "latest_product_metrics", run_id))
     rows = product_windows.all_windows(_events(spark, base_dir))
-    store.update_view(spark, "latest_product_metrics", rows)
+    store.update_view("latest_product_metrics", rows)
     return store.read_view(spark, "latest_product_metrics").select("product_id", "window_type", *serving.METRIC_VALUES)
 
 
 def leaderboard_scores(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """The stored score table, the clicks of each product's latest tumbling window, after writing the event table's."""
     store = MetricStore(job_dir(spark, "leaderboard_scores", run_id))
-    store.update_view(spark, "leaderboard", product_windows.tumbling_windows(_events(spark, base_dir)))
+    store.update_view("leaderboard", product_windows.tumbling_windows(_events(spark, base_dir)))
     return store.leaderboard_scores(spark)
 
 
@@ -79,8 +79,8 @@ def restore_serving_views(spark: SparkSession, base_dir: str, run_id: str | None
     ids = stored.groupBy(*window).agg(F.max("id").alias("id"))
     rows = history.metrics_response(stored.join(ids, [*window, "id"], "left_semi"))
     for name in PRODUCT_VIEWS:
-        store.update_view(spark, name, rows)
-    store.update_view(spark, "latest_session_metrics", read_table(spark, base_dir, "session_metrics").select(
+        store.update_view(name, rows)
+    store.update_view("latest_session_metrics", read_table(spark, base_dir, "session_metrics").select(
         "session_id", "user_id", F.col("start_time").alias("window_start"), F.col("end_time").alias("window_end"),
         "total_events", F.col("purchased").alias("has_purchase")))
     scores = store.leaderboard_scores(spark)

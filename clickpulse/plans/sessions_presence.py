@@ -26,7 +26,7 @@ def latest_session_metrics(spark: SparkSession, base_dir: str, run_id: str | Non
     """The stored view of the latest session window per session id, after writing the event table's sessions."""
     store = MetricStore(job_dir(spark, "latest_session_metrics", run_id))
     windows = session_metrics(spark, base_dir)
-    store.update_view(spark, "latest_session_metrics", windows)
+    store.update_view("latest_session_metrics", windows)
     return store.read_view(spark, "latest_session_metrics").select(*windows.columns)
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
@@ -16,16 +20,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    fs, hadoop_path = _file_system(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
-
-
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and its folder if needed."""
-    fs, hadoop_path = _file_system(spark, path)
-    fs.createNewFile(hadoop_path)
+def retry(action: Callable[[], object], attempts: int = 3, pause_s: float = 0.5) -> object:
+    """Run ``action`` up to ``attempts`` times, re-raising the last failure."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return action()
+        except Exception:
+            if attempt == attempts:
+                raise
+            time.sleep(pause_s * attempt)
+    return None
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -38,6 +42,43 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str], staging: str) -> None:
+    """Replace the partitions present in ``df``, which may be computed from the table itself.
+
+    The rows are written to a new folder under ``staging`` first, so a failure
+    before that leaves the table as it was. A failure while partitions are
+    replaced keeps the staged rows; ``overwrite_partitions`` from there finishes the work.
+    """
+    folder = f"{staging}/{uuid.uuid4().hex}"
+    # Rebalancing gives each partition few files and splits the large ones.
+    df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(folder)
+    staged = spark.read.schema(df.schema).parquet(folder)
+    retry(lambda: overwrite_partitions(staged, path, partition_cols))
+    fs, staged_path = _file_system(spark, folder)
+    fs.delete(staged_path, True)
+
+
+BATCH_COLUMNS = "written_at timestamp, writer string, batch_id bigint"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, writer: str = "batch", partition_cols: tuple[str, ...] = ()) -> None:
+    """Write one batch into partitions of its own; a repeated batch replaces itself."""
+    tagged = df.withColumns({"written_at": F.current_timestamp(), "writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("long")})
+    overwrite_partitions(tagged, path, [*partition_cols, "writer", "batch_id"])
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches with the columns of ``schema`` (DDL) and BATCH_COLUMNS; none before the first batch."""
+    schema = f"{schema}, {BATCH_COLUMNS}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """For each key the row with the greatest ``order``. Filters on keys reach the scan."""
+    values = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("latest")).select(*keys, "latest.*")
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], partition_cols: list[str],
                fmt: str = "parquet") -> None:
     """Append the rows whose key is not yet in the table at ``path``.

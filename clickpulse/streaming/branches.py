@@ -14,8 +14,7 @@ from clickpulse.plans.jobs import write_metric_batch
 from clickpulse.schemas import GRACE_SECONDS, SESSION_GAP_SECONDS
 from clickpulse.sinks import records as sink
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sinks.deltas import DeltaTable
-from clickpulse.sinks.tables import overwrite_partitions
+from clickpulse.sinks.tables import latest_rows, overwrite_partitions, read_batches, write_batch
 from clickpulse.sources import requests as req
 from clickpulse.streaming.stateful import (
     DEDUP_OUTPUT, DEDUP_STATE, SLIDING_OUTPUT, SLIDING_STATE, first_reads, sliding_updates,
@@ -72,7 +71,7 @@ def start_product_branch(spark: SparkSession, events: DataFrame, store: MetricSt
     rows = product_metric_stream(events, window_type, window, slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_metric_batch(spark, store, batch, None, batch_id, writer=window_type)
+        write_metric_batch(spark, store, batch, None, batch_id, window_type)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -106,16 +105,15 @@ def start_session_branch(spark: SparkSession, events: DataFrame, store: MetricSt
     rows = session_stream(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_metric_batch(spark, store, None, batch, batch_id, writer="SESSION")
+        write_metric_batch(spark, store, None, batch, batch_id, "SESSION")
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
-def live_session_table(path: str) -> DeltaTable:
-    """What each micro-batch added to each session id and time slice."""
-    return DeltaTable(path, "session_id string, slice bigint, batch_id bigint, last struct<n:bigint,first_t:bigint,last_t:bigint,"
-                            "purchases:bigint,first_user:struct<t:bigint,user_id:bigint>>", ["session_id", "slice", "batch_id"])
+# What each micro-batch adds to each session id and time slice.
+LIVE_SLICES = ("session_id string, slice bigint, first_t bigint, last_t bigint, n bigint, purchases bigint, "
+               "first_user struct<t:bigint,user_id:bigint>")
 
 
 def live_sessions(spark: SparkSession, path: str) -> DataFrame:
@@ -125,7 +123,7 @@ def live_sessions(spark: SparkSession, path: str) -> DataFrame:
     that a later event joins appear as one, and nothing has to be removed. A
     filter on ``session_id`` reaches the scan.
     """
-    added = live_session_table(path).read(spark).select("session_id", "slice", "last.*")
+    added = read_batches(spark, path, LIVE_SLICES)
     slices = added.groupBy("session_id", "slice").agg(
         F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("n").alias("n"),
         F.sum("purchases").alias("purchases"), F.min("first_user").alias("first_user"))
@@ -150,11 +148,7 @@ def start_session_updates(spark: SparkSession, events: DataFrame, table_path: st
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = live_session_table(table_path)
-        last = F.struct("n", "first_t", "last_t", "purchases", "first_user").alias("last")
-        totals = sessions.slice_totals(batch, gap_seconds, gap_seconds)
-        table.append(spark, totals.select("session_id", "slice", F.lit(batch_id).cast("long").alias("batch_id"), last),
-                     table.next_seq(spark))
+        write_batch(sessions.slice_totals(batch, gap_seconds, gap_seconds), table_path, batch_id)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -232,7 +226,7 @@ def start_sliding_branch(spark: SparkSession, events: DataFrame, store: MetricSt
     changed = sliding_stream(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_metric_batch(spark, store, sliding_metric_rows(batch, window_type), None, batch_id, writer=window_type)
+        write_metric_batch(spark, store, sliding_metric_rows(batch, window_type), None, batch_id, window_type)
 
     writer = changed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -277,37 +271,31 @@ def start_first_reads(spark: SparkSession, events: DataFrame, out_path: str, che
     return _trigger(writer, available_now, None).start()
 
 
-def presence_table(path: str) -> DeltaTable:
-    """The keyed table of each user's first and last activity per time slice."""
-    return DeltaTable(path, "user_id bigint, slice bigint, first struct<t:bigint>, last struct<t:bigint>", ["user_id", "slice"])
+PRESENCE_MINUTES = "user_id bigint, minute bigint, first_t bigint, last_t bigint"
 
 
 def user_presence(spark: SparkSession, path: str, as_of_us: int, ttl_seconds: int = 1800) -> DataFrame:
-    """Each user's last activity, activations and activity at ``as_of``, as the stored slices tell."""
-    slices = presence_table(path).read(spark).select(
-        "user_id", "slice", F.col("first.t").alias("first_t"), F.col("last.t").alias("last_t"))
-    return presence.presence_of(slices, as_of_us, ttl_seconds)
+    """Each user's last activity, activations and activity at ``as_of``, any whole minute."""
+    return presence.presence_at(read_batches(spark, path, PRESENCE_MINUTES), as_of_us, ttl_seconds)
 
 
-def start_presence(spark: SparkSession, events: DataFrame, table_path: str, checkpoint: str, as_of_us: int,
-                   ttl_seconds: int = 1800, available_now: bool = True) -> StreamingQuery:
-    """Keep a keyed presence table current from the event stream.
+def start_presence(spark: SparkSession, events: DataFrame, table_path: str, checkpoint: str,
+                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keep a presence table current from the event stream.
 
-    A micro-batch stores the bounds of each user's activity per slice around
-    ``as_of``. Bounds merge in any order and however often they come, so the stream
-    keeps no state, and no row is dropped as late. Read the table with the
-    same ``as_of_us`` and ``ttl_seconds``.
+    A micro-batch stores the bounds of each user's activity per minute. Bounds
+    merge in any order and however often they come, so the stream keeps no
+    state, and no row is dropped as late. Who is active is decided when the table is read.
     """
     rows = events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table, t = presence_table(table_path), F.unix_micros("event_time")
-        bounds = batch.groupBy("user_id", presence.slices_around(as_of_us, ttl_seconds).alias("slice")).agg(
-            F.struct(F.min(t).alias("t")).alias("first"), F.struct(F.max(t).alias("t")).alias("last"))
-        table.append(spark, bounds, table.next_seq(spark))
+        t = F.unix_micros("event_time")
+        write_batch(batch.groupBy("user_id", presence.minute_of().alias("minute")).agg(
+            F.min(t).alias("first_t"), F.max(t).alias("last_t")), table_path, batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, None).start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def start_decode(spark: SparkSession, log: DataFrame, events_path: str, dead_letter_path: str, checkpoint: str,
@@ -335,10 +323,10 @@ def active_users_series_stream(events: DataFrame, window_seconds: int = 1800, st
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "approx_active_users")
 
 
-def active_users_series_table(path: str) -> DeltaTable:
-    """The keyed table of the approximate number of active users per window."""
-    return DeltaTable(path, "window_start timestamp, last struct<seq:bigint,window_end:timestamp,"
-                            "approx_active_users:double>", ["window_start"])
+def active_users_series(spark: SparkSession, path: str) -> DataFrame:
+    """The stored approximate number of active users per window."""
+    rows = read_batches(spark, path, "window_start timestamp, window_end timestamp, approx_active_users double")
+    return latest_rows(rows, ["window_start"], ["batch_id"]).select("window_start", "window_end", "approx_active_users")
 
 
 def start_active_users_series(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str,
@@ -347,10 +335,7 @@ def start_active_users_series(spark: SparkSession, events: DataFrame, out_path:
     rows = active_users_series_stream(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = active_users_series_table(out_path)
-        seq = table.next_seq(spark)
-        last = F.struct(F.lit(seq).cast("long").alias("seq"), "window_end", "approx_active_users")
-        table.append(spark, batch.select("window_start", last.alias("last")), seq)
+        write_batch(batch, out_path, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()

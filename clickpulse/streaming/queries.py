@@ -94,8 +94,7 @@ def _micros(instant: str) -> int:
     return int(at.timestamp()) * 1_000_000 + at.microsecond
 
 
-def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None = None,
-                         as_of: str = PRESENCE_AS_OF) -> DataFrame:
+def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Run the tumbling, sliding, session, live-session and presence branches off one event log.
 
     The metric branches share the store seeded from stored history; presence
@@ -112,7 +111,7 @@ def run_stream_processor(spark: SparkSession, base_dir: str, run_id: str | None
         branches.start_sliding_branch(spark, events, store, SLIDING_LABEL, f"{root}/checkpoints/sliding"),
         branches.start_session_branch(spark, events, store, f"{root}/checkpoints/sessions"),
         branches.start_session_updates(spark, events, f"{root}/live_sessions", f"{root}/checkpoints/live_sessions"),
-        branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoints/presence", _micros(as_of)),
+        branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoints/presence"),
     ]
     for query in running:
         query.awaitTermination()
@@ -142,10 +141,9 @@ def stream_active_users(spark: SparkSession, base_dir: str, run_id: str | None =
                         as_of: str = PRESENCE_AS_OF, ttl_seconds: int = 1800) -> DataFrame:
     """The presence table the stream keeps: last activity, activations and activity at ``as_of``."""
     root = job_dir(spark, "stream_presence", run_id)
-    as_of_us = _micros(as_of)
     events = read_stream(spark, base_dir, "user_events")
-    branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoint", as_of_us, ttl_seconds).awaitTermination()
-    return branches.user_presence(spark, f"{root}/presence", as_of_us, ttl_seconds)
+    branches.start_presence(spark, events, f"{root}/presence", f"{root}/checkpoint").awaitTermination()
+    return branches.user_presence(spark, f"{root}/presence", _micros(as_of), ttl_seconds)
 
 
 def stream_active_users_series_approx(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
@@ -153,5 +151,4 @@ def stream_active_users_series_approx(spark: SparkSession, base_dir: str, run_id
     root = job_dir(spark, "stream_active_series", run_id)
     events = read_stream(spark, base_dir, "user_events")
     branches.start_active_users_series(spark, events, f"{root}/series", f"{root}/checkpoint").awaitTermination()
-    table = branches.active_users_series_table(f"{root}/series").read(spark)
-    return table.select("window_start", "last.window_end", "last.approx_active_users")
+    return branches.active_users_series(spark, f"{root}/series")

@@ -32,7 +32,7 @@ def test_view_failure_is_logged_and_history_still_written(spark, tmp_path):
     store.seed(spark)
     events = _events(spark)
 
-    def failing_view(spark_, rows):
+    def failing_view(rows):
         raise RuntimeError("serving store unavailable")
 
     log = write_metric_batch(spark, store, pw.tumbling_windows(events), sessions.session_windows(events), 0,
@@ -50,7 +50,7 @@ def test_history_failure_fails_the_batch(spark, tmp_path):
     bad = pw.tumbling_windows(_events(spark)).withColumn(
         "click_count", F.raise_error(F.lit("history write failed")).cast("long"))
     with pytest.raises(Exception):
-        write_metric_batch(spark, store, bad, None, 0, product_view_writer=lambda s, r: None)
+        write_metric_batch(spark, store, bad, None, 0, product_view_writer=lambda r: None)
 
 
 def test_repeated_batch_changes_nothing(spark, tmp_path):

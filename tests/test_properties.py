@@ -27,7 +27,7 @@ def _df(spark, rows):
     for r in rows:
         if r["log_offset"] not in seen:
             seen.add(r["log_offset"])
-            kept.append(r)
+            kept.append(r | {"event_id": f"event-{r['log_offset']}"})
     copies = kept[:2]
     return events_df(spark, kept + copies)
 

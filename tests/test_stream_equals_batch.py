@@ -41,8 +41,9 @@ def test_presence_stream(spark, data_root):
     activations = {r.user_id: r.activations for r in table.collect()}
     batch = sessions_presence.user_activations(spark, base, as_of="2100-01-01T00:00:00Z")
     assert activations == {r.user_id: r.activations for r in batch.collect()}
-    active = {r.user_id for r in table.where("active").collect()}
-    assert active == {r.user_id for r in sessions_presence.active_users(spark, base).collect()}
+    for as_of in (sessions_presence.DEFAULT_AS_OF, "2024-03-04T00:00:00Z", "2024-03-04T18:07:00Z"):
+        active = {r.user_id for r in streams.stream_active_users(spark, base, "kept-table", as_of).where("active").collect()}
+        assert active == {r.user_id for r in sessions_presence.active_users(spark, base, as_of).collect()}
 
 
 def test_ingest_stream(spark, data_root):

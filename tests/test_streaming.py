@@ -100,14 +100,15 @@ def test_stream_dedup_emits_first_reads_even_when_late(spark, tmp_path):
 def test_stream_presence_counts_activations_in_time_order(spark, tmp_path):
     folder = str(tmp_path / "tables")
     table = str(tmp_path / "presence")
-    as_of = (3600 + int(at(0).timestamp())) * 10**6
     # Arrives out of order: 50 min, then 0 min, then 10 min and 20 min.
     for part in ([dict(user_id=7, t=3000)], [dict(user_id=7, t=0)], [dict(user_id=7, t=600), dict(user_id=7, t=1200)]):
         _write_files(spark, folder, [part])
         events = read_stream(spark, folder, "user_events", max_files_per_trigger=1)
-        branches.start_presence(spark, events, table, str(tmp_path / "ckpt"), as_of_us=as_of).awaitTermination()
-    (row,) = branches.user_presence(spark, table, as_of).collect()
-    assert row.activations == 2 and secs(row.last_seen) == 3000 and row.active
+        branches.start_presence(spark, events, table, str(tmp_path / "ckpt")).awaitTermination()
+    # One table answers for any minute: a user is active from the event on, and no longer 30 minutes after it.
+    for minute, active in [(-1, False), (0, True), (20, True), (49, True), (50, True), (79, True), (80, False)]:
+        (row,) = branches.user_presence(spark, table, (60 * minute + int(at(0).timestamp())) * 10**6).collect()
+        assert row.activations == 2 and secs(row.last_seen) == 3000 and row.active == active, minute
 
 
 def test_stream_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
