@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from clickpulse.llm.anomaly_forest import document_rules, rule_counts
-from clickpulse.llm.html_wrappers import extract_articles
+from clickpulse.llm.html_wrappers import _same, extract_articles, page_tree, page_wrapper
 from clickpulse.llm.language_id import ByteNetwork, document_languages
 from clickpulse.llm.rule_ensemble import document_quality, drop_low_quality
 
@@ -50,6 +50,62 @@ def test_lines_that_all_articles_of_a_host_share_stay(spark):
     assert {r.page_id: r.text for r in extract_articles(frame.repartition(3)).collect()} == want
 
 
+def texts_of(spark, pages):
+    """The article of each page; ``pages`` are (host, html)."""
+    rows = [(i, f"https://{host}/{i}", page) for i, (host, page) in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in extract_articles(frame.repartition(3)).orderBy("page_id").collect()]
+
+
+def test_names_made_of_heading_texts_do_not_mark_layout(spark):
+    page = """<body><div class="comments-area">Nice</div><article><h1>Law {0}</h1><h2 id="related-work">Related work</h2>
+        <h2 id="comments">Comments on the law</h2><p class="ad-hoc">An ad hoc court {0}</p>
+        <section class="share-price"><p>It fell</p></section><div class="share-buttons">Share</div></article></body>"""
+    assert texts_of(spark, [("law.example", page.format(i)) for i in range(3)]) == [
+        f"Law {i}\nRelated work\nComments on the law\nAn ad hoc court {i}\nIt fell" for i in range(3)]
+
+
+def test_deeply_nested_pages_keep_their_text(spark):
+    deep = "<body>" + "<div>" * 10_000 + "<p>far down</p><nav>menu</nav>" + "</div>" * 9_000 + "<p>further up"
+    crossed = "<section class='ad'><div>" * 3_000 + "hidden"
+    assert texts_of(spark, [("deep.example", deep), ("deep.example", deep), ("ads.example", crossed)]) == [
+        "far down\nfurther up", "far down\nfurther up", ""]
+
+
+def test_layout_lines_go_whatever_the_number_of_pages(spark):
+    page = "<body><div><p>{0} {1}</p><address>Printed on recycled paper</address></div></body>"
+    hosts = [(n, i) for n in (2, 4, 5) for i in range(n)]
+    assert texts_of(spark, [(f"h{n}.example", page.format(f"Story {i}", "word " * 40 + "end")) for n, i in hosts]) == [
+        f"Story {i} " + "word " * 40 + "end" for _, i in hosts]
+
+
+def test_articles_with_classes_of_their_own(spark):
+    page = """<body><div class="wrap"><article class="post category-{0}"><p>{0} news and more</p></article>
+        <div class="author"><p>{1}</p></div></div></body>"""
+    kinds = ["sports", "arts", "science", "travel", "food", "law", "music", "health"]
+    assert texts_of(spark, [("blog.example", page.format(k, "By a writer")) for k in kinds]) == [f"{k} news and more" for k in kinds]
+
+
+def test_generated_class_names_do_not_make_wrappers_grow(spark):
+    draw = random.Random(4)
+
+    def page(i):
+        names = ["".join(draw.choices("bcdfghjk", k=6)) for _ in range(30)]
+        blocks = "".join(f'<div class="css-{name}"><p>part {i}</p></div>' for name in names)
+        return ("app.example", f'<body><div class="top-{names[0]}"><nav>menu</nav></div><main>{blocks}</main></body>')
+
+    pages = [page(i) for i in range(40)]
+    assert texts_of(spark, pages) == ["\n".join([f"part {i}"] * 30) for i in range(40)]
+    names = {"css", "top"}
+    sizes = []
+    for count in (4, 40):
+        wrapper = page_wrapper(page_tree(pages[0][1], names))
+        for _, html in pages[1:count]:
+            wrapper = _same(wrapper, page_wrapper(page_tree(html, names)))
+        sizes.append(len(str(wrapper)))
+    assert sizes[1] < sizes[0] + 100
+
+
 def labelled(spark, path):
     """Texts of two kinds: prose marked good and shouting with symbols marked bad."""
     draw, rows = random.Random(1), []
