@@ -131,10 +131,23 @@ def sliding_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, chunk
     (product, chunk, position) first, which bounds a chunk's rows by its length
     in milliseconds, not by the number of events.
     """
+    pe = product_events(events, columns=(*LOG_POSITION, "product_id", "event_type", time_col))
+    return sliding_windows_of(moments(pe, time_col), size_seconds, chunk_seconds, window_type)
+
+
+def moments(product_rows: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Each row as its product, its time in whole ms (t) and its clicks, carts and purchases (c, a, p)."""
+    kinds = {"c": "CLICK", "a": "ADD_TO_CART", "p": "PURCHASE"}
+    return product_rows.select("product_id", epoch_millis(time_col).alias("t"),
+                               *[(F.col("event_type") == kind).cast("long").alias(name) for name, kind in kinds.items()])
+
+
+def sliding_windows_of(counts: DataFrame, size_seconds: int = WINDOW_SECONDS, chunk_seconds: int = 3600,
+                       window_type: str = SLIDING_LABEL) -> DataFrame:
+    """The windows of ``sliding_windows`` from rows (product_id, t, c, a, p), see ``moments``."""
     d = size_seconds * 1000
     chunk = max(chunk_seconds * 1000, d + 1)
-    pe = product_events(events, columns=(*LOG_POSITION, "product_id", "event_type", time_col))
-    t = epoch_millis(time_col)
+    t = F.col("t")
     out_ms = t + F.lit(d + 1)
     in_chunk = floor_div(t, chunk)
     out_chunk = floor_div(out_ms, chunk)
@@ -148,15 +161,13 @@ def sliding_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, chunk
         F.when(in_chunk != out_chunk, delta(out_chunk * F.lit(chunk) - F.lit(1), out_chunk, 1, True)),
     )
     exploded = (
-        pe.select("product_id", "event_type", F.explode(deltas).alias("d"))
+        counts.select("product_id", "c", "a", "p", F.explode(deltas).alias("d"))
         .where(F.col("d").isNotNull())
-        .select("product_id", "event_type", "d.*")
+        .select("product_id", "c", "a", "p", "d.*")
     )
     sign = F.col("sign")
     summed = exploded.groupBy("product_id", "chunk", "pos", "carry").agg(
-        F.sum(F.when(F.col("event_type") == "CLICK", sign).otherwise(0)).alias("dc"),
-        F.sum(F.when(F.col("event_type") == "ADD_TO_CART", sign).otherwise(0)).alias("da"),
-        F.sum(F.when(F.col("event_type") == "PURCHASE", sign).otherwise(0)).alias("dp"),
+        F.sum(sign * F.col("c")).alias("dc"), F.sum(sign * F.col("a")).alias("da"), F.sum(sign * F.col("p")).alias("dp"),
     )
     w = Window.partitionBy("product_id", "chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = summed.select(

@@ -7,18 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickpulse.functions.metrics import conversion_rate
-from clickpulse.operators import presence, sessions
+from clickpulse.functions.timecols import floor_div
+from clickpulse.operators import presence, product_windows, sessions
 from clickpulse.operators.records import LOG_POSITION, is_product_event
 from clickpulse.plans.ingest import write_decoded
 from clickpulse.plans.jobs import write_metric_batch
-from clickpulse.schemas import GRACE_SECONDS, SESSION_GAP_SECONDS
+from clickpulse.schemas import GRACE_SECONDS, SESSION_GAP_SECONDS, WINDOW_SECONDS
 from clickpulse.sinks import records as sink
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sinks.tables import latest_rows, overwrite_partitions, read_batches, write_batch
+from clickpulse.sinks.tables import latest_rows, overwrite_partitions, read_batches, touched_partitions, write_batch
 from clickpulse.sources import requests as req
-from clickpulse.streaming.stateful import (
-    DEDUP_OUTPUT, DEDUP_STATE, SLIDING_OUTPUT, SLIDING_STATE, first_reads, sliding_updates,
-)
+from clickpulse.streaming.stateful import DEDUP_OUTPUT, DEDUP_STATE, first_reads
+
+HOUR_MS = 3_600_000
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -195,40 +196,57 @@ def start_ingest(spark: SparkSession, requests: DataFrame, out_root: str, checkp
     return _trigger(writer, available_now, None).start()
 
 
-def sliding_stream(events: DataFrame, size_seconds: int = 300, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Changed record-anchored sliding windows per product, per micro-batch (absolute counts)."""
-    kind = F.when(F.col("event_type") == "CLICK", 0).when(F.col("event_type") == "ADD_TO_CART", 1).otherwise(2)
+MOMENTS = "product_id bigint, t bigint, c bigint, a bigint, p bigint, hour bigint"
+
+
+def changed_sliding_windows(spark: SparkSession, added: DataFrame, counts_path: str, window_type: str,
+                            size_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The sliding windows that the rows ``added`` can have changed, from all counts stored so far.
+
+    Time is cut into slots one millisecond longer than a window. A row changes
+    windows that end in its own slot or the next one, and those hold rows of
+    that slot and the one before. Only these slots of its product are read.
+    """
+    slot_ms = size_seconds * 1000 + 1
+    slot = F.col("slot")
+    ends = added.select("product_id", floor_div(F.col("t"), slot_ms).alias("slot"))
+    ends = ends.union(ends.select("product_id", slot + 1)).distinct()
+    needed = ends.union(ends.select("product_id", slot - 1)).distinct()
+    hours = needed.select(F.explode(F.sequence(floor_div(slot * slot_ms, HOUR_MS), floor_div((slot + 1) * slot_ms, HOUR_MS))).alias("hour"))
+    stored = read_batches(spark, counts_path, MOMENTS).where(touched_partitions(hours, ["hour"]))
+    rows = stored.withColumn("slot", floor_div(F.col("t"), slot_ms)).join(needed, ["product_id", "slot"], "left_semi")
+    windows = product_windows.sliding_windows_of(rows, size_seconds, window_type=window_type)
+    return windows.withColumn("slot", floor_div(F.unix_millis("window_end"), slot_ms)).join(
+        ends, ["product_id", "slot"], "left_semi").drop("slot")
+
+
+def start_sliding_branch(spark: SparkSession, events: DataFrame, store: MetricStore, window_type: str,
+                         checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+                         grace_seconds: int = GRACE_SECONDS) -> StreamingQuery:
+    """Run the sliding branch: each micro-batch stores its counts and writes the windows that they change.
+
+    Counts are kept per product and millisecond in a table beside the store, by
+    hour. The stream's only state drops repeated records, and a product with
+    very many events is spread over all tasks.
+    """
     rows = (
         events.where(is_product_event())
         .select(*LOG_POSITION, "product_id", "event_type", "event_time")
         .withWatermark("event_time", f"{grace_seconds} seconds")
         .dropDuplicates([*LOG_POSITION, "event_time"])
-        .select("product_id", F.unix_millis("event_time").alias("t"), kind.alias("kind"), "event_time")
     )
-    return rows.groupBy("product_id").applyInPandasWithState(
-        sliding_updates(size_seconds * 1000), SLIDING_OUTPUT, SLIDING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def sliding_metric_rows(changed: DataFrame, window_type: str, size_seconds: int = 300) -> DataFrame:
-    return changed.select(
-        "product_id", F.lit(window_type).alias("window_type"),
-        F.timestamp_millis(F.col("window_end_ms") - F.lit(size_seconds * 1000)).alias("window_start"),
-        F.timestamp_millis("window_end_ms").alias("window_end"),
-        "click_count", "cart_count", "purchase_count", F.lit(0).cast("long").alias("exit_count"),
-        conversion_rate("purchase_count", "click_count").alias("conversion_rate"),
-        F.current_timestamp().alias("computed_at"),
-    )
-
-
-def start_sliding_branch(spark: SparkSession, events: DataFrame, store: MetricStore, window_type: str,
-                         checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run the sliding branch: each micro-batch upserts its changed windows into history and views."""
-    changed = sliding_stream(events)
+    counts_path = f"{store.root}/sliding_counts/{window_type}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_metric_batch(spark, store, sliding_metric_rows(batch, window_type), None, batch_id, window_type)
+        added = product_windows.moments(batch).groupBy("product_id", "t").agg(*[F.sum(c).alias(c) for c in "cap"]).persist()
+        try:
+            write_batch(added.withColumn("hour", floor_div(F.col("t"), HOUR_MS)), counts_path, batch_id, partition_cols=("hour",))
+            changed = changed_sliding_windows(spark, added, counts_path, window_type)
+            write_metric_batch(spark, store, changed, None, batch_id, window_type)
+        finally:
+            added.unpersist()
 
-    writer = changed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
@@ -298,6 +316,18 @@ def start_presence(spark: SparkSession, events: DataFrame, table_path: str, chec
     return _trigger(writer, available_now, processing_time).start()
 
 
+def store_event_log(log: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Copy a stream of log records to a table, one partition for each micro-batch, until all present records are read."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out_path, ["batch_id"])
+
+    query = log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def start_decode(spark: SparkSession, log: DataFrame, events_path: str, dead_letter_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Decode the raw topic continuously: typed events to a table, corrupt records to dead letters."""

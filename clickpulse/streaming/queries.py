@@ -8,12 +8,14 @@ folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickpulse.functions.timecols import as_timestamp
-from clickpulse.schemas import HOPPING_5M_1M, SLIDING_LABEL, TUMBLING_5M
+from clickpulse.schemas import EVENT_LOG, HOPPING_5M_1M, SLIDING_LABEL, TUMBLING_5M
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sources.tables import read_table
+from clickpulse.sources.ordered_log import read_ordered_log
+from clickpulse.sources.tables import read_table, table_path
 from clickpulse.streaming import branches
 from clickpulse.streaming.sources import read_stream
 
@@ -80,6 +82,19 @@ def metric_update_stream(spark: SparkSession, base_dir: str, run_id: str | None
     return spark.read.parquet(f"{root}/updates")
 
 
+def stream_event_log(spark: SparkSession, base_dir: str, run_id: str | None = None, max_records: int = 500) -> DataFrame:
+    """The raw event topic as a stream delivers it, with the micro-batch of each record.
+
+    Records come in offset order within each partition, at most ``max_records`` in
+    a batch. With the same ``run_id`` a later run goes on where this one stopped.
+    """
+    root = job_dir(spark, "stream_event_log", run_id)
+    log = read_ordered_log(spark, table_path(base_dir, "event_log"), EVENT_LOG, f"{root}/checkpoint", max_records)
+    branches.store_event_log(log, f"{root}/records", f"{root}/checkpoint")
+    schema = StructType([*EVENT_LOG.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/records")
+
+
 def stream_ingest_events(spark: SparkSession, base_dir: str, run_id: str | None = None,
                          as_of: str = INGEST_AS_OF) -> DataFrame:
     """Receipts of the continuous ingest over the request table."""

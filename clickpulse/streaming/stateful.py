@@ -1,11 +1,9 @@
-"""Keyed streaming state for the branches Spark's windowed aggregates cannot express.
+"""Keyed streaming state for the deduplication that Spark's own operators cannot express.
 
-Each function runs per key inside ``applyInPandasWithState``: it receives the
+The function runs per key inside ``applyInPandasWithState``: it receives the
 key's rows of one micro-batch as pandas frames, updates a small state and
-yields output rows. Work per call is vectorized with numpy. State is bounded
-by event time: the sliding branch keeps per-millisecond counts back to the
-watermark less one window; the dedup branch keeps one instant per event id
-until the watermark passes it.
+yields output rows. State is bounded by event time: one instant per event id is
+held until the watermark passes it.
 """
 
 from __future__ import annotations
@@ -15,75 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-SLIDING_STATE = "t array<bigint>, c array<bigint>, a array<bigint>, p array<bigint>"
-SLIDING_OUTPUT = "product_id bigint, window_end_ms bigint, click_count bigint, cart_count bigint, purchase_count bigint"
 DEDUP_STATE = "ids array<string>, latest_us array<bigint>"
 DEDUP_OUTPUT = ("event_id string, user_id bigint, session_id string, event_type string, product_id bigint, "
                 "log_partition int, log_offset bigint, t_us bigint")
 DEDUP_COLUMNS = [field.split()[0] for field in DEDUP_OUTPUT.split(", ")]
 
 
-def sliding_updates(size_ms: int):
-    """State function for record-anchored sliding windows of ``size_ms`` per product.
-
-    Rows at or before the watermark are late and dropped, which keeps every
-    emitted window exact over the rows counted. For the new rows it emits each
-    window whose counts changed: their own windows [t - d, t] and [t + 1, t + 1 + d],
-    stored records' left windows that now hold a new row, and stored records'
-    right windows that a new row now fills.
-    """
-    d = size_ms
-
-    def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        wm = state.getCurrentWatermarkMs()
-        new = pd.concat(list(frames), ignore_index=True)
-        new = new[new["t"] > wm]
-        if new.empty:
-            return
-        kinds = new["kind"].to_numpy()
-        fresh = pd.DataFrame({"t": new["t"].to_numpy(), "c": (kinds == 0).astype("int64"),
-                              "a": (kinds == 1).astype("int64"), "p": (kinds == 2).astype("int64")})
-        fresh = fresh.groupby("t", as_index=False).sum()
-        if state.exists:
-            ts, c, a, p = state.get
-            old = pd.DataFrame({"t": np.asarray(ts, dtype="int64"), "c": np.asarray(c, dtype="int64"),
-                                "a": np.asarray(a, dtype="int64"), "p": np.asarray(p, dtype="int64")})
-        else:
-            old = fresh.iloc[0:0]
-        merged = pd.concat([old, fresh]).groupby("t", as_index=False).sum().sort_values("t")
-        t_all = merged["t"].to_numpy()
-        new_t = fresh["t"].to_numpy()
-        old_t = old["t"].to_numpy()
-        ends = [new_t, new_t + d + 1]
-        if len(old_t):
-            lo = np.searchsorted(new_t, old_t - d, "left")
-            hi = np.searchsorted(new_t, old_t, "right")
-            ends.append(old_t[hi > lo])
-            lo = np.searchsorted(new_t, old_t + 1, "left")
-            hi = np.searchsorted(new_t, old_t + 1 + d, "right")
-            ends.append(old_t[hi > lo] + d + 1)
-        ends = np.unique(np.concatenate(ends))
-        upper = np.searchsorted(t_all, ends, "right")
-        lower = np.searchsorted(t_all, ends - d, "left")
-        counts = {}
-        for col in ("c", "a", "p"):
-            prefix = np.concatenate([[0], np.cumsum(merged[col].to_numpy())])
-            counts[col] = prefix[upper] - prefix[lower]
-        keep = (counts["c"] + counts["a"] + counts["p"]) > 0
-        horizon = t_all >= wm - d - 1
-        state.update((t_all[horizon].tolist(), merged["c"].to_numpy()[horizon].tolist(),
-                      merged["a"].to_numpy()[horizon].tolist(), merged["p"].to_numpy()[horizon].tolist()))
-        state.setTimeoutTimestamp(max(int(t_all.max()) + d + 2, wm + 1))
-        yield pd.DataFrame({"product_id": np.full(int(keep.sum()), key[0], dtype="int64"),
-                            "window_end_ms": ends[keep], "click_count": counts["c"][keep],
-                            "cart_count": counts["a"][keep], "purchase_count": counts["p"][keep]})
-
-    return fn
-
-
 def first_reads():
     """State function that emits each event id's first-read row and drops repeats while held.
 

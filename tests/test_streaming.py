@@ -1,7 +1,10 @@
 """Stream equals batch: replay events as several files, one per micro-batch, and restart."""
 
+from pyspark.sql import functions as F
+
 from clickpulse.operators import product_windows as pw
 from clickpulse.sinks.store import MetricStore
+from clickpulse.sinks.tables import write_batch
 from clickpulse.streaming import branches
 from clickpulse.streaming.sources import read_stream
 from tests.helpers import at, events_df, secs
@@ -190,3 +193,18 @@ def test_live_sessions_show_open_sessions_and_join_them(spark, tmp_path):
     # 11 minutes behind the latest event still counts.
     assert run([event(0, 3)]) == [(0, 660, 4, 4, True)]
     assert run([event(5000, 4)]) == [(0, 660, 4, 4, True), (5000, 5000, 1, None, False)]
+
+
+def test_sliding_stream_spreads_a_hot_product(spark, tmp_path):
+    # One product has all rows; no task of the running sums may hold more than some hours of it.
+    rows = events_df(spark, [dict(event_type="CLICK", product_id=1, t=60 * i, log_offset=i) for i in range(3_000)])
+    added, path = pw.moments(rows), str(tmp_path / "counts")
+    write_batch(added.withColumn("hour", F.expr("t div 3600000")), path, 0, partition_cols=("hour",))
+    changed = branches.changed_sliding_windows(spark, added, path, "HOPPING_1M")
+    assert _rows(changed) == _rows(pw.sliding_windows(rows))
+    plan = changed._jdf.queryExecution().toString()
+    assert "Python" not in plan and "hashpartitioning(product_id" in plan
+    late = pw.moments(events_df(spark, [dict(event_type="PURCHASE", product_id=1, t=90_000)]))
+    write_batch(late.withColumn("hour", F.expr("t div 3600000")), path, 1, partition_cols=("hour",))
+    ends = {secs(r.window_end) for r in branches.changed_sliding_windows(spark, late, path, "HOPPING_1M").collect()}
+    assert {90_000, 90_240, 90_300.001} <= ends and len(ends) < 25
