@@ -42,7 +42,7 @@ LIST_PART = 4_096
 PAIRS_AT_ONCE = 1_000_000
 MARK_BYTES = 32_000_000
 # Likely partners are sought again after a round that found so many links.
-MANY_LINKS = 1_000
+MANY_LINKS = 10_000
 VOCABULARY = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
