@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clickpulse.functions.timecols import add_seconds, floor_div, floor_time
+from clickpulse.operators.merge import PRODUCT_KEY, PRODUCT_VALUES
 from clickpulse.operators.records import LOG_POSITION, is_product_event, product_events
 from clickpulse.schemas import GRACE_SECONDS, WINDOW_SECONDS
 
@@ -40,3 +41,20 @@ def late_events(events: DataFrame, size_seconds: int = WINDOW_SECONDS, grace_sec
     )
 
 
+
+
+def reconcile_history(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The product windows on which computed and stored metric rows disagree.
+
+    A window is missing in the history, unexplained by the events, or different
+    in a count or its rate; a stored null differs from every value.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*PRODUCT_KEY, F.struct(*PRODUCT_VALUES).alias(name))
+
+    both = side(expected, "expected").join(side(stored, "stored"), PRODUCT_KEY, "full_outer")
+    problem = (F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "unexplained")
+               .when(~F.col("expected").eqNullSafe(F.col("stored")), "different"))
+    return both.withColumn("problem", problem).where("problem is not null").select(
+        *PRODUCT_KEY, "problem", F.col("expected.click_count").alias("expected_clicks"),
+        F.col("stored.click_count").alias("stored_clicks"))

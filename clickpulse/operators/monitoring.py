@@ -108,6 +108,24 @@ def write_duration_quantiles_approx(write_log: DataFrame, window_seconds: int =
     )
 
 
+def duration_sketches(write_log: DataFrame, k: int = 400) -> DataFrame:
+    """One quantile sketch of write times per window type and minute, to be stored and merged later.
+
+    With ``k`` of 400 the rank of a quantile is off by less than 1% with 99% confidence.
+    """
+    return write_log.groupBy(floor_time("written_at", 60).alias("minute"), "window_type").agg(
+        F.kll_sketch_agg_double("duration_s", k).alias("durations"))
+
+
+def duration_quantiles(sketches: DataFrame, start: str, end: str) -> DataFrame:
+    """Writes, p50 and p99 of write time per window type over the minutes in [start, end), from stored sketches."""
+    merged = sketches.where((F.col("minute") >= ts_lit(start)) & (F.col("minute") < ts_lit(end))).groupBy("window_type").agg(
+        F.kll_merge_agg_double("durations").alias("durations"))
+    quantile = {name: F.kll_sketch_get_quantile_double("durations", F.lit(q)) for name, q in [("p50", 0.5), ("p99", 0.99)]}
+    return merged.select("window_type", F.kll_sketch_get_n_double("durations").alias("writes"),
+                         *[column.alias(name) for name, column in quantile.items()])
+
+
 def serving_failure_rate(write_log: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Failed latest-value writes per second, per minute."""
     return (

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from clickpulse.functions.timecols import MICROS, add_seconds, floor_div, floor_time, ts_lit
+from clickpulse.functions.timecols import MICROS, add_seconds, floor_div, floor_time, ts_lit, utc_date
 from clickpulse.operators.records import LOG_POSITION, distinct_records
 from clickpulse.schemas import ACTIVE_TTL_SECONDS
 
@@ -103,25 +103,29 @@ def active_user_count(events: DataFrame, as_of: str | dt.datetime, ttl_seconds:
     raise ValueError(f"unknown mode {mode!r}; use 'active' or 'activations'")
 
 
-def _in_windows(panes: DataFrame, value: str, window_seconds: int, step_seconds: int) -> DataFrame:
-    """Copy each pane's ``value`` into every window [start, start + size) that holds the pane."""
+def _in_windows(panes: DataFrame, values: list[str], window_seconds: int, step_seconds: int) -> DataFrame:
+    """Copy each pane's ``values`` into every window [start, start + size) that holds the pane."""
     if window_seconds % step_seconds:
         raise ValueError("window length must be a whole number of steps")
     steps = F.sequence(F.lit(0), F.lit(window_seconds // step_seconds - 1))
     start = F.timestamp_micros(F.unix_micros("pane") - F.col("_k").cast("long") * (step_seconds * MICROS))
-    return panes.select(value, "pane", F.explode(steps).alias("_k")).select(value, start.alias("window_start"))
+    return panes.select(*values, "pane", F.explode(steps).alias("_k")).select(*values, start.alias("window_start"))
 
 
 def active_users_series(events: DataFrame, window_seconds: int = ACTIVE_TTL_SECONDS, step_seconds: int = 300,
                         time_col: str = "event_time") -> DataFrame:
     """Distinct users per window [start, start + 30 min), a window every 5 minutes.
 
-    Users are made distinct per pane of one step before the panes are copied.
+    Each pane of one step has bitmaps of its users, one for a range of ids.
+    Windows join the bitmaps of their panes, so no user is copied into several windows.
     """
-    panes = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", floor_time(time_col, step_seconds).alias("pane")).distinct()
-    pairs = _in_windows(panes, "user_id", window_seconds, step_seconds).distinct()
-    return pairs.groupBy("window_start").agg(F.count("*").alias("active_users")).select(
+    users = F.col("user_id")
+    panes = events.where(users.isNotNull()).groupBy(
+        floor_time(time_col, step_seconds).alias("pane"), F.bitmap_bucket_number(users).alias("ids")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position(users)).alias("users"))
+    windows = _in_windows(panes, ["ids", "users"], window_seconds, step_seconds).groupBy("window_start", "ids").agg(
+        F.bitmap_count(F.bitmap_or_agg("users")).alias("users"))
+    return windows.groupBy("window_start").agg(F.sum("users").alias("active_users")).select(
         "window_start", add_seconds("window_start", window_seconds).alias("window_end"), "active_users")
 
 
@@ -135,6 +139,18 @@ def active_users_series_approx(events: DataFrame, window_seconds: int = ACTIVE_T
     """
     panes = events.where(F.col("user_id").isNotNull()).groupBy(
         floor_time(time_col, step_seconds).alias("pane")).agg(F.hll_sketch_agg("user_id", lg_config_k).alias("users"))
-    return _in_windows(panes, "users", window_seconds, step_seconds).groupBy("window_start").agg(
+    return _in_windows(panes, ["users"], window_seconds, step_seconds).groupBy("window_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("approx_active_users")
     ).select("window_start", add_seconds("window_start", window_seconds).alias("window_end"), "approx_active_users")
+
+
+def user_retention(events: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Of the users first seen on a day, how many have events so many days later, and their share.
+
+    Days are UTC dates. A user is one row with its dates, however many its events.
+    """
+    users = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(utc_date(time_col)).alias("dates"))
+    seen = users.select(F.array_min("dates").alias("first_date"), F.explode("dates").alias("date"))
+    counts = seen.groupBy("first_date", F.date_diff("date", "first_date").alias("days_later")).agg(F.count("*").alias("users"))
+    all_users = F.max("users").over(Window.partitionBy("first_date"))  # those of day 0
+    return counts.withColumn("share", F.col("users") / all_users)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickpulse.operators import history, merge, product_windows, sessions
+from clickpulse.functions.timecols import add_seconds, ts_lit
+from clickpulse.operators import audit, history, merge, product_windows, sessions
 from clickpulse.plans.product_metrics import ALL_PRODUCT_METRICS_SQL
 from clickpulse.plans.sessions_presence import SESSION_METRICS_SQL
+from clickpulse.schemas import WINDOW_SECONDS
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore
 from clickpulse.sources.tables import read_table
@@ -86,6 +88,19 @@ def upsert_session_metrics(spark: SparkSession, base_dir: str, run_id: str | Non
     return store.read_sessions(spark)
 
 
+def reconcile_product_history(spark: SparkSession, base_dir: str, start: str = "2024-03-04T00:00:00Z",
+                              end: str = "2024-03-06T00:00:00Z") -> DataFrame:
+    """Windows starting in [start, end) whose stored row is missing, wrong or unexplained by the events."""
+    def in_range(rows: DataFrame) -> DataFrame:
+        return rows.where((F.col("window_start") >= ts_lit(start)) & (F.col("window_start") < ts_lit(end)))
+
+    # Only events within one window length, and a millisecond, of the range can fall in its windows.
+    near = WINDOW_SECONDS + 0.001
+    events = read_table(spark, base_dir, "user_events").where(
+        F.col("event_time").between(add_seconds(ts_lit(start), -near), add_seconds(ts_lit(end), near)))
+    return audit.reconcile_history(in_range(product_windows.all_windows(events)), in_range(_products(spark, base_dir)))
+
+
 _COUNTS = """coalesce(click_count, 0) AS click_count, coalesce(cart_count, 0) AS cart_count,
        coalesce(purchase_count, 0) AS purchase_count, coalesce(exit_count, 0) AS exit_count"""
 
@@ -170,3 +185,18 @@ m AS (
 SELECT session_id, user_id, start_time, end_time, total_events, pages_visited, purchased
 FROM m WHERE NOT inserted OR user_id IS NOT NULL
 """
+
+RECONCILE_PRODUCT_HISTORY_SQL = f"""
+SELECT coalesce(n.product_id, s.product_id) AS product_id, coalesce(n.window_start, s.window_start) AS window_start,
+       coalesce(n.window_type, s.window_type) AS window_type,
+       CASE WHEN s.product_id IS NULL THEN 'missing' WHEN n.product_id IS NULL THEN 'unexplained' ELSE 'different' END AS problem,
+       n.click_count AS expected_clicks, s.click_count AS stored_clicks
+FROM ({ALL_PRODUCT_METRICS_SQL}) n
+FULL OUTER JOIN product_window_metrics s
+  ON s.product_id = n.product_id AND s.window_start = n.window_start AND s.window_type = n.window_type
+WHERE coalesce(n.window_start, s.window_start) >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
+  AND coalesce(n.window_start, s.window_start) < TIMESTAMPTZ '2024-03-06 00:00:00+00'
+  AND (s.product_id IS NULL OR n.product_id IS NULL
+       OR (n.click_count, n.cart_count, n.purchase_count, n.exit_count, n.conversion_rate)
+          IS DISTINCT FROM (s.click_count, s.cart_count, s.purchase_count, s.exit_count, s.conversion_rate))
+"""

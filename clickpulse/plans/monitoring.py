@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import monitoring
+from clickpulse.functions.timecols import utc_date
+from clickpulse.session import job_dir
+from clickpulse.sinks.tables import overwrite_partitions
 from clickpulse.sources.tables import read_table
 
 
@@ -53,6 +56,15 @@ def write_duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataF
     return monitoring.write_duration_quantiles_approx(_write_log(spark, base_dir))
 
 
+def write_duration_summary(spark: SparkSession, base_dir: str, start: str = "2024-03-04T00:00:00Z",
+                           end: str = "2024-03-06T00:00:00Z", run_id: str | None = None) -> DataFrame:
+    """Approximate p50 and p99 write time per window type over any range of minutes, from stored sketches."""
+    path = f"{job_dir(spark, 'write_durations', run_id)}/sketches"
+    sketches = monitoring.duration_sketches(_write_log(spark, base_dir)).withColumn("date", utc_date("minute"))
+    overwrite_partitions(sketches, path, ["date"])
+    return monitoring.duration_quantiles(spark.read.schema(sketches.schema).parquet(path), start, end)
+
+
 def serving_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed latest-value writes per second, per minute."""
     return monitoring.serving_failure_rate(_write_log(spark, base_dir))

@@ -50,6 +50,11 @@ def user_activations(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     return presence.user_activations(_events(spark, base_dir), as_of, ttl_seconds)
 
 
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many come back on each later day."""
+    return presence.user_retention(_events(spark, base_dir))
+
+
 def active_user_count(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, ttl_seconds: int = 1800,
                       mode: str = "active") -> DataFrame:
     """The dashboard's single active-user number."""
@@ -159,3 +164,13 @@ SELECT make_timestamp(ws)::TIMESTAMPTZ AS window_start, make_timestamp(ws + 1800
        count(*) AS active_users
 FROM x GROUP BY ws
 """
+
+USER_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d FROM user_events WHERE user_id IS NOT NULL),
+firsts AS (SELECT user_id, min(d) AS first_date FROM days GROUP BY user_id),
+counts AS (
+  SELECT first_date, CAST(d - first_date AS INTEGER) AS days_later, count(*) AS users
+  FROM days JOIN firsts USING (user_id) GROUP BY ALL)
+SELECT c.first_date, c.days_later, c.users, c.users / z.users AS share
+FROM counts c JOIN counts z ON z.first_date = c.first_date AND z.days_later = 0
+"""

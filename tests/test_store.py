@@ -1,11 +1,12 @@
 """Stored tables: failed merges, touched partitions, repeated batches and wide batches."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators import product_windows as pw, records, sessions
+from clickpulse.operators import audit, product_windows as pw, records, sessions
 from clickpulse.sinks import tables
 from clickpulse.sinks.store import MetricStore
 from clickpulse.sinks.tables import append_new
@@ -123,3 +124,16 @@ def test_a_purchase_closes_earlier_adds_only(spark):
     got = {(r.user_id, r.product_id, r.add_count) for r in records.open_carts(events_df(spark, rows)).collect()}
     assert got == {(1, 1, 2), (1, 2, 1)}
     assert min(r.first_added_at for r in records.open_carts(events_df(spark, rows)).where("product_id = 1").collect()).second == at(6).second
+
+
+def test_merged_history_has_no_missing_or_different_window(spark, tmp_path):
+    events = events_df(spark, [dict(event_type="CLICK", product_id=p, t=t) for p, t in [(1, 5), (1, 400), (2, 5)]])
+    store = MetricStore(str(tmp_path / "store"))
+    store.merge_products(spark, _clicks(spark, 1, 1, 9))
+
+    def problems():
+        return Counter(r.problem for r in audit.reconcile_history(pw.tumbling_windows(events), store.read_products(spark)).collect())
+
+    assert problems() == {"different": 1, "missing": 2, "unexplained": 1}
+    store.merge_products(spark, pw.tumbling_windows(events))
+    assert problems() == {"unexplained": 1}
