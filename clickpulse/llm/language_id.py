@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.columns import fold, read_corpus
@@ -167,6 +167,16 @@ class TextLabeller:
         return labels
 
 
+def training_texts(known: DataFrame, counts: dict[str, int], texts: int) -> DataFrame:
+    """Up to ``texts`` rows of each language, those with the least ``place``, a hash of their key between 0 and 1."""
+    # A share of each language that gives about twice the texts needed comes first; repeated keys can exceed it.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2 * texts / n + 20 / n)])
+    some = known.where(place < share[F.col("lang")]).withColumn("place", place)
+    in_order = Window.partitionBy("lang").orderBy("place", F.xxhash64("text"))
+    return some.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= texts).drop("rank")
+
+
 def fit_languages(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE, pieces: int = PIECES_PER_TEXT) -> ByteNetwork:
     """Learn from texts with a known language outside the held-out fold.
 
@@ -177,10 +187,7 @@ def fit_languages(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE, pieces: int
     counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return ByteNetwork([])
-    # A share of each language that gives about twice the texts needed; the hash then picks them.
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2 * texts / n + 20 / n)])
-    some = known.where(place < share[F.col("lang")]).withColumn("place", place)
+    some = training_texts(known, counts, texts)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -148,7 +148,7 @@ class RuleEnsemble:
             for rule in _tree_rules(x[rows], y[rows].astype(float), names, depth, (), draw):
                 found.setdefault(_holds(rule, x, names).tobytes(), rule)  # rules that hold for the same rows are one
         rules = list(found.values())
-        intercept, weights = _lasso(np.array([_holds(r, x, names) for r in rules], dtype=float).T, y, penalty)
+        intercept, weights = _lasso(np.array([_holds(r, x, names) for r in rules], dtype=float).reshape(-1, len(y)).T, y, penalty)
         return cls(intercept, [(float(w), r) for w, r in zip(weights, rules) if w])
 
     def score(self, text: Column) -> Column:
@@ -173,7 +173,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most
     known = known.select("doc_id", F.col(label).cast("double").alias("label"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows)
     known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    # One text for each key, so that a key that very many rows share adds one row.
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     rows = rows.select("label", rule_features(F.col("text")).alias("features")).select("label", "features.*")
     table = np.array(rows.collect(), dtype=float).reshape(-1, len(rows.columns))
     table = table[np.lexsort(table.T)]  # the model does not depend on the order of the rows

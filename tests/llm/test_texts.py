@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.anomaly_forest import document_rules, rule_counts
 from clickpulse.llm.html_wrappers import _same, extract_articles, page_tree, page_wrapper
-from clickpulse.llm.language_id import ByteNetwork, document_languages
-from clickpulse.llm.rule_ensemble import document_quality, drop_low_quality
+from clickpulse.llm.language_id import ByteNetwork, document_languages, training_texts
+from clickpulse.llm.rule_ensemble import RuleEnsemble, document_quality, drop_low_quality, fit_quality
 
 HEAD = "<html><head><title>T</title><style>p{}</style><script>var a='</p>';</script></head><body>"
 
@@ -178,3 +178,21 @@ def test_languages_of_held_out_texts(spark, tmp_path):
     assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
     assert sum(r.lang_pred == truth[r.doc_id] for r in found if r.held_out) >= 0.97 * sum(r.held_out for r in found)
     assert all(r.lang_pred == "und" for r in found if truth[r.doc_id] == "und")
+
+
+def test_rows_that_share_a_key_do_not_all_train(spark):
+    # Made-up rows: most have no key or the same one.
+    rows = [(None if i % 2 else 7, f"text {i}", "en") for i in range(3_000)] + [(i, f"texte {i}", "fr") for i in range(300)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    chosen = training_texts(known, {"en": 3_000, "fr": 300}, 40)
+    found = {r.lang: r["count"] for r in chosen.groupBy("lang").count().collect()}
+    assert found["fr"] == 40 and found.get("en", 0) <= 40
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    seen = []
+    fit = RuleEnsemble.fit
+    try:
+        RuleEnsemble.fit = lambda table, marks, names: seen.append(len(table)) or fit(table, marks, names)
+        fit_quality(known, labels)
+    finally:
+        RuleEnsemble.fit = fit
+    assert 0 < seen[0] <= 20
