@@ -3,7 +3,9 @@
 The log is a Parquet file or folder whose records have a ``log_partition`` and a
 ``log_offset``. Each micro-batch takes the next records of every partition by
 offset, wherever they lie in the files, so a log in one file still arrives in
-several batches. The stream's offset is the next ``log_offset`` of each partition.
+several batches. The first batch is small, and batches grow with the offsets
+reached, so a long log takes few of them. The stream's offset is the next
+``log_offset`` of each partition.
 """
 
 from __future__ import annotations
@@ -21,7 +23,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 KEY = ["log_partition", "log_offset"]
-MAX_RECORDS = 100_000
+MAX_RECORDS = 1_000_000
+FIRST_RECORDS = 500
+# Row groups with a wider range of partition numbers are always looked into.
+PARTITIONS = 1_000
+# A task reads at least so many offsets of a partition, and a batch has at most so many tasks for one partition.
+TASK_OFFSETS, TASKS = 50_000, 16
 
 
 class OffsetRange(InputPartition):
@@ -61,7 +68,12 @@ class OrderedLogReader(DataSourceStreamReader):
         return self.planned
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        return [OffsetRange(int(p), start.get(p, 0), to) for p, to in end.items() if start.get(p, 0) < to]
+        ranges = []
+        for p, to in end.items():
+            first = start.get(p, 0)
+            step = max(TASK_OFFSETS, -(-(to - first) // TASKS))
+            ranges += [OffsetRange(int(p), at, min(at + step, to)) for at in range(first, to, step)]
+        return ranges
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         where = ((ds.field("log_partition") == partition.log_partition) & (ds.field("log_offset") >= partition.start)
@@ -94,24 +106,31 @@ class OrderedLogReader(DataSourceStreamReader):
 
     def _next_offsets(self, position: dict[str, int]) -> dict[str, int]:
         """Where each partition stands after its share of the next batch. Gaps between offsets don't matter."""
-        def low(group: tuple) -> int:
-            return group[0].get("log_offset", {"min": 0})["min"]
-
-        def may_hold(group: tuple) -> bool:
-            return group[0].get("log_offset", {"max": np.inf})["max"] >= min(position.values(), default=0)
-
+        most = min(self.max_records, max(FIRST_RECORDS, sum(position.values())))
         following: dict[int, np.ndarray] = {}
-        for group in sorted(filter(may_hold, self._row_groups()), key=low):
-            full = [found[-1] for found in following.values() if len(found) >= self.max_records]
-            if following and len(full) == len(following) and low(group) > max(full) and len(following) >= len(position):
-                break
+
+        def bounds(group: tuple, column: str) -> tuple[float, float]:
+            of = group[0].get(column, {"min": -np.inf, "max": np.inf})
+            return of["min"], of["max"]
+
+        def may_add(group: tuple) -> bool:
+            """Whether the rows can hold one of the next records of any partition."""
+            (low, high), (first, last) = bounds(group, "log_offset"), bounds(group, "log_partition")
+            if last - first >= PARTITIONS:
+                return True
+            return any(high >= position.get(str(p), 0) and (len(following.get(p, [])) < most or low <= following[p][-1])
+                       for p in range(first, last + 1))
+
+        for group in sorted(self._row_groups(), key=lambda group: bounds(group, "log_offset")[0]):
+            if not may_add(group):
+                continue
             keys = group[1].to_table(columns=KEY)
             partitions, offsets = (keys[c].to_numpy() for c in KEY)
             for p in np.unique(partitions):
                 own = offsets[(partitions == p) & (offsets >= position.get(str(p), 0))]
                 found = np.union1d(following.get(int(p), np.empty(0, "i8")), own)
-                following[int(p)] = found[:self.max_records]
-        share = max(1, self.max_records // max(1, sum(len(found) > 0 for found in following.values())))
+                following[int(p)] = found[:most]
+        share = max(1, most // max(1, sum(len(found) > 0 for found in following.values())))
         return position | {str(p): int(found[:share][-1]) + 1 for p, found in following.items() if len(found)}
 
 

@@ -14,7 +14,7 @@ from clickpulse.functions.timecols import as_timestamp
 from clickpulse.schemas import EVENT_LOG, HOPPING_5M_1M, SLIDING_LABEL, TUMBLING_5M
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sources.ordered_log import read_ordered_log
+from clickpulse.sources.ordered_log import MAX_RECORDS, read_ordered_log
 from clickpulse.sources.tables import read_table, table_path
 from clickpulse.streaming import branches
 from clickpulse.streaming.sources import read_stream
@@ -82,11 +82,12 @@ def metric_update_stream(spark: SparkSession, base_dir: str, run_id: str | None
     return spark.read.parquet(f"{root}/updates")
 
 
-def stream_event_log(spark: SparkSession, base_dir: str, run_id: str | None = None, max_records: int = 500) -> DataFrame:
+def stream_event_log(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                     max_records: int = MAX_RECORDS) -> DataFrame:
     """The raw event topic as a stream delivers it, with the micro-batch of each record.
 
     Records come in offset order within each partition, at most ``max_records`` in
-    a batch. With the same ``run_id`` a later run goes on where this one stopped.
+    a batch; the first batches are smaller. With the same ``run_id`` a later run goes on where this one stopped.
     """
     root = job_dir(spark, "stream_event_log", run_id)
     log = read_ordered_log(spark, table_path(base_dir, "event_log"), EVENT_LOG, f"{root}/checkpoint", max_records)

@@ -43,3 +43,12 @@ def test_the_stream_equals_the_stored_log(spark, data_root):
     read = stream_event_log(spark, base, max_records=100)
     assert read.select("batch_id").distinct().count() > 1
     assert sorted(map(tuple, read.select(COLUMNS).collect()), key=str) == sorted(map(tuple, stored.select(COLUMNS).collect()), key=str)
+
+
+def test_a_long_log_comes_in_few_batches(spark, tmp_path):
+    keys = [(p, o) for o in range(5_000) for p in (0, 1)]
+    _append(spark, str(tmp_path), keys)
+    rows = stream_event_log(spark, str(tmp_path)).collect()
+    assert sorted((r.log_partition, r.log_offset) for r in rows) == sorted(keys)
+    assert 2 <= len({r.batch_id for r in rows}) <= 8
+    _check_order(rows)
