@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickpulse.llm.anomaly_forest import document_rules, rule_counts
+from clickpulse.llm.anomaly_forest import IsolationForest, _good_by_leaf, document_rules, fit_forest, rule_counts
 from clickpulse.llm.html_wrappers import _same, extract_articles, page_tree, page_wrapper
 from clickpulse.llm.language_id import ByteNetwork, document_languages, training_texts
 from clickpulse.llm.rule_ensemble import RuleEnsemble, document_quality, drop_low_quality, fit_quality
@@ -135,6 +135,16 @@ def test_quality_score_and_rules(spark, tmp_path):
     assert {r.doc_id: (r.n_words, r.kept) for r in rules if r.doc_id in (900, 901)} == {900: (0, False), 901: (0, False)}
 
 
+def test_the_forest_learns_from_all_labelled_texts(spark):
+    # Made-up statistics: every hundredth text is odd, and marked bad.
+    rows = [(i, False, [5.0 + i % 7 / 10, 2.0, 0.1, 0.0, 0.0] if i % 100 else [9.0, 0.1, 0.9, 0.9, 0.9]) for i in range(12_000)]
+    facts = spark.createDataFrame(rows, "doc_id long, base_failed boolean, features array<double>")
+    forest, limit = fit_forest(facts, facts.select("doc_id", (F.col("doc_id") % 100 > 0).cast("int").alias("quality")))
+    depth = forest.depth(np.array([r[2] for r in rows]))
+    assert all((d >= limit) == (i % 100 > 0) for i, d in enumerate(depth))
+    assert isinstance(forest, IsolationForest) and (_good_by_leaf(facts, forest).sum(axis=1) == 12_000).all()
+
+
 def test_rule_counts_of_odd_texts():
     assert rule_counts(None) == rule_counts("") == (0, 0, 0, 0, 0)
     assert rule_counts("a b c\n \na b c\n\n#é*\n#é*") == (8, 12, 4, 2, 6)
