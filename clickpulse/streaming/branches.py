@@ -15,7 +15,7 @@ from clickpulse.plans.jobs import write_metric_batch
 from clickpulse.schemas import GRACE_SECONDS, SESSION_GAP_SECONDS, WINDOW_SECONDS
 from clickpulse.sinks import records as sink
 from clickpulse.sinks.store import MetricStore
-from clickpulse.sinks.tables import latest_rows, overwrite_partitions, read_batches, touched_partitions, write_batch
+from clickpulse.sinks.tables import latest_rows, overwrite_partitions, path_exists, read_batches, touched_partitions, write_batch
 from clickpulse.sources import requests as req
 from clickpulse.streaming.stateful import DEDUP_OUTPUT, DEDUP_STATE, first_reads
 
@@ -240,8 +240,12 @@ def start_sliding_branch(spark: SparkSession, events: DataFrame, store: MetricSt
     def write(batch: DataFrame, batch_id: int) -> None:
         added = product_windows.moments(batch).groupBy("product_id", "t").agg(*[F.sum(c).alias(c) for c in "cap"]).persist()
         try:
-            write_batch(added.withColumn("hour", floor_div(F.col("t"), HOUR_MS)), counts_path, batch_id, partition_cols=("hour",))
-            changed = changed_sliding_windows(spark, added, counts_path, window_type)
+            # Without earlier counts, the windows come from the added rows alone.
+            earlier = path_exists(spark, counts_path)
+            by_hour = added.withColumn("hour", floor_div(F.col("t"), HOUR_MS)).repartition("hour")  # one file an hour
+            write_batch(by_hour, counts_path, batch_id, partition_cols=("hour",))
+            changed = (changed_sliding_windows(spark, added, counts_path, window_type) if earlier
+                       else product_windows.sliding_windows_of(added, window_type=window_type))
             write_metric_batch(spark, store, changed, None, batch_id, window_type)
         finally:
             added.unpersist()
