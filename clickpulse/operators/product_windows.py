@@ -80,6 +80,14 @@ def tumbling_windows(events: DataFrame, size_seconds: int = WINDOW_SECONDS, incl
     return metric_rows(grouped, window_type, size_seconds)
 
 
+def tumbling_windows_of(counts: DataFrame, size_seconds: int = WINDOW_SECONDS, window_type: str = TUMBLING_5M) -> DataFrame:
+    """The windows of ``tumbling_windows``, without exits, from rows (product_id, t, c, a, p), see ``moments``."""
+    grouped = counts.groupBy("product_id", floor_time(F.timestamp_millis("t"), size_seconds).alias("window_start")).agg(
+        F.sum("c").alias("click_count"), F.sum("a").alias("cart_count"), F.sum("p").alias("purchase_count"),
+        F.lit(0).cast("long").alias("exit_count"))
+    return metric_rows(grouped, window_type, size_seconds)
+
+
 def category_conversion_rates(events: DataFrame, size_seconds: int = WINDOW_SECONDS,
                               time_col: str = "event_time") -> DataFrame:
     """Clicks, purchases and purchases per click for each category in windows [start, start + size).

@@ -10,9 +10,9 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from clickpulse.functions.timecols import add_seconds, ts_lit, utc_date
+from clickpulse.functions.timecols import ts_lit, utc_date
 from clickpulse.operators import product_windows, sessions
-from clickpulse.operators.records import LOG_POSITION, is_product_event
+from clickpulse.operators.records import LOG_POSITION, product_events
 from clickpulse.schemas import HOPPING_5M_1M, SLIDING_LABEL, TUMBLING_5M
 from clickpulse.session import job_dir
 from clickpulse.sinks.store import MetricStore
@@ -99,19 +99,31 @@ def write_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Backfill.
 
+def event_moments(events: DataFrame) -> DataFrame:
+    """Clicks, carts and purchases per product and millisecond (t), each log record counted once."""
+    rows = product_events(events, columns=(*LOG_POSITION, "product_id", "event_type", "event_time"))
+    return product_windows.moments(rows).groupBy("product_id", "t").agg(*[F.sum(c).alias(c) for c in "cap"])
+
+
 def day_windows(events: DataFrame, day: dt.date, size_seconds: int = 300) -> DataFrame:
-    """Tumbling and sliding product rows whose window starts on one UTC day.
+    """Tumbling and sliding product rows whose window starts on one UTC day."""
+    return day_windows_of(event_moments(events), day, size_seconds)
+
+
+def day_windows_of(counts: DataFrame, day: dt.date, size_seconds: int = 300) -> DataFrame:
+    """The rows of ``day_windows`` from the counts of ``event_moments``.
 
-    Only the events that can fall in those windows are read: the day itself,
+    Only the counts that can fall in those windows are read: the day itself,
     plus one window length and a millisecond on either side, so windows that
     straddle midnight are computed once, with all their events.
     """
     start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     end = start + dt.timedelta(days=1)
-    t = F.col("event_time")
-    near = events.where((t >= add_seconds(ts_lit(start), -size_seconds - 0.001))
-                        & (t < add_seconds(ts_lit(end), size_seconds + 0.001)))
-    rows = product_windows.tumbling_windows(near, size_seconds).unionByName(product_windows.sliding_windows(near, size_seconds))
+    first, last = (int(at.timestamp()) * 1000 for at in (start, end))
+    reach = size_seconds * 1000 + 1
+    near = counts.where((F.col("t") >= first - reach) & (F.col("t") < last + reach))
+    rows = product_windows.tumbling_windows_of(near, size_seconds).unionByName(
+        product_windows.sliding_windows_of(near, size_seconds))
     return rows.where((F.col("window_start") >= ts_lit(start)) & (F.col("window_start") < ts_lit(end)))
 
 
@@ -122,26 +134,28 @@ def _finished_days(spark: SparkSession, manifest: str) -> set[dt.date]:
 
 
 def _by_day(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
-    rows = events.where(is_product_event()).select(*LOG_POSITION, "product_id", "event_type", "event_time",
-                                                   utc_date("event_time").alias("event_date"))
-    # Rebalancing gives each day few files and splits the large ones.
-    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """The counts of ``event_moments``, stored by UTC day."""
+    counts = event_moments(events).withColumn("event_date", utc_date(F.timestamp_millis("t")))
+    # Rebalancing gives each day few files and splits the large ones. In order of
+    # time, the days next to it read little more than their own counts.
+    (counts.hint("rebalance", "event_date").sortWithinPartitions("event_date", "t")
+     .write.partitionBy("event_date").parquet(path))
+    return spark.read.schema(counts.schema).parquet(path)
 
 
 def backfill_history(spark: SparkSession, events: DataFrame, store: MetricStore,
                      days: list[dt.date] | None = None) -> None:
     """Recompute product history from archived events one UTC day at a time.
 
-    The events that count are first stored by day, so that each day reads its own and
-    its neighbours' only. Each day's windows are written into history, and the day is then recorded in a manifest under the store;
+    The events that count are first counted and stored by day, so that each day reads its own and
+    its neighbours' edges only. Each day's windows are written into history, and the day is then recorded in a manifest under the store;
     a restarted backfill skips recorded days. Rerunning a day changes nothing,
     since merged values are absolute.
     """
     manifest = f"{store.root}/_backfill_days"
-    events = _by_day(spark, events, f"{store.root}/backfill_events/{uuid.uuid4().hex}")
+    counts = _by_day(spark, events, f"{store.root}/backfill_events/{uuid.uuid4().hex}")
     if days is None:
-        days = [r.day for r in events.select(F.col("event_date").alias("day")).distinct().orderBy("day").collect()]
+        days = [r.day for r in counts.select(F.col("event_date").alias("day")).distinct().orderBy("day").collect()]
         # A sliding window may start up to one window length before its first event.
         days = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
     done = _finished_days(spark, manifest)
@@ -149,7 +163,7 @@ def backfill_history(spark: SparkSession, events: DataFrame, store: MetricStore,
         if day in done:
             continue
         near = F.col("event_date").between(day - dt.timedelta(days=1), day + dt.timedelta(days=1))
-        store.merge_products(spark, day_windows(events.where(near), day))
+        store.merge_products(spark, day_windows_of(counts.where(near), day))
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(manifest)
 
 
