@@ -208,3 +208,12 @@ def test_sliding_stream_spreads_a_hot_product(spark, tmp_path):
     write_batch(late.withColumn("hour", F.expr("t div 3600000")), path, 1, partition_cols=("hour",))
     ends = {secs(r.window_end) for r in branches.changed_sliding_windows(spark, late, path, "HOPPING_1M").collect()}
     assert {90_000, 90_240, 90_300.001} <= ends and len(ends) < 25
+
+
+def test_sliding_stream_stores_one_file_an_hour(spark, tmp_path):
+    rows = [dict(event_type="CLICK", product_id=i, t=60 * i) for i in range(120)]
+    events_df(spark, rows).write.parquet(f"{tmp_path}/user_events.parquet")
+    store = MetricStore(f"{tmp_path}/store")
+    branches.start_sliding_branch(spark, read_stream(spark, str(tmp_path), "user_events"), store, "HOPPING_1M",
+                                  f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(list((tmp_path / "store/sliding_counts").rglob("*.parquet"))) == 2
