@@ -82,6 +82,14 @@ def test_backfill_matches_one_merge_and_resumes(spark, tmp_path):
     assert finished == set(days)
 
 
+def test_backfill_stores_each_moment_of_a_product_once(spark, tmp_path):
+    # Three clicks at one moment, one of them stored twice.
+    events = events_df(spark, [dict(event_type="CLICK", product_id=1, t=5, log_offset=o) for o in (1, 2, 3, 3)])
+    backfill_history(spark, events, MetricStore(str(tmp_path)))
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/backfill_events")
+    assert [(r.product_id, r.c) for r in stored.collect()] == [(1, 3)]
+
+
 def test_day_windows_keep_windows_that_cross_midnight_whole(spark):
     events = _events(spark)
     d1 = day_windows(events, dt.date(2024, 1, 1))
