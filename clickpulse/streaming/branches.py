@@ -28,6 +28,21 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(processingTime=processing_time or "1 second")
 
 
+def _start_for_new_rows(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a stream whose batches all hold new rows.
+
+    Spark otherwise adds a batch without rows, only to remove expired state. Here
+    the next rows do that. It suits streams that write nothing when state expires.
+    """
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def windowed_product_counts(events: DataFrame, window: str, slide: str | None = None,
                             grace_seconds: int = GRACE_SECONDS, time_col: str = "event_time") -> DataFrame:
     """Running per-product counters per event-time window of a stream.
@@ -152,7 +167,7 @@ def start_session_updates(spark: SparkSession, events: DataFrame, table_path: st
         write_batch(sessions.slice_totals(batch, gap_seconds, gap_seconds), table_path, batch_id)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return _start_for_new_rows(spark, _trigger(writer, available_now, processing_time))
 
 
 def start_update_log(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str, window_type: str,
@@ -251,7 +266,7 @@ def start_sliding_branch(spark: SparkSession, events: DataFrame, store: MetricSt
             added.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return _start_for_new_rows(spark, _trigger(writer, available_now, processing_time))
 
 
 def first_read_events(events: DataFrame, delay_seconds: int = 600, keep_late_first_reads: bool = True,

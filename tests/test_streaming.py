@@ -217,3 +217,22 @@ def test_sliding_stream_stores_one_file_an_hour(spark, tmp_path):
     branches.start_sliding_branch(spark, read_stream(spark, str(tmp_path), "user_events"), store, "HOPPING_1M",
                                   f"{tmp_path}/checkpoint").awaitTermination()
     assert len(list((tmp_path / "store/sliding_counts").rglob("*.parquet"))) == 2
+
+
+def test_sliding_stream_runs_no_batch_without_rows(spark, tmp_path):
+    folder, store = str(tmp_path / "tables"), MetricStore(str(tmp_path / "store"))
+    updated = []
+    for first in (0, 5):
+        _write_files(spark, folder, [[dict(event_type="CLICK", product_id=i, t=100 * i, log_offset=i) for i in range(first, first + 5)]])
+        query = branches.start_sliding_branch(spark, read_stream(spark, folder, "user_events"), store, "HOPPING_1M", str(tmp_path / "ckpt"))
+        query.awaitTermination()
+        updated += [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]]
+    assert updated == [5, 5]
+
+
+def test_live_sessions_run_no_batch_without_rows(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    _write_files(spark, folder, [[dict(session_id="s", t=0, log_offset=0), dict(session_id="s", t=5000, log_offset=1)]])
+    query = branches.start_session_updates(spark, read_stream(spark, folder, "user_events"), str(tmp_path / "live"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress] == [2]
