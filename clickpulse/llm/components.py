@@ -15,7 +15,9 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row (node, root) for each node of ``edges`` (u, v: long); root is its component's smallest node.
+    """One row (node, root) for each node of ``edges`` (u, v); root is its component's smallest node.
+
+    Nodes are of any type that has an order.
 
     Alternates two steps until nothing changes: each node hands its larger
     neighbours to its smallest one, then its smaller ones. Paths shrink to

@@ -41,8 +41,10 @@ LIST_PART = 4_096
 # Pairs of list members, and bytes of their parity marks, that a task looks at together.
 PAIRS_AT_ONCE = 1_000_000
 MARK_BYTES = 32_000_000
-# Likely partners are sought again after a round that found so many links.
+# A member of a list is compared with so many likely partners at first, and again after a pass that found so many links.
+PARTNERS = 8
 MANY_LINKS = 10_000
+ALL_PARTNERS = 1 << 62
 VOCABULARY = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -245,7 +247,7 @@ def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(ids, NEEDED_TEXTS), "id").dropDuplicates(["id"])
 
 
-def _promising(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+def _promising(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (u, v) that can be similar by their sizes and parity marks."""
 
     @F.pandas_udf("int")
@@ -253,12 +255,10 @@ def _promising(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
         return pd.Series([least_differences(np.frombuffer(a, "u1")[None], np.frombuffer(b, "u1")[None])[0]
                           for a, b in zip(left, right)], dtype="int32")
 
-    pairs = pairs.distinct().checkpoint()
-    marks = _of_pairs(keys.where("keys.mark is not null").select("id", "keys.size", "keys.mark"), pairs)
     left, right = (marks.select(F.col("id").alias(side), F.struct("size", "mark").alias(f"of_{side}")) for side in "uv")
     sizes = F.col("of_u.size") + F.col("of_v.size")
     most_shared = F.floor((sizes - difference("of_u.mark", "of_v.mark")) / 2)
-    return (pairs.join(left, "u").join(right, "v")
+    return (pairs.distinct().join(left, "u").join(right, "v")
             .where(_similar(percent, most_shared, F.col("of_u.size"), F.col("of_v.size"))).select("u", "v").checkpoint())
 
 
@@ -277,14 +277,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             .select("u", "v").checkpoint())
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """(id, root) for all texts in ``links`` (u, v): texts that links connect have the same root number."""
-    nodes = (links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
-             .select("id", F.monotonically_increasing_id().alias("node")).checkpoint())
-    edges = (links.join(nodes.select(F.col("id").alias("u"), F.col("node").alias("left")), "u")
-             .join(nodes.select(F.col("id").alias("v"), F.col("node").alias("right")), "v")
-             .select(F.col("left").alias("u"), F.col("right").alias("v")))
-    return connected_components(edges).join(nodes, "node").select("id", "root").checkpoint()
+def _connected(links: DataFrame) -> DataFrame:
+    """(id, root) for all texts in ``links`` (u, v): texts that links connect have the same root."""
+    return connected_components(links.distinct().checkpoint()).withColumnRenamed("node", "id").checkpoint()
 
 
 class Marks:
@@ -310,14 +305,15 @@ class Marks:
         return 100 * shared / (both - shared)
 
 
-def _list_pairs(members: pd.DataFrame, percent: int, all_pairs: bool) -> Iterator[pd.DataFrame]:
+def _list_pairs(members: pd.DataFrame, percent: int, partners: int) -> Iterator[pd.DataFrame]:
     """Pairs within whole parts of lists that can be similar and are not connected yet.
 
-    Rows that ask are compared with the rows of their part that answer. Unless
-    ``all_pairs`` is set, each of those who ask gets its likeliest partner alone.
+    Rows that ask are compared with the rows of their part that answer. Each of
+    them gets its likeliest ``partners``; ``more`` is set if it has others.
     """
     members = members.sort_values(["part", "asks", "a", "b"], ignore_index=True)
-    part, size, place, root, a, b = (members[c].to_numpy() for c in ("part", "size", "place", "root", "a", "b"))
+    part, size, place, a, b, root_a, root_b = (
+        members[c].to_numpy() for c in ("part", "size", "place", "a", "b", "root_a", "root_b"))
     asks, outer, marks = members["asks"].to_numpy(), members["outer"].to_numpy(), Marks(members["mark"].to_numpy(), size)
     first = np.searchsorted(part, part)
     asking = np.flatnonzero(asks)
@@ -327,22 +323,22 @@ def _list_pairs(members: pd.DataFrame, percent: int, all_pairs: bool) -> Iterato
         left = np.repeat(asking[rows], answers[rows])
         right = first[left] + np.arange(len(left)) - np.repeat(done[rows] - done[rows[:1]], answers[rows])
         most = np.minimum(size[left] - place[left], size[right] - place[right])
-        keep = (((a[left] != a[right]) | (b[left] != b[right])) & ((root[left] != root[right]) | (root[left] < 0))
-                & (100 * most >= percent * (size[left] + size[right] - most)))
-        if all_pairs:
-            # Where both ask, one of the two questions is enough.
-            keep &= ~outer[right] | (a[left] < a[right]) | ((a[left] == a[right]) & (b[left] < b[right]))
+        # Where both ask, one of the two questions is enough.
+        keep = (((root_a[left] != root_a[right]) | (root_b[left] != root_b[right]))
+                & (100 * most >= percent * (size[left] + size[right] - most))
+                & (~outer[right] | (a[left] < a[right]) | ((a[left] == a[right]) & (b[left] < b[right]))))
         left, right = left[keep], right[keep]
         similarity = marks.most_similar(left, right)
-        keep = similarity >= percent
-        if not all_pairs:
-            best = np.lexsort((-similarity, left))
-            keep[best[1:]] &= left[best[1:]] != left[best[:-1]]
+        likely = np.flatnonzero(similarity >= percent)
+        likely = likely[np.lexsort((-similarity[likely], left[likely]))]
+        left, right = left[likely], right[likely]
+        start, end = np.searchsorted(left, left), np.searchsorted(left, left, "right")
+        keep, more = np.arange(len(left)) - start < partners, end - start > partners
         left, right = left[keep], right[keep]
-        yield pd.DataFrame({"ua": a[left], "ub": b[left], "va": a[right], "vb": b[right]})
+        yield pd.DataFrame({"ua": a[left], "ub": b[left], "va": a[right], "vb": b[right], "more": more[keep]})
 
 
-def _open_pairs(batches: Iterator[pd.DataFrame], percent: int, all_pairs: bool) -> Iterator[pd.DataFrame]:
+def _open_pairs(batches: Iterator[pd.DataFrame], percent: int, partners: int) -> Iterator[pd.DataFrame]:
     """Pairs of rows sorted by part; the last part of a batch waits for the next batch."""
     held = None
     for batch in batches:
@@ -352,29 +348,27 @@ def _open_pairs(batches: Iterator[pd.DataFrame], percent: int, all_pairs: bool)
         last = batch["part"] == batch["part"].iloc[-1]
         held = batch[last]
         if not last.all():
-            yield from _list_pairs(batch[~last], percent, all_pairs)
+            yield from _list_pairs(batch[~last], percent, partners)
     if held is not None:
-        yield from _list_pairs(held, percent, all_pairs)
+        yield from _list_pairs(held, percent, partners)
 
 
-def _unconnected(lists: DataFrame, groups: DataFrame, keys: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
+def _unconnected(lists: DataFrame, groups: DataFrame, marks: DataFrame, percent: int, partners: int) -> DataFrame:
     """The distinct pairs (u, v) that share a list, are not connected by ``groups`` and can be similar.
 
-    Unless ``all_pairs`` is set, each list gives at most one for each of its members.
+    A list gives up to ``partners`` pairs for each of its members and part;
+    ``more`` is set on pairs of members for which it has others.
 
     In each list, members outside its largest group ask all members. A long list
     is dealt in parts, each with up to LIST_PART of those who ask and who answer.
     """
     members = (lists.where("own.id <> first.id").select("shingle", "own.*").join(groups, "id", "left")
-               .withColumn("root", F.coalesce("root", F.lit(-1))))
-    count = members.groupBy("shingle", "root").count()
-    counts = count.groupBy("shingle").agg(
-        F.sum("count").alias("all"), F.max(F.when(F.col("root") >= 0, F.struct("count", "root"))).alias("largest"))
-    counts = counts.withColumn("asking", F.col("all") - F.coalesce("largest.count", F.lit(0))).where("all > 1 and asking > 0")
-    members = members.join(counts, "shingle").withColumn("asks", ~F.col("root").eqNullSafe(F.col("largest.root")))
-    marks = keys.where("keys.mark is not null").select("id", "keys.mark")
-    needed = broadcast_if_small(members.select("id").distinct(), NEEDED_TEXTS)
-    members = members.join(marks.join(needed, "id", "left_semi").dropDuplicates(["id"]), "id")
+               .withColumn("root", F.coalesce("root", "id")))
+    counts = members.groupBy("shingle", "root").count().groupBy("shingle").agg(
+        F.sum("count").alias("all"), F.max(F.struct("count", "root")).alias("largest"))
+    counts = counts.withColumn("asking", F.col("all") - F.col("largest.count")).where("asking > 0")
+    members = (members.join(counts, "shingle").withColumn("outer", F.col("root") != F.col("largest.root"))
+               .join(marks.select("id", "mark"), "id"))
 
     def parts(total: str) -> Column:
         return F.floor((F.col(total) - 1) / LIST_PART).cast("int")
@@ -382,36 +376,46 @@ def _unconnected(lists: DataFrame, groups: DataFrame, keys: DataFrame, percent:
     def dealt(total: str) -> Column:
         return F.pmod(F.xxhash64("id"), parts(total) + 1).cast("int")
 
-    columns = ["id.*", "size", "place", "root", "mark", "asks", "outer"]
-    members = members.withColumnRenamed("asks", "outer")
-    asking = members.where("outer").withColumns({"asks": F.lit(True), "row": dealt("asking")}).withColumn(
-        "column", F.explode(F.sequence(F.lit(0), parts("all"))))
-    answering = members.withColumns({"asks": F.lit(False), "column": dealt("all")}).withColumn(
-        "row", F.explode(F.sequence(F.lit(0), parts("asking"))))
-    both = asking.unionByName(answering).select(F.xxhash64("shingle", "row", "column").alias("part"), *columns)
-    pairs = both.repartition("part").sortWithinPartitions("part").mapInPandas(
-        lambda batches: _open_pairs(batches, percent, all_pairs), "ua long, ub long, va long, vb long")
+    def place(asks: bool, row: Column, column: Column) -> Column:
+        return F.struct(F.lit(asks).alias("asks"), F.xxhash64("shingle", row, column).alias("part"))
+
+    asking = F.transform(F.sequence(F.lit(0), parts("all")), lambda column: place(True, dealt("asking"), column))
+    answering = F.transform(F.sequence(F.lit(0), parts("asking")), lambda row: place(False, row, dealt("all")))
+    dealt_out = members.select(
+        "id.*", "size", "place", F.col("root.a").alias("root_a"), F.col("root.b").alias("root_b"), "mark", "outer",
+        F.explode(F.when(F.col("outer"), F.concat(asking, answering)).otherwise(answering)).alias("to")).select("*", "to.*").drop("to")
+    pairs = dealt_out.repartition("part").sortWithinPartitions("part").mapInPandas(
+        lambda batches: _open_pairs(batches, percent, partners), "ua long, ub long, va long, vb long, more boolean")
     u, v = (F.struct(F.col(f"{side}a").alias("a"), F.col(f"{side}b").alias("b")) for side in "uv")
-    return pairs.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v")).distinct().checkpoint()
+    return (pairs.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v"), "more")
+            .groupBy("u", "v").agg(F.max("more").alias("more")).checkpoint())
 
 
-def _heavy_links(lists: DataFrame, keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between sets that meet in inverted lists, as far as they are needed to connect all similar sets.
+def _groups(keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, root) for all texts with a similar one: texts that links between similar sets connect have the same root.
 
-    At first the members of a list are compared with its smallest one alone.
-    Then each member gets the likeliest partner that it is not connected with,
-    as long as that finds many links. Both join the near copies of a large group
-    without forming its pairs. At last each list compares all of its members
-    that are still not connected.
+    At first the members of an inverted list are compared with its smallest one
+    alone. Then each member is compared with its likeliest partners that it is
+    not connected with, as long as that finds many links. Both join the near
+    copies of a large group without forming its pairs. If partners were left
+    out, each list at last compares all of its members that are not connected.
     """
+    lists = _lists(keys).checkpoint()
+    marks = keys.where("keys.mark is not null").select("id", "keys.size", "keys.mark").dropDuplicates(["id"]).checkpoint()
     stars = lists.where(_may_be_similar(percent, "own", "first")).select(F.col("first.id").alias("u"), F.col("own.id").alias("v"))
-    links = _compared(_promising(stars, keys, percent), texts, words, percent)
-    found = MANY_LINKS
-    while found >= MANY_LINKS:
-        more = _compared(_unconnected(lists, _groups(links), keys, percent, False), texts, words, percent)
-        found, links = more.count(), links.union(more)
-    rest = _unconnected(lists, _groups(links), keys, percent, True)
-    return links.union(_compared(rest, texts, words, percent))
+    links = _compared(_promising(stars, marks, percent), texts, words, percent)
+    groups, partners, more = _connected(_light_links(keys, percent).union(links)), PARTNERS, True
+    while more:
+        pairs = _unconnected(lists, groups, marks, percent, partners)
+        found, more = pairs.agg(F.count("*"), F.max("more")).first()
+        if found:
+            links = _compared(pairs.select("u", "v"), texts, words, percent)
+            found = links.count()
+        if found:
+            groups = _connected(groups.select(F.col("id").alias("u"), F.col("root").alias("v")).union(links))
+        if found < MANY_LINKS:
+            partners = ALL_PARTNERS
+    return groups
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -427,10 +431,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         "id", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("again"), "text").alias("b")))
     limit, common, ranks = _order(texts, words, percent)
     keys = texts.select("key", "id", _keys_column(words, percent, limit, common, ranks).alias("keys")).checkpoint()
-    links = _light_links(keys, percent).union(_heavy_links(_lists(keys).checkpoint(), keys, texts, words, percent))
     rows = keys.select("key", "id", F.col("keys.size").alias("n_shingles"))
-    rows = rows.join(_groups(links.distinct().checkpoint()), "id", "left")
-    group = F.when(F.col("n_shingles") > 0, F.struct("root", F.when(F.col("root").isNull(), F.col("id")).alias("id")))
+    rows = rows.join(_groups(keys, texts, words, percent), "id", "left")
+    group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "id"))
     least = rows.where("n_shingles > 0").groupBy(group.alias("group")).agg(F.min("key").alias("least"))
     return rows.withColumn("group", group).join(least, "group", "left").select(
         F.col("key").alias(key), F.col("n_shingles").cast("long"), F.coalesce("least", "key").alias("component_id"))

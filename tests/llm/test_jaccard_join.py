@@ -78,6 +78,24 @@ def test_order_of_shingles_and_light_limit_do_not_change_groups(spark, monkeypat
     check(spark, made_up_rows(2))
 
 
+def test_members_left_out_at_first_are_compared_later(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PARTNERS", 1)
+    monkeypatch.setattr(jaccard_join, "MANY_LINKS", 3)
+    monkeypatch.setattr(jaccard_join, "light_limit", lambda sizes, percent: 0)
+    check(spark, made_up_rows(3))
+
+
+def test_few_jobs_for_a_small_table(spark):
+    # The plans and metrics of all jobs stay in the driver's memory.
+    docs = spark.createDataFrame(made_up_rows(1), "doc_id long, text string").localCheckpoint()
+    spark.sparkContext.setJobGroup("few jobs", "groups of a small table")
+    try:
+        similar_groups(docs).collect()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few jobs")) <= 160
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_light_limit_follows_cost():
     # Up to 13 shingles a set has about one subset for each shingle; beyond, their number jumps.
     assert 10 <= light_limit(Counter({10: 5, 13: 5, 14: 5, 200: 1}), 85) <= 13
