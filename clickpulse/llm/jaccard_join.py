@@ -222,8 +222,9 @@ def _lists(keys: DataFrame) -> DataFrame:
                     for part in (entries.where("place < rare"), entries.where("place >= rare")))
     member = F.struct("spot", "a", "b")
     within = Window.partitionBy("shingle")
-    rare = rare.withColumns({"first": F.min(member).over(within), "last": F.max(member).over(within)})
-    ends = common.groupBy("shingle").agg(F.min(member).alias("first"), F.max(member).alias("last"))
+    rare = rare.withColumns({"first": F.min(member).over(within), "last": F.max(member).over(within),
+                             "entries": F.count("*").over(within)})
+    ends = common.groupBy("shingle").agg(F.min(member).alias("first"), F.max(member).alias("last"), F.count("*").alias("entries"))
     met = rare.union(common.join(F.broadcast(ends), "shingle")).where("first.a <> last.a or first.b <> last.b")
 
     def unpacked(spot: str, a: str, b: str) -> Column:
@@ -231,7 +232,7 @@ def _lists(keys: DataFrame) -> DataFrame:
                         F.col(spot).bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("place"))
 
     return met.select("shingle", unpacked("spot", "a", "b").alias("own"),
-                      unpacked("first.spot", "first.a", "first.b").alias("first")).distinct()
+                      unpacked("first.spot", "first.a", "first.b").alias("first"), "entries").distinct()
 
 
 def _may_be_similar(percent: int, left: str, right: str) -> Column:
@@ -362,7 +363,8 @@ def _unconnected(lists: DataFrame, groups: DataFrame, marks: DataFrame, percent:
     In each list, members outside its largest group ask all members. A long list
     is dealt in parts, each with up to LIST_PART of those who ask and who answer.
     """
-    members = (lists.where("own.id <> first.id").select("shingle", "own.*").join(groups, "id", "left")
+    # The first member has been compared with all others, so a list of two has nothing left to compare.
+    members = (lists.where("own.id <> first.id and entries > 2").select("shingle", "own.*").join(groups, "id", "left")
                .withColumn("root", F.coalesce("root", "id")))
     counts = members.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.sum("count").alias("all"), F.max(F.struct("count", "root")).alias("largest"))
