@@ -313,8 +313,8 @@ def _list_pairs(members: pd.DataFrame, percent: int, partners: int) -> Iterator[
     them gets its likeliest ``partners``; ``more`` is set if it has others.
     """
     members = members.sort_values(["part", "asks", "a", "b"], ignore_index=True)
-    part, size, place, a, b, root_a, root_b = (
-        members[c].to_numpy() for c in ("part", "size", "place", "a", "b", "root_a", "root_b"))
+    part, shingle, size, place, a, b, root_a, root_b = (
+        members[c].to_numpy() for c in ("part", "shingle", "size", "place", "a", "b", "root_a", "root_b"))
     asks, outer, marks = members["asks"].to_numpy(), members["outer"].to_numpy(), Marks(members["mark"].to_numpy(), size)
     first = np.searchsorted(part, part)
     asking = np.flatnonzero(asks)
@@ -336,7 +336,7 @@ def _list_pairs(members: pd.DataFrame, percent: int, partners: int) -> Iterator[
         start, end = np.searchsorted(left, left), np.searchsorted(left, left, "right")
         keep, more = np.arange(len(left)) - start < partners, end - start > partners
         left, right = left[keep], right[keep]
-        yield pd.DataFrame({"ua": a[left], "ub": b[left], "va": a[right], "vb": b[right], "more": more[keep]})
+        yield pd.DataFrame({"ua": a[left], "ub": b[left], "va": a[right], "vb": b[right], "shingle": shingle[left], "more": more[keep]})
 
 
 def _open_pairs(batches: Iterator[pd.DataFrame], percent: int, partners: int) -> Iterator[pd.DataFrame]:
@@ -357,15 +357,13 @@ def _open_pairs(batches: Iterator[pd.DataFrame], percent: int, partners: int) ->
 def _unconnected(lists: DataFrame, groups: DataFrame, marks: DataFrame, percent: int, partners: int) -> DataFrame:
     """The distinct pairs (u, v) that share a list, are not connected by ``groups`` and can be similar.
 
-    A list gives up to ``partners`` pairs for each of its members and part;
-    ``more`` is set on pairs of members for which it has others.
+    A list gives up to ``partners`` pairs for each of its members and part.
+    ``unfinished`` holds the lists that have others for a member of the pair.
 
     In each list, members outside its largest group ask all members. A long list
     is dealt in parts, each with up to LIST_PART of those who ask and who answer.
     """
-    # The first member has been compared with all others, so a list of two has nothing left to compare.
-    members = (lists.where("own.id <> first.id and entries > 2").select("shingle", "own.*").join(groups, "id", "left")
-               .withColumn("root", F.coalesce("root", "id")))
+    members = lists.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
     counts = members.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.sum("count").alias("all"), F.max(F.struct("count", "root")).alias("largest"))
     counts = counts.withColumn("asking", F.col("all") - F.col("largest.count")).where("asking > 0")
@@ -384,13 +382,13 @@ def _unconnected(lists: DataFrame, groups: DataFrame, marks: DataFrame, percent:
     asking = F.transform(F.sequence(F.lit(0), parts("all")), lambda column: place(True, dealt("asking"), column))
     answering = F.transform(F.sequence(F.lit(0), parts("asking")), lambda row: place(False, row, dealt("all")))
     dealt_out = members.select(
-        "id.*", "size", "place", F.col("root.a").alias("root_a"), F.col("root.b").alias("root_b"), "mark", "outer",
+        "shingle", "id.*", "size", "place", F.col("root.a").alias("root_a"), F.col("root.b").alias("root_b"), "mark", "outer",
         F.explode(F.when(F.col("outer"), F.concat(asking, answering)).otherwise(answering)).alias("to")).select("*", "to.*").drop("to")
     pairs = dealt_out.repartition("part").sortWithinPartitions("part").mapInPandas(
-        lambda batches: _open_pairs(batches, percent, partners), "ua long, ub long, va long, vb long, more boolean")
+        lambda batches: _open_pairs(batches, percent, partners), "ua long, ub long, va long, vb long, shingle long, more boolean")
     u, v = (F.struct(F.col(f"{side}a").alias("a"), F.col(f"{side}b").alias("b")) for side in "uv")
-    return (pairs.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v"), "more")
-            .groupBy("u", "v").agg(F.max("more").alias("more")).checkpoint())
+    return (pairs.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v"), F.when(F.col("more"), F.col("shingle")).alias("unfinished"))
+            .groupBy("u", "v").agg(F.collect_set("unfinished").alias("unfinished")).checkpoint())
 
 
 def _groups(keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -399,17 +397,20 @@ def _groups(keys: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     At first the members of an inverted list are compared with its smallest one
     alone. Then each member is compared with its likeliest partners that it is
     not connected with, as long as that finds many links. Both join the near
-    copies of a large group without forming its pairs. If partners were left
-    out, each list at last compares all of its members that are not connected.
+    copies of a large group without forming its pairs. Lists that left partners
+    out at last compare all of their members that are not connected; the others
+    have compared every pair, so no later pass reads them.
     """
     lists = _lists(keys).checkpoint()
     marks = keys.where("keys.mark is not null").select("id", "keys.size", "keys.mark").dropDuplicates(["id"]).checkpoint()
     stars = lists.where(_may_be_similar(percent, "own", "first")).select(F.col("first.id").alias("u"), F.col("own.id").alias("v"))
     links = _compared(_promising(stars, marks, percent), texts, words, percent)
     groups, partners, more = _connected(_light_links(keys, percent).union(links)), PARTNERS, True
+    # The first member has been compared with all others, so a list of two has nothing left to compare.
+    lists = lists.where("own.id <> first.id and entries > 2").select("shingle", "own.*")
     while more:
         pairs = _unconnected(lists, groups, marks, percent, partners)
-        found, more = pairs.agg(F.count("*"), F.max("more")).first()
+        found, more = pairs.agg(F.count("*"), F.max(F.size("unfinished") > 0)).first()
         if found:
             links = _compared(pairs.select("u", "v"), texts, words, percent)
             found = links.count()
@@ -417,6 +418,9 @@ def _groups(keys: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
             groups = _connected(groups.select(F.col("id").alias("u"), F.col("root").alias("v")).union(links))
         if found < MANY_LINKS:
             partners = ALL_PARTNERS
+        if more:
+            unfinished = pairs.select(F.explode("unfinished").alias("shingle")).distinct()
+            lists = lists.join(broadcast_if_small(unfinished), "shingle", "left_semi").checkpoint()
     return groups
 
 

@@ -85,6 +85,20 @@ def test_members_left_out_at_first_are_compared_later(spark, monkeypatch):
     check(spark, made_up_rows(3))
 
 
+def test_later_passes_read_only_lists_that_left_members_out(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PARTNERS", 2)
+    monkeypatch.setattr(jaccard_join, "light_limit", lambda sizes, percent: 0)
+    members, of = [], jaccard_join._unconnected
+
+    def counted(lists, *others):
+        members.append(lists.count())
+        return of(lists, *others)
+
+    monkeypatch.setattr(jaccard_join, "_unconnected", counted)
+    check(spark, made_up_rows(4))
+    assert len(members) > 1 and members[1] < members[0] / 2
+
+
 def test_few_jobs_for_a_small_table(spark):
     # The plans and metrics of all jobs stay in the driver's memory.
     docs = spark.createDataFrame(made_up_rows(1), "doc_id long, text string").localCheckpoint()
