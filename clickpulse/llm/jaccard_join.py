@@ -309,16 +309,17 @@ class Marks:
 def _list_pairs(members: pd.DataFrame, percent: int, partners: int) -> Iterator[pd.DataFrame]:
     """Pairs within whole parts of lists that can be similar and are not connected yet.
 
-    Rows that ask are compared with the rows of their part that answer. Each of
-    them gets its likeliest ``partners``; ``more`` is set if it has others.
+    Rows that ask are compared with the rows of their part that answer; a row
+    can do both. Each that asks gets its likeliest ``partners``; ``more`` is set
+    if it has others.
     """
-    members = members.sort_values(["part", "asks", "a", "b"], ignore_index=True)
+    # In each part those that only answer come first and those that only ask last.
+    members = members.sort_values(["part", "asks", "answers", "a", "b"], ascending=[True, True, False, True, True], ignore_index=True)
     part, shingle, size, place, a, b, root_a, root_b = (
         members[c].to_numpy() for c in ("part", "shingle", "size", "place", "a", "b", "root_a", "root_b"))
-    asks, outer, marks = members["asks"].to_numpy(), members["outer"].to_numpy(), Marks(members["mark"].to_numpy(), size)
-    first = np.searchsorted(part, part)
-    asking = np.flatnonzero(asks)
-    answers = (np.searchsorted(part, part, "right") - first - np.bincount(first[asking], minlength=len(part) + 1)[first])[asking]
+    outer, marks = members["outer"].to_numpy(), Marks(members["mark"].to_numpy(), size)
+    first, asking = np.searchsorted(part, part), np.flatnonzero(members["asks"])
+    answers = np.bincount(first[members["answers"]], minlength=len(part))[first[asking]]
     done = np.r_[0, np.cumsum(answers)]
     for rows in np.split(np.arange(len(asking)), np.flatnonzero(np.diff(done[1:] // PAIRS_AT_ONCE)) + 1):
         left = np.repeat(asking[rows], answers[rows])
@@ -376,11 +377,13 @@ def _unconnected(lists: DataFrame, groups: DataFrame, marks: DataFrame, percent:
     def dealt(total: str) -> Column:
         return F.pmod(F.xxhash64("id"), parts(total) + 1).cast("int")
 
-    def place(asks: bool, row: Column, column: Column) -> Column:
-        return F.struct(F.lit(asks).alias("asks"), F.xxhash64("shingle", row, column).alias("part"))
+    def place(row: Column, column: Column) -> Column:
+        return F.struct((F.col("outer") & (row == dealt("asking"))).alias("asks"), (column == dealt("all")).alias("answers"),
+                        F.xxhash64("shingle", row, column).alias("part"))
 
-    asking = F.transform(F.sequence(F.lit(0), parts("all")), lambda column: place(True, dealt("asking"), column))
-    answering = F.transform(F.sequence(F.lit(0), parts("asking")), lambda row: place(False, row, dealt("all")))
+    # Where the row in which a member asks meets the column in which it answers, it is sent once for both.
+    answering = F.transform(F.sequence(F.lit(0), parts("asking")), lambda row: place(row, dealt("all")))
+    asking = F.filter(F.transform(F.sequence(F.lit(0), parts("all")), lambda column: place(dealt("asking"), column)), lambda to: ~to["answers"])
     dealt_out = members.select(
         "shingle", "id.*", "size", "place", F.col("root.a").alias("root_a"), F.col("root.b").alias("root_b"), "mark", "outer",
         F.explode(F.when(F.col("outer"), F.concat(asking, answering)).otherwise(answering)).alias("to")).select("*", "to.*").drop("to")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clickpulse.llm import jaccard_join
@@ -110,6 +111,16 @@ def test_few_jobs_for_a_small_table(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_member_that_asks_and_answers_meets_each_other_once():
+    mark = parity_mark(np.arange(300))
+    # The third only answers and the last only asks; members of one root are connected already.
+    rows = [(7, 1, True, True, 1), (7, 2, True, True, 2), (7, 3, False, True, 3), (7, 4, True, True, 1), (7, 5, True, False, 5), (8, 6, True, True, 6)]
+    members = pd.DataFrame([{"part": part, "shingle": part, "a": a, "b": 0, "root_a": root, "root_b": 0, "size": 300, "place": 0,
+                             "mark": mark, "outer": asks, "asks": asks, "answers": answers} for part, a, asks, answers, root in rows])
+    found = pd.concat(jaccard_join._list_pairs(members, 85, 9))
+    assert sorted(zip(found["ua"], found["va"])) == [(1, 2), (1, 3), (2, 3), (2, 4), (4, 3), (5, 3)]
+
+
 def test_light_limit_follows_cost():
     # Up to 13 shingles a set has about one subset for each shingle; beyond, their number jumps.
     assert 10 <= light_limit(Counter({10: 5, 13: 5, 14: 5, 200: 1}), 85) <= 13
