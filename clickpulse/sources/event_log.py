@@ -55,6 +55,16 @@ def decode_event_log(log: DataFrame) -> DataFrame:
     )
 
 
+def records_naming(log: DataFrame, event_ids: DataFrame) -> DataFrame:
+    """The records of ``log`` whose payload has an eventId in ``event_ids`` (event_id), which are broadcast.
+
+    Reads one field of each payload, so what follows decodes only these records in full.
+    """
+    parsed = log.withColumn("_v", J.parse_object(F.col("payload")))
+    named = J.extract_fields(parsed, F.col("_v"), ["eventId"]).select(*log.columns, J.as_text(J.f("eventId")).alias("event_id"))
+    return J.settle(named).join(F.broadcast(event_ids), "event_id", "left_semi").select(*log.columns)
+
+
 def corrupt_records(decoded: DataFrame) -> DataFrame:
     """Records that did not decode, with their payload and a reason, for dead letters."""
     return decoded.where("corrupt").select(

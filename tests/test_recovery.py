@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators import product_windows, sessions
+from clickpulse.operators import product_windows, recovery as operators, sessions
 from clickpulse.plans import recovery
 from clickpulse.schemas import DEAD_LETTER_LOG, EVENT_LOG
 from clickpulse.sinks.records import publish_events
@@ -42,6 +42,20 @@ def test_redrive_sends_each_event_once(spark, tmp_path):
     assert sorted(r.log_offset for r in stored("quarantine")) == [4, 6]
 
 
+@pytest.mark.parametrize("few, decoded", [(100, [2, 3]), (0, [3, 7])])
+def test_log_is_decoded_only_where_it_names_a_letter_if_letters_are_few(spark, monkeypatch, few, decoded):
+    # Made-up records: a null key, a repeated event, payloads without an eventId, and text that is no JSON.
+    letters = spark.createDataFrame([(1, "7", at(0), '{"userId":7}'), (2, None, at(0), '{"userId":8}'), (3, "g", at(0), '{}')], DEAD_LETTER_LOG)
+    payloads = ['{"eventId":7}', '{"eventId":"g","eventType":"none"}', '{"eventId":"h"}', '{"eventId":null}', '{}', '{"eventId":"g"', None]
+    log = spark.createDataFrame([(0, i, None, at(0), p) for i, p in enumerate(payloads)], EVENT_LOG)
+    rows, decode = [], operators.decode_event_log
+    monkeypatch.setattr(operators, "decode_event_log", lambda records: (rows.append(records.count()), decode(records))[1])
+    monkeypatch.setattr(operators, "FEW_LETTERS", few)
+    found = {r.log_offset: r.outcome for r in operators.redrive_outcomes(letters, log).collect()}
+    assert found == {1: "present", 2: "republished", 3: "republished"}
+    assert sorted(rows) == decoded
+
+
 @pytest.fixture
 def topic(spark, tmp_path):
     """A folder with the raw topic of a few events, a tombstone and a record that does not decode."""
