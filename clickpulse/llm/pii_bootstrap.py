op9_pii: count the words of all texts once

Symptom: Finding identifiers spent far more JVM time than one pass over the texts needs.
Evidence: On 0.10 GB three stages split all texts into words, since the list of trusted words was computed again for each use.
Fix: The trusted words, a short list, are checkpointed when they are found.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 655 -> 462 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.81 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5449 -> 2781 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 30.13 -> 18.09 GB, longest task 61 -> 34 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 392 -> 268 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.53 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -97,13 +97,13 @@ def score_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def trusted_words(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The words whose uses in all ``texts`` mostly introduce identifiers."""
+    """The words whose uses in all ``texts`` mostly introduce identifiers; they are kept, so the texts are read once."""
     good = score_patterns(mentions).where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).checkpoint()
     if good.isEmpty():
         return good.select("word")
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
     all_uses = words.join(broadcast_if_small(good.select("word")), "word").groupBy("word").agg(F.count("*").alias("all_uses"))
-    return good.join(all_uses, "word").where(F.col("uses") >= LEAST_SHARE * F.col("all_uses")).select("word")
+    return good.join(all_uses, "word").where(F.col("uses") >= LEAST_SHARE * F.col("all_uses")).select("word").checkpoint()
 
 
 def find_identifiers(docs: DataFrame, text: str = "text", out: str = "identifiers") -> DataFrame:
