op9_pii: search each text fewer times for a pattern

Symptom: The stage that looks for words in front of identifiers took most of the JVM time.
Evidence: A column of matches is searched for again at each use inside an array function, so one set of spans cost up to four searches and the mentions six.
Fix: Spans use their matches and the text between them once; the word and value of a mention are cut from its match. Secret scans share the spans and give the same results.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 655 -> 462 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.81 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5449 -> 2781 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 30.13 -> 18.09 GB, longest task 61 -> 34 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 392 -> 268 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.53 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -29,8 +29,10 @@ BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][
 # A number, alone or in groups with single spaces between them, that no letter or sign ties to more text.
 _GROUP = r"[0-9]++(?:[().-]++[0-9]++)*+\)?+(?![^\s\p{L}\p{N}@]*+[\p{L}\p{N}@])"
 _OPEN = r"[^\s\p{L}\p{N}@+]*+"
+# A word, and what parts it from the text that it introduces.
+_WORD = r"(\p{L}++)(?:\x20*+[:#=])?\x20++"
 # A word, then something that looks like an identifier: grouped digits, four digits or more, an @, or what a format may know.
-MENTION = (r"(?<!\p{L})(\p{L}++)(?:\x20*+[:#=])?\x20++("
+MENTION = (rf"(?<!\p{{L}}){_WORD}("
            rf"{_OPEN}{PHONE}(?![\p{{L}}\p{{N}}@])|{_OPEN}{_GROUP}(?:\x20\(?+{_GROUP})++"
            rf"|(?:[^\s0-9@]*+[0-9]){{4}}\S*+|[^\s@]*+@\S++|{_OPEN}(?:{PHONE}|(?=[0-9](?:[\x20-]?[0-9]){{12}}){CARD}))")
 # What a value has at least if no format knows it.
@@ -59,17 +61,19 @@ def format_spans(text: Column) -> Column:
 
 def _mentions(rows: DataFrame) -> DataFrame:
     """(row, word, value, known, start, end) for each identifier-like text behind a word."""
-    words = F.regexp_extract_all("text", F.lit(MENTION), F.lit(1))
-    values = F.regexp_extract_all("text", F.lit(MENTION), F.lit(2))
-    spans = find_spans(F.col("text"), FOUND, MENTION, "[0-9@]")
+    matches = F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))
+    at = find_spans(F.col("text"), FOUND, MENTION, "[0-9@]")
     found = rows.where(F.col("text").rlike("[0-9@]")).select(
-        "row", "text", "spans", F.explode(F.arrays_zip(spans.alias("at"), words.alias("word"), values.alias("value"))).alias("m"))
-    value, start = F.col("m.value"), F.col("m.at.end") - F.length("m.value")
-    met = F.filter("spans", lambda s: (s["start"] < F.col("m.at.end")) & (s["end"] > start))
+        "row", "spans", F.explode(F.arrays_zip(at.alias("at"), matches.alias("match"))).alias("m"))
+    # A match is short, so its word and value are cut from it instead of searching the text again.
+    found = found.select("row", "spans", F.col("m.at.end").alias("stop"), F.regexp_extract("m.match", _WORD, 1).alias("word"),
+                         F.regexp_replace("m.match", f"^{_WORD}", "").alias("value"))
+    value, start = F.col("value"), F.col("stop") - F.length("value")
+    met = F.filter("spans", lambda s: (s["start"] < F.col("stop")) & (s["end"] > start))
     # An identifier of a known format ends the value in front of it, or is the value if nothing else is there.
     ahead = F.greatest(F.array_min(F.transform(met, lambda s: s["start"])) - start, F.lit(0))
     before = F.when(F.size(met) > 0, value.substr(F.lit(1), ahead)).otherwise(value)
-    found = found.select("row", F.lower("m.word").alias("word"), value.alias("whole"), before.alias("before"), start.alias("start"),
+    found = found.select("row", F.lower("word").alias("word"), value.alias("whole"), before.alias("before"), start.alias("start"),
                          (F.size(met) > 0).alias("met"), before.rlike(UNSEEN).alias("unseen"))
     found = found.where(F.col("unseen") | F.col("met") & ~F.col("before").rlike(r"\s"))
     value = F.regexp_replace(F.when(F.col("unseen"), F.col("before")).otherwise(F.col("whole")), r"[^\p{L}\p{N}]+$", "")

@@ -21,9 +21,10 @@ def find_spans(text: Column, kind: str, pattern: str, trigger: str, keep: Callab
     and the matches before it end.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    between = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
-    pieces = F.arrays_zip(between.alias("before"), matches.alias("match"), values.alias("value"))
+    # Spark searches the text again for each use of such a column here, so each is used once.
+    pieces = [F.split(text, pattern, -1).alias("before"), matches.alias("match")]
+    if group:
+        pieces.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["before"])
@@ -31,11 +32,12 @@ def find_spans(text: Column, kind: str, pattern: str, trigger: str, keep: Callab
         span = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")))
         found = F.concat(state["found"], span)
         if keep is not None:
-            found = F.when(keep(piece["match"], piece["value"]), found).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+            found = F.when(keep(piece["match"], piece["value" if group else "match"]), found).otherwise(state["found"])
+        # The text behind the last match has no match.
+        return F.when(piece["match"].isNull(), state).otherwise(F.struct(end.alias("at"), found.alias("found")))
 
     none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    found = F.aggregate(F.arrays_zip(*pieces), F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
     return F.when(text.rlike(trigger), found).otherwise(none)
 
 
